@@ -21,6 +21,23 @@ def time_slot(time: ColumnOrName, minutes: int = 15) -> Column:
     return F.window(col(time), f"{minutes} minutes").start
 
 
+def slot_floor_expr(time: ColumnOrName, minutes: int = 15) -> Column:
+    """Start of the slot holding ``time`` by arithmetic (null stays null, no row filter).
+
+    ``minutes`` must divide an hour.  Unlike ``window``, this keeps rows whose
+    time is null, which matters for one-row aggregates.
+    """
+    t = col(time)
+    return F.date_trunc("hour", t) + F.make_dt_interval(
+        F.lit(0), F.lit(0), (F.floor(F.minute(t) / minutes) * minutes).cast("int"), F.lit(0))
+
+
+def epoch_seconds(time: ColumnOrName) -> Column:
+    """Whole seconds since 1970-01-01 of a zone-less timestamp (zone-independent)."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("SECOND", epoch, col(time))
+
+
 def slot_label(slot: ColumnOrName) -> Column:
     """Clock label ``HH:mm`` of a slot start."""
     return F.date_format(col(slot), "HH:mm")

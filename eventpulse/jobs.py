@@ -15,9 +15,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventpulse.plans import reports
+from eventpulse.operators import windows
+from eventpulse.operators.filters import closed_slot_window
+from eventpulse.operators.joins import join_time_offset
+from eventpulse.plans import metrics, monitors, reports, seasonal
 from eventpulse.session import run_folder
-from eventpulse.sources.sinks import export_csv, read_csv_as_text, write_table
+from eventpulse.sources.sinks import append_alert_log, export_csv, read_csv_as_text, write_table
 from eventpulse.sources.tables import read_table, scan_events
 
 # Report date of the daily jobs: they cover the seven days before it.
@@ -103,3 +106,217 @@ def scan_feed_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three columns of the feed table for the last report week, rows as stored."""
     return scan_events(spark, data_dir, "feed_actions", ["time", "user_id", "action"],
                        dt.date(2024, 4, 22), dt.date(2024, 4, 28))
+
+
+# --- slot metrics and monitors --------------------------------------------
+
+def _live_window():
+    return closed_slot_window(LIVE_AS_OF)
+
+
+def _span():
+    return SPAN_START, SPAN_END + dt.timedelta(days=1)
+
+
+def _live_activity(spark, data_dir, legacy=False):
+    start, end = _live_window()
+    return metrics.slot_activity(_feed(spark, data_dir), _msgs(spark, data_dir), start, end, legacy=legacy)
+
+
+def _span_activity(spark, data_dir):
+    start, end = _span()
+    return metrics.slot_activity(_feed(spark, data_dir), _msgs(spark, data_dir), start, end)
+
+
+def slot_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity per closed slot since yesterday, each user counted once per product."""
+    return _live_activity(spark, data_dir)
+
+
+def slot_activity_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity per closed slot with the old double counting of two-product users."""
+    return _live_activity(spark, data_dir, legacy=True)
+
+
+def slot_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recent slot activity as one series per metric."""
+    return monitors.slot_metrics_long(_live_activity(spark, data_dir))
+
+
+def previous_slot_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of every recent slot metric against the previous present slot."""
+    long = monitors.slot_metrics_long(_live_activity(spark, data_dir))
+    return windows.previous_slot_change(long).select("slot", "metric", "value", "change")
+
+
+def rolling_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of the previous four values of every recent slot series."""
+    long = monitors.slot_metrics_long(_live_activity(spark, data_dir))
+    return windows.rolling_quartiles(long, 4).select("slot", "metric", "q25", "q75")
+
+
+def centered_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centred four-row display smoothing of every recent slot series."""
+    long = monitors.slot_metrics_long(_live_activity(spark, data_dir))
+    return windows.centered_mean(long, 4).select("slot", "metric", "smoothed")
+
+
+def iqr_slot_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interquartile-band monitor over the recent slots."""
+    return monitors.iqr_anomaly(monitors.slot_metrics_long(_live_activity(spark, data_dir)))
+
+
+def iqr_slot_monitor_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The interquartile monitor with the old swapped, centred band."""
+    return monitors.iqr_anomaly(monitors.slot_metrics_long(_live_activity(spark, data_dir)), legacy=True)
+
+
+def iqr_slot_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interquartile monitor over every slot of the span."""
+    return monitors.iqr_anomaly(monitors.slot_metrics_long(_span_activity(spark, data_dir)))
+
+
+def day_over_day_slot_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every slot's activity metrics against the same slot a day earlier (threshold 0.1)."""
+    return monitors.day_over_day_anomaly(monitors.slot_metrics_long(_span_activity(spark, data_dir)), 0.1)
+
+
+def _catalog(spark, data_dir):
+    return read_table(spark, data_dir, "metric_catalog")
+
+
+def catalog_slot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All nine catalog metrics per slot of the span, all traffic."""
+    start, end = _span()
+    return metrics.catalog_slot_metrics(_feed(spark, data_dir), _msgs(spark, data_dir),
+                                        _catalog(spark, data_dir), start, end)
+
+
+def sliced_slot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed metrics per slot for all traffic and each OS level."""
+    start, end = _span()
+    return metrics.sliced_slot_metrics(_feed(spark, data_dir), start, end)
+
+
+def daily_sliced_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All catalog metrics per day for all traffic and each OS level."""
+    return metrics.daily_sliced_metrics(_feed(spark, data_dir), _msgs(spark, data_dir),
+                                        _catalog(spark, data_dir), SPAN_START, SPAN_END)
+
+
+def slot_offset_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog slot metrics paired with the same slot one and seven days earlier."""
+    series = catalog_slot_metrics(spark, data_dir)
+    return join_time_offset(series, ["metric"], {"value_1d": "1 day", "value_7d": "7 days"}) \
+        .select("slot", "metric", "value", "value_1d", "value_7d")
+
+
+def last_complete_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slot a live run at the scheduled time checks."""
+    return seasonal.last_complete_slot(_feed(spark, data_dir), LIVE_AS_OF)
+
+
+# --- seasonal monitor ------------------------------------------------------
+
+# Slots the seasonal monitor covers: from the first day with a full week of
+# history to the last slot of the span.
+SEASONAL_START = dt.datetime(2024, 4, 8, 0, 0)
+SEASONAL_END = dt.datetime(2024, 4, 28, 23, 45)
+
+
+def _seasonal_inputs(spark, data_dir):
+    return (_feed(spark, data_dir), _msgs(spark, data_dir), _catalog(spark, data_dir),
+            read_table(spark, data_dir, "monitor_checks"))
+
+
+def _log(spark, data_dir):
+    return read_table(spark, data_dir, "alerts_log")
+
+
+def _log_copy(spark, data_dir) -> str:
+    """A writable copy of the stored alert log for this run (the source stays untouched)."""
+    path = f"{run_folder(spark, 'alerts_log')}/alerts_log"
+    write_table(_log(spark, data_dir), path)
+    return path
+
+
+def seasonal_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current value and 45-minute baselines one and seven days back, per check and slot."""
+    feed, msgs, catalog, checks = _seasonal_inputs(spark, data_dir)
+    return seasonal.seasonal_baselines(feed, msgs, catalog, checks, SEASONAL_START, SEASONAL_END)
+
+
+def seasonal_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corridor-and-threshold alert candidates per check and slot."""
+    feed, msgs, catalog, checks = _seasonal_inputs(spark, data_dir)
+    base = seasonal.seasonal_baselines(feed, msgs, catalog, checks, SEASONAL_START, SEASONAL_END)
+    return seasonal.seasonal_anomaly(base, checks).select(
+        "time", *seasonal.CHECK_KEY, "day_1_diff", "day_7_diff", "is_candidate")
+
+
+def _cooldown(spark, data_dir, legacy):
+    feed, msgs, catalog, checks = _seasonal_inputs(spark, data_dir)
+    base = seasonal.seasonal_baselines(feed, msgs, catalog, checks, SEASONAL_START, SEASONAL_END)
+    return seasonal.alert_cooldown(seasonal.seasonal_anomaly(base, checks), _log(spark, data_dir), checks,
+                                   legacy=legacy)
+
+
+def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which candidates after the logged history fire under the three-hour cooldown."""
+    return _cooldown(spark, data_dir, legacy=False)
+
+
+def alert_cooldown_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cooldown with elapsed time wrapping at 24 hours, as historic logs were made."""
+    return _cooldown(spark, data_dir, legacy=True)
+
+
+def seasonal_monitor_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live run at the scheduled time: check all checks on the last complete slot and
+    append them to (a copy of) the alert log."""
+    feed, msgs, catalog, checks = _seasonal_inputs(spark, data_dir)
+    slot = seasonal.last_complete_slot(feed, LIVE_AS_OF).first()["slot"]
+    log_path = _log_copy(spark, data_dir)
+    log = spark.read.schema(_log(spark, data_dir).schema).parquet(log_path)
+    rows = write_table(seasonal.seasonal_monitor_run(feed, msgs, catalog, checks, log, slot),
+                       f"{run_folder(spark, 'seasonal_run')}/checks")
+    append_alert_log(rows, log_path)
+    return rows
+
+
+def _backtest(spark, data_dir):
+    feed, msgs, catalog, checks = _seasonal_inputs(spark, data_dir)
+    return seasonal.seasonal_monitor_backtest(feed, msgs, catalog, checks, _log(spark, data_dir),
+                                              SEASONAL_START, SEASONAL_END)
+
+
+def seasonal_monitor_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resume the monitor after each check's last logged slot and check every slot to the
+    end of the data; the rows are appended to (a copy of) the alert log."""
+    rows = write_table(_backtest(spark, data_dir), f"{run_folder(spark, 'seasonal_backtest')}/checks")
+    append_alert_log(rows, _log_copy(spark, data_dir))
+    return rows
+
+
+def alert_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole alert log after appending the backtest's checks, no key twice."""
+    log_path = _log_copy(spark, data_dir)
+    append_alert_log(_backtest(spark, data_dir), log_path)
+    return spark.read.schema(_log(spark, data_dir).schema).parquet(log_path)
+
+
+def last_fired_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest fired and checked time, and number of checks, per key of the alert log."""
+    return seasonal.last_logged(_log(spark, data_dir))
+
+
+def alert_context_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart series (alert day, one and seven days before) for each fired backtest alert."""
+    feed, msgs, catalog, _ = _seasonal_inputs(spark, data_dir)
+    return seasonal.alert_context_series(_backtest(spark, data_dir), feed, msgs, catalog)
+
+
+def alert_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notification rows for the fired backtest alerts."""
+    _, _, catalog, checks = _seasonal_inputs(spark, data_dir)
+    return seasonal.route_alerts(_backtest(spark, data_dir), catalog, checks)

@@ -28,7 +28,8 @@ def ts(value: dt.datetime | dt.date | str) -> Column:
     """A TIMESTAMP_NTZ literal."""
     if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
         value = dt.datetime.combine(value, dt.time())
-    return F.lit(as_datetime(value)).cast("timestamp_ntz")
+    # Built from text: a Python datetime literal would pass through the local zone.
+    return F.lit(as_datetime(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def valid_events(df: DataFrame) -> DataFrame:
