@@ -14,11 +14,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventpulse.operators import windows
 from eventpulse.operators.filters import closed_slot_window
+from eventpulse.operators.histogram import shared_edge_histogram
 from eventpulse.operators.joins import join_time_offset
-from eventpulse.plans import metrics, monitors, reports, seasonal
+from eventpulse.plans import experiments, hypothesis_tests, metrics, monitors, reports, resampling, seasonal
 from eventpulse.session import run_folder
 from eventpulse.sources.sinks import append_alert_log, export_csv, read_csv_as_text, write_table
 from eventpulse.sources.tables import read_table, scan_events
@@ -320,3 +322,163 @@ def alert_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notification rows for the fired backtest alerts."""
     _, _, catalog, checks = _seasonal_inputs(spark, data_dir)
     return seasonal.route_alerts(_backtest(spark, data_dir), catalog, checks)
+
+
+# --- experiments -------------------------------------------------------------
+
+# The experiment whose arms the bootstrap jobs compare.
+MAIN_EXPERIMENT_ID = 12
+AA_REPLICATES, AA_DRAWS = 10_000, 500
+BOOTSTRAP_REPLICATES = 2_000
+SEED = 0
+
+
+def _experiments(spark, data_dir):
+    return read_table(spark, data_dir, "experiments")
+
+
+def _units(spark, data_dir):
+    return experiments.experiment_units(_feed(spark, data_dir), _experiments(spark, data_dir))
+
+
+def experiment_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likes, views and CTR per experiment arm and user."""
+    return _units(spark, data_dir)
+
+
+def _arm_values(spark, data_dir, column="ctr", kind=None):
+    exps = _experiments(spark, data_dir)
+    armed = experiments.with_arm(_units(spark, data_dir), exps)
+    if kind:
+        armed = armed.where(F.col("kind") == kind)
+    return armed.withColumnRenamed(column, "value")
+
+
+def welch_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch t-test of per-user CTR, control against treatment, per experiment."""
+    return hypothesis_tests.welch_ttest(_arm_values(spark, data_dir), ["experiment_id"]).select(
+        "experiment_id", "n_control", "n_treatment", "mean_control", "mean_treatment", "t", "df", "p_value")
+
+
+def mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mann-Whitney test of per-user CTR, control against treatment, per experiment."""
+    return hypothesis_tests.mann_whitney(_arm_values(spark, data_dir), ["experiment_id"])
+
+
+def smoothed_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-unit CTR smoothed toward the global CTR of its arm."""
+    return experiments.smoothed_ctr(_units(spark, data_dir))
+
+
+def arm_global_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Global CTR of control, treatment and both pooled, per experiment."""
+    return experiments.arm_global_ctr(_units(spark, data_dir), _experiments(spark, data_dir))
+
+
+def arm_mean_user_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and median per-user CTR beside the global CTR, per arm."""
+    return experiments.arm_mean_user_ctr(_units(spark, data_dir))
+
+
+def bucketed_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CTR of fifty stable user buckets per arm."""
+    return experiments.bucketed_ctr(_units(spark, data_dir)).select(
+        "experiment_id", "exp_group", "bucket", "users", "likes", "views", "bucket_ctr")
+
+
+def bucketed_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both tests on the bucket CTRs of each A/B experiment."""
+    return experiments.bucketed_ab_test(_units(spark, data_dir), _experiments(spark, data_dir))
+
+
+def linearized_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-unit linearized likes against the control arm's global CTR."""
+    return experiments.linearized_likes(_units(spark, data_dir), _experiments(spark, data_dir))
+
+
+def ctr_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user CTR histogram by arm with shared edges."""
+    return experiments.ctr_histogram(_units(spark, data_dir), _experiments(spark, data_dir))
+
+
+def linearized_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linearized-likes histogram by arm for the A/B experiments."""
+    return experiments.linearized_histogram(_units(spark, data_dir), _experiments(spark, data_dir))
+
+
+def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The A/B analysis, stored as a table keyed by experiment, variant and test."""
+    report = experiments.experiment_report(_units(spark, data_dir), _experiments(spark, data_dir))
+    return write_table(report, run_folder(spark, "experiment_report"))
+
+
+def _aa_pvalues(spark, data_dir):
+    values = _arm_values(spark, data_dir, kind="aa").select("user_id", "arm", "value")
+    return resampling.aa_resample_ttests(spark, values, AA_REPLICATES, AA_DRAWS, SEED)
+
+
+def aa_resample_ttests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten thousand t-tests on 500 units drawn with replacement from each A/A arm."""
+    return _aa_pvalues(spark, data_dir)
+
+
+def aa_false_positive_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of A/A resampled t-tests rejecting at 5%."""
+    return resampling.false_positive_rate(_aa_pvalues(spark, data_dir))
+
+
+def aa_pvalue_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty-bin histogram of the A/A resampled p-values."""
+    return resampling.pvalue_histogram(spark, _aa_pvalues(spark, data_dir))
+
+
+def aa_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The A/A job: store all replicate p-values, then report unit counts and the rate."""
+    pvalues = write_table(_aa_pvalues(spark, data_dir), run_folder(spark, "aa_pvalues"))
+    values = _arm_values(spark, data_dir, kind="aa")
+    counts = values.where(F.col("value").isNotNull()).groupBy("experiment_id").agg(
+        F.count_if(F.col("arm") == "control").alias("n_control"),
+        F.count_if(F.col("arm") == "treatment").alias("n_treatment"))
+    rate = resampling.false_positive_rate(pvalues)
+    return (counts.withColumn("_one", F.lit(1)).join(rate.withColumn("_one", F.lit(1)), "_one")
+            .select("experiment_id", "n_control", "n_treatment", "replicates", "fpr_pct"))
+
+
+def _main_units(spark, data_dir):
+    return _units(spark, data_dir).where(F.col("experiment_id") == MAIN_EXPERIMENT_ID)
+
+
+def _main_arms(spark, data_dir):
+    row = _experiments(spark, data_dir).where(F.col("experiment_id") == MAIN_EXPERIMENT_ID).first()
+    return row["control_group"], row["treatment_group"]
+
+
+def poisson_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two thousand Poisson-bootstrap CTRs of each arm of the main A/B experiment."""
+    return resampling.poisson_bootstrap(_main_units(spark, data_dir), BOOTSTRAP_REPLICATES, SEED)
+
+
+def bootstrap_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treatment minus control bootstrap CTR per replicate."""
+    control, treatment = _main_arms(spark, data_dir)
+    reps = resampling.poisson_bootstrap(_main_units(spark, data_dir), BOOTSTRAP_REPLICATES, SEED)
+    return resampling.bootstrap_difference(reps, control, treatment)
+
+
+def bootstrap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty-bin histogram of both arms' bootstrap CTRs, shared edges."""
+    reps = resampling.poisson_bootstrap(_main_units(spark, data_dir), BOOTSTRAP_REPLICATES, SEED)
+    reps = reps.withColumn("_all", F.lit(1))
+    return shared_edge_histogram(reps, ["_all"], ["exp_group"], "ctr", 50, count_name="replicates").drop("_all")
+
+
+def bootstrap_ctr_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% percentile interval of the bootstrap CTR difference and its share above zero."""
+    control, treatment = _main_arms(spark, data_dir)
+    units = _main_units(spark, data_dir)
+    diffs = resampling.bootstrap_difference(
+        resampling.poisson_bootstrap(units, BOOTSTRAP_REPLICATES, SEED), control, treatment)
+    g = experiments.arm_totals(units)
+    point = g.agg((F.max(F.when(F.col("exp_group") == treatment, F.col("global_ctr")))
+                   - F.max(F.when(F.col("exp_group") == control, F.col("global_ctr")))).alias("point"))
+    return resampling.bootstrap_interval(diffs, point)
