@@ -20,10 +20,21 @@ from eventpulse.operators import windows
 from eventpulse.operators.filters import closed_slot_window
 from eventpulse.operators.histogram import shared_edge_histogram
 from eventpulse.operators.joins import join_time_offset
-from eventpulse.plans import experiments, hypothesis_tests, metrics, monitors, reports, resampling, seasonal
+from eventpulse.plans import (
+    experiments,
+    hypothesis_tests,
+    ingest,
+    metrics,
+    monitors,
+    reports,
+    resampling,
+    seasonal,
+    validation,
+)
 from eventpulse.session import run_folder
 from eventpulse.sources.sinks import append_alert_log, export_csv, read_csv_as_text, write_table
 from eventpulse.sources.tables import read_table, scan_events
+from eventpulse.sources.tables import sql_query as sources_sql_query
 
 # Report date of the daily jobs: they cover the seven days before it.
 REPORT_AS_OF = dt.date(2024, 4, 29)
@@ -482,3 +493,67 @@ def bootstrap_ctr_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     point = g.agg((F.max(F.when(F.col("exp_group") == treatment, F.col("global_ctr")))
                    - F.max(F.when(F.col("exp_group") == control, F.col("global_ctr")))).alias("point"))
     return resampling.bootstrap_interval(diffs, point)
+
+
+# --- model evaluation ---------------------------------------------------------
+
+FOLDS = 5
+
+
+def _model_rows(spark, data_dir):
+    return read_table(spark, data_dir, "model_rows")
+
+
+def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five shuffled folds of near-equal size over the distinct model rows."""
+    return validation.kfold_assign(_model_rows(spark, data_dir), FOLDS, SEED)
+
+
+def stratified_kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five folds balanced on the row mask."""
+    return validation.stratified_kfold_assign(_model_rows(spark, data_dir), "in_subset", FOLDS, SEED)
+
+
+def cv_score_on_subset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold linear regression fitted on all training rows, scored on masked test rows."""
+    return validation.cross_validate(_model_rows(spark, data_dir), FOLDS, SEED, "in_subset", "test")
+
+
+def cv_fit_on_subset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold linear regression fitted on masked training rows, scored on all test rows."""
+    return validation.cross_validate(_model_rows(spark, data_dir), FOLDS, SEED, "in_subset", "train")
+
+
+# --- ingest -------------------------------------------------------------------
+
+LOAD_START = dt.datetime(2024, 4, 1)
+LOAD_END = dt.datetime(2024, 4, 29)
+
+
+def feed_actions_ingest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the feed load into clean and quarantine tables; rows per reason."""
+    folder = run_folder(spark, "feed_ingest")
+    return ingest.ingest(_feed(spark, data_dir), LOAD_START, LOAD_END, f"{folder}/clean",
+                         f"{folder}/quarantine", ingest.FEED_ACTIONS)
+
+
+def message_actions_ingest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the messenger load into clean and quarantine tables; rows per reason."""
+    folder = run_folder(spark, "message_ingest")
+    return ingest.ingest(_msgs(spark, data_dir), LOAD_START, LOAD_END, f"{folder}/clean",
+                         f"{folder}/quarantine", None)
+
+
+def preview_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten feed events of 2024-04-22 in a total order."""
+    return reports.preview_day(_feed(spark, data_dir), dt.date(2024, 4, 22), 10)
+
+
+def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An ad-hoc parameterised statement over the event tables: feed actions per OS
+    for one day, with the day bound as a parameter."""
+    return sources_sql_query(
+        spark, data_dir,
+        "SELECT os, action, count(*) AS events FROM feed_actions "
+        "WHERE time >= :day AND time < :day + INTERVAL 1 DAY GROUP BY os, action",
+        {"day": dt.datetime(2024, 4, 22)})

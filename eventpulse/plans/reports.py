@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventpulse.functions.columns import (
@@ -153,6 +153,16 @@ def report_message_text(comparison: DataFrame) -> DataFrame:
     )
 
 
+def preview_day(feed: DataFrame, day, n: int = 10) -> DataFrame:
+    """The first ``n`` rows of one day in a total order (time, user, action, os, arm;
+    nulls first), numbered from 1; identical rows take consecutive positions."""
+    rows = filter_date_range(feed, day, day)
+    order = [F.col(c).asc_nulls_first() for c in ("time", "user_id", "action", "os", "exp_group")]
+    top = rows.orderBy(*order).limit(n)
+    numbered = top.withColumn("n", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return numbered.select("n", "time", "user_id", "action", "os", "exp_group")
+
+
 def report_date_of(as_of) -> dt.date:
     """The last full day a report for ``as_of`` covers."""
     return as_date(as_of) - dt.timedelta(days=1)
