@@ -32,6 +32,8 @@ from eventpulse.plans import (
     validation,
 )
 from eventpulse.session import run_folder
+from eventpulse.streaming import slots as stream_slots
+from eventpulse.streaming.sources import EndMarker, read_table_stream, run_available
 from eventpulse.sources.sinks import append_alert_log, export_csv, read_csv_as_text, write_table
 from eventpulse.sources.tables import read_table, scan_events
 from eventpulse.sources.tables import sql_query as sources_sql_query
@@ -557,3 +559,46 @@ def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
         "SELECT os, action, count(*) AS events FROM feed_actions "
         "WHERE time >= :day AND time < :day + INTERVAL 1 DAY GROUP BY os, action",
         {"day": dt.datetime(2024, 4, 22)})
+
+
+# --- streaming -----------------------------------------------------------------
+
+LATENESS = "3 days"
+
+
+def _run_stream(spark: SparkSession, name: str, build) -> DataFrame:
+    """Run a stream over all available input, then signal end of input and run again
+    from the same checkpoint so every window closes; return the sink's rows."""
+    folder = run_folder(spark, name)
+    marker = EndMarker(spark, f"{folder}/end_marker")
+    df = build(marker.stream())
+    run_available(df, f"{folder}/out", f"{folder}/checkpoint")
+    marker.close()
+    run_available(df, f"{folder}/out", f"{folder}/checkpoint")
+    return spark.read.parquet(f"{folder}/out")
+
+
+def stream_slot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slot activity of the whole span from both tables read as streams."""
+    feed, msgs = read_table_stream(spark, data_dir, "feed_actions"), read_table_stream(spark, data_dir,
+                                                                                        "message_actions")
+    start, end = _span()
+    return _run_stream(spark, "stream_slot_metrics", lambda marker: stream_slots.stream_slot_metrics(
+        feed, msgs, marker, start, end, LATENESS))
+
+
+def stream_sliced_slot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed metrics per slot and OS level from the feed table read as a stream."""
+    feed = read_table_stream(spark, data_dir, "feed_actions")
+    start, end = _span()
+    return _run_stream(spark, "stream_sliced_slot_metrics", lambda marker: stream_slots.stream_sliced_slot_metrics(
+        feed, marker, start, end, LATENESS))
+
+
+def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The joint daily metrics of every day of the span, from both tables as streams."""
+    feed, msgs = read_table_stream(spark, data_dir, "feed_actions"), read_table_stream(spark, data_dir,
+                                                                                        "message_actions")
+    start, end = _span()
+    return _run_stream(spark, "stream_daily_kpis", lambda marker: stream_slots.stream_daily_kpis(
+        feed, msgs, marker, start, end, LATENESS))

@@ -103,3 +103,13 @@ SCAN_EVENTS = """
 SELECT time, user_id, action FROM feed_actions
 WHERE time >= TIMESTAMP '2024-04-22' AND time < TIMESTAMP '2024-04-29'
 """
+
+PREVIEW_DAY = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY time NULLS FIRST, user_id NULLS FIRST, action NULLS FIRST,
+                                         os NULLS FIRST, exp_group NULLS FIRST) AS INTEGER) AS n,
+       time, user_id, action, os, exp_group
+FROM feed_actions WHERE time >= TIMESTAMP '2024-04-22' AND time < TIMESTAMP '2024-04-23'
+ORDER BY n LIMIT 10
+"""
+
+SPAN_PRODUCT_REPORT = _PRODUCT_DAYS.replace("TIMESTAMP '2024-04-22'", "TIMESTAMP '2024-04-01'")
