@@ -37,7 +37,8 @@ def t_two_sided_p(t: ColumnOrName, df: ColumnOrName) -> Column:
     """
     t, df = col(t).cast("double"), col(df).cast("double")
     p = regularized_beta(df / (df + t * t), df / 2.0, F.lit(0.5))
-    return F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0))
+    # least/greatest skip nulls, so the clamp is applied only to a real value.
+    return F.when(p.isNotNull(), F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
 
 
 def normal_two_sided_p(z: ColumnOrName) -> Column:
@@ -47,4 +48,5 @@ def normal_two_sided_p(z: ColumnOrName) -> Column:
     slightly negative; the cap at 1 then applies.
     """
     z = col(z).cast("double")
-    return F.least(erfc(z / 2.0 ** 0.5), F.lit(1.0))
+    p = erfc(z / 2.0 ** 0.5)
+    return F.when(p.isNotNull(), F.least(p, F.lit(1.0)))

@@ -146,8 +146,8 @@ def seasonal_anomaly(baselines: DataFrame, checks: DataFrame) -> DataFrame:
     d1 = symmetric_deviation("day_0_value", "day_1_value")
     d7 = symmetric_deviation("day_0_value", "day_7_value")
     b = b.withColumn("day_1_diff", d1).withColumn("day_7_diff", d7)
-    inside = F.col("day_0_value").between(F.least("day_1_value", "day_7_value"),
-                                          F.greatest("day_1_value", "day_7_value"))
+    inside = F.col("day_1_value").isNotNull() & F.col("day_7_value").isNotNull() & \
+        F.col("day_0_value").between(F.least("day_1_value", "day_7_value"), F.greatest("day_1_value", "day_7_value"))
     candidate = (F.when(inside, F.lit(0))
                  .when((F.col("day_1_diff") >= F.col("threshold")) & (F.col("day_7_diff") >= F.col("threshold")),
                        F.lit(1))
