@@ -32,8 +32,10 @@ from eventpulse.plans import (
     validation,
 )
 from eventpulse.session import run_folder
+from eventpulse.streaming import alerts as stream_alerts_mod
+from eventpulse.streaming import ingest as stream_ingest
 from eventpulse.streaming import slots as stream_slots
-from eventpulse.streaming.sources import EndMarker, read_table_stream, run_available
+from eventpulse.streaming.sources import EndMarker, read_table_stream, run_available, run_batches
 from eventpulse.sources.sinks import append_alert_log, export_csv, read_csv_as_text, write_table
 from eventpulse.sources.tables import read_table, scan_events
 from eventpulse.sources.tables import sql_query as sources_sql_query
@@ -602,3 +604,34 @@ def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     start, end = _span()
     return _run_stream(spark, "stream_daily_kpis", lambda marker: stream_slots.stream_daily_kpis(
         feed, msgs, marker, start, end, LATENESS))
+
+
+def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasonal monitor driven by both event streams; returns the rows it added to
+    (a copy of) the alert log."""
+    feed, msgs, catalog, checks = _seasonal_inputs(spark, data_dir)
+    folder = run_folder(spark, "stream_alerts")
+    log_path = _log_copy(spark, data_dir)
+    alerter = stream_alerts_mod.SlotAlerter(spark, feed, msgs, catalog, checks, f"{folder}/user_slots",
+                                            log_path, SEASONAL_START)
+    marker = EndMarker(spark, f"{folder}/end_marker")
+    start, end = _span()
+    closed = stream_alerts_mod.stream_user_slots(
+        read_table_stream(spark, data_dir, "feed_actions"), read_table_stream(spark, data_dir, "message_actions"),
+        marker.stream(), start - dt.timedelta(days=8), end, LATENESS)
+    run_batches(closed, alerter, f"{folder}/checkpoint")
+    marker.close()
+    run_batches(closed, alerter, f"{folder}/checkpoint")
+    alerter.check_until(SEASONAL_END)
+    before = _log(spark, data_dir).select(*seasonal.CHECK_KEY, "time").distinct()
+    after = spark.read.schema(_log(spark, data_dir).schema).parquet(log_path)
+    return after.join(before, ["time", *seasonal.CHECK_KEY], "left_anti").select(*seasonal.MONITOR_COLUMNS)
+
+
+def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw feed into a clean date-partitioned table; returns the clean table."""
+    folder = run_folder(spark, "feed_stream_ingest")
+    handler = stream_ingest.FeedIngester(spark, f"{folder}/clean", f"{folder}/quarantine", LOAD_START, LOAD_END,
+                                         ingest.FEED_ACTIONS)
+    run_batches(read_table_stream(spark, data_dir, "feed_actions"), handler, f"{folder}/checkpoint")
+    return spark.read.parquet(f"{folder}/clean").select("time", "user_id", "action", "os", "exp_group", "date")

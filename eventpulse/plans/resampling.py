@@ -76,9 +76,13 @@ def poisson1_cdf(max_k: int = 20) -> list[float]:
 
 
 def poisson_weight(u) -> F.Column:
-    """Inverse-CDF draw of a Poisson(1) weight from a uniform ``u``."""
-    cdf = F.array(*[F.lit(c) for c in poisson1_cdf()])
-    return F.size(F.filter(cdf, lambda c: c <= u))
+    """Inverse-CDF draw of a Poisson(1) weight from a uniform ``u``: the number of
+    cumulative probabilities at or below ``u`` (plain comparisons, no arrays)."""
+    terms = [(u >= F.lit(c)).cast("int") for c in poisson1_cdf()]
+    total = terms[0]
+    for t in terms[1:]:
+        total = total + t
+    return total
 
 
 def poisson_bootstrap(units: DataFrame, reps: int = 2000, seed: int = 0,
@@ -89,8 +93,11 @@ def poisson_bootstrap(units: DataFrame, reps: int = 2000, seed: int = 0,
     same stage (partial aggregation per task), so the units x replicates rows
     are never shuffled: only (replicate, arm) partial sums are.
     """
-    rows = units.select(group, id_col, "likes", "views",
-                        F.explode(F.sequence(F.lit(1), F.lit(reps))).alias("replicate"))
+    # The unit table is small next to its units x replicates expansion; spread it
+    # over every core by user hash so the expansion is not left to one task.
+    spread = units.repartition(units.sparkSession.sparkContext.defaultParallelism, id_col)
+    rows = spread.select(group, id_col, "likes", "views",
+                         F.explode(F.sequence(F.lit(1), F.lit(reps))).alias("replicate"))
     w = poisson_weight(uniform01(F.lit(seed), "replicate", group, id_col))
     rows = rows.withColumn("w", w)
     return (rows.groupBy("replicate", group)

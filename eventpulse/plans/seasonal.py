@@ -58,55 +58,71 @@ def _targets(minutes: int, lags) -> Column:
     return F.array(*pairs)
 
 
-def seasonal_values(feed: DataFrame, msgs: DataFrame, catalog: DataFrame, start, end,
-                    minutes: int = 15, lags=(1, 7), not_before: str = "01:00",
-                    levels=OS_LEVELS) -> DataFrame:
-    """Per target slot ``t`` in ``[start, end]``, level, metric and role, the metric value.
+def user_slot_rows(feed: DataFrame, msgs: DataFrame, ranges=None, minutes: int = 15,
+                   not_before: str = "01:00", levels=OS_LEVELS) -> DataFrame:
+    """One row per (source table, slot, level, user) with the user's rows, likes, views.
 
-    ``day_0`` is the slot ``[t, t + minutes)``; ``day_<lag>`` is the window
-    ``[t - minutes, t + 2*minutes)`` moved back ``lag`` days, with distinct
-    users counted over the whole window.  Rows before ``not_before`` in the day
-    are ignored.  Baselines of catalog metrics marked ``scaled_baseline`` are
-    divided by the window length in slots (3).  Windows without rows are
-    absent here; callers fill counts with 0.
+    Rows before ``not_before`` in the day are ignored; ``ranges`` (a list of
+    half-open time ranges) limits what is read, and is pushed to the scan.
+    This is also what the streaming monitor stores as slots close.
     """
-    start, end = slot_floor(as_datetime(start), minutes), slot_floor(as_datetime(end), minutes)
-    step = dt.timedelta(minutes=minutes)
-    # Only the rows of the day_0 range and of each lagged range are read; for a
-    # live run (start == end) that is three short windows, pushed to the scan.
-    ranges = [(start, end + step)] + [
-        (start - dt.timedelta(days=lag) - step, end + 2 * step - dt.timedelta(days=lag)) for lag in lags]
     parts = []
     for source, events in ((FEED, feed), (MESSAGES, msgs)):
-        in_range = None
-        for lo, hi in ranges:
-            c = (F.col("time") >= ts(lo)) & (F.col("time") < ts(hi))
-            in_range = c if in_range is None else in_range | c
-        rows = events.where(in_range)
-        rows = rows.where(F.col("user_id").isNotNull() & not_before_time_of_day("time", not_before))
+        rows = events
+        if ranges:
+            in_range = None
+            for lo, hi in ranges:
+                c = (F.col("time") >= ts(lo)) & (F.col("time") < ts(hi))
+                in_range = c if in_range is None else in_range | c
+            rows = rows.where(in_range)
+        rows = rows.where(F.col("user_id").isNotNull() & F.col("time").isNotNull()
+                          & not_before_time_of_day("time", not_before))
         rows = with_levels(event_counts(rows, source).withColumn("slot", time_slot("time", minutes)),
                            True, levels)
-        per_user = rows.groupBy("slot", "slice", "group_level", "user_id").agg(
+        parts.append(rows.groupBy("slot", "slice", "group_level", "user_id").agg(
             F.sum("rows").alias("rows"), F.sum("likes").alias("likes"), F.sum("views").alias("views"))
-        fed = (per_user.withColumn("_t", F.explode(_targets(minutes, lags)))
-               .select((F.col("slot") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("_t.shift"))).alias("time"),
-                       F.col("_t.role").alias("role"), "slice", "group_level", "user_id",
-                       "rows", "likes", "views")
-               .where((F.col("time") >= ts(start)) & (F.col("time") <= ts(end))))
-        totals = (fed.groupBy("time", "role", "slice", "group_level", "user_id")
-                  .agg(F.sum("rows").alias("rows"), F.sum("likes").alias("likes"),
-                       F.sum("views").alias("views"))
-                  .groupBy("time", "role", "slice", "group_level")
-                  .agg(F.count(F.lit(1)).alias("users"), F.sum("rows").alias("rows"),
-                       F.sum("likes").alias("likes"), F.sum("views").alias("views")))
+            .withColumn("source_table", F.lit(source)))
+    return parts[0].unionByName(parts[1])
+
+
+def seasonal_ranges(start, end, minutes: int = 15, lags=(1, 7)):
+    """The event-time ranges that feed checks of slots ``start``..``end``."""
+    step = dt.timedelta(minutes=minutes)
+    return [(start, end + step)] + [
+        (start - dt.timedelta(days=lag) - step, end + 2 * step - dt.timedelta(days=lag)) for lag in lags]
+
+
+def seasonal_values(user_slots: DataFrame, start, end, minutes: int = 15, lags=(1, 7)) -> DataFrame:
+    """Per target slot ``t`` in ``[start, end]``, level, metric and role, the metric value.
+
+    ``day_0`` is the slot ``[t, t + minutes)``; ``day_<lag>`` is the window
+    ``[t - minutes, t + 2*minutes)`` moved back ``lag`` days, with distinct
+    users counted over the whole window: every (slot, level, user) row is
+    exploded to the seven (target, role) pairs it feeds, then aggregated.
+    Windows without rows are absent here; callers fill counts with 0.
+    """
+    start, end = slot_floor(as_datetime(start), minutes), slot_floor(as_datetime(end), minutes)
+    fed = (user_slots.withColumn("_t", F.explode(_targets(minutes, lags)))
+           .select((F.col("slot") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("_t.shift"))).alias("time"),
+                   F.col("_t.role").alias("role"), "source_table", "slice", "group_level", "user_id",
+                   "rows", "likes", "views")
+           .where((F.col("time") >= ts(start)) & (F.col("time") <= ts(end))))
+    totals = (fed.groupBy("source_table", "time", "role", "slice", "group_level", "user_id")
+              .agg(F.sum("rows").alias("rows"), F.sum("likes").alias("likes"), F.sum("views").alias("views"))
+              .groupBy("source_table", "time", "role", "slice", "group_level")
+              .agg(F.count(F.lit(1)).alias("users"), F.sum("rows").alias("rows"),
+                   F.sum("likes").alias("likes"), F.sum("views").alias("views")))
+    parts = []
+    for source in (FEED, MESSAGES):
         metrics = [m for m in METRICS.values() if m.source == source]
-        parts.append(metrics_long(totals, metrics).withColumn("source_table", F.lit(source))
+        parts.append(metrics_long(totals.where(F.col("source_table") == source), metrics)
                      .select("time", "role", "slice", "group_level", "metric", "source_table", "value"))
     return parts[0].unionByName(parts[1])
 
 
 def seasonal_baselines(feed: DataFrame, msgs: DataFrame, catalog: DataFrame, checks: DataFrame,
-                       start, end, minutes: int = 15, lags=(1, 7), not_before: str = "01:00") -> DataFrame:
+                       start, end, minutes: int = 15, lags=(1, 7), not_before: str = "01:00",
+                       user_slots: DataFrame | None = None) -> DataFrame:
     """For every check and slot ``t`` from ``start`` to ``end``: ``day_0_value`` and the
     scaled ``day_<lag>_value`` baselines.
 
@@ -117,7 +133,9 @@ def seasonal_baselines(feed: DataFrame, msgs: DataFrame, catalog: DataFrame, che
     start, end = slot_floor(as_datetime(start), minutes), slot_floor(as_datetime(end), minutes)
     cat = broadcast_if_small(catalog.select("metric", "source_table", "scaled_baseline"))
     chk = broadcast_if_small(checks.select(*CHECK_KEY))
-    values = seasonal_values(feed, msgs, catalog, start, end, minutes, lags, not_before)
+    if user_slots is None:
+        user_slots = user_slot_rows(feed, msgs, seasonal_ranges(start, end, minutes, lags), minutes, not_before)
+    values = seasonal_values(user_slots, start, end, minutes, lags)
     values = values.join(cat, ["metric", "source_table"], "inner")
     window_slots = 3.0
     scaled = F.when((F.col("role") != "day_0") & F.col("scaled_baseline"),
@@ -233,12 +251,12 @@ MONITOR_COLUMNS = ["time", "day_0_value", "day_1_value", "day_7_value", "day_1_d
 
 def seasonal_monitor_backtest(feed: DataFrame, msgs: DataFrame, catalog: DataFrame, checks: DataFrame,
                               log: DataFrame, start, end, minutes: int = 15,
-                              legacy_cooldown: bool = False) -> DataFrame:
+                              legacy_cooldown: bool = False, user_slots: DataFrame | None = None) -> DataFrame:
     """Check every slot after each key's latest logged slot up to ``end``, with cooldown,
     exactly as a live run at every slot in order (each seeing the rows logged before it)
     would.  ``start`` bounds keys that were never logged.  Null numbers are written as 0.
     """
-    base = seasonal_baselines(feed, msgs, catalog, checks, start, end, minutes)
+    base = seasonal_baselines(feed, msgs, catalog, checks, start, end, minutes, user_slots=user_slots)
     scored = seasonal_anomaly(base, checks)
     hist = last_logged(log).select(*CHECK_KEY, "last_checked")
     pending = (scored.join(hist, CHECK_KEY, "left")

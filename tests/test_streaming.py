@@ -37,3 +37,20 @@ def test_daily_stream_equals_batch_report(spark, sf001):
     want = reports.daily_product_report(read_table(spark, sf001, "feed_actions"),
                                         read_table(spark, sf001, "message_actions"), dt.date(2024, 4, 29), days=28)
     assert got == sorted(want.collect())
+
+
+def test_stream_alerts_equal_backtest(spark, sf001):
+    key = ["time", "slice", "group_level", "metric"]
+    got = {tuple(r[k] for k in key): r for r in jobs.stream_alerts(spark, sf001).collect()}
+    want = {tuple(r[k] for k in key): r for r in jobs._backtest(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for k, r in got.items():
+        assert r.is_alert == want[k].is_alert, k
+        assert abs(r.day_0_value - want[k].day_0_value) < 1e-9
+
+
+def test_feed_stream_ingest_matches_load_check(spark, sf001):
+    clean = jobs.feed_stream_ingest(spark, sf001)
+    ok = {r.reason: r.rows for r in jobs.feed_actions_ingest_check(spark, sf001).collect()}["ok"]
+    assert clean.count() == ok
+    assert clean.distinct().count() == ok
