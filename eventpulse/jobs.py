@@ -635,3 +635,17 @@ def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
                                          ingest.FEED_ACTIONS)
     run_batches(read_table_stream(spark, data_dir, "feed_actions"), handler, f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/clean").select("time", "user_id", "action", "os", "exp_group", "date")
+
+
+# --- message text ------------------------------------------------------------------
+
+def product_report_message_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display lines of the joint feed and messenger report message."""
+    daily = reports.daily_product_report(_feed(spark, data_dir), _msgs(spark, data_dir), REPORT_AS_OF)
+    comparison = reports.period_comparison(daily, reports.PRODUCT_COMPARISON_METRICS)
+    return reports.report_message_text(comparison, "Feed and messenger report")
+
+
+def iqr_alert_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert text for each activity metric whose newest recent slot leaves its band."""
+    return monitors.iqr_alert_messages(monitors.iqr_anomaly(monitors.slot_metrics_long(_live_activity(spark, data_dir))))

@@ -141,7 +141,7 @@ def period_comparison(daily: DataFrame, metrics: list[str], lags=(1, 6)) -> Data
     return out.drop(*[f"x_{lag}" for lag in lags]).orderBy(order)
 
 
-def report_message_text(comparison: DataFrame) -> DataFrame:
+def report_message_text(comparison: DataFrame, title: str = "Feed report") -> DataFrame:
     """Display strings for the report message, one row per metric."""
     whole = F.col("metric").isin(WHOLE_NUMBER_METRICS)
     return comparison.select(
@@ -149,7 +149,7 @@ def report_message_text(comparison: DataFrame) -> DataFrame:
         whole_or_decimal_text("latest", whole).alias("latest_text"),
         percent_text("prev_day_pct").alias("prev_day_text"),
         percent_text("six_days_pct").alias("six_days_text"),
-        F.format_string("Feed report for %s", F.date_format("report_date", "yyyy-MM-dd")).alias("header"),
+        F.format_string(f"{title} for %s", F.date_format("report_date", "yyyy-MM-dd")).alias("header"),
     )
 
 
