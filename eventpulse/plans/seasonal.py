@@ -2,11 +2,11 @@
 days earlier, with a corridor rule, a per-check cooldown and an append-only log.
 
 Scale notes.  Baselines need distinct users over 45-minute windows, so they
-are computed from (slot, level, user) rows: each such row feeds seven
-(target slot, role) pairs — its own slot as ``day_0`` and three target slots
-per lag — and is exploded to them before the second aggregation.  The first
-aggregation is partial per task, so a hot account costs one row per task and
-slot.  The cooldown is a sequential rule; it is evaluated per check over
+are computed from (slot, level, user) rows (the first aggregation is partial
+per task, so a hot account costs one row per task and slot).  A user row adds
+to a window's distinct count only if the user's previous present slot is
+before the window start, so window counts aggregate by (window, level)
+without shuffling every user row once per window.  The cooldown is a sequential rule; it is evaluated per check over
 *clusters* of candidates (a new cluster starts whenever the gap to the previous
 candidate reaches the cooldown), so no task ever holds more than one burst of
 consecutive candidates of one check.
@@ -48,16 +48,6 @@ def last_complete_slot(feed: DataFrame, as_of, minutes: int = 15) -> DataFrame:
         (slot_floor_expr("m", minutes) - F.expr(f"INTERVAL {minutes} MINUTES")).alias("slot"))
 
 
-def _targets(minutes: int, lags) -> Column:
-    """The (target slot offset in minutes, role) pairs a slot's rows feed."""
-    pairs = [F.struct(F.lit(0).alias("shift"), F.lit("day_0").alias("role"))]
-    for lag in lags:
-        for k in (-1, 0, 1):
-            pairs.append(F.struct(F.lit(lag * 24 * 60 - k * minutes).alias("shift"),
-                                  F.lit(f"day_{lag}").alias("role")))
-    return F.array(*pairs)
-
-
 def user_slot_rows(feed: DataFrame, msgs: DataFrame, ranges=None, minutes: int = 15,
                    not_before: str = "01:00", levels=OS_LEVELS) -> DataFrame:
     """One row per (source table, slot, level, user) with the user's rows, likes, views.
@@ -92,32 +82,48 @@ def seasonal_ranges(start, end, minutes: int = 15, lags=(1, 7)):
         (start - dt.timedelta(days=lag) - step, end + 2 * step - dt.timedelta(days=lag)) for lag in lags]
 
 
-def seasonal_values(user_slots: DataFrame, start, end, minutes: int = 15, lags=(1, 7)) -> DataFrame:
+def seasonal_values(user_slots: DataFrame, start, end, minutes: int = 15, lags=(1, 7),
+                    window_slots: int = 3) -> DataFrame:
     """Per target slot ``t`` in ``[start, end]``, level, metric and role, the metric value.
 
-    ``day_0`` is the slot ``[t, t + minutes)``; ``day_<lag>`` is the window
-    ``[t - minutes, t + 2*minutes)`` moved back ``lag`` days, with distinct
-    users counted over the whole window: every (slot, level, user) row is
-    exploded to the seven (target, role) pairs it feeds, then aggregated.
-    Windows without rows are absent here; callers fill counts with 0.
+    ``day_0`` is the slot ``[t, t + minutes)``.  ``day_<lag>`` is the window of
+    ``window_slots`` slots starting one slot before ``t``, moved back ``lag``
+    days, with distinct users counted over the whole window.
+
+    Distinct users per window without a shuffle by user: a user's row at slot
+    ``j`` belongs to the windows starting at ``j``, ``j-1``, ``j-2``, and adds a
+    new user to such a window only if the user's previous present slot lies
+    before the window start (one ``lag`` over each user's slots).  Every row
+    thus contributes at most ``window_slots`` partial counts keyed by
+    (window start, level), which aggregate map-side; the windows are shared by
+    all lags.  Windows without rows are absent here; callers fill counts with 0.
     """
     start, end = slot_floor(as_datetime(start), minutes), slot_floor(as_datetime(end), minutes)
-    fed = (user_slots.withColumn("_t", F.explode(_targets(minutes, lags)))
-           .select((F.col("slot") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("_t.shift"))).alias("time"),
-                   F.col("_t.role").alias("role"), "source_table", "slice", "group_level", "user_id",
-                   "rows", "likes", "views")
-           .where((F.col("time") >= ts(start)) & (F.col("time") <= ts(end))))
-    totals = (fed.groupBy("source_table", "time", "role", "slice", "group_level", "user_id")
-              .agg(F.sum("rows").alias("rows"), F.sum("likes").alias("likes"), F.sum("views").alias("views"))
-              .groupBy("source_table", "time", "role", "slice", "group_level")
-              .agg(F.count(F.lit(1)).alias("users"), F.sum("rows").alias("rows"),
-                   F.sum("likes").alias("likes"), F.sum("views").alias("views")))
-    parts = []
-    for source in (FEED, MESSAGES):
-        metrics = [m for m in METRICS.values() if m.source == source]
-        parts.append(metrics_long(totals.where(F.col("source_table") == source), metrics)
-                     .select("time", "role", "slice", "group_level", "metric", "source_table", "value"))
-    return parts[0].unionByName(parts[1])
+    level = ["source_table", "slice", "group_level"]
+    by_user = Window.partitionBy(*level, "user_id").orderBy("slot")
+    # One slot contribution (day_0) and one per window holding the slot.
+    parts = F.array(F.struct(F.lit("slot").alias("kind"), F.lit(0).alias("shift")),
+                    *[F.struct(F.lit("window").alias("kind"), F.lit(k * minutes).alias("shift"))
+                      for k in range(window_slots)])
+    contrib = (user_slots.withColumn("_prev", F.lag("slot").over(by_user))
+               .withColumn("_p", F.explode(parts))
+               .withColumn("_a", F.col("slot") - F.make_dt_interval(F.lit(0), F.lit(0), F.col("_p.shift")))
+               .withColumn("_new", ((F.col("_p.kind") == "slot") | F.col("_prev").isNull()
+                                    | (F.col("_prev") < F.col("_a"))).cast("int")))
+    totals = contrib.groupBy(*level, F.col("_p.kind").alias("kind"), "_a").agg(
+        F.sum("_new").alias("users"), F.sum("rows").alias("rows"),
+        F.sum("likes").alias("likes"), F.sum("views").alias("views"))
+    # A slot total is the day_0 value of that slot; a window starting at ``a``
+    # is the day_<lag> baseline of the slot ``a + minutes + lag days``.
+    roles = F.when(F.col("kind") == "slot", F.array(F.struct(F.lit("day_0").alias("role"), F.lit(0).alias("mins")))) \
+        .otherwise(F.array(*[F.struct(F.lit(f"day_{lag}").alias("role"), F.lit(lag * 24 * 60 + minutes).alias("mins"))
+                             for lag in lags]))
+    targeted = (totals.withColumn("_r", F.explode(roles))
+                .withColumn("time", F.col("_a") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("_r.mins")))
+                .where((F.col("time") >= ts(start)) & (F.col("time") <= ts(end)))
+                .withColumn("role", F.col("_r.role")))
+    return metrics_long(targeted, list(METRICS.values())).select(
+        "time", "role", "slice", "group_level", "metric", "source_table", "value")
 
 
 def seasonal_baselines(feed: DataFrame, msgs: DataFrame, catalog: DataFrame, checks: DataFrame,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventpulse.operators.filters import not_before_time_of_day
-from eventpulse.plans.metrics import FEED, MESSAGES, OS_LEVELS
+from eventpulse.plans.metrics import FEED, MESSAGES, OS_LEVELS, with_levels
 from eventpulse.plans.seasonal import seasonal_monitor_backtest
 from eventpulse.sources.sinks import append_alert_log, table_exists
 from eventpulse.sources.tables import ALERTS_LOG_SCHEMA
@@ -41,18 +41,12 @@ def stream_user_slots(feed: DataFrame, msgs: DataFrame, marker: DataFrame, start
     """Closed-slot (source, slot, level, user) rows from both event streams."""
     def leveled(stream, source):
         rows = in_span(stream, start, end).where(not_before_time_of_day("time", not_before))
-        level = F.explode(F.filter(
-            F.array(F.struct(F.lit("total").alias("slice"), F.lit("total").alias("group_level")),
-                    F.when(F.col("os").isin(list(levels)),
-                           F.struct(F.lit("os").alias("slice"), F.col("os").alias("group_level")))),
-            lambda x: x.isNotNull()))
         likes = (F.col("action") == "like").cast("int") if source == FEED else F.lit(0)
         views = (F.col("action") == "view").cast("int") if source == FEED else F.lit(0)
-        return rows.select(event_instant("time").alias("event_time"), F.lit(source).alias("source_table"),
-                           level.alias("lvl"), "user_id", F.lit(1).alias("rows"),
-                           likes.alias("likes"), views.alias("views")) \
-            .select("event_time", "source_table", "lvl.slice", "lvl.group_level", "user_id", "rows", "likes",
-                    "views")
+        leveled_rows = with_levels(rows, True, levels)
+        return leveled_rows.select(event_instant("time").alias("event_time"), F.lit(source).alias("source_table"),
+                                   "slice", "group_level", "user_id", F.lit(1).alias("rows"),
+                                   likes.alias("likes"), views.alias("views"))
 
     k = marker.select("event_time", F.lit("end").alias("source_table"), F.lit("total").alias("slice"),
                       F.lit("total").alias("group_level"), "user_id", F.lit(0).alias("rows"),

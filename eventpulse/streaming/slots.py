@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventpulse.functions.columns import ratio, rounded_ratio, slot_label
 from eventpulse.operators.filters import ts
-from eventpulse.plans.metrics import OS_LEVELS
+from eventpulse.plans.metrics import OS_LEVELS, level_column
 from eventpulse.plans.reports import PRODUCT_REPORT_COLUMNS
 from eventpulse.streaming.sources import event_instant, wall_clock
 
@@ -83,9 +83,8 @@ def stream_sliced_slot_metrics(feed: DataFrame, marker: DataFrame, start, end, l
                                minutes: int = 15, levels=OS_LEVELS) -> DataFrame:
     """Per closed slot and level (total and each exact OS level): users, likes, views, CTR."""
     rows = in_span(feed, start, end)
-    level = F.explode(F.filter(F.array(F.lit("total"), F.when(F.col("os").isin(list(levels)), F.col("os"))),
-                               lambda x: x.isNotNull()))
-    f = rows.select(event_instant("time").alias("event_time"), "user_id", level.alias("group_level"),
+    rows = rows.withColumn("group_level", level_column(levels)).where(F.col("group_level").isNotNull())
+    f = rows.select(event_instant("time").alias("event_time"), "user_id", "group_level",
                     F.lit(1).alias("feed_rows"), (F.col("action") == "like").cast("int").alias("likes"),
                     (F.col("action") == "view").cast("int").alias("views"), F.lit(0).alias("messages"))
     k = marker.select("event_time", "user_id", F.lit("total").alias("group_level"),
