@@ -31,7 +31,7 @@ from eventpulse.plans import (
     seasonal,
     validation,
 )
-from eventpulse.session import run_folder
+from eventpulse.session import cut_lineage, run_folder
 from eventpulse.streaming import alerts as stream_alerts_mod
 from eventpulse.streaming import ingest as stream_ingest
 from eventpulse.streaming import slots as stream_slots
@@ -353,7 +353,10 @@ def _experiments(spark, data_dir):
 
 
 def _units(spark, data_dir):
-    return experiments.experiment_units(_feed(spark, data_dir), _experiments(spark, data_dir))
+    """The unit table, stored once per job: every test reads it several times, and
+    rebuilding it would rescan the feed for each read."""
+    units = experiments.experiment_units(_feed(spark, data_dir), _experiments(spark, data_dir))
+    return cut_lineage(units, "experiment-units")
 
 
 def experiment_units(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventpulse.functions.columns import epoch_seconds
+
 # Largest catalog (checks, metrics, experiments, owners) that is shipped to
 # every executor instead of being shuffled.
 BROADCAST_MAX_ROWS = 200_000
 
 
+_checked: dict[tuple, int] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark a catalog-sized table for broadcast after checking its row count.
 
-    Only stored catalogs are passed here, so the count is a cheap scan.  A
-    table over the bound is returned unchanged and joined by shuffle (adaptive
-    execution may still pick a broadcast from its measured size at run time).
+    Only stored catalogs are passed here, so the count is a cheap scan; it is
+    remembered per plan and input files, so a job that joins the same catalog
+    several times checks it once.  A table over the bound is returned
+    unchanged and joined by shuffle (adaptive execution may still pick a
+    broadcast from its measured size at run time).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if _checked[key] <= max_rows else df
 
 
 def join_time_offset(series: DataFrame, keys: list[str], offsets: dict[str, str],
@@ -26,16 +35,32 @@ def join_time_offset(series: DataFrame, keys: list[str], offsets: dict[str, str]
     """Add, per offset, the value of the same series exactly ``offset`` earlier.
 
     ``offsets`` maps an output column to an interval such as ``"1 day"``.  A
-    self-join on ``time - interval`` (not ``lag``) so that a missing earlier
-    slot yields null instead of a nearer slot.  Both sides are aggregated
-    series, so the join is an equi-join on the series keys and time.
+    range frame on the time in seconds that holds exactly the row at
+    ``time - offset`` (never a nearer one), so a missing earlier slot yields
+    null.  The series is read once, unlike a self-join.
     """
-    out = series
+    out = series.withColumn("_secs", epoch_seconds(time_col))
     for name, interval in offsets.items():
-        earlier = series.select(
-            *keys,
-            (F.col(time_col) + F.expr(f"INTERVAL {interval}")).alias(time_col),
-            F.col(value_col).alias(name),
-        )
-        out = out.join(earlier, [*keys, time_col], "left")
-    return out
+        secs = interval_seconds(interval)
+        frame = Window.partitionBy(*keys).orderBy("_secs").rangeBetween(-secs, -secs)
+        out = out.withColumn(name, F.first(value_col).over(frame))
+    return out.drop("_secs")
+
+
+def with_row_at_offset(series: DataFrame, keys: list[str], interval: str, name: str,
+                       time_col: str = "slot", value_col: str = "value") -> DataFrame:
+    """Like ``join_time_offset`` for one offset, plus ``<name>_present``: whether a row
+    (possibly with a null value) exists exactly ``interval`` earlier."""
+    secs = interval_seconds(interval)
+    frame = Window.partitionBy(*keys).orderBy("_secs").rangeBetween(-secs, -secs)
+    return (series.withColumn("_secs", epoch_seconds(time_col))
+            .withColumn(name, F.first(value_col).over(frame))
+            .withColumn(f"{name}_present", F.count(F.lit(1)).over(frame) > 0)
+            .drop("_secs"))
+
+
+def interval_seconds(interval: str) -> int:
+    """Seconds in an interval written as ``'<n> minutes|hours|days'``."""
+    n, unit = interval.split()
+    per = {"minute": 60, "hour": 3600, "day": 86400}
+    return int(n) * per[unit.rstrip("s").lower()]

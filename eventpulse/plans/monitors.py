@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventpulse.functions.columns import symmetric_deviation
+from eventpulse.operators.joins import with_row_at_offset
 from eventpulse.operators.reshape import metrics_to_long
 from eventpulse.operators.windows import centered_mean, previous_slot_change, rolling_quartiles
 from eventpulse.plans.metrics import SLOT_ACTIVITY_METRICS
@@ -68,13 +69,12 @@ def day_over_day_anomaly(series: DataFrame, threshold: float = 0.1, lag: str = "
     """Compare each slot with the same slot ``lag`` earlier; alert when the symmetric
     deviation is strictly above ``threshold``.
 
-    An inner equi-join on ``(metric, slot)`` against the series shifted by
-    ``lag``: slots whose earlier slot has no row are absent, while an earlier row
-    with a null value is kept (and never alerts).
+    Slots whose earlier slot has no row are absent, while an earlier row with a
+    null value is kept (and never alerts).  The earlier value comes from an
+    exact-offset range frame, so the series is computed once.
     """
-    earlier = series.select("metric", (F.col("slot") + F.expr(f"INTERVAL {lag}")).alias("slot"),
-                            F.col("value").alias("value_day_before"))
-    paired = series.join(earlier, ["metric", "slot"], "inner")
+    paired = with_row_at_offset(series, ["metric"], lag, "value_day_before")
+    paired = paired.where(F.col("value_day_before_present"))
     dev = symmetric_deviation("value", "value_day_before")
     return paired.select(
         "metric", "slot", "value", "value_day_before", dev.alias("deviation"),

@@ -125,20 +125,21 @@ def period_comparison(daily: DataFrame, metrics: list[str], lags=(1, 6)) -> Data
 
     Deviation is ``100 * (x[L - lag] - x[L]) / x[L - lag]``, so positive means the
     latest day is lower.  Rows are found by date: a missing day or a zero gives
-    null.  Input is a daily report (one row per day), so this is tiny.
+    null.  Each metric's days are gathered into a date -> value map (one entry
+    per report day), so the report is read once.
     """
-    latest = daily.agg(F.max("date").alias("report_date")).withColumn("_one", F.lit(1))
-    long = (metrics_to_long(daily, ["date"], metrics).withColumn("_one", F.lit(1))
-            .join(latest, "_one").drop("_one"))
-    at = lambda lag: F.first(F.when(F.col("date") == F.date_sub("report_date", lag), F.col("value")),
-                             ignorenulls=True)
-    aggs = [at(0).alias("latest")] + [at(lag).alias(f"x_{lag}") for lag in lags]
-    out = long.groupBy("report_date", "metric").agg(*aggs)
+    long = metrics_to_long(daily, ["date"], metrics)
+    per_metric = long.groupBy("metric").agg(
+        F.max("date").alias("report_date"),
+        F.map_from_entries(F.collect_list(F.struct("date", "value"))).alias("_by_day"))
+    at = lambda lag: F.element_at("_by_day", F.date_sub("report_date", lag))
+    out = per_metric.withColumn("latest", at(0))
     names = {1: "prev_day_pct", 6: "six_days_pct"}
     for lag in lags:
-        out = out.withColumn(names.get(lag, f"lag_{lag}_pct"), percent_deviation(f"x_{lag}", "latest"))
+        out = out.withColumn(names.get(lag, f"lag_{lag}_pct"), percent_deviation(at(lag), "latest"))
     order = F.array_position(F.array(*[F.lit(m) for m in metrics]), F.col("metric"))
-    return out.drop(*[f"x_{lag}" for lag in lags]).orderBy(order)
+    return out.drop("_by_day").select("report_date", "metric", "latest",
+                                      *[names.get(lag, f"lag_{lag}_pct") for lag in lags]).orderBy(order)
 
 
 def report_message_text(comparison: DataFrame, title: str = "Feed report") -> DataFrame:

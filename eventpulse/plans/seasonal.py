@@ -28,6 +28,7 @@ from eventpulse.operators.filters import (
 )
 from eventpulse.operators.joins import broadcast_if_small
 from eventpulse.plans.metrics import FEED, MESSAGES, METRICS, OS_LEVELS, event_counts, metrics_long, with_levels
+from eventpulse.session import cut_lineage
 from eventpulse.sources.sinks import as_alert_log_rows
 
 CHECK_KEY = ["slice", "group_level", "metric"]
@@ -238,17 +239,16 @@ def alert_cooldown(candidates: DataFrame, log: DataFrame, checks: DataFrame,
             .withColumn("_cluster", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
         group = [*CHECK_KEY, "_cluster"]
     grouped = cand.groupBy(*group).agg(
-        F.array_sort(F.collect_list("t")).alias("ts"),
+        F.array_sort(F.collect_list(F.struct("t", "time"))).alias("cands"),
         F.first("h").alias("h"), F.first("cooldown_s").alias("cooldown_s"),
         F.min("_cluster").alias("_first"))
     # Only the first cluster of a key can be blocked by the logged history; later
     # clusters start at least one cooldown after every earlier candidate.
     start_last = F.when(F.col("_first") <= 1, F.col("h")) if not legacy else F.col("h")
-    fired = grouped.withColumn("fired", _fold(F.col("ts"), start_last, F.col("cooldown_s"), legacy))
-    out = fired.select(*CHECK_KEY, F.explode(F.arrays_zip("ts", "fired")).alias("z"))
-    out = out.select(*CHECK_KEY, F.col("z.ts").alias("t"), F.col("z.fired").alias("fired"))
-    times = cand.select(*CHECK_KEY, "t", "time")
-    return out.join(times, [*CHECK_KEY, "t"], "inner").select("time", *CHECK_KEY, "fired")
+    times = F.transform("cands", lambda c: c["t"])
+    fired = grouped.withColumn("fired", _fold(times, start_last, F.col("cooldown_s"), legacy))
+    out = fired.select(*CHECK_KEY, F.explode(F.arrays_zip("cands", "fired")).alias("z"))
+    return out.select(F.col("z.cands.time").alias("time"), *CHECK_KEY, F.col("z.fired").alias("fired"))
 
 
 MONITOR_COLUMNS = ["time", "day_0_value", "day_1_value", "day_7_value", "day_1_diff", "day_7_diff",
@@ -268,6 +268,9 @@ def seasonal_monitor_backtest(feed: DataFrame, msgs: DataFrame, catalog: DataFra
     pending = (scored.join(hist, CHECK_KEY, "left")
                .where(F.col("last_checked").isNull() | (F.col("time") > F.col("last_checked")))
                .drop("last_checked"))
+    # Checks x slots rows, read by the cooldown and by the final join: materialise
+    # them once in the checkpoint folder instead of recomputing the event scans.
+    pending = cut_lineage(pending, "seasonal-pending")
     decided = alert_cooldown(pending, log, checks, legacy=legacy_cooldown)
     names = broadcast_if_small(catalog.select("metric", "metric_name"))
     out = (pending.join(decided, ["time", *CHECK_KEY], "left")

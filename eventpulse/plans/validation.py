@@ -31,7 +31,8 @@ def _keyed(rows: DataFrame, seed: int, id_col: str) -> DataFrame:
 
 def kfold_assign(rows: DataFrame, k: int = 5, seed: int = 0, id_col: str = "row_id") -> DataFrame:
     """Shuffled folds ``0..k-1`` of near-equal size for the distinct ids."""
-    keyed = _keyed(distinct_rows(rows, id_col).select(id_col), seed, id_col)
+    # Stored once: the distributed rank reads its input three times.
+    keyed = cut_lineage(_keyed(distinct_rows(rows, id_col).select(id_col), seed, id_col), "fold-keys")
     pos = dense_position(keyed, [], ["_key", id_col], "_pos")
     return pos.select(id_col, (F.col("_pos") % k).cast("int").alias("fold"))
 
@@ -44,7 +45,8 @@ def stratified_kfold_assign(rows: DataFrame, mask: str = "in_subset", k: int = 5
     offset of the earlier strata sizes) and dealt round-robin, so every
     stratum and the whole set have fold sizes within one of each other.
     """
-    keyed = _keyed(distinct_rows(rows, id_col).select(id_col, F.col(mask).cast("int").alias("_s")), seed, id_col)
+    keyed = cut_lineage(_keyed(distinct_rows(rows, id_col).select(id_col, F.col(mask).cast("int").alias("_s")),
+                               seed, id_col), "fold-keys")
     pos = dense_position(keyed, ["_s"], ["_key", id_col], "_pos")
     sizes = keyed.groupBy("_s").agg(F.count(F.lit(1)).alias("_n"))
     offsets = running_total(sizes, [], ["_s"], "_n", "_offset").select("_s", "_offset")
@@ -82,7 +84,7 @@ def cross_validate(rows: DataFrame, k: int = 5, seed: int = 0, mask: str | None
     data = (distinct_rows(rows, id_col).join(folds, id_col, "inner")
             .where(F.col("label").isNotNull())
             .withColumn("_features", array_to_vector("features")))
-    data = cut_lineage(data)
+    data = cut_lineage(data, "cv-folds")
     masked = F.col(mask) if mask else F.lit(True)
     results = []
     for f in range(k):

@@ -68,10 +68,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(root)
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the checkpoint folder so later stages do not recompute it.
+def cut_lineage(df, name: str = "stage"):
+    """Materialise ``df`` as a Parquet table in the checkpoint folder and read it back.
 
-    A reliable checkpoint survives executor loss; a local one would not.
+    Later stages then start from stored files instead of recomputing the plan,
+    and the files live in shared storage, so they survive the loss of an
+    executor.  (A reliable ``DataFrame.checkpoint`` would compute the plan twice:
+    once to count it and once more to write it.)
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
