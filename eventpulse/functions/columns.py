@@ -21,6 +21,14 @@ def time_slot(time: ColumnOrName, minutes: int = 15) -> Column:
     return F.window(col(time), f"{minutes} minutes").start
 
 
+def action_flag(action: str) -> Column:
+    """1 for rows whose ``action`` is exactly ``action`` (case and spaces matter), else 0.
+
+    A null action counts as 0, never null, so sums over any group stay numbers.
+    """
+    return F.when(F.col("action") == action, F.lit(1)).otherwise(F.lit(0))
+
+
 def slot_floor_expr(time: ColumnOrName, minutes: int = 15) -> Column:
     """Start of the slot holding ``time`` by arithmetic (null stays null, no row filter).
 

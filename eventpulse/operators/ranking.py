@@ -4,9 +4,10 @@ A window with an ORDER BY but no PARTITION BY runs in a single task, which
 does not scale.  ``running_total`` instead splits the ordering key into
 approximately equal ranges (from ``percentile_approx`` boundaries), computes
 the running sum inside each range in parallel, and adds the total of all
-earlier ranges.  Only the per-range totals (``groups x ranges`` rows) are small
-enough to be joined back by broadcast.  The result is exact; the boundaries
-only affect balance.
+earlier ranges.  The boundary and offset tables have ``groups x ranges`` rows;
+they are joined back without a broadcast hint, so adaptive execution
+broadcasts them only when their measured size is small.  The result is exact;
+the boundaries only affect balance.
 """
 
 from __future__ import annotations
@@ -36,8 +37,7 @@ def running_total(df: DataFrame, group_cols: list[str], order_cols: list[str],
     probs = [i / ranges for i in range(1, ranges)]
     bounds = data.groupBy(*group_cols).agg(
         F.percentile_approx(F.col(lead).cast("double"), probs, 10_000).alias("_rt_bounds"))
-    # One row of boundaries per group: groups x ranges doubles in all.
-    data = data.join(F.broadcast(bounds), group_cols, "inner")
+    data = data.join(bounds, group_cols, "inner")
     data = data.withColumn(
         "_rt_range",
         F.size(F.filter("_rt_bounds", lambda b: b < F.col(lead).cast("double"))),
@@ -53,7 +53,7 @@ def running_total(df: DataFrame, group_cols: list[str], order_cols: list[str],
     inside = Window.partitionBy(*group_cols, "_rt_range").orderBy(*order_cols) \
         .rowsBetween(Window.unboundedPreceding, -1)
     data = data.withColumn("_rt_local", F.coalesce(F.sum("_rt_w").over(inside), F.lit(0)))
-    data = data.join(F.broadcast(offsets), [*group_cols, "_rt_range"], "inner")
+    data = data.join(offsets, [*group_cols, "_rt_range"], "inner")
     data = data.withColumn(out_col, F.col("_rt_offset") + F.col("_rt_local")) \
         .drop("_rt_w", "_rt_range", "_rt_local", "_rt_offset")
     return data.drop("_rt_g") if single else data

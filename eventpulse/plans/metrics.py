@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.functions.columns import ratio, rounded_ratio, slot_label, time_slot
+from eventpulse.functions.columns import action_flag, ratio, rounded_ratio, slot_label, time_slot
 from eventpulse.operators.filters import filter_time_range, valid_events
 from eventpulse.operators.joins import broadcast_if_small
 
@@ -64,8 +64,8 @@ METRICS: dict[str, Metric] = {m.name: m for m in [
 def event_counts(events: DataFrame, source: str) -> DataFrame:
     """Per-row counters of a source table: ``rows``, ``likes``, ``views`` (0/1 each)."""
     if source == FEED:
-        likes = (F.col("action") == "like").cast("int")
-        views = (F.col("action") == "view").cast("int")
+        likes = action_flag("like")
+        views = action_flag("view")
     else:
         likes = views = F.lit(0)
     return events.withColumns({"rows": F.lit(1), "likes": likes, "views": views})
@@ -170,8 +170,8 @@ def slot_activity(feed: DataFrame, msgs: DataFrame, start, end, minutes: int = 1
         return df.select(
             time_slot("time", minutes).alias("slot"), "user_id",
             F.lit(1 if is_feed else 0).alias("feed_rows"),
-            ((F.col("action") == "like").cast("int") if is_feed else F.lit(0)).alias("likes"),
-            ((F.col("action") == "view").cast("int") if is_feed else F.lit(0)).alias("views"),
+            (action_flag("like") if is_feed else F.lit(0)).alias("likes"),
+            (action_flag("view") if is_feed else F.lit(0)).alias("views"),
             F.lit(0 if is_feed else 1).alias("messages"))
 
     users = (tagged(feed, True).unionByName(tagged(msgs, False))

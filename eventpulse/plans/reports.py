@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventpulse.functions.columns import (
+    action_flag,
     decimal_text,
     percent_deviation,
     percent_text,
@@ -73,8 +74,8 @@ def user_day_activity(feed: DataFrame, msgs: DataFrame) -> DataFrame:
     """
     feed_rows = valid_events(feed).select(
         F.to_date("time").alias("date"), "user_id",
-        F.lit(1).alias("feed_rows"), is_like().cast("int").alias("likes"),
-        is_view().cast("int").alias("views"), F.lit(0).alias("messages"))
+        F.lit(1).alias("feed_rows"), action_flag("like").alias("likes"),
+        action_flag("view").alias("views"), F.lit(0).alias("messages"))
     msg_rows = valid_events(msgs).select(
         F.to_date("time").alias("date"), "user_id",
         F.lit(0).alias("feed_rows"), F.lit(0).alias("likes"), F.lit(0).alias("views"),

@@ -314,23 +314,13 @@ def alert_context_series(alerts: DataFrame, feed: DataFrame, msgs: DataFrame, ca
     offsets = F.array(*[F.lit(x) for x in (0, *lags)])
     wanted = (fired.withColumn("day_offset", F.explode(offsets))
               .withColumn("date", F.date_sub(F.to_date("alert_time"), F.col("day_offset"))))
-    parts = []
-    for source, events in ((FEED, feed), (MESSAGES, msgs)):
-        rows = events.where(F.col("user_id").isNotNull() & F.col("time").isNotNull()
-                            & not_before_time_of_day("time", not_before))
-        rows = with_levels(event_counts(rows, source).withColumn("slot", time_slot("time", minutes)),
-                           True, levels)
-        totals = (rows.groupBy("slot", "slice", "group_level", "user_id")
-                  .agg(F.sum("rows").alias("rows"), F.sum("likes").alias("likes"), F.sum("views").alias("views"))
-                  .groupBy("slot", "slice", "group_level")
-                  .agg(F.count(F.lit(1)).alias("users"), F.sum("rows").alias("rows"),
-                       F.sum("likes").alias("likes"), F.sum("views").alias("views")))
-        metrics = [m for m in METRICS.values() if m.source == source]
-        parts.append(metrics_long(totals, metrics).withColumn("source_table", F.lit(source)))
-    series = parts[0].unionByName(parts[1])
-    series = series.join(broadcast_if_small(catalog.select("metric", "source_table")),
-                         ["metric", "source_table"], "inner") \
-        .withColumn("date", F.to_date("slot"))
+    users = user_slot_rows(feed, msgs, None, minutes, not_before, levels)
+    totals = users.groupBy("source_table", "slot", "slice", "group_level").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("rows").alias("rows"),
+        F.sum("likes").alias("likes"), F.sum("views").alias("views"))
+    series = (metrics_long(totals, list(METRICS.values()))
+              .join(broadcast_if_small(catalog.select("metric", "source_table")), ["metric", "source_table"], "inner")
+              .withColumn("date", F.to_date("slot")))
     joined = wanted.join(series, [*CHECK_KEY, "date"], "inner").where(
         (F.col("day_offset") != 0) | (F.col("slot") <= F.col("alert_time")))
     return joined.select("alert_time", *CHECK_KEY, "slot", F.col("day_offset").cast("int"), "value")

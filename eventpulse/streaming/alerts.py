@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventpulse.functions.columns import action_flag
 from eventpulse.operators.filters import not_before_time_of_day
 from eventpulse.plans.metrics import FEED, MESSAGES, OS_LEVELS, with_levels
 from eventpulse.plans.seasonal import seasonal_monitor_backtest
@@ -41,8 +42,8 @@ def stream_user_slots(feed: DataFrame, msgs: DataFrame, marker: DataFrame, start
     """Closed-slot (source, slot, level, user) rows from both event streams."""
     def leveled(stream, source):
         rows = in_span(stream, start, end).where(not_before_time_of_day("time", not_before))
-        likes = (F.col("action") == "like").cast("int") if source == FEED else F.lit(0)
-        views = (F.col("action") == "view").cast("int") if source == FEED else F.lit(0)
+        likes = action_flag("like") if source == FEED else F.lit(0)
+        views = action_flag("view") if source == FEED else F.lit(0)
         leveled_rows = with_levels(rows, True, levels)
         return leveled_rows.select(event_instant("time").alias("event_time"), F.lit(source).alias("source_table"),
                                    "slice", "group_level", "user_id", F.lit(1).alias("rows"),

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.functions.columns import ratio, rounded_ratio, slot_label
+from eventpulse.functions.columns import action_flag, ratio, rounded_ratio, slot_label
 from eventpulse.operators.filters import ts
 from eventpulse.plans.metrics import OS_LEVELS, level_column
 from eventpulse.plans.reports import PRODUCT_REPORT_COLUMNS
@@ -33,8 +33,8 @@ def tagged_activity(feed: DataFrame, msgs: DataFrame, marker: DataFrame, start,
     """Both event streams (and the marker) as ``event_time, user_id`` plus counters."""
     f = in_span(feed, start, end).select(
         event_instant("time").alias("event_time"), "user_id", F.lit(1).alias("feed_rows"),
-        (F.col("action") == "like").cast("int").alias("likes"),
-        (F.col("action") == "view").cast("int").alias("views"), F.lit(0).alias("messages"))
+        action_flag("like").alias("likes"),
+        action_flag("view").alias("views"), F.lit(0).alias("messages"))
     m = in_span(msgs, start, end).select(
         event_instant("time").alias("event_time"), "user_id", F.lit(0).alias("feed_rows"),
         F.lit(0).alias("likes"), F.lit(0).alias("views"), F.lit(1).alias("messages"))
@@ -85,8 +85,8 @@ def stream_sliced_slot_metrics(feed: DataFrame, marker: DataFrame, start, end, l
     rows = in_span(feed, start, end)
     rows = rows.withColumn("group_level", level_column(levels)).where(F.col("group_level").isNotNull())
     f = rows.select(event_instant("time").alias("event_time"), "user_id", "group_level",
-                    F.lit(1).alias("feed_rows"), (F.col("action") == "like").cast("int").alias("likes"),
-                    (F.col("action") == "view").cast("int").alias("views"), F.lit(0).alias("messages"))
+                    F.lit(1).alias("feed_rows"), action_flag("like").alias("likes"),
+                    action_flag("view").alias("views"), F.lit(0).alias("messages"))
     k = marker.select("event_time", "user_id", F.lit("total").alias("group_level"),
                       *[F.lit(0).alias(c) for c in COUNTERS])
     users = _per_user_window(f.unionByName(k), f"{minutes} minutes", lateness, ["group_level"])

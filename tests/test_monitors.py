@@ -165,3 +165,13 @@ def test_sliced_metrics_laws(spark, sf01):
     for r in rows:
         levels = [x or 0 for x in (r.iOS, r.Android)]
         assert r.total >= max(levels)
+
+
+def test_null_action_counts_as_neither_like_nor_view(spark):
+    t = T0 + dt.timedelta(minutes=1)
+    feed = spark.createDataFrame([(t, 9, None, "iOS", 1)], FEED_SCHEMA)
+    msgs = spark.createDataFrame([], MESSAGE_SCHEMA)
+    row = metrics.slot_activity(feed, msgs, T0, T0 + dt.timedelta(hours=1)).first()
+    assert (row.feed_users, row.likes, row.views, row.ctr_pct) == (1, 0, 0, None)
+    totals = metrics.bucket_totals(feed, metrics.FEED, F.lit(1), sliced=True).collect()
+    assert {(r.group_level, r.likes, r.views) for r in totals} == {("total", 0, 0), ("iOS", 0, 0)}

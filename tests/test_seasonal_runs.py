@@ -54,3 +54,28 @@ def test_alert_log_append_is_idempotent(spark, sf001, tmp_path):
     after = spark.read.schema(ALERTS_LOG_SCHEMA).parquet(path)
     assert after.count() == before + n_new
     assert after.where(F.col("time") == F.lit(t)).groupBy(*ALERT_LOG_KEY).count().where("count > 1").count() == 0
+
+
+def test_alert_context_series_values(spark, sf001):
+    from eventpulse import jobs
+    from tests.conftest import duck
+    rows = jobs.alert_context_series(spark, sf001).collect()
+    assert rows, "expected fired alerts in the backtest"
+    for r in rows:
+        assert r.day_offset in (0, 1, 7)
+        assert r.slot.date() == r.alert_time.date() - dt.timedelta(days=r.day_offset)
+        assert r.day_offset != 0 or r.slot <= r.alert_time
+        assert r.slot.hour >= 1
+    con = duck(sf001)
+    want = {}
+    for slot, likes, views, users in con.sql("""
+            SELECT time_bucket(INTERVAL 15 MINUTE, time), COUNT(*) FILTER (WHERE action = 'like'),
+                   COUNT(*) FILTER (WHERE action = 'view'), COUNT(DISTINCT user_id)
+            FROM feed_actions WHERE user_id IS NOT NULL AND hour(time) >= 1 GROUP BY 1""").fetchall():
+        want[(slot, "likes")], want[(slot, "views")], want[(slot, "users_feed")] = likes, views, users
+    checked = 0
+    for r in rows:
+        if r.slice == "total" and r.metric in ("likes", "views", "users_feed"):
+            assert r.value == want[(r.slot, r.metric)]
+            checked += 1
+    assert checked > 0
