@@ -295,9 +295,11 @@ def seasonal_monitor_run(spark: SparkSession, data_dir: str) -> DataFrame:
     slot = seasonal.last_complete_slot(feed, LIVE_AS_OF).first()["slot"]
     log_path = _log_copy(spark, data_dir)
     log = spark.read.schema(_log(spark, data_dir).schema).parquet(log_path)
-    rows = write_table(seasonal.seasonal_monitor_run(feed, msgs, catalog, checks, log, slot),
-                       f"{run_folder(spark, 'seasonal_run')}/checks")
+    folder = run_folder(spark, "seasonal_run")
+    rows = write_table(seasonal.seasonal_monitor_run(feed, msgs, catalog, checks, log, slot), f"{folder}/checks")
     append_alert_log(rows, log_path)
+    # Notification rows for the checks that fired, for the delivery service.
+    write_table(seasonal.route_alerts(rows, catalog, checks), f"{folder}/notifications")
     return rows
 
 

@@ -79,3 +79,24 @@ def test_alert_context_series_values(spark, sf001):
             assert r.value == want[(r.slot, r.metric)]
             checked += 1
     assert checked > 0
+
+
+def test_route_alerts_picks_owners_and_chart(spark):
+    from eventpulse.sources.tables import METRIC_CATALOG_SCHEMA, MONITOR_CHECKS_SCHEMA
+    # Made-up catalog rows and handles for the test.
+    catalog = spark.createDataFrame(
+        [("likes", "Likes", "feed_actions", True, "@feed_owner", "http://charts.test/total", None)],
+        METRIC_CATALOG_SCHEMA)
+    checks = spark.createDataFrame(
+        [(1, "total", "total", "likes", 0.5, 3, None), (2, "os", "iOS", "likes", 0.5, 3, "@mobile")],
+        MONITOR_CHECKS_SCHEMA)
+    t = dt.datetime(2024, 4, 20, 10, 0)
+    alerts = spark.createDataFrame(
+        [(t, 40.0, 100.0, 90.0, 0.6, 0.555556, "total", "total", "likes", "Likes", 1),
+         (t, 4.0, 10.0, 9.0, 0.6, 0.555556, "os", "iOS", "likes", "Likes", 1),
+         (t, 4.0, 4.0, 4.0, 0.0, 0.0, "os", "iOS", "likes", "Likes", 0)], ALERTS_LOG_SCHEMA)
+    got = {r.slice: r for r in seasonal.route_alerts(alerts, catalog, checks).collect()}
+    assert set(got) == {"total", "os"}
+    assert got["total"].chart_url == "http://charts.test/total" and got["total"].owner == "@feed_owner"
+    assert got["os"].chart_url is None and got["os"].slice_owner == "@mobile"
+    assert "Likes" in got["total"].message and "60.00%" in got["total"].message
