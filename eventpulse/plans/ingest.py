@@ -3,7 +3,10 @@ to a quarantine table with the first reason that applies, and counts per reason.
 
 Identical rows are grouped once (a shuffle on all columns, partial per task),
 so the first copy of a clean row is kept and later copies become ``repeat``,
-however far apart they arrived.
+however far apart they arrived.  The quarantine table stores each distinct
+row once per reason with its number of ``copies``: nothing is lost, and a
+group of copies holding a large share of the input never turns into one task
+writing all of them.
 """
 
 from __future__ import annotations
@@ -39,22 +42,21 @@ def ingest(events: DataFrame, start, end, clean_path: str, quarantine_path: str,
     """Write clean and quarantined rows; return ``reason, rows`` counts of what was written.
 
     Clean: one row per distinct ``ok`` row plus its ``date``, partitioned by
-    date.  Quarantine: every other row with its reason; a clean row's extra
-    copies are quarantined as ``repeat``.
+    date.  Quarantine: every other row with its reason and number of copies; a
+    clean row's extra copies are quarantined as ``repeat``.
     """
     spark = events.sparkSession
     columns = events.columns
     rows = classify_rows(events, start, end, actions).persist(StorageLevel.MEMORY_AND_DISK)
     clean = rows.where(F.col("reason") == "ok").select(*columns, F.to_date("time").alias("date"))
     clean.write.mode("overwrite").partitionBy("date").parquet(clean_path)
-    bad = rows.where(F.col("reason") != "ok").select(
-        *columns, "reason", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"))
+    bad = rows.where(F.col("reason") != "ok").select(*columns, "reason", "copies")
     repeats = rows.where((F.col("reason") == "ok") & (F.col("copies") > 1)).select(
-        *columns, F.lit("repeat").alias("reason"), F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("_copy"))
-    bad.unionByName(repeats).drop("_copy").write.mode("overwrite").partitionBy("reason").parquet(quarantine_path)
+        *columns, F.lit("repeat").alias("reason"), (F.col("copies") - 1).alias("copies"))
+    bad.unionByName(repeats).write.mode("overwrite").partitionBy("reason").parquet(quarantine_path)
     rows.unpersist()
     stored_clean = spark.read.parquet(clean_path)
     stored_bad = spark.read.parquet(quarantine_path)
     counts = stored_clean.agg(F.lit("ok").alias("reason"), F.count(F.lit(1)).alias("rows")) \
-        .unionByName(stored_bad.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")))
+        .unionByName(stored_bad.groupBy("reason").agg(F.sum("copies").cast("long").alias("rows")))
     return counts.where(F.col("rows") > 0)

@@ -3,7 +3,8 @@
 Each micro-batch classifies its rows with the same rules as the batch load
 check.  A clean row is new only if no identical row (all columns, nulls
 equal) is in the clean table from an earlier batch, so copies are repeats
-however far apart they arrive.  Outputs are written per batch id with dynamic
+however far apart they arrive.  Quarantined rows are stored once per reason
+with their number of copies.  Outputs are written per batch id with dynamic
 partition overwrite: a replayed batch rewrites exactly its own partitions,
 so a restart never writes a row twice.
 """
@@ -47,13 +48,12 @@ class FeedIngester:
         clean = new.select(*columns, "date").withColumn("batch_id", F.lit(batch_id).cast("long"))
         (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date", "batch_id").parquet(self.clean_path))
-        bad = rows.where(F.col("reason") != "ok").select(
-            *columns, "reason", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_c"))
+        # Each distinct row once per reason, with its number of copies.
+        bad = rows.where(F.col("reason") != "ok").select(*columns, "reason", "copies")
         repeats_here = new.where(F.col("copies") > 1).select(
-            *columns, F.lit("repeat").alias("reason"), F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("_c"))
-        repeats_seen = seen.select(*columns, F.lit("repeat").alias("reason"),
-                                   F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_c"))
-        quarantine = bad.unionByName(repeats_here).unionByName(repeats_seen).drop("_c") \
+            *columns, F.lit("repeat").alias("reason"), (F.col("copies") - 1).alias("copies"))
+        repeats_seen = seen.select(*columns, F.lit("repeat").alias("reason"), "copies")
+        quarantine = bad.unionByName(repeats_here).unionByName(repeats_seen) \
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
         (quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.quarantine_path))

@@ -28,7 +28,8 @@ def test_feed_reasons_and_tables(spark, tmp_path):
     assert sum(counts.values()) == len(rows)
     stored = spark.read.parquet(clean)
     assert "date" in stored.columns and stored.count() == 2
-    assert spark.read.parquet(bad).where("reason = 'repeat'").count() == 3
+    repeats = spark.read.parquet(bad).where("reason = 'repeat'")
+    assert repeats.agg({"copies": "sum"}).first()[0] == 3 and repeats.count() == 2
 
 
 def test_message_reasons_keep_odd_values(spark, tmp_path):
