@@ -43,10 +43,3 @@ def centered_mean(series: DataFrame, n: int = 4, keys=("metric",), order: str =
     """Mean of the non-null values of rows ``i - n//2 .. i + (n-1)//2`` (needs only one)."""
     frame = _ordered(list(keys), order).rowsBetween(-(n // 2), (n - 1) // 2)
     return series.withColumn(out, F.avg(value).over(frame))
-
-
-def trailing_mean(series: DataFrame, column: str, n: int = 4, keys=("metric",),
-                  order: str = "slot", out: str | None = None) -> DataFrame:
-    """Causal smoothing: mean of the non-null ``column`` over rows ``i - n//2 .. i``."""
-    frame = _ordered(list(keys), order).rowsBetween(-(n // 2), 0)
-    return series.withColumn(out or column, F.avg(column).over(frame))

@@ -9,8 +9,6 @@ state of a window is dropped when it is emitted.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,7 +93,3 @@ def stream_sliced_slot_metrics(feed: DataFrame, marker: DataFrame, start, end, l
         F.sum("views").cast("long").alias("views"))
     return slots.select(wall_clock(F.col("window.start")).alias("slot"), "group_level", "users_feed", "likes",
                         "views", ratio("likes", "views").alias("ctr"))
-
-
-def span_end_exclusive(last_day: dt.date) -> dt.datetime:
-    return dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time())
