@@ -94,7 +94,14 @@ class SlotAlerter:
             max(self.first_slot, resume + dt.timedelta(minutes=self.minutes))
         if start > horizon:
             return
-        history = self.history().where(F.col("source_table") != "end").drop("batch_id")
+        # Only the slots the pending checks can reference: their own slots and the
+        # baseline windows up to seven days and one slot earlier.
+        lo = start - dt.timedelta(days=7, minutes=self.minutes)
+        hi = horizon + dt.timedelta(minutes=self.minutes)
+        history = (self.history()
+                   .where((F.col("source_table") != "end") & (F.col("slot") >= F.lit(lo.isoformat(sep=" ")).cast(
+                       "timestamp_ntz")) & (F.col("slot") < F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz")))
+                   .drop("batch_id"))
         rows = seasonal_monitor_backtest(self.feed, self.msgs, self.catalog, self.checks, log, start, horizon,
                                          self.minutes, user_slots=history)
         append_alert_log(rows, self.log_path)
