@@ -175,3 +175,31 @@ def test_null_action_counts_as_neither_like_nor_view(spark):
     assert (row.feed_users, row.likes, row.views, row.ctr_pct) == (1, 0, 0, None)
     totals = metrics.bucket_totals(feed, metrics.FEED, F.lit(1), sliced=True).collect()
     assert {(r.group_level, r.likes, r.views) for r in totals} == {("total", 0, 0), ("iOS", 0, 0)}
+
+
+def test_window_distinct_users_match_brute_force(spark):
+    rnd = random.Random(21)
+    base = dt.datetime(2024, 4, 10, 0, 0)
+    slot = lambda i: base + dt.timedelta(minutes=15 * i)
+    rows = set()
+    for user in range(40):
+        start = rnd.randrange(0, 200)
+        for i in range(start, start + rnd.choice([1, 2, 3, 5, 30])):
+            if rnd.random() < 0.8:
+                rows.add((i, user))
+    data = [("feed_actions", slot(i), "total", "total", u, 1, rnd.randrange(0, 3), 1) for i, u in sorted(rows)]
+    user_slots = spark.createDataFrame(
+        data, "source_table string, slot timestamp_ntz, slice string, group_level string, user_id long, "
+              "rows long, likes long, views long")
+    start, end = slot(100), slot(230)
+    values = seasonal.seasonal_values(user_slots, start, end, 15, (1,))
+    got = {(r.time, r.role): r.value for r in values.where("metric = 'users_feed'").collect()}
+    shift = 24 * 4  # slots per day
+    for t in range(100, 231):
+        for role, first in (("day_0", t), ("day_1", t - shift - 1)):
+            span = [first] if role == "day_0" else [first, first + 1, first + 2]
+            users = {u for i, u in rows if i in span}
+            if users:
+                assert got[(slot(t), role)] == len(users), (t, role)
+            else:
+                assert (slot(t), role) not in got
