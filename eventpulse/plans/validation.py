@@ -69,6 +69,73 @@ def r2_score(scored: DataFrame, label: str = "label", prediction: str = "_predic
     return scored.agg(n.alias("n_test"), F.when((n >= 2) & (sst > 0), 1 - sse / sst).alias("r2"))
 
 
+def _fold_data(rows: DataFrame, k: int, seed: int, id_col: str) -> DataFrame:
+    folds = kfold_assign(rows, k, seed, id_col)
+    data = (distinct_rows(rows, id_col).join(folds, id_col, "inner")
+            .where(F.col("label").isNotNull()))
+    return cut_lineage(data, "cv-folds")
+
+
+def least_squares_cv(rows: DataFrame, k: int = 5, seed: int = 0, mask: str | None = "in_subset",
+                     mask_side: str = "test", id_col: str = "row_id") -> DataFrame:
+    """k-fold cross-validation of least-squares linear regression with intercept,
+    in two passes over the data whatever ``k`` is.
+
+    Pass one aggregates, per (fold, mask value), the sufficient statistics
+    ``X'X`` and ``X'y`` (a few dozen numbers); each fold's training system is the
+    total minus its own part, solved in minimum-norm form (pseudo-inverse), so
+    rank-deficient features are handled.  Pass two scores every fold at once
+    with the coefficients joined by fold (``k`` rows).
+    """
+    import numpy as np
+
+    spark = rows.sparkSession
+    data = _fold_data(rows, k, seed, id_col)
+    dim = data.agg(F.max(F.size("features"))).first()[0] or 0
+    x = [F.lit(1.0)] + [F.col("features")[i] for i in range(dim)]
+    flag = F.coalesce(F.col(mask), F.lit(False)) if mask else F.lit(True)
+    sums = [F.count(F.lit(1)).alias("n")]
+    sums += [F.sum(x[i] * x[j]).alias(f"xx_{i}_{j}") for i in range(dim + 1) for j in range(i, dim + 1)]
+    sums += [F.sum(x[i] * F.col("label")).alias(f"xy_{i}") for i in range(dim + 1)]
+    parts = data.groupBy("fold", flag.alias("_m")).agg(*sums).collect()
+
+    def stats(selected):
+        xx, xy, n = np.zeros((dim + 1, dim + 1)), np.zeros(dim + 1), 0
+        for r in selected:
+            n += r["n"]
+            for i in range(dim + 1):
+                xy[i] += r[f"xy_{i}"] or 0.0
+                for j in range(i, dim + 1):
+                    xx[i, j] += r[f"xx_{i}_{j}"] or 0.0
+                    xx[j, i] = xx[i, j]
+        return xx, xy, n
+
+    coefs = []
+    for f in range(k):
+        train = [r for r in parts if r["fold"] != f and (mask_side != "train" or r["_m"])]
+        xx, xy, n = stats(train)
+        beta = np.linalg.pinv(xx) @ xy if n else np.full(dim + 1, np.nan)
+        coefs.append((f, n, [float(b) for b in beta]))
+    coef_df = spark.createDataFrame(coefs, "fold int, n_train long, beta array<double>")
+
+    # k rows of coefficients: a bounded broadcast.
+    scored = data.join(F.broadcast(coef_df), "fold", "inner")
+    if mask_side != "train":
+        scored = scored.where(flag)
+    pred = F.aggregate(F.zip_with(F.slice("beta", 2, dim), "features", lambda b, v: b * v),
+                       F.col("beta")[0], lambda acc, t: acc + t)
+    scored = scored.withColumn("_prediction", pred)
+    scores = scored.groupBy("fold").agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.sum((F.col("label") - F.col("_prediction")) ** 2).alias("_sse"),
+        (F.var_pop("label") * F.count(F.lit(1))).alias("_sst"))
+    r2 = F.when((F.col("n_test") >= 2) & (F.col("_sst") > 0), 1 - F.col("_sse") / F.col("_sst"))
+    out = coef_df.join(scores, "fold", "left").select(
+        F.col("fold").cast("int"), "n_train", F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"),
+        r2.alias("r2"))
+    return out
+
+
 def cross_validate(rows: DataFrame, k: int = 5, seed: int = 0, mask: str | None = "in_subset",
                    mask_side: str = "test", estimator: Estimator | None = None,
                    id_col: str = "row_id") -> DataFrame:
@@ -78,13 +145,15 @@ def cross_validate(rows: DataFrame, k: int = 5, seed: int = 0, mask: str | None
     ``mask_side="train"``: fit only on masked training rows, score all test rows.
     Without a mask both are plain k-fold.  Rows with a null label are left out
     after fold assignment.  One row per fold: ``fold, n_train, n_test, r2``.
+
+    Without an ``estimator`` the model is least-squares linear regression,
+    evaluated in two passes (``least_squares_cv``); any ``pyspark.ml``
+    estimator (features in ``_features``, prediction in ``_prediction``) is
+    fitted once per fold instead.
     """
-    estimator = estimator or default_regressor()
-    folds = kfold_assign(rows, k, seed, id_col)
-    data = (distinct_rows(rows, id_col).join(folds, id_col, "inner")
-            .where(F.col("label").isNotNull())
-            .withColumn("_features", array_to_vector("features")))
-    data = cut_lineage(data, "cv-folds")
+    if estimator is None:
+        return least_squares_cv(rows, k, seed, mask, mask_side, id_col)
+    data = _fold_data(rows, k, seed, id_col).withColumn("_features", array_to_vector("features"))
     masked = F.col(mask) if mask else F.lit(True)
     results = []
     for f in range(k):

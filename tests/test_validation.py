@@ -70,6 +70,23 @@ def test_cross_validation_matches_numpy_least_squares(spark):
             assert abs(got[f].r2 - want) < 1e-6
 
 
+def test_estimator_path_matches_least_squares(spark):
+    rows = spark.createDataFrame(_rows(spark, 200, set(range(0, 200, 3)), noise=1.0), MODEL_ROWS_SCHEMA)
+    fast = {r.fold: r for r in validation.cross_validate(rows, 5, 0, "in_subset", "test").collect()}
+    ml = {r.fold: r for r in validation.cross_validate(rows, 5, 0, "in_subset", "test",
+                                                         estimator=validation.default_regressor()).collect()}
+    for f in range(5):
+        assert (fast[f].n_train, fast[f].n_test) == (ml[f].n_train, ml[f].n_test)
+        assert abs(fast[f].r2 - ml[f].r2) < 1e-6
+
+
+def test_rank_deficient_features_use_minimum_norm(spark):
+    data = [(i, [float(i % 7), float(i % 7), 1.0], 3.0 + 2.0 * (i % 7) + (i % 3) * 0.1, True) for i in range(60)]
+    rows = spark.createDataFrame(data, MODEL_ROWS_SCHEMA)
+    got = validation.cross_validate(rows, 3, 0, None, "test").collect()
+    assert all(r.r2 is not None and r.r2 > 0.9 for r in got)
+
+
 def test_without_mask_both_sides_are_plain_kfold(spark):
     rows = spark.createDataFrame(_rows(spark, 150, set(), noise=1.0), MODEL_ROWS_SCHEMA)
     a = sorted(validation.cross_validate(rows, 5, 0, None, "test").collect())
