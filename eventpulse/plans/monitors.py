@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventpulse.functions.columns import symmetric_deviation
 from eventpulse.operators.joins import with_row_at_offset
 from eventpulse.operators.reshape import metrics_to_long
-from eventpulse.operators.windows import centered_mean, previous_slot_change, rolling_quartiles
+from eventpulse.operators.windows import previous_slot_change, rolling_quartiles
 from eventpulse.plans.metrics import SLOT_ACTIVITY_METRICS
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from eventpulse.functions.columns import (
     action_flag,
-    decimal_text,
     percent_deviation,
     percent_text,
     rounded_ratio,
@@ -171,4 +170,4 @@ def report_date_of(as_of) -> dt.date:
 
 
 __all__ = ["daily_feed_report", "daily_message_report", "daily_product_report",
-           "shared_users_daily", "period_comparison", "report_message_text", "decimal_text"]
+           "shared_users_daily", "period_comparison", "report_message_text", "preview_day"]
