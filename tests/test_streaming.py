@@ -54,3 +54,39 @@ def test_feed_stream_ingest_matches_load_check(spark, sf001):
     ok = {r.reason: r.rows for r in jobs.feed_actions_ingest_check(spark, sf001).collect()}["ok"]
     assert clean.count() == ok
     assert clean.distinct().count() == ok
+
+
+def test_stream_alerts_restart_adds_no_key_twice(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from eventpulse.sources.sinks import ALERT_LOG_KEY
+    from eventpulse.sources.tables import ALERTS_LOG_SCHEMA
+    from eventpulse.streaming import alerts
+    from eventpulse.streaming.sources import run_batches
+
+    feed, msgs, catalog, checks = jobs._seasonal_inputs(spark, sf001)
+    log = jobs._log(spark, sf001)
+    log_path = str(tmp_path / "log")
+    log.write.parquet(log_path)
+    alerter = alerts.SlotAlerter(spark, feed, msgs, catalog, checks, str(tmp_path / "history"), log_path,
+                                 jobs.SEASONAL_START)
+    marker = EndMarker(spark, str(tmp_path / "marker"))
+    closed = alerts.stream_user_slots(read_table_stream(spark, sf001, "feed_actions"),
+                                      read_table_stream(spark, sf001, "message_actions"), marker.stream(),
+                                      dt.datetime(2024, 3, 24), dt.datetime(2024, 4, 29))
+    ck = str(tmp_path / "ck")
+    run_batches(closed, alerter, ck)
+    # A restart from the same checkpoint, and a replayed check of the same horizon.
+    run_batches(closed, alerter, ck)
+    alerter.check_until(alerter.history().agg(F.max("slot")).first()[0])
+    marker.close()
+    run_batches(closed, alerter, ck)
+    alerter.check_until(jobs.SEASONAL_END)
+    stored = spark.read.schema(ALERTS_LOG_SCHEMA).parquet(log_path)
+    assert stored.groupBy(*ALERT_LOG_KEY).count().where("count > 1").count() == \
+        log.groupBy(*ALERT_LOG_KEY).count().where("count > 1").count()
+    last = log.agg(F.max("time")).first()[0]
+    added = {(r.time, r.slice, r.group_level, r.metric): r.is_alert
+             for r in stored.where(F.col("time") > F.lit(last)).collect()}
+    want = {(r.time, r.slice, r.group_level, r.metric): r.is_alert for r in jobs._backtest(spark, sf001).collect()}
+    assert added == want
