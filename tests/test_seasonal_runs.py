@@ -100,3 +100,26 @@ def test_route_alerts_picks_owners_and_chart(spark):
     assert got["total"].chart_url == "http://charts.test/total" and got["total"].owner == "@feed_owner"
     assert got["os"].chart_url is None and got["os"].slice_owner == "@mobile"
     assert "Likes" in got["total"].message and "60.00%" in got["total"].message
+
+
+def test_backtest_finds_known_incidents(spark, sf01):
+    """The stored span has a feed outage at 2024-04-24 14:00 and a traffic surge at
+    2024-04-21 19:00; the monitor must fire at their onset."""
+    from eventpulse import jobs
+    fired = {(r.time, r.group_level, r.metric) for r in jobs._backtest(spark, sf01).where("is_alert = 1").collect()}
+    assert (dt.datetime(2024, 4, 24, 14, 0), "total", "views") in fired
+    assert (dt.datetime(2024, 4, 21, 19, 0), "total", "views") in fired
+    quiet_hour = {k for k in fired if dt.datetime(2024, 4, 24, 11, 0) <= k[0] < dt.datetime(2024, 4, 24, 12, 0)}
+    assert len(quiet_hour) < len({k for k in fired if k[0] == dt.datetime(2024, 4, 24, 14, 0)})
+
+
+def test_planted_ab_effect_is_found(spark):
+    import random
+
+    from eventpulse.plans import hypothesis_tests
+    rnd = random.Random(4)
+    rows = [("control", rnd.betavariate(2, 8)) for _ in range(800)] + \
+        [("treatment", rnd.betavariate(2.6, 8)) for _ in range(800)]
+    df = spark.createDataFrame(rows, "arm string, value double").withColumn("k", F.lit(1))
+    assert hypothesis_tests.welch_ttest(df, ["k"]).first().p_value < 0.01
+    assert hypothesis_tests.mann_whitney(df, ["k"]).first().p_value < 0.01
