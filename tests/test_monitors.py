@@ -203,3 +203,13 @@ def test_window_distinct_users_match_brute_force(spark):
                 assert got[(slot(t), role)] == len(users), (t, role)
             else:
                 assert (slot(t), role) not in got
+
+
+def test_iqr_backtest_flags_known_outage(spark, sf01):
+    from eventpulse import jobs
+    outage = dt.datetime(2024, 4, 24, 14, 0)
+    rows = {(r.metric, r.slot): r.is_alert for r in jobs.iqr_slot_backtest(spark, sf01)
+            .where(F.col("metric") == "views").collect()}
+    assert rows[("views", outage)] == 1
+    share = sum(rows.values()) / len(rows)
+    assert share < 0.2
