@@ -40,10 +40,32 @@ def slot_floor_expr(time: ColumnOrName, minutes: int = 15) -> Column:
         F.lit(0), F.lit(0), (F.floor(F.minute(t) / minutes) * minutes).cast("int"), F.lit(0))
 
 
+def epoch_micros(time: ColumnOrName) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp.
+
+    Built from the calendar day and the clock fields, so no value passes
+    through the session time zone (a zone with daylight saving would
+    otherwise shift some differences by an hour).
+    """
+    t = col(time)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    clock = (F.hour(t) * 3600 + F.minute(t) * 60).cast("long") * 1_000_000
+    micros = (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
+    return days * 86_400_000_000 + clock + micros
+
+
 def epoch_seconds(time: ColumnOrName) -> Column:
     """Whole seconds since 1970-01-01 of a zone-less timestamp (zone-independent)."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("SECOND", epoch, col(time))
+    return F.floor(epoch_micros(time) / 1_000_000).cast("long")
+
+
+def from_epoch_micros(micros: ColumnOrName) -> Column:
+    """Zone-less timestamp ``micros`` after 1970-01-01 00:00 (inverse of ``epoch_micros``)."""
+    m = col(micros)
+    days = F.floor(m / 86_400_000_000).cast("int")
+    rest = (m - days.cast("long") * 86_400_000_000).cast("decimal(18,0)") / 1_000_000
+    return F.date_add(F.lit("1970-01-01").cast("date"), days).cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), rest.cast("decimal(18,6)"))
 
 
 def slot_label(slot: ColumnOrName) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventpulse.functions.columns import epoch_micros, from_epoch_micros
 from eventpulse.sources.tables import SCHEMAS, table_path
 
 MARKER_SCHEMA = T.StructType([
@@ -20,20 +21,15 @@ MARKER_SCHEMA = T.StructType([
 ])
 
 
-def _epoch_ntz() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def event_instant(time: str | Column) -> Column:
     """TIMESTAMP with the same UTC wall clock as a zone-less ``time``."""
-    t = F.col(time) if isinstance(time, str) else time
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), t))
+    return F.timestamp_micros(epoch_micros(time))
 
 
 def wall_clock(instant: str | Column) -> Column:
     """Zone-less timestamp of an instant's UTC wall clock (inverse of ``event_instant``)."""
     i = F.col(instant) if isinstance(instant, str) else instant
-    return F.timestamp_add("MICROSECOND", F.unix_micros(i), _epoch_ntz())
+    return from_epoch_micros(F.unix_micros(i))
 
 
 def stream_path(path: str) -> str:
