@@ -29,17 +29,6 @@ def action_flag(action: str) -> Column:
     return F.when(F.col("action") == action, F.lit(1)).otherwise(F.lit(0))
 
 
-def slot_floor_expr(time: ColumnOrName, minutes: int = 15) -> Column:
-    """Start of the slot holding ``time`` by arithmetic (null stays null, no row filter).
-
-    ``minutes`` must divide an hour.  Unlike ``window``, this keeps rows whose
-    time is null, which matters for one-row aggregates.
-    """
-    t = col(time)
-    return F.date_trunc("hour", t) + F.make_dt_interval(
-        F.lit(0), F.lit(0), (F.floor(F.minute(t) / minutes) * minutes).cast("int"), F.lit(0))
-
-
 def epoch_micros(time: ColumnOrName) -> Column:
     """Microseconds since 1970-01-01 00:00 of a zone-less timestamp.
 
@@ -68,6 +57,17 @@ def from_epoch_micros(micros: ColumnOrName) -> Column:
         F.lit(0), F.lit(0), F.lit(0), rest.cast("decimal(18,6)"))
 
 
+def slot_floor_expr(time: ColumnOrName, minutes: int = 15) -> Column:
+    """Start of the slot holding ``time`` by arithmetic (null stays null, no row filter).
+
+    Unlike ``window``, this keeps rows whose time is null, which matters for
+    one-row aggregates; it works on epoch offsets, so the session time zone
+    plays no part.
+    """
+    step = minutes * 60 * 1_000_000
+    return from_epoch_micros(F.floor(epoch_micros(time) / step) * step)
+
+
 def slot_label(slot: ColumnOrName) -> Column:
     """Clock label ``HH:mm`` of a slot start."""
     return F.date_format(col(slot), "HH:mm")

@@ -47,3 +47,10 @@ def test_daily_stream_matches_batch_under_daylight_saving_zone(spark, sf001):
                                                dt.date(2024, 4, 29), days=28).collect())
     got = sorted(_with_zone(spark, "America/New_York", lambda: jobs.stream_daily_kpis(spark, sf001).collect()))
     assert got == want
+
+
+def test_batch_time_arithmetic_ignores_session_zone(spark, sf001):
+    for job in (jobs.last_complete_slot, jobs.slot_activity, jobs.day_over_day_slot_monitor, jobs.alert_cooldown):
+        utc = sorted(job(spark, sf001).collect())
+        other = sorted(_with_zone(spark, "America/New_York", lambda: job(spark, sf001).collect()))
+        assert other == utc, job.__name__
