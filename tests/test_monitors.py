@@ -78,7 +78,7 @@ def test_slot_activity_counts_two_product_users_once(spark):
     assert row.hh_mm == "10:00" and row.ctr_pct == 50.0
 
 
-def _checks(spark, threshold=0.5):
+def _monitor_checks(spark, threshold=0.5):
     return spark.createDataFrame([(1, "total", "total", "likes", threshold, 3, None)], MONITOR_CHECKS_SCHEMA)
 
 
@@ -89,7 +89,7 @@ def test_seasonal_anomaly_hand_cases(spark):
          (T0 + dt.timedelta(minutes=30), "total", "total", "likes", 100.0, None, 10.0)],
         "time timestamp_ntz, slice string, group_level string, metric string, day_0_value double, "
         "day_1_value double, day_7_value double")
-    got = [r for r in seasonal.seasonal_anomaly(base, _checks(spark)).orderBy("time").collect()]
+    got = [r for r in seasonal.seasonal_anomaly(base, _monitor_checks(spark)).orderBy("time").collect()]
     assert round(got[0].day_1_diff, 6) == 0.6 and round(got[0].day_7_diff, 6) == 0.555556
     assert got[0].is_candidate == 1
     assert round(got[1].day_1_diff, 6) == 0.6 and round(got[1].day_7_diff, 6) == 0.6
@@ -104,7 +104,7 @@ def _cooldown(spark, times, log_rows=(), legacy=False):
     log = spark.createDataFrame(
         [(t, "total", "total", "likes", a) for t, a in log_rows] or [(dt.datetime(2024, 1, 1), "x", "x", "x", 0)],
         "time timestamp_ntz, slice string, group_level string, metric string, is_alert int")
-    out = seasonal.alert_cooldown(cand, log, _checks(spark), legacy=legacy)
+    out = seasonal.alert_cooldown(cand, log, _monitor_checks(spark), legacy=legacy)
     return {r.time: r.fired for r in out.collect()}
 
 
