@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventpulse.operators import windows
 from eventpulse.operators.filters import closed_slot_window
@@ -296,7 +297,9 @@ def seasonal_monitor_run(spark: SparkSession, data_dir: str) -> DataFrame:
     log_path = _log_copy(spark, data_dir)
     log = spark.read.schema(_log(spark, data_dir).schema).parquet(log_path)
     folder = run_folder(spark, "seasonal_run")
-    rows = write_table(seasonal.seasonal_monitor_run(feed, msgs, catalog, checks, log, slot), f"{folder}/checks")
+    # Without any recent feed event there is no slot to check, and the run logs nothing.
+    checked = seasonal.seasonal_monitor_run(feed, msgs, catalog, checks, log, slot or LIVE_AS_OF)
+    rows = write_table(checked.where(F.lit(slot is not None)), f"{folder}/checks")
     append_alert_log(rows, log_path)
     # Notification rows for the checks that fired, for the delivery service.
     write_table(seasonal.route_alerts(rows, catalog, checks), f"{folder}/notifications")
@@ -341,6 +344,13 @@ def alert_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal.route_alerts(_backtest(spark, data_dir), catalog, checks)
 
 
+def seasonal_run_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notifications one live seasonal run sends: a routed row per check that fired."""
+    _, _, catalog, checks = _seasonal_inputs(spark, data_dir)
+    sent = seasonal.route_alerts(seasonal_monitor_run(spark, data_dir), catalog, checks)
+    return sent.withColumn("message", F.concat_ws(" | ", "message", "chart_url", "owner", "slice_owner"))
+
+
 # --- experiments -------------------------------------------------------------
 
 # The experiment whose arms the bootstrap jobs compare.
@@ -395,6 +405,11 @@ def arm_global_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.arm_global_ctr(_units(spark, data_dir), _experiments(spark, data_dir))
 
 
+def arm_daily_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, likes, views and global CTR per experiment arm and day."""
+    return experiments.arm_daily_ctr(_feed(spark, data_dir), _experiments(spark, data_dir))
+
+
 def arm_mean_user_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median per-user CTR beside the global CTR, per arm."""
     return experiments.arm_mean_user_ctr(_units(spark, data_dir))
@@ -564,8 +579,8 @@ def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources_sql_query(
         spark, data_dir,
         "SELECT os, action, count(*) AS events FROM feed_actions "
-        "WHERE time >= :day AND time < :day + INTERVAL 1 DAY GROUP BY os, action",
-        {"day": dt.datetime(2024, 4, 22)})
+        "WHERE time >= CAST(:day AS TIMESTAMP_NTZ) AND time < CAST(:day AS TIMESTAMP_NTZ) + INTERVAL 1 DAY "
+        "GROUP BY os, action", {"day": "2024-04-22 00:00:00"})
 
 
 # --- streaming -----------------------------------------------------------------
@@ -573,16 +588,16 @@ def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
 LATENESS = "3 days"
 
 
-def _run_stream(spark: SparkSession, name: str, build) -> DataFrame:
+def _run_stream(spark: SparkSession, name: str, end, build) -> DataFrame:
     """Run a stream over all available input, then signal end of input and run again
     from the same checkpoint so every window closes; return the sink's rows."""
     folder = run_folder(spark, name)
     marker = EndMarker(spark, f"{folder}/end_marker")
     df = build(marker.stream())
     run_available(df, f"{folder}/out", f"{folder}/checkpoint")
-    marker.close()
+    marker.close(end, LATENESS)
     run_available(df, f"{folder}/out", f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/out")
+    return spark.read.schema(df.schema).parquet(f"{folder}/out")
 
 
 def stream_slot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -590,7 +605,7 @@ def stream_slot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, msgs = read_table_stream(spark, data_dir, "feed_actions"), read_table_stream(spark, data_dir,
                                                                                         "message_actions")
     start, end = _span()
-    return _run_stream(spark, "stream_slot_metrics", lambda marker: stream_slots.stream_slot_metrics(
+    return _run_stream(spark, "stream_slot_metrics", end, lambda marker: stream_slots.stream_slot_metrics(
         feed, msgs, marker, start, end, LATENESS))
 
 
@@ -598,7 +613,7 @@ def stream_sliced_slot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed metrics per slot and OS level from the feed table read as a stream."""
     feed = read_table_stream(spark, data_dir, "feed_actions")
     start, end = _span()
-    return _run_stream(spark, "stream_sliced_slot_metrics", lambda marker: stream_slots.stream_sliced_slot_metrics(
+    return _run_stream(spark, "stream_sliced_slot_metrics", end, lambda marker: stream_slots.stream_sliced_slot_metrics(
         feed, marker, start, end, LATENESS))
 
 
@@ -607,7 +622,7 @@ def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, msgs = read_table_stream(spark, data_dir, "feed_actions"), read_table_stream(spark, data_dir,
                                                                                         "message_actions")
     start, end = _span()
-    return _run_stream(spark, "stream_daily_kpis", lambda marker: stream_slots.stream_daily_kpis(
+    return _run_stream(spark, "stream_daily_kpis", end, lambda marker: stream_slots.stream_daily_kpis(
         feed, msgs, marker, start, end, LATENESS))
 
 
@@ -625,7 +640,7 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table_stream(spark, data_dir, "feed_actions"), read_table_stream(spark, data_dir, "message_actions"),
         marker.stream(), start - dt.timedelta(days=8), end, LATENESS)
     run_batches(closed, alerter, f"{folder}/checkpoint")
-    marker.close()
+    marker.close(end, LATENESS)
     run_batches(closed, alerter, f"{folder}/checkpoint")
     alerter.check_until(SEASONAL_END)
     before = _log(spark, data_dir).select(*seasonal.CHECK_KEY, "time").distinct()
@@ -639,10 +654,22 @@ def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     handler = stream_ingest.FeedIngester(spark, f"{folder}/clean", f"{folder}/quarantine", LOAD_START, LOAD_END,
                                          ingest.FEED_ACTIONS)
     run_batches(read_table_stream(spark, data_dir, "feed_actions"), handler, f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/clean").select("time", "user_id", "action", "os", "exp_group", "date")
+    columns = [*_feed(spark, data_dir).schema.fields, T.StructField("date", T.DateType())]
+    return spark.read.schema(T.StructType(columns)).parquet(f"{folder}/clean").select(
+        "time", "user_id", "action", "os", "exp_group", "date")
 
 
-# --- message text ------------------------------------------------------------------
+# --- report charts and message text ------------------------------------------------------------------
+
+CHARTED_METRICS = ["dau_feed", "dau_msg", "dau_both", "actions", "lpu", "vpu", "messages", "mpu"]
+
+
+def report_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily values of the joint report's charted metrics, one per row."""
+    daily = reports.daily_product_report(_feed(spark, data_dir), _msgs(spark, data_dir), REPORT_AS_OF)
+    values = daily.select("date", *[F.col(c).cast("double").alias(c) for c in CHARTED_METRICS])
+    return values.unpivot(["date"], CHARTED_METRICS, "metric", "value").select("metric", "date", "value")
+
 
 def product_report_message_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display lines of the joint feed and messenger report message."""

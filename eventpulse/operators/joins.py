@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and exact time-offset lookups."""
+"""Exact time-offset lookups."""
 
 from __future__ import annotations
 
@@ -7,29 +7,6 @@ from pyspark.sql import functions as F
 
 from eventpulse.functions.columns import epoch_seconds
 
-# Largest catalog (checks, metrics, experiments, owners) that is shipped to
-# every executor instead of being shuffled.
-BROADCAST_MAX_ROWS = 200_000
-
-
-_checked: dict[tuple, int] = {}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a catalog-sized table for broadcast after checking its row count.
-
-    Only stored catalogs are passed here, so the count is a cheap scan; it is
-    remembered per plan and input files, so a job that joins the same catalog
-    several times checks it once.  A table over the bound is returned
-    unchanged and joined by shuffle (adaptive execution may still pick a
-    broadcast from its measured size at run time).
-    """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if _checked[key] <= max_rows else df
-
-
 def join_time_offset(series: DataFrame, keys: list[str], offsets: dict[str, str],
                      time_col: str = "slot", value_col: str = "value") -> DataFrame:
     """Add, per offset, the value of the same series exactly ``offset`` earlier.

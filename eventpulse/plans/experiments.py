@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from eventpulse.functions.columns import hash_bucket, ratio
 from eventpulse.operators.filters import filter_date_range, valid_events
 from eventpulse.operators.histogram import shared_edge_histogram
-from eventpulse.operators.joins import broadcast_if_small
 from eventpulse.operators.ranking import running_total
 from eventpulse.plans.hypothesis_tests import CONTROL, TREATMENT, mann_whitney, welch_ttest
 
@@ -37,6 +36,28 @@ def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     Rows with a null user, time or arm are ignored; a user with only other
     actions is still a unit (with zeros and a null CTR).
     """
+    units = _unit_events(feed, experiments).groupBy(*UNIT_KEY).agg(
+        F.count_if(F.col("action") == "like").alias("likes"),
+        F.count_if(F.col("action") == "view").alias("views"))
+    return units.withColumn("ctr", ratio("likes", "views"))
+
+
+def arm_daily_ctr(feed: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Units, likes, views and global CTR per (experiment, arm, date).
+
+    Users are counted after one row per user and day is made, so the hottest
+    account costs a row.
+    """
+    users = _unit_events(feed, experiments).groupBy(*UNIT_KEY, "date").agg(
+        F.count_if(F.col("action") == "like").alias("likes"),
+        F.count_if(F.col("action") == "view").alias("views"))
+    return users.groupBy("experiment_id", "exp_group", "date").agg(
+        F.count(F.lit(1)).alias("units"), F.sum("likes").alias("likes"), F.sum("views").alias("views"),
+    ).withColumn("ctr", ratio("likes", "views"))
+
+
+def _unit_events(feed: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Attributable feed rows of every experiment's arms and dates."""
     span = experiments.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).first()
     if span["lo"] is None:
         feed = feed.where(F.lit(False))
@@ -47,16 +68,12 @@ def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
             .select("experiment_id", "exp_group", "date"))
     rows = valid_events(feed).where(F.col("exp_group").isNotNull()) \
         .select("user_id", "exp_group", "action", F.to_date("time").alias("date"))
-    joined = rows.join(broadcast_if_small(days), ["exp_group", "date"], "inner")
-    units = joined.groupBy(*UNIT_KEY).agg(
-        F.count_if(F.col("action") == "like").alias("likes"),
-        F.count_if(F.col("action") == "view").alias("views"))
-    return units.withColumn("ctr", ratio("likes", "views"))
+    return rows.join(days, ["exp_group", "date"], "inner")
 
 
 def with_arm(units: DataFrame, experiments: DataFrame) -> DataFrame:
     """Attach ``arm`` (control/treatment) and ``kind`` to unit rows."""
-    arms = broadcast_if_small(experiment_arms(experiments).select("experiment_id", "exp_group", "arm", "kind"))
+    arms = experiment_arms(experiments).select("experiment_id", "exp_group", "arm", "kind")
     return units.join(arms, ["experiment_id", "exp_group"], "inner")
 
 

@@ -11,11 +11,11 @@ writing all of them.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.operators.filters import ts
+from eventpulse.session import cut_lineage
 
 FEED_ACTIONS = ("view", "like")
 
@@ -47,16 +47,16 @@ def ingest(events: DataFrame, start, end, clean_path: str, quarantine_path: str,
     """
     spark = events.sparkSession
     columns = events.columns
-    rows = classify_rows(events, start, end, actions).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cut_lineage(classify_rows(events, start, end, actions), "classified-rows")
     clean = rows.where(F.col("reason") == "ok").select(*columns, F.to_date("time").alias("date"))
     clean.write.mode("overwrite").partitionBy("date").parquet(clean_path)
     bad = rows.where(F.col("reason") != "ok").select(*columns, "reason", "copies")
     repeats = rows.where((F.col("reason") == "ok") & (F.col("copies") > 1)).select(
         *columns, F.lit("repeat").alias("reason"), (F.col("copies") - 1).alias("copies"))
     bad.unionByName(repeats).write.mode("overwrite").partitionBy("reason").parquet(quarantine_path)
-    rows.unpersist()
-    stored_clean = spark.read.parquet(clean_path)
-    stored_bad = spark.read.parquet(quarantine_path)
+    # A load may have no clean or no bad rows, so the schemas are stated.
+    stored_clean = spark.read.schema(clean.schema).parquet(clean_path)
+    stored_bad = spark.read.schema(bad.schema).parquet(quarantine_path)
     counts = stored_clean.agg(F.lit("ok").alias("reason"), F.count(F.lit(1)).alias("rows")) \
         .unionByName(stored_bad.groupBy("reason").agg(F.sum("copies").cast("long").alias("rows")))
     return counts.where(F.col("rows") > 0)

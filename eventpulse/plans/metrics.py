@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from eventpulse.functions.columns import action_flag, ratio, rounded_ratio, slot_label, time_slot
 from eventpulse.operators.filters import filter_time_range, valid_events
-from eventpulse.operators.joins import broadcast_if_small
 
 FEED = "feed_actions"
 MESSAGES = "message_actions"
@@ -106,7 +105,7 @@ def metrics_long(totals: DataFrame, metrics: list[Metric]) -> DataFrame:
 
 def catalog_metric_names(catalog: DataFrame) -> DataFrame:
     """The catalog's metric keys with their source table (size-checked broadcast)."""
-    return broadcast_if_small(catalog.select("metric", "source_table"))
+    return catalog.select("metric", "source_table")
 
 
 def catalog_metrics(feed: DataFrame, msgs: DataFrame, catalog: DataFrame, bucket: Column,

@@ -26,7 +26,6 @@ from eventpulse.operators.filters import (
     slot_floor,
     ts,
 )
-from eventpulse.operators.joins import broadcast_if_small
 from eventpulse.plans.metrics import FEED, MESSAGES, METRICS, OS_LEVELS, event_counts, metrics_long, with_levels
 from eventpulse.session import cut_lineage
 from eventpulse.sources.sinks import as_alert_log_rows
@@ -138,8 +137,8 @@ def seasonal_baselines(feed: DataFrame, msgs: DataFrame, catalog: DataFrame, che
     counts and null for ratios.
     """
     start, end = slot_floor(as_datetime(start), minutes), slot_floor(as_datetime(end), minutes)
-    cat = broadcast_if_small(catalog.select("metric", "source_table", "scaled_baseline"))
-    chk = broadcast_if_small(checks.select(*CHECK_KEY))
+    cat = catalog.select("metric", "source_table", "scaled_baseline")
+    chk = checks.select(*CHECK_KEY)
     if user_slots is None:
         user_slots = user_slot_rows(feed, msgs, seasonal_ranges(start, end, minutes, lags), minutes, not_before)
     values = seasonal_values(user_slots, start, end, minutes, lags)
@@ -166,7 +165,7 @@ def seasonal_baselines(feed: DataFrame, msgs: DataFrame, catalog: DataFrame, che
 def seasonal_anomaly(baselines: DataFrame, checks: DataFrame) -> DataFrame:
     """Mark alert candidates: the value leaves the corridor of its two baselines and
     differs from both by at least the check's threshold (``1 - min/max``)."""
-    thr = broadcast_if_small(checks.select(*CHECK_KEY, "threshold"))
+    thr = checks.select(*CHECK_KEY, "threshold")
     b = baselines.join(thr, CHECK_KEY, "inner")
     d1 = symmetric_deviation("day_0_value", "day_1_value")
     d7 = symmetric_deviation("day_0_value", "day_7_value")
@@ -221,7 +220,7 @@ def alert_cooldown(candidates: DataFrame, log: DataFrame, checks: DataFrame,
     cannot be split at gaps, so it folds over all of a key's candidates.
     """
     hist = last_logged(log).select(*CHECK_KEY, "last_fired", "last_checked")
-    cd = broadcast_if_small(checks.select(*CHECK_KEY, (F.col("cooldown_hours") * 3600).alias("cooldown_s")))
+    cd = checks.select(*CHECK_KEY, (F.col("cooldown_hours") * 3600).alias("cooldown_s"))
     cand = (candidates.where(F.col("is_candidate") == 1)
             .join(hist, CHECK_KEY, "left")
             .where(F.col("last_checked").isNull() | (F.col("time") > F.col("last_checked")))
@@ -272,7 +271,7 @@ def seasonal_monitor_backtest(feed: DataFrame, msgs: DataFrame, catalog: DataFra
     # them once in the checkpoint folder instead of recomputing the event scans.
     pending = cut_lineage(pending, "seasonal-pending")
     decided = alert_cooldown(pending, log, checks, legacy=legacy_cooldown)
-    names = broadcast_if_small(catalog.select("metric", "metric_name"))
+    names = catalog.select("metric", "metric_name")
     out = (pending.join(decided, ["time", *CHECK_KEY], "left")
            .join(names, "metric", "left")
            .withColumn("is_alert", F.coalesce(F.col("fired"), F.lit(0))))
@@ -289,12 +288,12 @@ def seasonal_monitor_run(feed: DataFrame, msgs: DataFrame, catalog: DataFrame, c
     slot = slot_floor(as_datetime(slot), minutes)
     base = seasonal_baselines(feed, msgs, catalog, checks, slot, slot, minutes)
     scored = seasonal_anomaly(base, checks)
-    cd = broadcast_if_small(checks.select(*CHECK_KEY, (F.col("cooldown_hours") * 3600).alias("cooldown_s")))
+    cd = checks.select(*CHECK_KEY, (F.col("cooldown_hours") * 3600).alias("cooldown_s"))
     gap = epoch_seconds(ts(slot)) - epoch_seconds("time")
     recent = (log.where(F.col("is_alert") == 1).join(cd, CHECK_KEY, "inner")
               .where((gap >= 0) & (gap < F.col("cooldown_s")))
               .select(*CHECK_KEY).distinct().withColumn("blocked", F.lit(True)))
-    names = broadcast_if_small(catalog.select("metric", "metric_name"))
+    names = catalog.select("metric", "metric_name")
     out = (scored.join(recent, CHECK_KEY, "left").join(names, "metric", "left")
            .withColumn("is_alert", ((F.col("is_candidate") == 1) & F.col("blocked").isNull()).cast("int")))
     return as_alert_log_rows(out)
@@ -319,7 +318,7 @@ def alert_context_series(alerts: DataFrame, feed: DataFrame, msgs: DataFrame, ca
         F.count(F.lit(1)).alias("users"), F.sum("rows").alias("rows"),
         F.sum("likes").alias("likes"), F.sum("views").alias("views"))
     series = (metrics_long(totals, list(METRICS.values()))
-              .join(broadcast_if_small(catalog.select("metric", "source_table")), ["metric", "source_table"], "inner")
+              .join(catalog.select("metric", "source_table"), ["metric", "source_table"], "inner")
               .withColumn("date", F.to_date("slot")))
     joined = wanted.join(series, [*CHECK_KEY, "date"], "inner").where(
         (F.col("day_offset") != 0) | (F.col("slot") <= F.col("alert_time")))
@@ -329,9 +328,9 @@ def alert_context_series(alerts: DataFrame, feed: DataFrame, msgs: DataFrame, ca
 def route_alerts(alerts: DataFrame, catalog: DataFrame, checks: DataFrame) -> DataFrame:
     """Notification rows for fired alerts: names, owners, chart link and message text."""
     fired = alerts.where(F.col("is_alert") == 1)
-    cat = broadcast_if_small(catalog.select("metric", F.col("metric_name").alias("_name"), "owner",
-                                            "chart_total", "chart_sliced"))
-    owners = broadcast_if_small(checks.select(*CHECK_KEY, "slice_owner"))
+    cat = catalog.select("metric", F.col("metric_name").alias("_name"), "owner",
+                                            "chart_total", "chart_sliced")
+    owners = checks.select(*CHECK_KEY, "slice_owner")
     out = fired.join(cat, "metric", "left").join(owners, CHECK_KEY, "left")
     pct = lambda c: F.format_number(F.col(c) * 100, 2)
     message = F.format_string(

@@ -24,7 +24,7 @@ from eventpulse.plans.seasonal import seasonal_monitor_backtest
 from eventpulse.sources.sinks import append_alert_log, table_exists
 from eventpulse.sources.tables import ALERTS_LOG_SCHEMA
 from eventpulse.streaming.slots import in_span
-from eventpulse.streaming.sources import event_instant, wall_clock
+from eventpulse.streaming.sources import event_instant, wall_clock, with_watermark
 
 USER_SLOT_COLUMNS = ["source_table", "slot", "slice", "group_level", "user_id", "rows", "likes", "views"]
 HISTORY_SCHEMA = T.StructType([
@@ -49,14 +49,13 @@ def stream_user_slots(feed: DataFrame, msgs: DataFrame, marker: DataFrame, start
                                    "slice", "group_level", "user_id", F.lit(1).alias("rows"),
                                    likes.alias("likes"), views.alias("views"))
 
-    k = marker.select("event_time", F.lit("end").alias("source_table"), F.lit("total").alias("slice"),
-                      F.lit("total").alias("group_level"), "user_id", F.lit(0).alias("rows"),
-                      F.lit(0).alias("likes"), F.lit(0).alias("views"))
-    events = leveled(feed, FEED).unionByName(leveled(msgs, MESSAGES)).unionByName(k)
-    grouped = (events.withWatermark("event_time", lateness)
+    events = with_watermark(leveled(feed, FEED), marker, lateness).unionByName(
+        with_watermark(leveled(msgs, MESSAGES), marker, lateness))
+    grouped = (events
                .groupBy(F.window("event_time", f"{minutes} minutes"), "source_table", "slice", "group_level",
                         "user_id")
-               .agg(F.sum("rows").alias("rows"), F.sum("likes").alias("likes"), F.sum("views").alias("views")))
+               .agg(F.sum("rows").alias("rows"), F.sum("likes").alias("likes"), F.sum("views").alias("views"))
+               .where("rows > 0"))
     return grouped.select(wall_clock(F.col("window.start")).alias("slot"), "source_table", "slice",
                           "group_level", "user_id", "rows", "likes", "views")
 
@@ -88,8 +87,12 @@ class SlotAlerter:
         if not table_exists(self.spark, self.history_path):
             return
         log = self.spark.read.schema(ALERTS_LOG_SCHEMA).parquet(self.log_path)
-        resume = log.groupBy("slice", "group_level", "metric").agg(F.max("time").alias("t")) \
-            .agg(F.min("t")).first()[0]
+        # A check that was never logged starts at the first slot.
+        key = ["slice", "group_level", "metric"]
+        latest = log.groupBy(*key).agg(F.max("time").alias("t"))
+        before = self.first_slot - dt.timedelta(minutes=self.minutes)
+        resume = self.checks.select(*key).join(latest, key, "left").agg(
+            F.min(F.coalesce("t", F.lit(str(before)).cast("timestamp_ntz")))).first()[0]
         start = self.first_slot if resume is None else \
             max(self.first_slot, resume + dt.timedelta(minutes=self.minutes))
         if start > horizon:
@@ -99,7 +102,7 @@ class SlotAlerter:
         lo = start - dt.timedelta(days=7, minutes=self.minutes)
         hi = horizon + dt.timedelta(minutes=self.minutes)
         history = (self.history()
-                   .where((F.col("source_table") != "end") & (F.col("slot") >= F.lit(lo.isoformat(sep=" ")).cast(
+                   .where((F.col("slot") >= F.lit(lo.isoformat(sep=" ")).cast(
                        "timestamp_ntz")) & (F.col("slot") < F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz")))
                    .drop("batch_id"))
         rows = seasonal_monitor_backtest(self.feed, self.msgs, self.catalog, self.checks, log, start, horizon,

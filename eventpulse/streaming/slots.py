@@ -16,7 +16,7 @@ from eventpulse.functions.columns import action_flag, ratio, rounded_ratio, slot
 from eventpulse.operators.filters import ts
 from eventpulse.plans.metrics import OS_LEVELS, level_column
 from eventpulse.plans.reports import PRODUCT_REPORT_COLUMNS
-from eventpulse.streaming.sources import event_instant, wall_clock
+from eventpulse.streaming.sources import event_instant, wall_clock, with_watermark
 
 COUNTERS = ["feed_rows", "likes", "views", "messages"]
 
@@ -27,8 +27,8 @@ def in_span(stream: DataFrame, start, end) -> DataFrame:
                         & (F.col("time") >= ts(start)) & (F.col("time") < ts(end)))
 
 
-def tagged_activity(feed: DataFrame, msgs: DataFrame, marker: DataFrame, start, end) -> DataFrame:
-    """Both event streams (and the marker) as ``event_time, user_id`` plus counters."""
+def tagged_activity(feed: DataFrame, msgs: DataFrame, marker: DataFrame, start, end, lateness: str) -> DataFrame:
+    """Both event streams, each with the marker, as ``event_time, user_id`` plus counters."""
     f = in_span(feed, start, end).select(
         event_instant("time").alias("event_time"), "user_id", F.lit(1).alias("feed_rows"),
         action_flag("like").alias("likes"),
@@ -36,20 +36,19 @@ def tagged_activity(feed: DataFrame, msgs: DataFrame, marker: DataFrame, start,
     m = in_span(msgs, start, end).select(
         event_instant("time").alias("event_time"), "user_id", F.lit(0).alias("feed_rows"),
         F.lit(0).alias("likes"), F.lit(0).alias("views"), F.lit(1).alias("messages"))
-    k = marker.select("event_time", "user_id", *[F.lit(0).alias(c) for c in COUNTERS])
-    return f.unionByName(m).unionByName(k)
+    return with_watermark(f, marker, lateness).unionByName(with_watermark(m, marker, lateness))
 
 
-def _per_user_window(events: DataFrame, width: str, lateness: str, extra_keys=()) -> DataFrame:
-    return (events.withWatermark("event_time", lateness)
-            .groupBy(F.window("event_time", width), *extra_keys, "user_id")
-            .agg(*[F.sum(c).alias(c) for c in COUNTERS]))
+def _per_user_window(events: DataFrame, width: str, extra_keys=()) -> DataFrame:
+    return (events.groupBy(F.window("event_time", width), *extra_keys, "user_id")
+            .agg(*[F.sum(c).alias(c) for c in COUNTERS])
+            .where("feed_rows > 0 or messages > 0"))
 
 
 def stream_slot_metrics(feed: DataFrame, msgs: DataFrame, marker: DataFrame, start, end,
                         lateness: str = "3 days", minutes: int = 15) -> DataFrame:
     """Per closed slot: feed users, likes, views, messenger users, messages, CTR %."""
-    users = _per_user_window(tagged_activity(feed, msgs, marker, start, end), f"{minutes} minutes", lateness)
+    users = _per_user_window(tagged_activity(feed, msgs, marker, start, end, lateness), f"{minutes} minutes")
     slots = users.groupBy("window").agg(
         F.count_if(F.col("feed_rows") > 0).alias("feed_users"), F.sum("likes").cast("long").alias("likes"),
         F.sum("views").cast("long").alias("views"), F.count_if(F.col("messages") > 0).alias("msg_users"),
@@ -62,7 +61,7 @@ def stream_slot_metrics(feed: DataFrame, msgs: DataFrame, marker: DataFrame, sta
 def stream_daily_kpis(feed: DataFrame, msgs: DataFrame, marker: DataFrame, start, end,
                       lateness: str = "3 days") -> DataFrame:
     """Per closed day: the eleven metrics of the joint daily product report."""
-    users = _per_user_window(tagged_activity(feed, msgs, marker, start, end), "1 day", lateness)
+    users = _per_user_window(tagged_activity(feed, msgs, marker, start, end, lateness), "1 day")
     days = users.groupBy("window").agg(
         F.sum("likes").cast("long").alias("likes"), F.sum("views").cast("long").alias("views"),
         F.count_if(F.col("feed_rows") > 0).alias("dau_feed"), F.count_if(F.col("messages") > 0).alias("dau_msg"),
@@ -85,9 +84,7 @@ def stream_sliced_slot_metrics(feed: DataFrame, marker: DataFrame, start, end, l
     f = rows.select(event_instant("time").alias("event_time"), "user_id", "group_level",
                     F.lit(1).alias("feed_rows"), action_flag("like").alias("likes"),
                     action_flag("view").alias("views"), F.lit(0).alias("messages"))
-    k = marker.select("event_time", "user_id", F.lit("total").alias("group_level"),
-                      *[F.lit(0).alias(c) for c in COUNTERS])
-    users = _per_user_window(f.unionByName(k), f"{minutes} minutes", lateness, ["group_level"])
+    users = _per_user_window(with_watermark(f, marker, lateness), f"{minutes} minutes", ["group_level"])
     slots = users.groupBy("window", "group_level").agg(
         F.count(F.lit(1)).alias("users_feed"), F.sum("likes").cast("long").alias("likes"),
         F.sum("views").cast("long").alias("views"))

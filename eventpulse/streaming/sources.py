@@ -52,10 +52,11 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
 class EndMarker:
     """End-of-input signal for event-time streams.
 
-    Appending one marker row, far later than any event, advances the
-    watermark past every open window, so the next run emits all of them.  The
-    marker carries a real key and lands in its own far-future window, which
-    never closes, so it never appears in any output.
+    Appending one marker row, later than the span by more than the allowed
+    lateness, advances the watermark past every window of the span, so the next
+    run emits all of them.  Events after the span are still accepted, so the
+    same checkpoint can go on with the next one.  Marker rows count nothing and
+    are filtered from the output.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -65,12 +66,25 @@ class EndMarker:
     def stream(self) -> DataFrame:
         return self.spark.readStream.schema(MARKER_SCHEMA).parquet(self.folder)
 
-    def close(self, after: str = "2100-01-01 00:00:00") -> None:
-        row = self.spark.range(1).select(F.lit(after).cast("timestamp").alias("event_time"),
+    def close(self, end, lateness: str) -> None:
+        """Close all windows that end by ``end`` (a zone-less time), given the streams' lateness."""
+        after = F.lit(str(end)).cast("timestamp_ntz") + F.expr(f"INTERVAL {lateness}") + F.expr("INTERVAL 1 SECOND")
+        row = self.spark.range(1).select(event_instant(after).alias("event_time"),
                                          F.lit(-1).cast("long").alias("user_id"))
         row.write.mode("append").parquet(self.folder)
 
 
+def with_watermark(events: DataFrame, marker: DataFrame, lateness: str) -> DataFrame:
+    """One source's events and the end marker under a watermark of their own.
+
+    Sources are marked before they are united: the stream's watermark is then
+    that of the slowest source, so none loses rows because another is ahead.
+    """
+    absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in events.schema.fields
+              if f.name not in marker.columns]
+    return events.unionByName(marker.select("*", *absent)).withWatermark("event_time", lateness)
+
+
 def run_available(df: DataFrame, sink_path: str, checkpoint: str, output_mode: str = "append",
                   partition_by: list[str] | None = None) -> None:
     """Process everything available now into a Parquet sink, exactly once per checkpoint."""

@@ -40,3 +40,16 @@ def test_message_reasons_keep_odd_values(spark, tmp_path):
         msgs, dt.datetime(2024, 4, 1), dt.datetime(2024, 4, 29), str(tmp_path / "c"), str(tmp_path / "q"),
         None).collect()}
     assert counts == {"ok": 2, "repeat": 1, "null_time": 1}
+
+
+def test_loads_without_clean_or_bad_rows(spark, tmp_path):
+    import datetime as dt
+
+    from eventpulse.plans.ingest import ingest
+
+    schema = "time timestamp_ntz, user_id long, action string"
+    good, bad = (dt.datetime(2024, 4, 2), 1, "like"), (dt.datetime(2024, 4, 2), None, "like")
+    for name, rows, want in (("clean", [good], {("ok", 1)}), ("bad", [bad, bad], {("null_user", 2)}), ("empty", [], set())):
+        got = ingest(spark.createDataFrame(rows, schema), dt.datetime(2024, 4, 1), dt.datetime(2024, 5, 1),
+                     str(tmp_path / name / "clean"), str(tmp_path / name / "quarantine"), ("view", "like"))
+        assert {tuple(r) for r in got.collect()} == want, name

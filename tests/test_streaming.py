@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
 
 from eventpulse import jobs
 from eventpulse.plans import metrics
-from eventpulse.sources.tables import read_table
+from eventpulse.sources.tables import SCHEMAS, read_table
 from eventpulse.streaming import slots
 from eventpulse.streaming.sources import EndMarker, read_table_stream, run_available
 
@@ -20,7 +25,7 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, sf001, tmp_path):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     run_available(df, out, ck)
     emitted_before_close = spark.read.parquet(out).count()
-    marker.close()
+    marker.close(dt.datetime(2024, 4, 29), "3 days")
     run_available(df, out, ck)
     first = sorted(spark.read.parquet(out).collect())
     run_available(df, out, ck)
@@ -79,7 +84,7 @@ def test_stream_alerts_restart_adds_no_key_twice(spark, sf001, tmp_path):
     # A restart from the same checkpoint, and a replayed check of the same horizon.
     run_batches(closed, alerter, ck)
     alerter.check_until(alerter.history().agg(F.max("slot")).first()[0])
-    marker.close()
+    marker.close(dt.datetime(2024, 4, 29), "3 days")
     run_batches(closed, alerter, ck)
     alerter.check_until(jobs.SEASONAL_END)
     stored = spark.read.schema(ALERTS_LOG_SCHEMA).parquet(log_path)
@@ -90,3 +95,59 @@ def test_stream_alerts_restart_adds_no_key_twice(spark, sf001, tmp_path):
              for r in stored.where(F.col("time") > F.lit(last)).collect()}
     want = {(r.time, r.slice, r.group_level, r.metric): r.is_alert for r in jobs._backtest(spark, sf001).collect()}
     assert added == want
+
+
+@pytest.fixture(scope="module")
+def split_tables(spark, sf001, tmp_path_factory):
+    """The test tables with the events dealt in arrival order into unequal numbers of files."""
+    folder = tmp_path_factory.mktemp("split")
+    for source in Path(sf001).glob("*.parquet"):
+        target = folder / source.name
+        parts = {"feed_actions": 12, "message_actions": 3}.get(source.stem)
+        if parts is None:
+            target.symlink_to(source)
+            continue
+        rows = pq.read_table(source)
+        target.mkdir()
+        size = -(-rows.num_rows // parts)
+        for i in range(parts):
+            pq.write_table(rows.slice(i * size, size), target / f"part-{i:03}.parquet")
+            os.utime(target / f"part-{i:03}.parquet", (i, i))
+    return str(folder)
+
+
+def test_streams_over_many_files_equal_batch(spark, sf001, split_tables):
+    start, end = dt.datetime(2024, 4, 1), dt.datetime(2024, 4, 29)
+    batch = metrics.slot_activity(read_table(spark, sf001, "feed_actions"),
+                                  read_table(spark, sf001, "message_actions"), start, end)
+    assert sorted(jobs.stream_slot_metrics(spark, split_tables).collect()) == sorted(batch.collect())
+    key = ["time", "slice", "group_level", "metric"]
+    got = {tuple(r[k] for k in key): r.is_alert for r in jobs.stream_alerts(spark, split_tables).collect()}
+    want = {tuple(r[k] for k in key): r.is_alert for r in jobs._backtest(spark, sf001).collect()}
+    assert got == want
+
+
+def test_closed_stream_goes_on_with_later_events(spark, tmp_path):
+    feed_schema, msg_schema = SCHEMAS["feed_actions"], SCHEMAS["message_actions"]
+    feed_dir, msg_dir = str(tmp_path / "feed"), str(tmp_path / "msgs")
+
+    def add(*times):
+        rows = [(dt.datetime.fromisoformat(t), 1, "like", "iOS", 0) for t in times]
+        spark.createDataFrame(rows, "time timestamp_ntz, user_id long, action string, os string, exp_group int") \
+            .write.mode("append").parquet(feed_dir)
+
+    add("2024-04-01 10:00:00")
+    spark.createDataFrame([], msg_schema).write.parquet(msg_dir)
+    marker = EndMarker(spark, str(tmp_path / "marker"))
+    df = slots.stream_slot_metrics(
+        spark.readStream.schema(feed_schema).parquet(feed_dir), spark.readStream.schema(msg_schema).parquet(msg_dir),
+        marker.stream(), dt.datetime(2024, 4, 1), dt.datetime(2024, 5, 1))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    for day, later in ((2, "2024-04-02 09:00:00"), (3, None)):
+        run_available(df, out, ck)
+        marker.close(dt.datetime(2024, 4, day), "3 days")
+        run_available(df, out, ck)
+        if later:
+            add(later)
+    got = sorted((str(r.slot), r.likes) for r in spark.read.schema(df.schema).parquet(out).collect())
+    assert got == [("2024-04-01 10:00:00", 1), ("2024-04-02 09:00:00", 1)]
