@@ -6,7 +6,9 @@ The schedule below is the one these jobs run for over the stored event span
 2024-04-26 20:40 and the experiments listed in the ``experiments`` table.
 Pass other values to the functions in ``eventpulse.plans`` for other runs.
 Jobs that write (reports, logs, CSV exports, ingest tables) write into a new
-folder under ``spark.checkpoint.dir`` and return what they wrote.
+folder under ``spark.checkpoint.dir`` and return what they wrote.  Monitor jobs
+take ``log_path`` and stream jobs take ``output`` to continue a lasting alert log
+or a stopped stream instead.
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ from eventpulse.streaming import alerts as stream_alerts_mod
 from eventpulse.streaming import ingest as stream_ingest
 from eventpulse.streaming import slots as stream_slots
 from eventpulse.streaming.sources import EndMarker, read_table_stream, run_available, run_batches
-from eventpulse.sources.sinks import append_alert_log, export_csv, read_csv_as_text, write_table
+from eventpulse.sources.sinks import append_alert_log, export_csv, read_csv_as_text, table_exists, write_table
 from eventpulse.sources.tables import read_table, scan_events
 from eventpulse.sources.tables import sql_query as sources_sql_query
 
@@ -180,8 +182,12 @@ def centered_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iqr_slot_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interquartile-band monitor over the recent slots."""
-    return monitors.iqr_anomaly(monitors.slot_metrics_long(_live_activity(spark, data_dir)))
+    """Interquartile-band monitor over the recent slots; alert texts are stored beside it."""
+    folder = run_folder(spark, "iqr_monitor")
+    rows = write_table(monitors.iqr_anomaly(monitors.slot_metrics_long(_live_activity(spark, data_dir))),
+                       f"{folder}/checks")
+    write_table(monitors.iqr_alert_messages(rows), f"{folder}/messages")
+    return rows
 
 
 def iqr_slot_monitor_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,11 +257,16 @@ def _log(spark, data_dir):
     return read_table(spark, data_dir, "alerts_log")
 
 
-def _log_copy(spark, data_dir) -> str:
-    """A writable copy of the stored alert log for this run (the source stays untouched)."""
-    path = f"{run_folder(spark, 'alerts_log')}/alerts_log"
-    write_table(_log(spark, data_dir), path)
-    return path
+def _working_log(spark, data_dir, log_path=None) -> tuple[str, DataFrame]:
+    """The alert log that a run appends to, and its rows so far.
+
+    It begins as a copy of the stored log, which stays untouched: in a new folder
+    for this run, or at ``log_path``, where later runs go on with it.
+    """
+    path = log_path or f"{run_folder(spark, 'alerts_log')}/alerts_log"
+    if not table_exists(spark, path):
+        write_table(_log(spark, data_dir), path)
+    return path, spark.read.schema(_log(spark, data_dir).schema).parquet(path)
 
 
 def seasonal_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,13 +300,12 @@ def alert_cooldown_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cooldown(spark, data_dir, legacy=True)
 
 
-def seasonal_monitor_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_monitor_run(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """The live run at the scheduled time: check all checks on the last complete slot and
-    append them to (a copy of) the alert log."""
+    append them to the alert log; a check already logged at that slot isn't logged again."""
     feed, msgs, catalog, checks = _seasonal_inputs(spark, data_dir)
     slot = seasonal.last_complete_slot(feed, LIVE_AS_OF).first()["slot"]
-    log_path = _log_copy(spark, data_dir)
-    log = spark.read.schema(_log(spark, data_dir).schema).parquet(log_path)
+    log_path, log = _working_log(spark, data_dir, log_path)
     folder = run_folder(spark, "seasonal_run")
     # Without any recent feed event there is no slot to check, and the run logs nothing.
     checked = seasonal.seasonal_monitor_run(feed, msgs, catalog, checks, log, slot or LIVE_AS_OF)
@@ -306,24 +316,26 @@ def seasonal_monitor_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-def _backtest(spark, data_dir):
+def _backtest(spark, data_dir, log=None):
     feed, msgs, catalog, checks = _seasonal_inputs(spark, data_dir)
-    return seasonal.seasonal_monitor_backtest(feed, msgs, catalog, checks, _log(spark, data_dir),
+    return seasonal.seasonal_monitor_backtest(feed, msgs, catalog, checks,
+                                              _log(spark, data_dir) if log is None else log,
                                               SEASONAL_START, SEASONAL_END)
 
 
-def seasonal_monitor_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_monitor_backtest(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """Resume the monitor after each check's last logged slot and check every slot to the
-    end of the data; the rows are appended to (a copy of) the alert log."""
-    rows = write_table(_backtest(spark, data_dir), f"{run_folder(spark, 'seasonal_backtest')}/checks")
-    append_alert_log(rows, _log_copy(spark, data_dir))
+    end of the data; the rows are appended to the alert log."""
+    log_path, log = _working_log(spark, data_dir, log_path)
+    rows = write_table(_backtest(spark, data_dir, log), f"{run_folder(spark, 'seasonal_backtest')}/checks")
+    append_alert_log(rows, log_path)
     return rows
 
 
-def alert_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_log_append(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """The whole alert log after appending the backtest's checks, no key twice."""
-    log_path = _log_copy(spark, data_dir)
-    append_alert_log(_backtest(spark, data_dir), log_path)
+    log_path, log = _working_log(spark, data_dir, log_path)
+    append_alert_log(_backtest(spark, data_dir, log), log_path)
     return spark.read.schema(_log(spark, data_dir).schema).parquet(log_path)
 
 
@@ -364,11 +376,12 @@ def _experiments(spark, data_dir):
     return read_table(spark, data_dir, "experiments")
 
 
-def _units(spark, data_dir):
+def _units(spark, data_dir, only=None):
     """The unit table, stored once per job: every test reads it several times, and
-    rebuilding it would rescan the feed for each read."""
-    units = experiments.experiment_units(_feed(spark, data_dir), _experiments(spark, data_dir))
-    return cut_lineage(units, "experiment-units")
+    rebuilding it would rescan the feed for each read.  ``only`` selects experiments,
+    so that just their dates are read."""
+    chosen = _experiments(spark, data_dir) if only is None else _experiments(spark, data_dir).where(only)
+    return cut_lineage(experiments.experiment_units(_feed(spark, data_dir), chosen), "experiment-units")
 
 
 def experiment_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,12 +389,9 @@ def experiment_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return _units(spark, data_dir)
 
 
-def _arm_values(spark, data_dir, column="ctr", kind=None):
-    exps = _experiments(spark, data_dir)
-    armed = experiments.with_arm(_units(spark, data_dir), exps)
-    if kind:
-        armed = armed.where(F.col("kind") == kind)
-    return armed.withColumnRenamed(column, "value")
+def _arm_values(spark, data_dir, only=None):
+    armed = experiments.with_arm(_units(spark, data_dir, only), _experiments(spark, data_dir))
+    return armed.withColumnRenamed("ctr", "value")
 
 
 def welch_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -447,9 +457,19 @@ def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(report, run_folder(spark, "experiment_report"))
 
 
+def _aa_experiment_ids(spark, data_dir):
+    """Ids of the A/A experiments, in order: rows of the small experiment catalog."""
+    return sorted(r["experiment_id"] for r in _experiments(spark, data_dir).where("kind = 'aa'").collect())
+
+
+def _aa_values(spark, data_dir, experiment_id):
+    return _arm_values(spark, data_dir, F.col("experiment_id") == experiment_id).select("user_id", "arm", "value")
+
+
 def _aa_pvalues(spark, data_dir):
-    values = _arm_values(spark, data_dir, kind="aa").select("user_id", "arm", "value")
-    return resampling.aa_resample_ttests(spark, values, AA_REPLICATES, AA_DRAWS, SEED)
+    """Replicates of the first A/A experiment; ``aa_test_run`` covers each of them."""
+    first = next(iter(_aa_experiment_ids(spark, data_dir)), None)
+    return resampling.aa_resample_ttests(spark, _aa_values(spark, data_dir, first), AA_REPLICATES, AA_DRAWS, SEED)
 
 
 def aa_resample_ttests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -468,19 +488,24 @@ def aa_pvalue_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aa_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The A/A job: store all replicate p-values, then report unit counts and the rate."""
-    pvalues = write_table(_aa_pvalues(spark, data_dir), run_folder(spark, "aa_pvalues"))
-    values = _arm_values(spark, data_dir, kind="aa")
-    counts = values.where(F.col("value").isNotNull()).groupBy("experiment_id").agg(
-        F.count_if(F.col("arm") == "control").alias("n_control"),
-        F.count_if(F.col("arm") == "treatment").alias("n_treatment"))
-    rate = resampling.false_positive_rate(pvalues)
-    return (counts.withColumn("_one", F.lit(1)).join(rate.withColumn("_one", F.lit(1)), "_one")
-            .select("experiment_id", "n_control", "n_treatment", "replicates", "fpr_pct"))
+    """The A/A job, one row per A/A experiment: store all replicate p-values, then report
+    unit counts and the rate."""
+    out = spark.createDataFrame([], "experiment_id int, n_control long, n_treatment long, replicates long, fpr_pct double")
+    for experiment_id in _aa_experiment_ids(spark, data_dir):
+        values = _aa_values(spark, data_dir, experiment_id)
+        pvalues = write_table(resampling.aa_resample_ttests(spark, values, AA_REPLICATES, AA_DRAWS, SEED),
+                              run_folder(spark, f"aa_pvalues_{experiment_id}"))
+        counts = values.where(F.col("value").isNotNull()).agg(
+            F.count_if(F.col("arm") == "control").alias("n_control"),
+            F.count_if(F.col("arm") == "treatment").alias("n_treatment"))
+        key = F.lit(experiment_id)
+        out = out.unionByName(counts.withColumn("experiment_id", key).join(
+            resampling.false_positive_rate(pvalues).withColumn("experiment_id", key), "experiment_id"))
+    return out
 
 
 def _main_units(spark, data_dir):
-    return _units(spark, data_dir).where(F.col("experiment_id") == MAIN_EXPERIMENT_ID)
+    return _units(spark, data_dir, F.col("experiment_id") == MAIN_EXPERIMENT_ID)
 
 
 def _main_arms(spark, data_dir):
@@ -503,7 +528,8 @@ def bootstrap_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty-bin histogram of both arms' bootstrap CTRs, shared edges."""
     reps = resampling.poisson_bootstrap(_main_units(spark, data_dir), BOOTSTRAP_REPLICATES, SEED)
-    reps = reps.withColumn("_all", F.lit(1))
+    # The histogram reads the replicates twice.
+    reps = cut_lineage(reps, "replicates").withColumn("_all", F.lit(1))
     return shared_edge_histogram(reps, ["_all"], ["exp_group"], "ctr", 50, count_name="replicates").drop("_all")
 
 
@@ -588,50 +614,59 @@ def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
 LATENESS = "3 days"
 
 
-def _run_stream(spark: SparkSession, name: str, end, build) -> DataFrame:
-    """Run a stream over all available input, then signal end of input and run again
-    from the same checkpoint so every window closes; return the sink's rows."""
-    folder = run_folder(spark, name)
+def _run_stream(spark: SparkSession, name: str, end, build, output: str | None, finished: bool) -> DataFrame:
+    """Run a stream over all available input; return the sink's rows.
+
+    If the span's input is ``finished``, signal its end and run again from the same
+    checkpoint, so that every window closes.  With the ``output`` folder of an
+    earlier call the stream goes on from its saved progress.
+    """
+    folder = output or run_folder(spark, name)
     marker = EndMarker(spark, f"{folder}/end_marker")
     df = build(marker.stream())
     run_available(df, f"{folder}/out", f"{folder}/checkpoint")
-    marker.close(end, LATENESS)
-    run_available(df, f"{folder}/out", f"{folder}/checkpoint")
+    if finished:
+        marker.close(end, LATENESS)
+        run_available(df, f"{folder}/out", f"{folder}/checkpoint")
     return spark.read.schema(df.schema).parquet(f"{folder}/out")
 
 
-def stream_slot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_slot_metrics(spark: SparkSession, data_dir: str, output: str | None = None,
+                        finished: bool = True) -> DataFrame:
     """Slot activity of the whole span from both tables read as streams."""
     feed, msgs = read_table_stream(spark, data_dir, "feed_actions"), read_table_stream(spark, data_dir,
                                                                                         "message_actions")
     start, end = _span()
     return _run_stream(spark, "stream_slot_metrics", end, lambda marker: stream_slots.stream_slot_metrics(
-        feed, msgs, marker, start, end, LATENESS))
+        feed, msgs, marker, start, end, LATENESS), output, finished)
 
 
-def stream_sliced_slot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliced_slot_metrics(spark: SparkSession, data_dir: str, output: str | None = None,
+                               finished: bool = True) -> DataFrame:
     """Feed metrics per slot and OS level from the feed table read as a stream."""
     feed = read_table_stream(spark, data_dir, "feed_actions")
     start, end = _span()
     return _run_stream(spark, "stream_sliced_slot_metrics", end, lambda marker: stream_slots.stream_sliced_slot_metrics(
-        feed, marker, start, end, LATENESS))
+        feed, marker, start, end, LATENESS), output, finished)
 
 
-def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_kpis(spark: SparkSession, data_dir: str, output: str | None = None,
+                      finished: bool = True) -> DataFrame:
     """The joint daily metrics of every day of the span, from both tables as streams."""
     feed, msgs = read_table_stream(spark, data_dir, "feed_actions"), read_table_stream(spark, data_dir,
                                                                                         "message_actions")
     start, end = _span()
     return _run_stream(spark, "stream_daily_kpis", end, lambda marker: stream_slots.stream_daily_kpis(
-        feed, msgs, marker, start, end, LATENESS))
+        feed, msgs, marker, start, end, LATENESS), output, finished)
 
 
-def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alerts(spark: SparkSession, data_dir: str, output: str | None = None,
+                  finished: bool = True) -> DataFrame:
     """The seasonal monitor driven by both event streams; returns the rows it added to
-    (a copy of) the alert log."""
+    the alert log, those of earlier calls with the same ``output`` included."""
     feed, msgs, catalog, checks = _seasonal_inputs(spark, data_dir)
-    folder = run_folder(spark, "stream_alerts")
-    log_path = _log_copy(spark, data_dir)
+    folder = output or run_folder(spark, "stream_alerts")
+    log_path, _ = _working_log(spark, data_dir, f"{folder}/alerts_log")
     alerter = stream_alerts_mod.SlotAlerter(spark, feed, msgs, catalog, checks, f"{folder}/user_slots",
                                             log_path, SEASONAL_START)
     marker = EndMarker(spark, f"{folder}/end_marker")
@@ -640,17 +675,18 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table_stream(spark, data_dir, "feed_actions"), read_table_stream(spark, data_dir, "message_actions"),
         marker.stream(), start - dt.timedelta(days=8), end, LATENESS)
     run_batches(closed, alerter, f"{folder}/checkpoint")
-    marker.close(end, LATENESS)
-    run_batches(closed, alerter, f"{folder}/checkpoint")
-    alerter.check_until(SEASONAL_END)
+    if finished:
+        marker.close(end, LATENESS)
+        run_batches(closed, alerter, f"{folder}/checkpoint")
+        alerter.check_until(SEASONAL_END)
     before = _log(spark, data_dir).select(*seasonal.CHECK_KEY, "time").distinct()
     after = spark.read.schema(_log(spark, data_dir).schema).parquet(log_path)
     return after.join(before, ["time", *seasonal.CHECK_KEY], "left_anti").select(*seasonal.MONITOR_COLUMNS)
 
 
-def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the raw feed into a clean date-partitioned table; returns the clean table."""
-    folder = run_folder(spark, "feed_stream_ingest")
+    folder = output or run_folder(spark, "feed_stream_ingest")
     handler = stream_ingest.FeedIngester(spark, f"{folder}/clean", f"{folder}/quarantine", LOAD_START, LOAD_END,
                                          ingest.FEED_ACTIONS)
     run_batches(read_table_stream(spark, data_dir, "feed_actions"), handler, f"{folder}/checkpoint")

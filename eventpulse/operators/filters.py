@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.functions.columns import time_slot
 
 
 def as_date(value: dt.date | str) -> dt.date:
@@ -121,7 +120,3 @@ def filter_comparison_windows(df: DataFrame, t, minutes: int = 15, lags=(1, 7),
         inside = (F.col(time_col) >= ts(lo)) & (F.col(time_col) < ts(hi))
         role = F.when(inside, F.lit(name)) if role is None else role.when(inside, F.lit(name))
     return df.withColumn("role", role).where(F.col("role").isNotNull())
-
-
-def with_slot(df: DataFrame, minutes: int = 15, time_col: str = "time", name: str = "slot") -> DataFrame:
-    return df.withColumn(name, time_slot(time_col, minutes))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventpulse.session import cut_lineage
+
 
 def shared_edge_histogram(df: DataFrame, edge_keys: list[str], series_keys: list[str],
                           value: str, bins: int, spine: DataFrame | None = None,
@@ -18,7 +20,8 @@ def shared_edge_histogram(df: DataFrame, edge_keys: list[str], series_keys: list
     must appear even with no values; by default the series present in ``df``.
     """
     data = df.where(F.col(value).isNotNull())
-    edges = data.groupBy(*edge_keys).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    # Stored first, so their small size is known and the values aren't shuffled by the few edge keys.
+    edges = cut_lineage(data.groupBy(*edge_keys).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi")), "edges")
     width = F.col("_hi") - F.col("_lo")
     binned = data.join(edges, edge_keys).withColumn(
         "bin",

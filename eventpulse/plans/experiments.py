@@ -3,7 +3,7 @@
 All analyses start from the *unit table*: one row per (experiment, arm, user)
 with likes, views and CTR over the experiment's dates.  Units are built in
 one pass: feed rows are equi-joined on (exp_group, date) with the experiment
-catalog expanded to one row per arm and day (a size-checked broadcast), so a
+catalog expanded to one row per arm and day, so a
 user in several experiments is counted in each, and the aggregation by
 (experiment, arm, user) is partial per task.
 """
@@ -18,6 +18,7 @@ from eventpulse.operators.filters import filter_date_range, valid_events
 from eventpulse.operators.histogram import shared_edge_histogram
 from eventpulse.operators.ranking import running_total
 from eventpulse.plans.hypothesis_tests import CONTROL, TREATMENT, mann_whitney, welch_ttest
+from eventpulse.session import cut_lineage
 
 UNIT_KEY = ["experiment_id", "exp_group", "user_id"]
 
@@ -86,20 +87,32 @@ def arm_totals(units: DataFrame) -> DataFrame:
 
 def smoothed_ctr(units: DataFrame, alpha: float = 5.0) -> DataFrame:
     """``(likes + alpha * g) / (views + alpha)`` with ``g`` the global CTR of the unit's own arm."""
-    g = arm_totals(units).select("experiment_id", "exp_group", "global_ctr")
-    out = units.join(g, ["experiment_id", "exp_group"], "inner")
+    return _with_smoothed_ctr(units, alpha).select(*UNIT_KEY, "smoothed_ctr")
+
+
+def _with_smoothed_ctr(units: DataFrame, alpha: float) -> DataFrame:
+    """Unit rows with ``smoothed_ctr``.
+
+    The few arm totals are stored first: their size is then known, so they are
+    broadcast and the unit table isn't shuffled by arm.
+    """
+    g = cut_lineage(arm_totals(units).select("experiment_id", "exp_group", "global_ctr"), "arm-totals")
     value = (F.col("likes") + alpha * F.col("global_ctr")) / (F.col("views") + alpha)
-    return out.select(*UNIT_KEY, value.alias("smoothed_ctr"))
+    return units.join(g, ["experiment_id", "exp_group"], "inner").withColumn("smoothed_ctr", value).drop("global_ctr")
 
 
 def linearized_likes(units: DataFrame, experiments: DataFrame, baseline: str = "control") -> DataFrame:
     """``likes - c * views`` per unit, ``c`` the control arm's global CTR (or both arms
     pooled with ``baseline="pooled"``), so a t-test on it tracks the CTR ratio."""
-    armed = with_arm(units, experiments)
+    return _with_linearized(with_arm(units, experiments), baseline).select(*UNIT_KEY, "linearized")
+
+
+def _with_linearized(armed: DataFrame, baseline: str = "control") -> DataFrame:
+    """Unit rows with their arm and ``linearized``; the few baseline rates are stored first, as above."""
     source = armed.where(F.col("arm") == CONTROL) if baseline == "control" else armed
-    c = source.groupBy("experiment_id").agg(ratio(F.sum("likes"), F.sum("views")).alias("c"))
-    out = units.join(c, "experiment_id", "inner")
-    return out.select(*UNIT_KEY, (F.col("likes") - F.col("c") * F.col("views")).alias("linearized"))
+    c = cut_lineage(source.groupBy("experiment_id").agg(ratio(F.sum("likes"), F.sum("views")).alias("c")), "arm-rates")
+    return armed.join(c, "experiment_id", "inner").withColumn(
+        "linearized", F.col("likes") - F.col("c") * F.col("views")).drop("c")
 
 
 def arm_global_ctr(units: DataFrame, experiments: DataFrame) -> DataFrame:
@@ -115,7 +128,7 @@ def arm_global_ctr(units: DataFrame, experiments: DataFrame) -> DataFrame:
                        F.col("views").cast("long"), ratio("likes", "views").alias("ctr"))
 
 
-def exact_median(df: DataFrame, keys: list[str], value: str, ranges: int = 64) -> DataFrame:
+def exact_median(df: DataFrame, keys: list[str], value: str, ranges: int | None = None) -> DataFrame:
     """Exact median of ``value`` per ``keys`` (mean of the two middle values for even counts).
 
     Computed from distinct values and their distributed running counts, so no
@@ -123,7 +136,7 @@ def exact_median(df: DataFrame, keys: list[str], value: str, ranges: int = 64) -
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
     ranked = running_total(counts, keys, [value], "c", "below", ranges)
-    sizes = counts.groupBy(*keys).agg(F.sum("c").alias("n"))
+    sizes = cut_lineage(counts.groupBy(*keys).agg(F.sum("c").alias("n")), "group-sizes")
     ranked = ranked.join(sizes, keys, "inner")
     lo_rank = F.floor((F.col("n") - 1) / 2)
     hi_rank = F.ceil((F.col("n") - 1) / 2)
@@ -151,38 +164,40 @@ def bucketed_ctr(units: DataFrame, buckets: int = 50) -> DataFrame:
             .withColumn("bucket_ctr", ratio("likes", "views")))
 
 
-def _tests_long(values: DataFrame, keys: list[str], value: str, mann_whitney_too=True) -> DataFrame:
-    w = welch_ttest(values, keys, value).select(
+def _welch_long(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+    return welch_ttest(values, keys, value).select(
         *keys, F.lit("welch").alias("test"), "n_control", "n_treatment",
         F.col("t").alias("statistic"), "df", "p_value")
-    if not mann_whitney_too:
-        return w
-    m = mann_whitney(values, keys, value).select(
+
+
+def _mann_whitney_long(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+    return mann_whitney(values, keys, value).select(
         *keys, F.lit("mann_whitney").alias("test"), "n_control", "n_treatment",
         F.col("z").alias("statistic"), F.lit(None).cast("double").alias("df"), "p_value")
-    return w.unionByName(m)
 
 
 def bucketed_ab_test(units: DataFrame, experiments: DataFrame, buckets: int = 50) -> DataFrame:
     """Both tests on bucket CTRs of each A/B experiment."""
     b = with_arm(bucketed_ctr(units, buckets), experiments).where(F.col("kind") == "ab")
-    return _tests_long(b, ["experiment_id"], "bucket_ctr")
+    b = cut_lineage(b.select("experiment_id", "arm", "bucket_ctr"), "bucket-rates")
+    return _welch_long(b, ["experiment_id"], "bucket_ctr").unionByName(
+        _mann_whitney_long(b, ["experiment_id"], "bucket_ctr"))
 
 
 def experiment_report(units: DataFrame, experiments: DataFrame, alpha: float = 5.0) -> DataFrame:
     """Tests of each A/B experiment: Welch and Mann-Whitney on raw and smoothed CTR,
-    Welch on linearized likes.  The variants are unioned in long form, so each
-    test is a single aggregation grouped by (experiment, variant)."""
+    Welch on linearized likes.  Every unit row carries its arm and all three
+    values, so the long form needs no join, and each test is a single
+    aggregation grouped by (experiment, variant)."""
     ab = with_arm(units, experiments).where(F.col("kind") == "ab")
-    arms = ab.select(*UNIT_KEY, "arm")
-    raw = ab.select("experiment_id", "arm", F.lit("raw").alias("variant"), F.col("ctr").alias("value"))
-    smooth = smoothed_ctr(ab.drop("arm", "kind"), alpha).join(arms, UNIT_KEY).select(
-        "experiment_id", "arm", F.lit("smoothed").alias("variant"), F.col("smoothed_ctr").alias("value"))
-    lin = linearized_likes(ab.drop("arm", "kind"), experiments).join(arms, UNIT_KEY).select(
-        "experiment_id", "arm", F.lit("linearized").alias("variant"), F.col("linearized").alias("value"))
+    values = {"raw": "ctr", "smoothed": "smoothed_ctr", "linearized": "linearized"}
+    long = _with_linearized(_with_smoothed_ctr(ab, alpha)).select(
+        "experiment_id", "arm", *[F.col(c).alias(variant) for variant, c in values.items()],
+    ).unpivot(["experiment_id", "arm"], list(values), "variant", "value")
+    long = cut_lineage(long, "report-values")
     keys = ["experiment_id", "variant"]
-    both = _tests_long(raw.unionByName(smooth), keys, "value")
-    return both.unionByName(_tests_long(lin, keys, "value", mann_whitney_too=False)) \
+    ranked = long.where(F.col("variant") != "linearized")
+    return _welch_long(long, keys, "value").unionByName(_mann_whitney_long(ranked, keys, "value")) \
         .select("experiment_id", "variant", "test", "n_control", "n_treatment", "statistic", "df", "p_value")
 
 

@@ -43,7 +43,7 @@ def welch_ttest(df: DataFrame, keys: list[str], value: str = "value", arm: str =
 
 
 def mann_whitney(df: DataFrame, keys: list[str], value: str = "value", arm: str = "arm",
-                 ranges: int = 64) -> DataFrame:
+                 ranges: int | None = None) -> DataFrame:
     """Two-sided Mann-Whitney U test per ``keys`` in its normal form.
 
     Equal values share the mean of their ranks; the variance carries the tie

@@ -41,6 +41,7 @@ def ingest(events: DataFrame, start, end, clean_path: str, quarantine_path: str,
            actions: tuple[str, ...] | None = None) -> DataFrame:
     """Write clean and quarantined rows; return ``reason, rows`` counts of what was written.
 
+    Both paths must be new: tables of an earlier load are never replaced.
     Clean: one row per distinct ``ok`` row plus its ``date``, partitioned by
     date.  Quarantine: every other row with its reason and number of copies; a
     clean row's extra copies are quarantined as ``repeat``.
@@ -49,11 +50,11 @@ def ingest(events: DataFrame, start, end, clean_path: str, quarantine_path: str,
     columns = events.columns
     rows = cut_lineage(classify_rows(events, start, end, actions), "classified-rows")
     clean = rows.where(F.col("reason") == "ok").select(*columns, F.to_date("time").alias("date"))
-    clean.write.mode("overwrite").partitionBy("date").parquet(clean_path)
+    clean.write.partitionBy("date").parquet(clean_path)
     bad = rows.where(F.col("reason") != "ok").select(*columns, "reason", "copies")
     repeats = rows.where((F.col("reason") == "ok") & (F.col("copies") > 1)).select(
         *columns, F.lit("repeat").alias("reason"), (F.col("copies") - 1).alias("copies"))
-    bad.unionByName(repeats).write.mode("overwrite").partitionBy("reason").parquet(quarantine_path)
+    bad.unionByName(repeats).write.partitionBy("reason").parquet(quarantine_path)
     # A load may have no clean or no bad rows, so the schemas are stated.
     stored_clean = spark.read.schema(clean.schema).parquet(clean_path)
     stored_bad = spark.read.schema(bad.schema).parquet(quarantine_path)

@@ -5,8 +5,8 @@ Scale notes.  Baselines need distinct users over 45-minute windows, so they
 are computed from (slot, level, user) rows (the first aggregation is partial
 per task, so a hot account costs one row per task and slot).  A user row adds
 to a window's distinct count only if the user's previous present slot is
-before the window start, so window counts aggregate by (window, level)
-without shuffling every user row once per window.  The cooldown is a sequential rule; it is evaluated per check over
+before the window start, so user rows are aggregated once per slot and only
+slot totals are copied to the windows.  The cooldown is a sequential rule; it is evaluated per check over
 *clusters* of candidates (a new cluster starts whenever the gap to the previous
 candidate reaches the cooldown), so no task ever holds more than one burst of
 consecutive candidates of one check.
@@ -15,6 +15,8 @@ consecutive candidates of one check.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,12 +61,9 @@ def user_slot_rows(feed: DataFrame, msgs: DataFrame, ranges=None, minutes: int =
     parts = []
     for source, events in ((FEED, feed), (MESSAGES, msgs)):
         rows = events
-        if ranges:
-            in_range = None
-            for lo, hi in ranges:
-                c = (F.col("time") >= ts(lo)) & (F.col("time") < ts(hi))
-                in_range = c if in_range is None else in_range | c
-            rows = rows.where(in_range)
+        if ranges is not None:
+            rows = rows.where(reduce(or_, [(F.col("time") >= ts(lo)) & (F.col("time") < ts(hi)) for lo, hi in ranges],
+                                     F.lit(False)))
         rows = rows.where(F.col("user_id").isNotNull() & F.col("time").isNotNull()
                           & not_before_time_of_day("time", not_before))
         rows = with_levels(event_counts(rows, source).withColumn("slot", time_slot("time", minutes)),
@@ -82,6 +81,16 @@ def seasonal_ranges(start, end, minutes: int = 15, lags=(1, 7)):
         (start - dt.timedelta(days=lag) - step, end + 2 * step - dt.timedelta(days=lag)) for lag in lags]
 
 
+def day_ranges(days: list[dt.date]) -> list[tuple[dt.datetime, dt.datetime]]:
+    """Half-open time ranges covering sorted whole ``days``; neighbouring days share one."""
+    out: list[tuple[dt.datetime, dt.datetime]] = []
+    for day in days:
+        start = dt.datetime.combine(day, dt.time())
+        begin = out.pop()[0] if out and out[-1][1] == start else start
+        out.append((begin, start + dt.timedelta(days=1)))
+    return out
+
+
 def seasonal_values(user_slots: DataFrame, start, end, minutes: int = 15, lags=(1, 7),
                     window_slots: int = 3) -> DataFrame:
     """Per target slot ``t`` in ``[start, end]``, level, metric and role, the metric value.
@@ -90,29 +99,31 @@ def seasonal_values(user_slots: DataFrame, start, end, minutes: int = 15, lags=(
     ``window_slots`` slots starting one slot before ``t``, moved back ``lag``
     days, with distinct users counted over the whole window.
 
-    Distinct users per window without a shuffle by user: a user's row at slot
-    ``j`` belongs to the windows starting at ``j``, ``j-1``, ``j-2``, and adds a
-    new user to such a window only if the user's previous present slot lies
-    before the window start (one ``lag`` over each user's slots).  Every row
-    thus contributes at most ``window_slots`` partial counts keyed by
-    (window start, level), which aggregate map-side; the windows are shared by
-    all lags.  Windows without rows are absent here; callers fill counts with 0.
+    A user's row at slot ``j`` adds a new user to the window that starts ``k``
+    slots earlier only if the user's previous present slot lies before that
+    start (one ``lag`` over each user's slots).  So each slot and level gets one
+    count per ``k``, and a window's distinct users are the count for 0 of its
+    first slot, plus the count for 1 of its second, and so on.  The windows are
+    shared by all lags.  Windows without rows are absent here; callers fill
+    counts with 0.
     """
     start, end = slot_floor(as_datetime(start), minutes), slot_floor(as_datetime(end), minutes)
     level = ["source_table", "slice", "group_level"]
     by_user = Window.partitionBy(*level, "user_id").orderBy("slot")
-    # One slot contribution (day_0) and one per window holding the slot.
-    parts = F.array(F.struct(F.lit("slot").alias("kind"), F.lit(0).alias("shift")),
-                    *[F.struct(F.lit("window").alias("kind"), F.lit(k * minutes).alias("shift"))
-                      for k in range(window_slots)])
-    contrib = (user_slots.withColumn("_prev", F.lag("slot").over(by_user))
-               .withColumn("_p", F.explode(parts))
-               .withColumn("_a", F.col("slot") - F.make_dt_interval(F.lit(0), F.lit(0), F.col("_p.shift")))
-               .withColumn("_new", ((F.col("_p.kind") == "slot") | F.col("_prev").isNull()
-                                    | (F.col("_prev") < F.col("_a"))).cast("int")))
-    totals = contrib.groupBy(*level, F.col("_p.kind").alias("kind"), "_a").agg(
-        F.sum("_new").alias("users"), F.sum("rows").alias("rows"),
-        F.sum("likes").alias("likes"), F.sum("views").alias("views"))
+    prev = F.col("_prev")
+    new_after = [F.count_if(prev.isNull() | (prev < F.col("slot") - F.expr(f"INTERVAL {k * minutes} MINUTES")))
+                 .alias(f"_new_{k}") for k in range(window_slots)]
+    slots = user_slots.withColumn("_prev", F.lag("slot").over(by_user)).groupBy(*level, "slot").agg(
+        *new_after, F.sum("rows").alias("rows"), F.sum("likes").alias("likes"), F.sum("views").alias("views"))
+    # Each slot total counts for the slot itself (day_0) and for every window holding the slot.
+    parts = F.array(*[F.struct(F.lit(kind).alias("kind"), F.lit(k * minutes).alias("shift"),
+                               F.col(f"_new_{k}").alias("users"))
+                      for kind, k in [("slot", 0), *(("window", k) for k in range(window_slots))]])
+    totals = (slots.withColumn("_p", F.explode(parts))
+              .withColumn("_a", F.col("slot") - F.make_dt_interval(F.lit(0), F.lit(0), F.col("_p.shift")))
+              .groupBy(*level, F.col("_p.kind").alias("kind"), "_a").agg(
+                  F.sum("_p.users").alias("users"), F.sum("rows").alias("rows"),
+                  F.sum("likes").alias("likes"), F.sum("views").alias("views")))
     # A slot total is the day_0 value of that slot; a window starting at ``a``
     # is the day_<lag> baseline of the slot ``a + minutes + lag days``.
     roles = F.when(F.col("kind") == "slot", F.array(F.struct(F.lit("day_0").alias("role"), F.lit(0).alias("mins")))) \
@@ -306,14 +317,17 @@ def alert_context_series(alerts: DataFrame, feed: DataFrame, msgs: DataFrame, ca
     ``t``) and on the lagged days (whole days), from ``not_before`` on, unscaled.
 
     Slot metrics are computed once for all alerts and joined on
-    (check key, date); the alert list is small (fired alerts only).
+    (check key, date).  Only the days that some alert needs are read.
     """
     fired = alerts.where(F.col("is_alert") == 1).select(
         F.col("time").alias("alert_time"), *CHECK_KEY)
+    fired = cut_lineage(fired, "fired-alerts")
     offsets = F.array(*[F.lit(x) for x in (0, *lags)])
     wanted = (fired.withColumn("day_offset", F.explode(offsets))
               .withColumn("date", F.date_sub(F.to_date("alert_time"), F.col("day_offset"))))
-    users = user_slot_rows(feed, msgs, None, minutes, not_before, levels)
+    # At most one row per calendar day.
+    days = sorted(r["date"] for r in wanted.select("date").distinct().collect())
+    users = user_slot_rows(feed, msgs, day_ranges(days), minutes, not_before, levels)
     totals = users.groupBy("source_table", "slot", "slice", "group_level").agg(
         F.count(F.lit(1)).alias("users"), F.sum("rows").alias("rows"),
         F.sum("likes").alias("likes"), F.sum("views").alias("views"))

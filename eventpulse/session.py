@@ -65,13 +65,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/eventpulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable: point the context at the shared root."""
-    root = checkpoint_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-
-
 def cut_lineage(df, name: str = "stage"):
     """Materialise ``df`` as a Parquet table in the checkpoint folder and read it back.
 

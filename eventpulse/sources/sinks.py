@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,26 +15,39 @@ from eventpulse.sources.tables import ALERTS_LOG_SCHEMA
 ALERT_LOG_KEY = ["time", "slice", "group_level", "metric"]
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
-                partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet table and return the table as stored."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by \
-        else df.sparkSession.read.parquet(path)
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table and return the table as stored.
+
+    An existing table is never replaced; writing to its path is an error.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def append_batch(rows: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Append one stream batch, marked by its ``batch_id`` column, to a table.
+
+    A batch that is replayed after a stop has the same rows again: those that the
+    earlier attempt stored are skipped, so nothing is stored twice or replaced.
+    """
+    spark = rows.sparkSession
+    if table_exists(spark, path):
+        ids = [r["batch_id"] for r in rows.select("batch_id").distinct().collect()]
+        held = spark.read.schema(rows.schema).parquet(path).where(F.col("batch_id").isin(ids))
+        if not held.isEmpty():
+            same = reduce(and_, [rows[c].eqNullSafe(held[c]) for c in rows.columns])
+            rows = rows.join(held, same, "left_anti")
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def export_csv(report: DataFrame, path: str, columns: list[str] | None = None) -> None:
     """Write a small report as one CSV file with a header row and no index column.
 
-    The folder is replaced, so exporting the same report again overwrites it.
-    Reports are bounded by their period (one row per day), so writing them
+    ``path`` must be new: an earlier export is never replaced.  Reports are bounded by their period (one row per day), so writing them
     as a single file for spreadsheet users costs nothing.
     """
     out = report.select(*(columns or report.columns))
-    (out.coalesce(1).write.mode("overwrite")
+    (out.coalesce(1).write
         .option("header", True).option("nullValue", "").option("emptyValue", "")
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path))
@@ -72,7 +88,7 @@ def append_alert_log(checks: DataFrame, log_path: str) -> DataFrame:
     # The anti-join reads the log folder that is about to grow, so the new rows
     # are first written to a staging folder and appended from there.
     stage = run_folder(spark, "alert-log-stage")
-    rows.write.mode("overwrite").parquet(stage)
+    rows.write.parquet(stage)
     staged = spark.read.schema(ALERTS_LOG_SCHEMA).parquet(stage)
     staged.write.mode("append").parquet(log_path)
     return staged

@@ -3,8 +3,8 @@
 The streams are reduced, per closed 15-minute slot, to (source, slot, level,
 user) rows — the only history the monitor needs — in append mode under a
 watermark, so each slot arrives once, after its allowed lateness.  Each
-micro-batch stores its rows in a history table (one partition per batch,
-overwritten on replay) and then checks every slot up to the newest closed one
+micro-batch stores its rows in a history table (one partition per batch, to
+which a replay adds nothing) and then checks every slot up to the newest closed one
 against that history.  Cooldown state lives in the alert log itself and
 appends skip logged keys, so a replayed or restarted batch adds nothing twice.
 """
@@ -21,7 +21,7 @@ from eventpulse.functions.columns import action_flag
 from eventpulse.operators.filters import not_before_time_of_day
 from eventpulse.plans.metrics import FEED, MESSAGES, OS_LEVELS, with_levels
 from eventpulse.plans.seasonal import seasonal_monitor_backtest
-from eventpulse.sources.sinks import append_alert_log, table_exists
+from eventpulse.sources.sinks import append_alert_log, append_batch, table_exists
 from eventpulse.sources.tables import ALERTS_LOG_SCHEMA
 from eventpulse.streaming.slots import in_span
 from eventpulse.streaming.sources import event_instant, wall_clock, with_watermark
@@ -72,8 +72,7 @@ class SlotAlerter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*USER_SLOT_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.history_path))
+        append_batch(rows, self.history_path, ["batch_id"])
         horizon = self.history().where(F.col("batch_id") == batch_id).agg(F.max("slot")).first()[0]
         if horizon is not None:
             self.check_until(horizon)

@@ -4,9 +4,9 @@ Each micro-batch classifies its rows with the same rules as the batch load
 check.  A clean row is new only if no identical row (all columns, nulls
 equal) is in the clean table from an earlier batch, so copies are repeats
 however far apart they arrive.  Quarantined rows are stored once per reason
-with their number of copies.  Outputs are written per batch id with dynamic
-partition overwrite: a replayed batch rewrites exactly its own partitions,
-so a restart never writes a row twice.
+with their number of copies.  Outputs carry their batch id, and a replayed
+batch adds only the rows that are missing, so a restart never writes a row
+twice.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventpulse.plans.ingest import classify_rows
-from eventpulse.sources.sinks import table_exists
+from eventpulse.sources.sinks import append_batch, table_exists
 
 
 class FeedIngester:
@@ -46,8 +46,7 @@ class FeedIngester:
         else:
             seen, new = ok.where(F.lit(False)), ok
         clean = new.select(*columns, "date").withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date", "batch_id").parquet(self.clean_path))
+        append_batch(clean, self.clean_path, ["date", "batch_id"])
         # Each distinct row once per reason, with its number of copies.
         bad = rows.where(F.col("reason") != "ok").select(*columns, "reason", "copies")
         repeats_here = new.where(F.col("copies") > 1).select(
@@ -55,5 +54,4 @@ class FeedIngester:
         repeats_seen = seen.select(*columns, F.lit("repeat").alias("reason"), "copies")
         quarantine = bad.unionByName(repeats_here).unionByName(repeats_seen) \
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.quarantine_path))
+        append_batch(quarantine, self.quarantine_path, ["batch_id"])

@@ -151,3 +151,36 @@ def test_closed_stream_goes_on_with_later_events(spark, tmp_path):
             add(later)
     got = sorted((str(r.slot), r.likes) for r in spark.read.schema(df.schema).parquet(out).collect())
     assert got == [("2024-04-01 10:00:00", 1), ("2024-04-02 09:00:00", 1)]
+
+
+def test_stopped_stream_goes_on_in_its_output_folder(spark, sf001, split_tables, tmp_path):
+    tables = tmp_path / "tables"
+    for name in ("feed_actions", "message_actions"):
+        (tables / f"{name}.parquet").mkdir(parents=True)
+
+    def arrive(first, last):
+        for name in ("feed_actions", "message_actions"):
+            for file in sorted(Path(split_tables, f"{name}.parquet").iterdir())[first:last]:
+                (tables / f"{name}.parquet" / file.name).symlink_to(file)
+
+    output = str(tmp_path / "output")
+    arrive(0, 2)
+    jobs.stream_slot_metrics(spark, str(tables), output, finished=False)
+    arrive(2, None)
+    got = jobs.stream_slot_metrics(spark, str(tables), output).collect()
+    assert sorted(got) == sorted(jobs.stream_slot_metrics(spark, sf001).collect())
+
+
+def test_replayed_batches_add_nothing(spark, sf001, tmp_path):
+    from eventpulse.streaming.ingest import FeedIngester
+
+    feed = read_table(spark, sf001, "feed_actions")
+    clean, bad = str(tmp_path / "clean"), str(tmp_path / "bad")
+    handler = FeedIngester(spark, clean, bad, jobs.LOAD_START, jobs.LOAD_END, ("view", "like"))
+    counts = []
+    for batch_id in (0, 0, 1, 1):
+        handler(feed, batch_id)
+        counts.append((spark.read.parquet(clean).count(), spark.read.parquet(bad).agg({"copies": "sum"}).first()[0]))
+    assert counts[0] == counts[1] and counts[2] == counts[3]
+    # A second batch with the same rows holds repeats only.
+    assert counts[2] == (counts[0][0], counts[0][1] + feed.count())
