@@ -7,8 +7,9 @@ share a name are an interval of the suffix array whose common prefix has at
 least that length.  Lines whose name is unique drop out at once, so only
 repeated text goes on to the next length.
 
-Neighbouring starts with an earlier copy join into maximal repeated runs.  A
-run of enough words is deleted; its first copy always stays.
+A repeated run of enough words is deleted; its first copy always stays.  Runs of
+a length in between are named by two overlapping runs of the length below, which
+is needed only where those have too few words by themselves.
 """
 
 from __future__ import annotations
@@ -21,23 +22,28 @@ from eventpulse.session import cut_lineage
 # Shorter repeated runs (headings, closings, single words) are ordinary text.
 LEAST_WORDS = 10
 
+# Blank lines belong to the line before them.
+LINE_BREAK = r"\n(?=[^\S\n]*+\S)"
+BLANKS = " \t\n\r\f\x0b"
+
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           least_words: int = LEAST_WORDS) -> DataFrame:
-    """Delete every line run of ``least_words`` words or more that occurs earlier.
+    """Delete every line that is part of a run of ``least_words`` words or more that occurs earlier.
 
     Earlier means in a document with a smaller id, or further up in the same
-    one.  Adds ``removed_lines``.  Null texts, empty texts and rows without an
+    one.  Blank lines and white space at line ends make no difference; blank
+    lines go with the line before them.  Adds ``removed_lines``.  Null texts, empty texts and rows without an
     id are returned as they are.  Equal rows with one id count as one document,
     so neither is emptied by the other.  A document that only repeats earlier
     text ends up empty.  Other columns, whatever their names, are kept.
     """
     text, owner = F.col(text_col), F.xxhash64(F.col(text_col))
     lines = docs.filter(F.col(id_col).isNotNull() & text.isNotNull()).select(
-        F.col(id_col).alias("doc"), owner.alias("version"), F.posexplode(F.split(text, "\n")).alias("line", "content"))
-    content = F.trim("content")
-    lines = lines.select("doc", "version", "line", F.xxhash64("content").alias("name"),
-                         F.when(content == "", 0).otherwise(F.size(F.split(content, r"\s+"))).alias("words"))
+        F.col(id_col).alias("doc"), owner.alias("version"), F.posexplode(F.split(text, LINE_BREAK)).alias("line", "content"))
+    content = F.rtrim("content", F.lit(BLANKS))
+    lines = lines.select("doc", "version", "line", F.xxhash64(content).alias("name"),
+                         F.regexp_count(content, F.lit(r"\S+")).alias("words"))
 
     own = Window.partitionBy("doc", "version").orderBy("line")
     # Words are counted up to each line, so a run's words are a difference.
@@ -45,7 +51,10 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "doc", "version", "line", "name", "repeats", (F.col("end") - F.col("words")).alias("begin"), "end")
     runs, length, removed = cut_lineage(runs, "line-runs"), 1, None
     while not runs.isEmpty():
-        found = _maximal_runs(runs.filter("repeats"), length, least_words)
+        long_enough = F.col("end") - F.col("begin") >= least_words
+        found = _joined_runs(runs.filter(F.col("repeats") & long_enough), length)
+        if 1 < length < least_words:
+            found = found.unionByName(_runs_in_between(runs, length, least_words))
         removed = found if removed is None else removed.unionByName(found)
         # A run of twice the length takes in the run that starts where this one ends.
         ahead = own.rangeBetween(length, length)
@@ -62,7 +71,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     joined = docs.join(cuts, (F.col(id_col) == F.col("_doc")) & (owner == F.col("_version")), "left")
     cut = F.col("_cut").isNotNull()
     # The lines are stored as a column first, since they are looked up by place.
-    return (joined.withColumn("_lines", F.when(cut, F.split(text, "\n")))
+    return (joined.withColumn("_lines", F.when(cut, F.split(text, LINE_BREAK)))
             .withColumn("_kept", F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_cut")))
             .withColumn(text_col, F.when(cut, F.array_join(
                 F.transform("_kept", lambda i: F.get("_lines", i)), "\n")).otherwise(text))
@@ -78,16 +87,33 @@ def _repeated(runs: DataFrame, *carried: str) -> DataFrame:
         "doc", "version", "line", "name", *carried, (place > F.col("first")).alias("repeats"))
 
 
-def _maximal_runs(starts: DataFrame, length: int, least_words: int) -> DataFrame:
-    """Lines of the repeated runs that begin at ``starts`` and span ``length`` lines each.
+def _joined_runs(starts: DataFrame, length: int) -> DataFrame:
+    """Lines of the runs of ``length`` lines that begin at ``starts``, overlapping ones joined."""
+    own = Window.partitionBy("doc", "version").orderBy("line")
+    return starts.withColumn("run", F.col("line") - F.row_number().over(own)).groupBy("doc", "version", "run").agg(
+        F.min("line").alias("from"), F.max("line").alias("to"),
+    ).select("doc", "version", F.sequence("from", F.col("to") + (length - 1)).alias("cut"))
+
+
+def _runs_in_between(runs: DataFrame, length: int, least_words: int) -> DataFrame:
+    """Lines of repeated runs of more than ``length`` and less than ``2 * length`` lines.
 
-    Runs of several lines that begin on neighbouring lines overlap and are
-    parts of one longer run; single lines are runs of their own.
+    A run with too few words is extended, forwards and backwards, by the fewest
+    lines that give it enough.  How far depends on the words alone, so all
+    copies of a run are extended alike.
     """
     own = Window.partitionBy("doc", "version").orderBy("line")
-    group = F.col("line") if length == 1 else F.col("line") - F.row_number().over(own)
-    return starts.withColumn("run", group).groupBy("doc", "version", "run").agg(
-        F.min("line").alias("from"), F.max("line").alias("to"),
-        (F.max("end") - F.min("begin")).alias("words"),
-    ).filter(F.col("words") >= least_words).select(
-        "doc", "version", F.sequence("from", F.col("to") + (length - 1)).alias("cut"))
+    run = F.struct("line", "name", "begin", "end")
+    after = F.filter(F.collect_list(run).over(own.rangeBetween(1, length - 1)),
+                     lambda r: r["end"] - F.col("begin") >= least_words)
+    before = F.filter(F.collect_list(run).over(own.rangeBetween(1 - length, -1)),
+                      lambda r: F.col("end") - r["begin"] >= least_words)
+    pairs = runs.select("doc", "version", "begin", "end", run.alias("run"), after.alias("after"), before.alias("before"))
+    pairs = pairs.filter(F.col("end") - F.col("begin") < least_words).select("doc", "version", F.explode(F.array(
+        F.struct(F.col("run").alias("head"), F.get("after", F.lit(0)).alias("tail")),
+        F.struct(F.try_element_at("before", F.lit(-1)).alias("head"), F.col("run").alias("tail")),
+    )).alias("pair")).select("doc", "version", "pair.*").filter("head is not null and tail is not null")
+    extended = pairs.select(
+        "doc", "version", F.col("head.line").alias("line"), (F.col("tail.line") + (length - 1)).alias("to"),
+        F.xxhash64("head.name", "tail.name", F.col("tail.line") - F.col("head.line")).alias("name")).distinct()
+    return _repeated(extended, "to").filter("repeats").select("doc", "version", F.sequence("line", "to").alias("cut"))

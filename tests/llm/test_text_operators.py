@@ -181,6 +181,28 @@ def test_repeated_line_runs_go_and_first_copies_stay(spark):
     assert remove_repeated_lines(docs(spark, [])).count() == 0
 
 
+def test_repeated_lines_equal_brute_force(spark):
+    # Made-up lines of one to four words, with blank lines and trailing blanks here and there.
+    rng, rows, want = random.Random(8), [], {}
+    for i in range(60):
+        rows.append((i, "\n".join(" ".join([c] * (1 + ord(c) % 4)) + rng.choice(["", "", " ", "\n", "\n \t"])
+                                  for c in rng.choices("abcdefgh", weights=[9, 7, 5, 3, 2, 1, 1, 1], k=rng.randrange(1, 25)))))
+    seen = set()
+    for i, text in rows:
+        own = [line.rstrip() for line in text.split("\n") if line.strip()]
+        repeated = set()
+        for start in range(len(own)):
+            runs = [tuple(own[start:end]) for end in range(start + 1, len(own) + 1)]
+            for run in runs:
+                if run in seen and len(" ".join(run).split()) >= 10:
+                    repeated |= set(range(start, start + len(run)))
+            seen.update(runs)
+        want[i] = [line for k, line in enumerate(own) if k not in repeated]
+    got = {r.doc_id: [line.rstrip() for line in r.text.split("\n") if line.strip()]
+           for r in remove_repeated_lines(docs(spark, rows)).collect()}
+    assert got == want and 100 < sum(map(len, want.values())) < 700
+
+
 def test_repeated_passages_go_and_first_copies_stay(spark):
     passage = " ".join(words(50 + i, 9) + "." for i in range(7))
     rows = [(1, f"Start one. {passage} Rest one."), (2, f"Begin two!\n{passage} Other two."), (3, words(4, 90)), (4, None), (5, ""), (6, "A. B. C."), (7, "A. B. C.")]
