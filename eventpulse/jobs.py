@@ -283,6 +283,13 @@ def seasonal_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
         "time", *seasonal.CHECK_KEY, "day_1_diff", "day_7_diff", "is_candidate")
 
 
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past trouble by check: start, end, direction and worst deviation of every incident."""
+    feed, msgs, catalog, checks = _seasonal_inputs(spark, data_dir)
+    base = seasonal.seasonal_baselines(feed, msgs, catalog, checks, SEASONAL_START, SEASONAL_END)
+    return seasonal.alert_incidents(seasonal.seasonal_anomaly(base, checks), checks)
+
+
 def _cooldown(spark, data_dir, legacy):
     feed, msgs, catalog, checks = _seasonal_inputs(spark, data_dir)
     base = seasonal.seasonal_baselines(feed, msgs, catalog, checks, SEASONAL_START, SEASONAL_END)
@@ -457,6 +464,17 @@ def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(report, run_folder(spark, "experiment_report"))
 
 
+def experiment_split_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per arm and in both, events without an arm, and a test for equal arms, per experiment."""
+    return experiments.experiment_split_check(_units(spark, data_dir), _feed(spark, data_dir), _experiments(spark, data_dir))
+
+
+def prior_adjusted_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test of each A/B experiment adjusted for every user's behaviour before it began."""
+    return experiments.prior_adjusted_ttest(
+        _units(spark, data_dir, F.col("kind") == "ab"), _feed(spark, data_dir), _experiments(spark, data_dir))
+
+
 def _aa_experiment_ids(spark, data_dir):
     """Ids of the A/A experiments, in order: rows of the small experiment catalog."""
     return sorted(r["experiment_id"] for r in _experiments(spark, data_dir).where("kind = 'aa'").collect())

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.functions.columns import hash_bucket, ratio
+from eventpulse.functions.stats import erfc
 from eventpulse.operators.filters import filter_date_range, valid_events
 from eventpulse.operators.histogram import shared_edge_histogram
 from eventpulse.operators.ranking import running_total
-from eventpulse.plans.hypothesis_tests import CONTROL, TREATMENT, mann_whitney, welch_ttest
+from eventpulse.plans.hypothesis_tests import CONTROL, TREATMENT, mann_whitney, welch_from_moments, welch_ttest
 from eventpulse.session import cut_lineage
 
 UNIT_KEY = ["experiment_id", "exp_group", "user_id"]
@@ -59,16 +60,10 @@ def arm_daily_ctr(feed: DataFrame, experiments: DataFrame) -> DataFrame:
 
 def _unit_events(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     """Attributable feed rows of every experiment's arms and dates."""
-    span = experiments.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).first()
-    if span["lo"] is None:
-        feed = feed.where(F.lit(False))
-    else:
-        feed = filter_date_range(feed, span["lo"], span["hi"])
     days = (experiment_arms(experiments)
             .withColumn("date", F.explode(F.sequence("start_date", "end_date")))
             .select("experiment_id", "exp_group", "date"))
-    rows = valid_events(feed).where(F.col("exp_group").isNotNull()) \
-        .select("user_id", "exp_group", "action", F.to_date("time").alias("date"))
+    rows = _events_on(feed, days).where(F.col("exp_group").isNotNull())
     return rows.join(days, ["exp_group", "date"], "inner")
 
 
@@ -201,6 +196,72 @@ def experiment_report(units: DataFrame, experiments: DataFrame, alpha: float = 5
         .select("experiment_id", "variant", "test", "n_control", "n_treatment", "statistic", "df", "p_value")
 
 
+def experiment_split_check(units: DataFrame, feed: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Whether traffic was split as planned, one row per experiment: users per arm and in
+    both, events without an arm, and a chi-square test for arms of equal size."""
+    in_arm = {a: F.max(F.when(F.col("arm") == a, 1).otherwise(0)).alias(a) for a in (CONTROL, TREATMENT)}
+    users = with_arm(units, experiments).groupBy("experiment_id", "user_id").agg(*in_arm.values())
+    users = users.groupBy("experiment_id").agg(
+        F.sum(CONTROL).alias("users_control"), F.sum(TREATMENT).alias("users_treatment"),
+        F.sum(F.col(CONTROL) * F.col(TREATMENT)).alias("users_in_both"))
+    days = experiments.select("experiment_id", F.explode(F.sequence("start_date", "end_date")).alias("date"))
+    # Counted per day first, so a day's events are read once for all experiments.
+    armless = (_events_on(feed, days).where(F.col("exp_group").isNull()).groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
+               .join(days, "date").groupBy("experiment_id").agg(F.sum("rows").alias("rows_without_arm")))
+    counts = ["users_control", "users_treatment", "users_in_both", "rows_without_arm"]
+    out = experiments.select("experiment_id").join(users, "experiment_id", "left").join(armless, "experiment_id", "left")
+    a, b = F.col("users_control"), F.col("users_treatment")
+    return out.fillna(0, counts).select(
+        "experiment_id", *counts, F.try_divide(((a - b) * (a - b)).cast("double"), (a + b).cast("double")).alias("chi2"),
+    ).withColumn("p_value", erfc(F.sqrt(F.col("chi2") / 2)))
+
+
+def prior_adjusted_ttest(units: DataFrame, feed: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Welch test of linearized likes, adjusted for each user's behaviour before the experiment.
+
+    The same value is computed from the user's events on as many days just
+    before the start, and the part of the variance that it explains is taken
+    out, so smaller effects show.  One row per A/B experiment.
+    """
+    ab = experiments.where(F.col("kind") == "ab")
+    length = F.date_diff("end_date", "start_date") + 1
+    days = ab.select("experiment_id", F.explode(F.sequence(
+        F.date_sub("start_date", length), F.date_sub("start_date", 1))).alias("date"))
+    earlier = _events_on(feed, days).join(days, "date").groupBy("experiment_id", "user_id").agg(
+        F.count_if(F.col("action") == "like").alias("earlier_likes"),
+        F.count_if(F.col("action") == "view").alias("earlier_views"))
+    armed = with_arm(units, ab)
+    rates = cut_lineage(armed.where(F.col("arm") == CONTROL).groupBy("experiment_id").agg(
+        ratio(F.sum("likes"), F.sum("views")).alias("c")), "arm-rates")
+    values = armed.join(rates, "experiment_id", "left").join(earlier, ["experiment_id", "user_id"], "left").select(
+        "experiment_id", "arm", (F.col("likes") - F.col("c") * F.col("views")).alias("y"),
+        (F.coalesce("earlier_likes", F.lit(0)) - F.col("c") * F.coalesce("earlier_views", F.lit(0))).alias("x"))
+    values = cut_lineage(values, "adjusted-values")
+    spread = F.var_pop("x")
+    fit = cut_lineage(values.groupBy("experiment_id").agg(
+        F.when(spread == 0, 0.0).otherwise(F.try_divide(F.covar_pop("x", "y"), spread)).alias("theta"),
+        F.avg("x").alias("mean_x")), "adjustment")
+    adjusted = F.col("y") - F.col("theta") * (F.col("x") - F.col("mean_x"))
+    moments = []
+    for arm in (CONTROL, TREATMENT):
+        own = F.when(F.col("arm") == arm, F.col("adjusted"))
+        moments += [F.count_if(F.col("arm") == arm).alias(f"n_{arm}"), F.avg(own).alias(f"mean_{arm}"),
+                    F.var_samp(own).alias(f"var_{arm}")]
+    tested = values.join(fit, "experiment_id").withColumn("adjusted", adjusted).groupBy("experiment_id", "theta").agg(
+        *moments, F.try_divide(F.var_pop("adjusted"), F.var_pop("y")).alias("variance_left"))
+    tested = ab.select("experiment_id").join(tested, "experiment_id", "left").fillna(0, ["n_control", "n_treatment"])
+    return welch_from_moments(tested).select(
+        "experiment_id", "n_control", "n_treatment", "theta",
+        (F.col("mean_treatment") - F.col("mean_control")).alias("effect"), "t", "df", "p_value", "variance_left")
+
+
+def _events_on(feed: DataFrame, days: DataFrame) -> DataFrame:
+    """Valid feed rows with their ``date``, from the first to the last of the few ``days``."""
+    span = days.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    rows = feed.where(F.lit(False)) if span["lo"] is None else filter_date_range(feed, span["lo"], span["hi"])
+    return valid_events(rows).select("user_id", "exp_group", "action", F.to_date("time").alias("date"))
+
+
 def arm_spine(experiments: DataFrame, kind: str | None = None) -> DataFrame:
     arms = experiment_arms(experiments)
     if kind:

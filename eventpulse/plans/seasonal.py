@@ -190,6 +190,26 @@ def seasonal_anomaly(baselines: DataFrame, checks: DataFrame) -> DataFrame:
     return b.withColumn("is_candidate", candidate).drop("threshold")
 
 
+def alert_incidents(anomalies: DataFrame, checks: DataFrame) -> DataFrame:
+    """Alert candidates of each check joined into incidents, for a review of past trouble.
+
+    A candidate goes on with the incident of the one before it in the same
+    direction unless the check's cooldown has passed between them.
+    """
+    series = [*CHECK_KEY, "direction"]
+    own = Window.partitionBy(*series).orderBy("time")
+    up = F.col("day_0_value") > F.greatest("day_1_value", "day_7_value")
+    seconds = epoch_seconds("time")
+    found = (anomalies.where(F.col("is_candidate") == 1).join(checks.select(*CHECK_KEY, "cooldown_hours"), CHECK_KEY)
+             .withColumn("direction", F.when(up, "up").otherwise("down"))
+             .withColumn("_gap", seconds - F.lag(seconds).over(own))
+             .withColumn("_new", F.when(F.col("_gap") < F.col("cooldown_hours") * 3600, 0).otherwise(1))
+             .withColumn("_incident", F.sum("_new").over(own)))
+    return found.groupBy(*series, "_incident").agg(
+        F.min("time").alias("started"), F.max("time").alias("last_slot"), F.count(F.lit(1)).alias("slots"),
+        F.max(F.least("day_1_diff", "day_7_diff")).alias("worst_diff")).drop("_incident")
+
+
 def last_logged(log: DataFrame) -> DataFrame:
     """Per check key in the log: latest fired time, latest checked time, distinct check times.
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventpulse import jobs
-from eventpulse.plans import experiments, monitors, resampling
+from eventpulse.plans import experiments, monitors, resampling, seasonal
 from eventpulse.sources.tables import EXPERIMENTS_SCHEMA, FEED_SCHEMA
 from tests.conftest import duck
 
@@ -173,3 +173,57 @@ def test_monitor_reruns_continue_one_log(spark, sf01, tmp_path):
     fired = jobs.seasonal_monitor_run(spark, sf01).where("is_alert = 1").select("metric", "group_level").collect()
     sent = jobs.seasonal_run_messages(spark, sf01).select("metric", "group_level", "message").collect()
     assert sorted(fired) == sorted((r.metric, r.group_level) for r in sent) and all("Alert:" in r.message for r in sent)
+
+
+def test_split_check_and_prior_adjustment(spark):
+    # Made-up events: an A/B week after a week without arms, and an experiment nobody saw.
+    rng = random.Random(4)
+    taste = [rng.random() for _ in range(200)]
+    events = []
+    for day in range(1, 15):
+        for user in range(200):
+            arm = None if day < 8 else 1 if user < 110 else 2
+            for _ in range(rng.randrange(3)):
+                events.append((dt.datetime(2024, 4, day, 23), user, "like" if rng.random() < taste[user] else "view", "iOS", arm))
+    events += [(dt.datetime(2024, 4, 9), 0, "view", "iOS", 2), (dt.datetime(2024, 4, 9), None, "view", "iOS", None),
+               *[(dt.datetime(2024, 4, 9), 5, "view", "iOS", None)] * 2]
+    feed = spark.createDataFrame(events, FEED_SCHEMA)
+    catalog = spark.createDataFrame([(1, "e", "ab", dt.date(2024, 4, 8), dt.date(2024, 4, 14), 1, 2),
+                                     (2, "f", "ab", dt.date(2024, 5, 8), dt.date(2024, 5, 14), 1, 2)], EXPERIMENTS_SCHEMA)
+    units = experiments.experiment_units(feed, catalog)
+    rows = units.collect()
+    sizes = [sum(r.exp_group == arm for r in rows) for arm in (1, 2)]
+    got, empty = sorted(experiments.experiment_split_check(units, feed, catalog).collect())
+    chi2 = (sizes[0] - sizes[1])**2 / sum(sizes)
+    assert tuple(got) == pytest.approx((1, *sizes, 1, 2, chi2, math.erfc(math.sqrt(chi2 / 2))))
+    assert tuple(empty) == (2, 0, 0, 0, 0, None, None)
+
+    c = sum(r.likes for r in rows if r.exp_group == 1) / sum(r.views for r in rows if r.exp_group == 1)
+    before = {user: 0.0 for user in range(200)}
+    for time, user, action, *_ in events:
+        if time.day < 8:
+            before[user] += 1 if action == "like" else -c
+    x, y, arm = (np.array(v) for v in zip(*((before[r.user_id], r.likes - c * r.views, r.exp_group) for r in rows)))
+    theta = np.cov(x, y)[0, 1] / np.var(x, ddof=1)
+    adjusted = y - theta * (x - x.mean())
+    a, b = adjusted[arm == 1], adjusted[arm == 2]
+    t, df = welch(a, b)
+    got, empty = sorted(experiments.prior_adjusted_ttest(units, feed, catalog).collect())
+    assert tuple(got) == pytest.approx(
+        (1, *sizes, theta, b.mean() - a.mean(), t, df, t_tail(t, df), adjusted.var() / y.var()), abs=1e-6)
+    assert got.variance_left < 0.9 and tuple(empty) == (2, 0, 0, *[None] * 6)
+
+
+def test_incidents_join_candidates_within_the_cooldown(spark):
+    # Made-up candidates: minutes after midnight, value and smaller deviation; both baselines are 10.
+    rows = [(0, 20.0, 0.5), (15, 30.0, 0.7), (60, 1.0, 0.9), (194, 25.0, 0.6), (374, 40.0, 0.8), (400, 11.0, None)]
+    start = dt.datetime(2024, 4, 10, 22)
+    anomalies = spark.createDataFrame(
+        [(start + dt.timedelta(minutes=m), "all", "all", "likes", v, 10.0, 10.0, d, 0.95, int(d is not None)) for m, v, d in rows],
+        "time timestamp_ntz, slice string, group_level string, metric string, day_0_value double, day_1_value double, "
+        "day_7_value double, day_1_diff double, day_7_diff double, is_candidate int")
+    checks = spark.createDataFrame([("all", "all", "likes", 3)], "slice string, group_level string, metric string, cooldown_hours int")
+    got = seasonal.alert_incidents(anomalies, checks).collect()
+    at = {m: start + dt.timedelta(minutes=m) for m, *_ in rows}
+    assert sorted(tuple(r)[3:] for r in got) == [
+        ("down", at[60], at[60], 1, 0.9), ("up", at[0], at[194], 3, 0.7), ("up", at[374], at[374], 1, 0.8)]
