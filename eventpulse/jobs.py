@@ -469,6 +469,23 @@ def experiment_split_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.experiment_split_check(_units(spark, data_dir), _feed(spark, data_dir), _experiments(spark, data_dir))
 
 
+def experiment_progress(spark: SparkSession, data_dir: str, totals_path: str | None = None) -> DataFrame:
+    """Follow running A/B experiments: add new days to the stored user totals, then test the
+    arms on all data so far, date by date.
+
+    ``totals_path`` names the stored totals to go on from (a new folder by default). Days that
+    are stored already are not added again, so run a day once its events are complete.
+    """
+    path = totals_path or run_folder(spark, "experiment-user-days")
+    catalog = _experiments(spark, data_dir)
+    new = experiments.user_day_totals(_feed(spark, data_dir), catalog)
+    if table_exists(spark, path):
+        done = cut_lineage(spark.read.parquet(path).select("experiment_id", "date").distinct(), "stored-days")
+        new = new.join(done, ["experiment_id", "date"], "left_anti")
+    new.write.mode("append").parquet(path)
+    return experiments.experiment_progress(spark.read.schema(new.schema).parquet(path), catalog)
+
+
 def prior_adjusted_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test of each A/B experiment adjusted for every user's behaviour before it began."""
     return experiments.prior_adjusted_ttest(

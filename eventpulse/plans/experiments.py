@@ -10,7 +10,7 @@ user in several experiments is counted in each, and the aggregation by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventpulse.functions.columns import hash_bucket, ratio
@@ -50,10 +50,7 @@ def arm_daily_ctr(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     Users are counted after one row per user and day is made, so the hottest
     account costs a row.
     """
-    users = _unit_events(feed, experiments).groupBy(*UNIT_KEY, "date").agg(
-        F.count_if(F.col("action") == "like").alias("likes"),
-        F.count_if(F.col("action") == "view").alias("views"))
-    return users.groupBy("experiment_id", "exp_group", "date").agg(
+    return user_day_totals(feed, experiments).groupBy("experiment_id", "exp_group", "date").agg(
         F.count(F.lit(1)).alias("units"), F.sum("likes").alias("likes"), F.sum("views").alias("views"),
     ).withColumn("ctr", ratio("likes", "views"))
 
@@ -216,6 +213,54 @@ def experiment_split_check(units: DataFrame, feed: DataFrame, experiments: DataF
     ).withColumn("p_value", erfc(F.sqrt(F.col("chi2") / 2)))
 
 
+def user_day_totals(feed: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Likes and views per (experiment, arm, user, date), from which running experiments are followed."""
+    return _unit_events(feed, experiments).groupBy(*UNIT_KEY, "date").agg(
+        F.count_if(F.col("action") == "like").alias("likes"),
+        F.count_if(F.col("action") == "view").alias("views"))
+
+
+def experiment_progress(user_days: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Welch test of linearized likes on all data so far, per A/B experiment and date.
+
+    A user's day changes the arm's sums of likes, views, their squares and their
+    product by a known amount, so the sums of every date are running totals of
+    these changes, and no user is copied to the dates that follow.
+    """
+    so_far = Window.partitionBy(*UNIT_KEY).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    changes = user_days.select(
+        *UNIT_KEY, "date", "likes", "views", F.coalesce(F.sum("likes").over(so_far), F.lit(0)).alias("l"),
+        F.coalesce(F.sum("views").over(so_far), F.lit(0)).alias("v"),
+        F.when(F.row_number().over(Window.partitionBy(*UNIT_KEY).orderBy("date")) == 1, 1).otherwise(0).alias("users"))
+    likes, views, l, v = (F.col(c) for c in ("likes", "views", "l", "v"))
+    sums = {"users": F.col("users"), "likes": likes, "views": views, "likes2": likes * (likes + 2 * l),
+            "views2": views * (views + 2 * v), "both": (likes + l) * (views + v) - l * v}
+    days = with_arm(changes, experiments).where(F.col("kind") == "ab").groupBy("experiment_id", "date").agg(*[
+        F.sum(F.when(F.col("arm") == arm, change).otherwise(0)).alias(f"{name}_{arm}")
+        for arm in (CONTROL, TREATMENT) for name, change in sums.items()])
+    dates = Window.partitionBy("experiment_id").orderBy("date")
+    totals = days.select("experiment_id", "date", *[
+        F.sum(c).over(dates).alias(c) for c in days.columns if c not in ("experiment_id", "date")])
+    for arm in (CONTROL, TREATMENT):
+        totals = totals.withColumn(f"ctr_{arm}", ratio(f"likes_{arm}", f"views_{arm}"))
+    return welch_from_moments(totals.select("*", *_linearized_moments(CONTROL), *_linearized_moments(TREATMENT))).select(
+        "experiment_id", "date", *[F.col(f"n_{arm}").alias(f"users_{arm}") for arm in (CONTROL, TREATMENT)],
+        "ctr_control", "ctr_treatment", "t", "df", "p_value")
+
+
+def _linearized_moments(arm: str) -> list[Column]:
+    """Size, mean and variance of ``likes - ctr_control * views`` from an arm's sums."""
+    n, likes, views, likes2, views2, both = (
+        F.col(f"{c}_{arm}").cast("double") for c in ("users", "likes", "views", "likes2", "views2", "both"))
+    c = F.col("ctr_control")
+    parts = (n * likes2 - likes * likes) + c * c * (n * views2 - views * views)
+    spread = parts - 2 * c * (n * both - likes * views)
+    # What is left of equal values is rounding.
+    spread = F.when(spread > 1e-12 * parts, spread).when(spread.isNotNull(), 0.0)
+    return [F.col(f"users_{arm}").alias(f"n_{arm}"), F.try_divide(likes - c * views, n).alias(f"mean_{arm}"),
+            F.try_divide(spread, n * (n - 1)).alias(f"var_{arm}")]
+
+
 def prior_adjusted_ttest(units: DataFrame, feed: DataFrame, experiments: DataFrame) -> DataFrame:
     """Welch test of linearized likes, adjusted for each user's behaviour before the experiment.
 

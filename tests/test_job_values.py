@@ -227,3 +227,27 @@ def test_incidents_join_candidates_within_the_cooldown(spark):
     at = {m: start + dt.timedelta(minutes=m) for m, *_ in rows}
     assert sorted(tuple(r)[3:] for r in got) == [
         ("down", at[60], at[60], 1, 0.9), ("up", at[0], at[194], 3, 0.7), ("up", at[374], at[374], 1, 0.8)]
+
+
+def test_progress_day_by_day_equals_one_run(spark, tmp_path):
+    # Made-up events; some users come on several days, and the last day has one arm only.
+    rng = random.Random(6)
+    events = [(dt.datetime(2024, 4, day, 9), user, rng.choice(["like", "view", "view", "share"]), "iOS", 1 + user % 2)
+              for day in range(8, 13) for user in range(60) for _ in range(rng.randrange(4)) if day < 12 or user % 2]
+    catalog = spark.createDataFrame([(1, "e", "ab", dt.date(2024, 4, 8), dt.date(2024, 4, 14), 1, 2)], EXPERIMENTS_SCHEMA)
+    for last in (9, 12):
+        folder = str(tmp_path / f"until-{last}")
+        spark.createDataFrame([e for e in events if e[0].day <= last], FEED_SCHEMA).write.parquet(f"{folder}/feed_actions.parquet")
+        catalog.write.parquet(f"{folder}/experiments.parquet")
+    totals = str(tmp_path / "totals")
+    for last in (9, 9, 12):
+        continued = jobs.experiment_progress(spark, str(tmp_path / f"until-{last}"), totals).collect()
+    got = sorted(jobs.experiment_progress(spark, str(tmp_path / "until-12")).collect())
+    assert sorted(continued) == got and [r.date.day for r in got] == [8, 9, 10, 11, 12]
+    for row in got:
+        feed = spark.createDataFrame([e for e in events if e[0].day <= row.date.day], FEED_SCHEMA)
+        units = experiments.experiment_units(feed, catalog).collect()
+        arms = [[r for r in units if r.exp_group == arm] for arm in (1, 2)]
+        rates = [sum(r.likes for r in own) / sum(r.views for r in own) for own in arms]
+        t, df = welch(*([r.likes - rates[0] * r.views for r in own] for own in arms))
+        assert tuple(row)[2:] == pytest.approx((*map(len, arms), *rates, t, df, t_tail(t, df)), abs=1e-6)
