@@ -43,8 +43,9 @@ def append_batch(rows: DataFrame, path: str, partition_by: list[str]) -> None:
 def export_csv(report: DataFrame, path: str, columns: list[str] | None = None) -> None:
     """Write a small report as one CSV file with a header row and no index column.
 
-    ``path`` must be new: an earlier export is never replaced.  Reports are bounded by their period (one row per day), so writing them
-    as a single file for spreadsheet users costs nothing.
+    ``path`` must be new: an earlier export is never replaced.  Reports are
+    bounded by their period (one row per day), so writing them as a single file
+    for spreadsheet users costs nothing.
     """
     out = report.select(*(columns or report.columns))
     (out.coalesce(1).write

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -100,11 +102,12 @@ def test_csv_export_round_trip(spark, sf01):
         assert float(row.mpu) == src.mpu
 
 
-def test_csv_export_overwrites_same_report_date(spark, tmp_path):
+def test_csv_export_never_replaces_an_earlier_one(spark, tmp_path):
     from eventpulse.sources.sinks import export_csv, read_csv_as_text
     path = str(tmp_path / "report_date=2024-04-28")
     df = spark.createDataFrame([(1, 2.5)], "a long, b double")
     export_csv(df, path)
-    export_csv(df.withColumn("a", F.lit(7).cast("long")), path)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        export_csv(df.withColumn("a", F.lit(7).cast("long")), path)
     rows = read_csv_as_text(spark, path, ["a", "b"]).collect()
-    assert [(r.a, r.b) for r in rows] == [("7", "2.5")]
+    assert [(r.a, r.b) for r in rows] == [("1", "2.5")]
