@@ -4,8 +4,8 @@ Three kinds of secret are searched: assignments of a password-like name,
 access keys, and long hexadecimal strings.  A text may also hide them in URL
 escapes, Unicode escapes, base64 or compressed data, nested in any order.  Each
 text is therefore the first layer on a worklist: a layer is scanned, whatever
-decodes in it becomes a new layer, and layers already seen are skipped, until
-nothing is left to unwrap.  Every decoded character remembers which characters
+decodes in it becomes a new layer, and layers already seen at the same place are
+skipped, until nothing is left to unwrap.  Every decoded character remembers which characters
 of the original text it came from, so a find in any layer is reported as a
 span of the original.
 """
@@ -156,13 +156,15 @@ def decoded_base64(layer: Layer) -> Iterator[Layer]:
 def find_spans(text: str) -> list[tuple[int, int, int, bool]]:
     """Sorted ``(start, kind number, end, encoded)`` of all secrets of a text, each span once."""
     found = {(*x, False) for x in plain_finds(text)}
-    work, seen = [Layer(text, None, None)], {text}
+    # Equal text may be encoded at several places, and each is a find.
+    work, seen = [Layer(text, None, None)], {(text, 0, len(text))}
     while work:
         layer = work.pop()
         for inner in (*unescaped(layer), *decoded_base64(layer)):
-            if inner.text in seen:
+            place = inner.text and (inner.text, *inner.original(0, len(inner.text)))
+            if not place or place in seen:
                 continue
-            seen.add(inner.text)
+            seen.add(place)
             work.append(inner)
             for at, kind, stop in plain_finds(inner.text):
                 start, end = inner.original(at, stop)

@@ -133,6 +133,16 @@ def test_secrets_are_found_in_nested_layers():
     assert secrets.find_spans("token=ab AKIA123 deadbeef") == []
 
 
+def test_every_copy_of_an_encoded_secret_is_found():
+    # Made-up credentials.
+    plain = b"password=hunter2hunter2"
+    for hidden in (base64.b64encode(plain).decode(), base64.b64encode(gzip.compress(plain)).decode()):
+        text = f"one {hidden} two {hidden} three"
+        spans = secrets.find_spans(text)
+        assert len(spans) == 2 and spans[0][2] <= text.index(" two") < spans[1][0]
+        assert hidden[:16] not in secrets.redacted(text, "[secret]")
+
+
 def test_secret_rows_and_masking(spark):
     table = docs(spark, [(1, None), (2, ""), (3, "key AKIA" + "Z" * 16), (3, "key AKIA" + "Z" * 16), (None, "x")])
     assert sorted(len(r.spans) for r in secrets.find_secrets(table).collect()) == [0, 0, 0, 1, 1]
