@@ -10,6 +10,11 @@ repeated text goes on to the next length.
 A repeated run of enough words is deleted; its first copy always stays.  Runs of
 a length in between are named by two overlapping runs of the length below, which
 is needed only where those have too few words by themselves.
+
+Shorter runs are ordinary text where they are rare, but boilerplate (licence
+lines, closings, menu entries) where many different texts hold them.  Each line
+of such a run is then held by as many texts, so counting texts by line finds
+all of them.
 """
 
 from __future__ import annotations
@@ -19,8 +24,9 @@ from pyspark.sql import functions as F
 
 from eventpulse.session import cut_lineage
 
-# Shorter repeated runs (headings, closings, single words) are ordinary text.
+# Shorter repeated runs are ordinary text, unless many texts hold them.
 LEAST_WORDS = 10
+MANY_TEXTS = 20
 
 # Blank lines belong to the line before them.
 LINE_BREAK = r"\n(?=[^\S\n]*+\S)"
@@ -28,10 +34,11 @@ BLANKS = " \t\n\r\f\x0b"
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          least_words: int = LEAST_WORDS) -> DataFrame:
+                          least_words: int = LEAST_WORDS, many_texts: int = MANY_TEXTS) -> DataFrame:
     """Delete every line that is part of a run of ``least_words`` words or more that occurs earlier.
 
-    Earlier means in a document with a smaller id, or further up in the same
+    A line that ``many_texts`` different texts or more hold is deleted after its
+    first copy however short it is.  Earlier means in a document with a smaller id, or further up in the same
     one.  Blank lines and white space at line ends make no difference; blank
     lines go with the line before them.  Adds ``removed_lines``.  Null texts, empty texts and rows without an
     id are returned as they are.  Equal rows with one id count as one document,
@@ -53,7 +60,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     while not runs.isEmpty():
         long_enough = F.col("end") - F.col("begin") >= least_words
         found = _joined_runs(runs.filter(F.col("repeats") & long_enough), length)
-        if 1 < length < least_words:
+        if length == 1:
+            found = found.unionByName(_joined_runs(_common_lines(runs, many_texts), length))
+        elif length < least_words:
             found = found.unionByName(_runs_in_between(runs, length, least_words))
         removed = found if removed is None else removed.unionByName(found)
         # A run of twice the length takes in the run that starts where this one ends.
@@ -87,6 +96,13 @@ def _repeated(runs: DataFrame, *carried: str) -> DataFrame:
         "doc", "version", "line", "name", *carried, (place > F.col("first")).alias("repeats"))
 
 
+def _common_lines(lines: DataFrame, many_texts: int) -> DataFrame:
+    """Later copies of the lines that at least ``many_texts`` different texts hold; blank ones don't count."""
+    common = lines.filter(F.col("end") > F.col("begin")).groupBy("name").agg(
+        F.count_distinct("version").alias("texts")).filter(F.col("texts") >= many_texts)
+    return lines.filter("repeats").join(common, "name", "left_semi")
+
+
 def _joined_runs(starts: DataFrame, length: int) -> DataFrame:
     """Lines of the runs of ``length`` lines that begin at ``starts``, overlapping ones joined."""
     own = Window.partitionBy("doc", "version").orderBy("line")

@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import urllib.parse
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -191,16 +192,26 @@ def test_repeated_line_runs_go_and_first_copies_stay(spark):
     assert remove_repeated_lines(docs(spark, [])).count() == 0
 
 
-def test_repeated_lines_equal_brute_force(spark):
+def test_short_lines_of_many_texts_go(spark):
+    rows = [(i, f"{words(i, 12)}\nAll rights reserved.\n{words(100 + i, 12)}" + "\nSee below." * (i < 19)) for i in range(25)]
+    rows += [(50 + i, "\n" + words(200 + i, 12)) for i in range(25)] + [(80 + i, " \n") for i in range(25)]
+    got = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(docs(spark, rows)).collect()}
+    assert got == {i: (t.replace("\nAll rights reserved.", ""), 1) if 0 < i < 25 else (t, 0) for i, t in rows}
+
+
+@pytest.mark.parametrize("many_texts", [10**6, 45, 20])
+def test_repeated_lines_equal_brute_force(spark, many_texts):
     # Made-up lines of one to four words, with blank lines and trailing blanks here and there.
     rng, rows, want = random.Random(8), [], {}
     for i in range(60):
         rows.append((i, "\n".join(" ".join([c] * (1 + ord(c) % 4)) + rng.choice(["", "", " ", "\n", "\n \t"])
                                   for c in rng.choices("abcdefgh", weights=[9, 7, 5, 3, 2, 1, 1, 1], k=rng.randrange(1, 25)))))
+    holders = Counter(c for _, text in set(rows) for c in {line.rstrip() for line in text.split("\n")})
     seen = set()
     for i, text in rows:
         own = [line.rstrip() for line in text.split("\n") if line.strip()]
-        repeated = set()
+        repeated = {k for k, line in enumerate(own)
+                    if holders[line] >= many_texts and ((line,) in seen or line in own[:k])}
         for start in range(len(own)):
             runs = [tuple(own[start:end]) for end in range(start + 1, len(own) + 1)]
             for run in runs:
@@ -209,8 +220,9 @@ def test_repeated_lines_equal_brute_force(spark):
             seen.update(runs)
         want[i] = [line for k, line in enumerate(own) if k not in repeated]
     got = {r.doc_id: [line.rstrip() for line in r.text.split("\n") if line.strip()]
-           for r in remove_repeated_lines(docs(spark, rows)).collect()}
-    assert got == want and 100 < sum(map(len, want.values())) < 700
+           for r in remove_repeated_lines(docs(spark, rows), many_texts=many_texts).collect()}
+    assert got == want
+    assert many_texts < 10**6 or 100 < sum(map(len, want.values())) < 700
 
 
 def test_repeated_passages_go_and_first_copies_stay(spark):
