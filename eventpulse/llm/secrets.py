@@ -2,7 +2,8 @@
 
 Three kinds of secret are searched: assignments of a password-like name,
 access keys, and long hexadecimal strings.  A text may also hide them in URL
-escapes, Unicode escapes, base64 or compressed data, nested in any order.  Each
+escapes, Unicode escapes, base64 (in one line or several) or compressed data,
+nested in any order.  Each
 text is therefore the first layer on a worklist: a layer is scanned, whatever
 decodes in it becomes a new layer, and layers already seen at the same place are
 skipped, until nothing is left to unwrap.  Every decoded character remembers which characters
@@ -13,10 +14,9 @@ span of the original.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -38,12 +38,17 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 ESCAPES = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|((?:\\u[0-9A-Fa-f]{4})+)")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+BASE64_CHARS = 16
+BASE64 = re.compile(rf"[A-Za-z0-9+/_-]{{{BASE64_CHARS},}}")
+# Runs that only single line breaks, with or without indentation, part.
+BASE64_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++")
 URL_SAFE = str.maketrans("-_", "+/")
 # Compressed data is unpacked and scanned in blocks of this size; each block
 # starts with the end of the one before, so no secret falls between two.
 BLOCK_BYTES = 8_000_000
 BLOCK_OVERLAP = 4_096
+# Whole groups of four characters.
+PIECE_CHARS = 16_384
 
 SPANS = T.ArrayType(T.StructType([
     T.StructField("kind", T.StringType(), False), T.StructField("start", T.LongType(), False),
@@ -106,38 +111,64 @@ def unescaped(layer: Layer) -> Iterator[Layer]:
         yield Layer("".join([*text, layer.text[at:]]), start, end)
 
 
-def unpacked(data: bytes) -> Iterator[bytes]:
-    """Blocks of gzip or zlib data; nothing for other bytes."""
-    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0):
-        return
-    reader, tail = zlib.decompressobj(wbits=47), b""
+def is_packed(data: bytes) -> bool:
+    """Whether data begins like gzip or zlib data."""
+    return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0)
+
+
+def _inflated(blocks: Iterable[bytes]) -> Iterator[bytes]:
+    """Unpack compressed data that comes in blocks, up to its end or first fault."""
+    reader = zlib.decompressobj(wbits=47)
     try:
-        while data and not reader.eof:
-            block = reader.decompress(data, BLOCK_BYTES)
-            data = reader.unconsumed_tail
-            if block:
-                yield tail + block
-                tail = block[-BLOCK_OVERLAP:]
-            elif not data:
+        for data in blocks:
+            while data and not reader.eof:
+                block = reader.decompress(data, BLOCK_BYTES)
+                data = reader.unconsumed_tail
+                if block:
+                    yield block
+            if reader.eof:
                 return
+        if block := reader.flush():
+            yield block
     except zlib.error:
         return
 
 
+def unpacked(data: bytes) -> Iterator[bytes]:
+    """Blocks of gzip or zlib data, then of what is packed in it, and so on; nothing for other bytes."""
+    # Data can be made that unpacks to itself, so known beginnings end the search.
+    depth, begin, known = 0, data, set()
+    while is_packed(begin) and begin not in known:
+        known.add(begin)
+        depth += 1
+        blocks = iter([data])
+        for _ in range(depth):
+            blocks = _inflated(blocks)
+        begin = tail = b""
+        for block in blocks:
+            begin = begin or block
+            yield tail + block
+            tail = block[-BLOCK_OVERLAP:]
+
+
+def _base64_bytes(run: str) -> bytes:
+    run = run[:len(run) - (len(run) % 4 == 1)].translate(URL_SAFE)
+    return base64.b64decode(run + "=" * (-len(run) % 4))
+
+
+def _unpacked_layers(data: bytes, start: int, end: int) -> Iterator[Layer]:
+    for block in unpacked(data):
+        text = block.decode("utf-8", "replace")
+        yield Layer(text, np.full(len(text), start), np.full(len(text), end))
+
+
 def decoded_base64(layer: Layer) -> Iterator[Layer]:
     """Every base64 run of the layer that holds readable text or compressed data."""
     for m in BASE64.finditer(layer.text):
-        run = m[0][:len(m[0]) - (len(m[0]) % 4 == 1)].translate(URL_SAFE)
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        packed = False
-        for block in unpacked(data):
+        data, packed = _base64_bytes(m[0]), False
+        for inner in _unpacked_layers(data, *layer.original(m.start(), m.end())):
             packed = True
-            text = block.decode("utf-8", "replace")
-            start, end = layer.original(m.start(), m.end())
-            yield Layer(text, np.full(len(text), start), np.full(len(text), end))
+            yield inner
         if packed:
             continue
         try:
@@ -153,14 +184,59 @@ def decoded_base64(layer: Layer) -> Iterator[Layer]:
             yield Layer(text, first, last)
 
 
+def _packed_chars(run: str, at: int) -> int:
+    """Length of the base64 characters from ``at`` on that hold compressed data, up to its end or first fault."""
+    reader = zlib.decompressobj(wbits=47)
+    for begin in range(at, len(run), PIECE_CHARS):
+        piece = data = _base64_bytes(run[begin:begin + PIECE_CHARS])
+        try:
+            while data and not reader.eof:
+                reader.decompress(data, BLOCK_BYTES)
+                data = reader.unconsumed_tail
+        except zlib.error:
+            return min(begin + PIECE_CHARS, len(run)) - at
+        if reader.eof:
+            used = len(piece) - len(reader.unused_data)
+            return begin - at - (-used * 4 // 3)
+    return len(run) - at
+
+
+def decoded_base64_lines(layer: Layer) -> Iterator[Layer]:
+    """What base64 broken into lines holds.
+
+    Words before and after it may look like more of its lines.  Decoding
+    therefore begins at every line that groups the characters differently, and
+    compressed data is looked for at every line.  Bytes are read as Latin-1:
+    secrets are ASCII, and what surrounds them need not be text.
+    """
+    for m in BASE64_LINES.finditer(layer.text):
+        lines = m[0].split()
+        if max(map(len, lines)) < BASE64_CHARS:
+            continue
+        run = "".join(lines)
+        first = m.start() + np.flatnonzero(np.frombuffer(m[0].encode("ascii"), np.uint8) > ord(" "))
+        last = first + 1
+        if layer.starts is not None:
+            first, last = layer.starts[first], layer.ends[first]
+        begins = np.cumsum([0, *map(len, lines[:-1])]).tolist()
+        for at in {begin % 4: begin for begin in reversed(begins)}.values():
+            data = _base64_bytes(run[at:])
+            places = np.arange(len(data) + 1) * 4
+            yield Layer(data.decode("latin-1"), first[at + places[:-1] // 3], last[at - (-places[1:] // 3) - 1])
+        for at in begins:
+            if is_packed(_base64_bytes(run[at:at + 4])):
+                end = at + _packed_chars(run, at)
+                yield from _unpacked_layers(_base64_bytes(run[at:end]), int(first[at]), int(last[end - 1]))
+
+
 def find_spans(text: str) -> list[tuple[int, int, int, bool]]:
     """Sorted ``(start, kind number, end, encoded)`` of all secrets of a text, each span once."""
-    found = {(*x, False) for x in plain_finds(text)}
+    found, hidden = {(*x, False) for x in plain_finds(text)}, {}
     # Equal text may be encoded at several places, and each is a find.
     work, seen = [Layer(text, None, None)], {(text, 0, len(text))}
     while work:
         layer = work.pop()
-        for inner in (*unescaped(layer), *decoded_base64(layer)):
+        for inner in (*unescaped(layer), *decoded_base64(layer), *decoded_base64_lines(layer)):
             place = inner.text and (inner.text, *inner.original(0, len(inner.text)))
             if not place or place in seen:
                 continue
@@ -168,8 +244,9 @@ def find_spans(text: str) -> list[tuple[int, int, int, bool]]:
             work.append(inner)
             for at, kind, stop in plain_finds(inner.text):
                 start, end = inner.original(at, stop)
-                if (start, kind, end, False) not in found:
-                    found.add((start, kind, end, True))
+                # A line by itself may hold only the beginning of a secret.
+                hidden[start, kind] = max(end, hidden.get((start, kind), 0))
+    found |= {(start, kind, end, True) for (start, kind), end in hidden.items() if (start, kind, end, False) not in found}
     return sorted(found)
 
 

@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import urllib.parse
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -144,6 +145,23 @@ def test_every_copy_of_an_encoded_secret_is_found():
         assert hidden[:16] not in secrets.redacted(text, "[secret]")
 
 
+def test_secrets_are_found_across_base64_lines_and_in_packed_packed_data():
+    # Made-up credentials.
+    secret, rng = "password=" + "hunter2" * 4, random.Random(5)
+    plain = f"{words(1, 6)} {secret} {words(2, 20)}".encode()
+    noise = bytes(rng.choices(range(33, 127), k=900)) + b" "
+    packed = gzip.compress(noise + plain)
+    for before, after in (("see ", " there"), ("see below\n", "\nRegards"), ("-----BEGIN-----\r\n", "\n-----END-----")):
+        for data in (plain, packed, gzip.compress(packed), zlib.compress(gzip.compress(packed))):
+            for end in "\n", "\r\n", "\n  ":
+                hidden = base64.encodebytes(data).decode().strip().rstrip("=").replace("\n", end)
+                (start, kind, stop, encoded), = secrets.find_spans(before + hidden + after)
+                assert encoded and kind == 0 and len(before) <= start < stop <= len(before + hidden)
+                assert data != plain or stop - start >= len(secret) * 4 // 3
+    (start, _, stop, _), = secrets.find_spans(base64.b64encode(gzip.compress(packed)).decode())
+    assert start == 0 and stop > 900
+
+
 def test_secret_rows_and_masking(spark):
     table = docs(spark, [(1, None), (2, ""), (3, "key AKIA" + "Z" * 16), (3, "key AKIA" + "Z" * 16), (None, "x")])
     assert sorted(len(r.spans) for r in secrets.find_secrets(table).collect()) == [0, 0, 0, 1, 1]
