@@ -2,9 +2,10 @@
 
 Every run of ``SPAN`` consecutive sentences is hashed.  Where a hash occurs
 more than once in the corpus, all spans but the first are repeats, and every
-sentence inside one of them is removed.  A sentence of more than about
+sentence inside one of them is removed.  A sentence of more than
 ``SENTENCE_CHARS`` characters counts as several, so passages of a few long
-sentences are found as well.
+sentences are found as well.  Where it is cut depends on the words nearby only,
+so a passage is cut alike whatever stands before it in its first sentence.
 """
 
 from __future__ import annotations
@@ -27,14 +28,40 @@ SENTENCE_CHARS = 50
 # Spans with fewer characters (a few one-word sentences) can repeat by chance.
 LEAST_CHARS = 40
 
-# Text up to the end of a sentence, of a line or of the word in which it gets too
-# long, with the white space behind; or what is left of stops and white space.
-SENTENCE = re.compile(rf"[^.!?\n]{{1,{SENTENCE_CHARS}}}+[^\s.!?]*+[.!?]*+\s*+|[.!?\s]++")
+# Text up to the end of a sentence or of a line, with the white space behind; or
+# what is left of stops and white space.
+SENTENCE = re.compile(r"[^.!?\n]++[.!?]*+\s*+|[.!?\s]++")
+WORD = re.compile(r"\S++\s*+|\s++")
+# Long sentences are cut after words whose hash is the least among so many words
+# on either side, and where a piece gets too long again, as when one word repeats.
+NEARBY_WORDS = 2
 
 
 def sentences(text: str) -> list[str]:
     """The text cut into sentences; joined without separator they are the text again."""
-    return SENTENCE.findall(text)
+    parts = []
+    for sentence in SENTENCE.findall(text):
+        if len(sentence) > SENTENCE_CHARS:
+            parts += _pieces(sentence)
+        else:
+            parts.append(sentence)
+    return parts
+
+
+def _pieces(sentence: str) -> Iterator[str]:
+    words = WORD.findall(sentence)
+    hashes = [xxhash.xxh3_64_intdigest(w.rstrip()) for w in words]
+    start = size = 0
+    for i, word in enumerate(words):
+        size += len(word)
+        first = max(i - NEARBY_WORDS, 0)
+        nearby = hashes[first:i + NEARBY_WORDS + 1]
+        # Of equal hashes the first one counts.
+        if size >= SENTENCE_CHARS or first + nearby.index(min(nearby)) == i:
+            yield "".join(words[start:i + 1])
+            start, size = i + 1, 0
+    if start < len(words):
+        yield "".join(words[start:])
 
 
 def span_hashes(text: str, span: int, least_chars: int) -> tuple[np.ndarray, np.ndarray]:

@@ -251,6 +251,19 @@ def test_repeated_passages_go_and_first_copies_stay(spark):
     assert remove_repeated_passages(docs(spark, [])).count() == 0
 
 
+def test_passages_that_begin_in_mid_sentence_go(spark):
+    rows = []
+    for i in range(20):
+        passage = words(300 + i, 50)
+        rows += [(2 * i, f"{words(400 + i, 5 + i)} {passage} {words(500 + i, 9)}"), (2 * i + 1, f"{words(600 + i, 30 - i)} {passage} {words(700 + i, 9)}")]
+    got = {r.doc_id: r.text for r in remove_repeated_passages(docs(spark, rows)).collect()}
+    for i in range(20):
+        own = (rows[2 * i + 1][1].split(), set(words(300 + i, 50).split()))
+        left = got[2 * i + 1].split()
+        assert got[2 * i] == rows[2 * i][1] and [w for w in own[0] if w not in own[1]] == [w for w in left if w not in own[1]]
+        assert sum(w in own[1] for w in left) < 30
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(1_500, 16)) * rng.uniform(0.5, 2, (1_500, 1))
