@@ -17,7 +17,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,8 @@ OVERLAP_CHARS = 1_024
 # Boundaries this close to the cut end of a chunk may move once the text goes
 # on: a contraction or a run of white space can be cut in two.
 EDGE_CHARS = 4
+# The encoder's own splitter fails on runs of white space above a million characters.
+LONG_BLANK = regex.compile(r"\s{100000,}")
 
 
 @lru_cache(maxsize=4)
@@ -80,15 +82,30 @@ def piece_starts(text: str, pattern: str = SPLIT_PATTERN, chunk: int = CHUNK_CHA
     return starts
 
 
+def plain_ids(text: str, encoding: tiktoken.Encoding) -> list[int]:
+    """Ids of a text whose white-space runs may have any length.
+
+    A long run is one pre-token, except that its last character goes with what
+    follows; so it can be encoded apart from the rest.
+    """
+    ids, at = [], 0
+    for run in LONG_BLANK.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        ids += encoding.encode_ordinary(text[at:run.start()])
+        ids += encoding._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:]) if at else encoding.encode_ordinary(text)
+
+
 def encode_text(text: str, encoding: tiktoken.Encoding, pattern: str = SPLIT_PATTERN,
                 chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS,
                 pool: ThreadPoolExecutor | None = None) -> list[int]:
     """Ids of one text; equal to encoding it whole."""
     if len(text) <= chunk:
-        return encoding.encode_ordinary(text)
+        return plain_ids(text, encoding)
     starts = piece_starts(text, pattern, chunk, overlap, pool)
     pieces = [text[a:b] for a, b in zip(starts, [*starts[1:], len(text)])]
-    return [i for ids in (pool.map if pool else map)(encoding.encode_ordinary, pieces) for i in ids]
+    return [i for ids in (pool.map if pool else map)(partial(plain_ids, encoding=encoding), pieces) for i in ids]
 
 
 def encode_texts(df: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventpulse.llm.byte_bpe import load_encoding
+from eventpulse.llm.byte_bpe import load_encoding, plain_ids
 
 BEGIN, END = "<|im_start|>", "<|im_end|>"
 # Control strings of this and other common templates.
@@ -106,7 +106,7 @@ def format_conversations(turns: DataFrame, ranks_path: str, budget: int = BUDGET
     @F.pandas_udf(T.LongType())
     def count(roles: pd.Series, texts: pd.Series) -> pd.Series:
         encoding = load_encoding(ranks_path)
-        return pd.Series([len(encoding.encode_ordinary("".join(turn_parts(*x)))) for x in zip(roles, texts)], dtype="int64")
+        return pd.Series([len(plain_ids("".join(turn_parts(*x)), encoding)) for x in zip(roles, texts)], dtype="int64")
 
     rows = turns.filter("conv_id is not null").select(
         F.col("conv_id").cast("long"), F.coalesce(F.col("turn").cast("long"), F.lit(-(2**62))).alias("turn"),

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventpulse.llm.alignment import align_tokenizers
 from eventpulse.llm.byte_bpe import decode_ids, encode_texts
 from eventpulse.llm.near_duplicates import near_duplicate_groups
 from eventpulse.llm.neighbours import nearest_neighbours
@@ -19,12 +20,15 @@ from eventpulse.llm.quality import fit_quality, quality_score
 from eventpulse.llm.repeated_lines import remove_repeated_lines
 from eventpulse.llm.repeated_sentences import remove_repeated_passages
 from eventpulse.llm.secrets import KINDS, find_secrets, spans_text
+from eventpulse.llm.toxicity import fit_toxicity, toxicity_score
 
 # Ids of the byte-level vocabulary as ranks; the last id is free and ends documents.
 RANKS = "byte_bpe_50k.tiktoken"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
 END_ID = 2
 KEEP_SCORE = 0.3
+TOXIC_SCORE = 0.5
 
 
 def tokenizer_file(name: str) -> str:
@@ -50,6 +54,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int"))
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the documents is held out from fitting."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = fit_toxicity(docs, labels, use=~held_out)
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate component of every document at a shingle similarity of 0.85."""
     return near_duplicate_groups(table(spark, data_dir, "documents"), percent=85)
@@ -92,3 +105,9 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level and the piece tokenizer line up on every document, by the pairs they form corpus-wide."""
+    _, aligned = align_tokenizers(table(spark, data_dir, "documents"), tokenizer_file(RANKS), tokenizer_file(PIECES))
+    return aligned
