@@ -103,7 +103,8 @@ def _with_linearized(armed: DataFrame, baseline: str = "control") -> DataFrame:
     """Unit rows with their arm and ``linearized``; the few baseline rates are stored first, as above."""
     source = armed.where(F.col("arm") == CONTROL) if baseline == "control" else armed
     c = cut_lineage(source.groupBy("experiment_id").agg(ratio(F.sum("likes"), F.sum("views")).alias("c")), "arm-rates")
-    return armed.join(c, "experiment_id", "inner").withColumn(
+    # Without views in the control arm there is no rate, and the values are null.
+    return armed.join(c, "experiment_id", "left").withColumn(
         "linearized", F.col("likes") - F.col("c") * F.col("views")).drop("c")
 
 
@@ -180,7 +181,8 @@ def experiment_report(units: DataFrame, experiments: DataFrame, alpha: float = 5
     """Tests of each A/B experiment: Welch and Mann-Whitney on raw and smoothed CTR,
     Welch on linearized likes.  Every unit row carries its arm and all three
     values, so the long form needs no join, and each test is a single
-    aggregation grouped by (experiment, variant)."""
+    aggregation grouped by (experiment, variant).  An experiment without units or
+    without values to test keeps its rows, with counts of 0 and no statistics."""
     ab = with_arm(units, experiments).where(F.col("kind") == "ab")
     values = {"raw": "ctr", "smoothed": "smoothed_ctr", "linearized": "linearized"}
     long = _with_linearized(_with_smoothed_ctr(ab, alpha)).select(
@@ -189,8 +191,13 @@ def experiment_report(units: DataFrame, experiments: DataFrame, alpha: float = 5
     long = cut_lineage(long, "report-values")
     keys = ["experiment_id", "variant"]
     ranked = long.where(F.col("variant") != "linearized")
-    return _welch_long(long, keys, "value").unionByName(_mann_whitney_long(ranked, keys, "value")) \
-        .select("experiment_id", "variant", "test", "n_control", "n_treatment", "statistic", "df", "p_value")
+    tested = _welch_long(long, keys, "value").unionByName(_mann_whitney_long(ranked, keys, "value"))
+    planned = F.array(*[F.struct(F.lit(variant).alias("variant"), F.lit(test).alias("test"))
+                        for variant in values for test in ("welch", "mann_whitney")
+                        if (variant, test) != ("linearized", "mann_whitney")])
+    rows = experiments.where(F.col("kind") == "ab").select("experiment_id", F.inline(planned))
+    return rows.join(tested, [*keys, "test"], "left").fillna(0, ["n_control", "n_treatment"]).select(
+        "experiment_id", "variant", "test", "n_control", "n_treatment", "statistic", "df", "p_value")
 
 
 def experiment_split_check(units: DataFrame, feed: DataFrame, experiments: DataFrame) -> DataFrame:

@@ -1,49 +1,66 @@
 """Resampling for experiments: the A/A t-test simulation and the Poisson bootstrap.
 
-Randomness is a hash of ``(seed, replicate, ...)``, never ``rand()``, so
-results do not depend on partitioning, task retries or executor loss.
+Random numbers come from streams that are named by the seed and the values they
+are for, so results do not depend on partitioning, task retries or executor loss.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventpulse.functions.columns import ratio, uniform01
-from eventpulse.operators.ranking import dense_position
+from eventpulse.functions.columns import ratio
 from eventpulse.plans.hypothesis_tests import CONTROL, TREATMENT, welch_from_moments
+from eventpulse.session import cut_lineage
 
 
 def aa_resample_ttests(spark: SparkSession, values: DataFrame, reps: int = 10_000, size: int = 500,
                        seed: int = 0, value: str = "value", arm: str = "arm") -> DataFrame:
     """Per replicate, ``size`` draws with replacement from each arm and a Welch t-test.
 
-    Units get a dense 0-based index per arm (a distributed rank); draw ``j`` of
-    replicate ``r`` picks index ``floor(u * n)`` with ``u`` a hash of
-    ``(seed, r, arm, j)``.  Draws are generated by ``spark.range`` across all
-    tasks and equi-joined to the indexed units, then aggregated per replicate.
+    Users with equal values are one row with a count, and these rows are dealt
+    to parts.  How many of a replicate's draws fall into which part is one
+    multinomial split of ``size``, the same wherever it is computed.  So every
+    part makes its own draws, and only sums per replicate leave it.
     """
-    units = values.where(F.col(value).isNotNull()).select(arm, value, F.xxhash64(F.lit(seed), *[
-        c for c in values.columns if c not in (arm, value)]).alias("_h"))
-    indexed = dense_position(units, [arm], ["_h"], "idx")
-    sizes = units.groupBy(arm).agg(F.count(F.lit(1)).alias("n"))
-    total = reps * size * 2
-    draws = (spark.range(0, total)
-             .select((F.floor(F.col("id") / (2 * size)) + 1).cast("int").alias("replicate"),
-                     F.when(F.floor(F.col("id") / size) % 2 == 0, F.lit(CONTROL))
-                     .otherwise(F.lit(TREATMENT)).alias(arm),
-                     (F.col("id") % size).alias("j")))
-    # Two arms: a two-row table, safe to broadcast.
-    draws = draws.join(F.broadcast(sizes), arm, "inner")
-    draws = draws.withColumn("idx", F.floor(uniform01(F.lit(seed), "replicate", arm, "j") * F.col("n")).cast("long"))
-    sampled = draws.join(indexed.select(arm, "idx", value), [arm, "idx"], "inner")
-    aggs = []
-    for a in (CONTROL, TREATMENT):
-        x = F.when(F.col(arm) == a, F.col(value))
-        aggs += [F.count(x).alias(f"n_{a}"), F.avg(x).alias(f"mean_{a}"), F.var_samp(x).alias(f"var_{a}")]
-    moments = sampled.groupBy("replicate").agg(*aggs)
+    parts = max(16, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    alike = values.where(F.col(value).isNotNull()).groupBy(F.col(arm).alias("arm"), F.col(value).alias("value")).agg(
+        F.count(F.lit(1)).alias("users")).withColumn("part", F.pmod(F.xxhash64("value"), F.lit(parts)).cast("int"))
+    alike = cut_lineage(alike, "equal-values")
+    held = {a: np.zeros(parts) for a in (CONTROL, TREATMENT)}
+    totals = alike.groupBy("arm", "part").agg(
+        F.sum("users").alias("users"), F.sum(F.col("users") * F.col("value")).alias("total")).collect()
+    for row in totals:
+        held[row["arm"]][row["part"]] = row["users"]
+    center = sum(row["total"] for row in totals) / max(sum(row["users"] for row in totals), 1)
+
+    def draw(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        own, part = key
+        stream = list(held).index(own)
+        shares = held[own] / held[own].sum()
+        times = np.random.default_rng([seed, stream]).multinomial(size, shares, reps)[:, part]
+        group = group.sort_values("value")
+        last = group["users"].cumsum().to_numpy()
+        picked = np.random.default_rng([seed, stream, part]).integers(0, last[-1], times.sum())
+        # Sums about the overall mean lose no digits.
+        x = group["value"].to_numpy()[np.searchsorted(last, picked, "right")] - center
+        replicate = np.repeat(np.arange(reps), times)
+        drawn = pd.DataFrame({"replicate": np.arange(1, reps + 1), "arm": own, "n": times,
+                              "s": np.bincount(replicate, x, reps), "s2": np.bincount(replicate, x * x, reps)})
+        return drawn[drawn["n"] > 0]
+
+    sums = alike.groupBy("arm", "part").applyInPandas(draw, "replicate int, arm string, n long, s double, s2 double")
+    moments = sums.groupBy("replicate").agg(*[
+        F.coalesce(F.sum(F.when(F.col("arm") == a, F.col(c))), F.lit(0)).alias(f"{c}_{a}") for a in held for c in ("n", "s", "s2")])
+    for a in held:
+        n, s, s2 = (F.col(f"{c}_{a}") for c in ("n", "s", "s2"))
+        spread = F.try_divide(s2 - F.try_divide(s * s, n), n - 1)
+        moments = moments.withColumns({f"mean_{a}": center + F.try_divide(s, n),
+                                       f"var_{a}": F.when(spread > 1e-12 * s2 / n, spread).when(spread.isNotNull(), 0.0)})
     return welch_from_moments(moments).select("replicate", "t", "p_value")
 
 
@@ -64,45 +81,30 @@ def pvalue_histogram(spark: SparkSession, pvalues: DataFrame, bins: int = 20) ->
                     F.coalesce("replicates", F.lit(0)).cast("long").alias("replicates")))
 
 
-def poisson1_cdf(max_k: int = 20) -> list[float]:
-    """Cumulative probabilities P(X <= k), k = 0..max_k, of a Poisson(1) variable."""
-    out, term, acc = [], math.exp(-1.0), 0.0
-    for k in range(max_k + 1):
-        if k > 0:
-            term /= k
-        acc += term
-        out.append(acc)
-    return out
+def poisson_bootstrap(units: DataFrame, reps: int = 2000, seed: int = 0, group: str = "exp_group") -> DataFrame:
+    """Per replicate and arm, ``sum(w * likes) / sum(w * views)`` with Poisson(1) weights ``w`` of all units.
 
-
-def poisson_weight(u) -> F.Column:
-    """Inverse-CDF draw of a Poisson(1) weight from a uniform ``u``: the number of
-    cumulative probabilities at or below ``u`` (plain comparisons, no arrays)."""
-    terms = [(u >= F.lit(c)).cast("int") for c in poisson1_cdf()]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
-
-
-def poisson_bootstrap(units: DataFrame, reps: int = 2000, seed: int = 0,
-                      group: str = "exp_group", id_col: str = "user_id") -> DataFrame:
-    """Per replicate and arm, ``sum(w * likes) / sum(w * views)`` with Poisson(1) weights.
-
-    Each unit row is expanded to its ``reps`` weights and aggregated in the
-    same stage (partial aggregation per task), so the units x replicates rows
-    are never shuffled: only (replicate, arm) partial sums are.
+    The weights of ``n`` units with equal likes and views add up to a
+    Poisson(n) variable, so such units are one row and share one draw.  The
+    work grows with the number of different values, not of users.  A task adds
+    up its rows before anything is shuffled.
     """
-    # The unit table is small next to its units x replicates expansion; spread it
-    # over every core by user hash so the expansion is not left to one task.
-    spread = units.repartition(units.sparkSession.sparkContext.defaultParallelism, id_col)
-    rows = spread.select(group, id_col, "likes", "views",
-                         F.explode(F.sequence(F.lit(1), F.lit(reps))).alias("replicate"))
-    w = poisson_weight(uniform01(F.lit(seed), "replicate", group, id_col))
-    rows = rows.withColumn("w", w)
-    return (rows.groupBy("replicate", group)
-            .agg(F.sum(F.col("w") * F.col("likes")).alias("_l"), F.sum(F.col("w") * F.col("views")).alias("_v"))
-            .select(F.col("replicate").cast("int"), F.col(group).cast("int"), ratio("_l", "_v").alias("ctr")))
+    alike = units.groupBy(F.col(group).cast("int").alias("arm"), "likes", "views").agg(F.count(F.lit(1)).alias("users"))
+    alike = alike.withColumn("stream", F.xxhash64("arm", "likes", "views"))
+
+    def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for arm, likes, views, users, stream in batch.itertuples(index=False):
+                weights = np.random.default_rng([seed, stream % 2**64]).poisson(users, reps)
+                own = sums.setdefault(arm, np.zeros((2, reps), np.int64))
+                own += np.array([[likes], [views]]) * weights
+        for arm, (likes, views) in sums.items():
+            yield pd.DataFrame({"replicate": np.arange(1, reps + 1), "arm": arm, "likes": likes, "views": views})
+
+    parts = alike.mapInPandas(resample, "replicate int, arm int, likes long, views long")
+    return parts.groupBy("replicate", F.col("arm").alias(group)).agg(
+        ratio(F.sum("likes"), F.sum("views")).alias("ctr"))
 
 
 def bootstrap_difference(replicates: DataFrame, control: int, treatment: int,

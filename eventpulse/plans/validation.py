@@ -8,12 +8,16 @@ per fold and scores with a single aggregation per fold.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.operators.ranking import dense_position, running_total
@@ -76,46 +80,64 @@ def _fold_data(rows: DataFrame, k: int, seed: int, id_col: str) -> DataFrame:
     return cut_lineage(data, "cv-folds")
 
 
+def product_sums(data: DataFrame, width: int, masked: Column) -> DataFrame:
+    """Sums of ``v_i * v_j`` over the rows of each fold and mask value, ``v`` being ``(1, features, label)``.
+
+    One row ``(fold, masked, i, sums)`` for each ``i``.  Every task multiplies
+    its rows as matrices, and the rows of these matrices are then added up
+    apart, so no task gets a whole one.  Missing features count as 0.
+    """
+    places = F.sequence(F.lit(0), F.lit(width - 1)) if width else F.array().cast("array<int>")
+    filled = F.transform(places, lambda i: F.coalesce(F.get("features", i), F.lit(0.0)))
+    values = F.concat(F.array(F.lit(1.0)), filled, F.array(F.col("label").cast("double")))
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple[int, bool], np.ndarray] = {}
+        for batch in batches:
+            rows = batch.column("values").flatten().to_numpy().reshape(-1, width + 2)
+            group = batch.column("fold").to_numpy() * 2 + batch.column("masked").to_numpy(zero_copy_only=False)
+            for g in np.unique(group):
+                own = rows[group == g]
+                key = (int(g) // 2, bool(g % 2))
+                sums[key] = sums.get(key, 0) + own.T @ own
+        for (fold, flag), matrix in sums.items():
+            n = len(matrix)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([fold] * n, pa.int32()), pa.array([flag] * n), pa.array(range(n), pa.int32()),
+                 pa.array(list(matrix), pa.list_(pa.float64()))], ["fold", "masked", "i", "sums"])
+
+    parts = data.select("fold", masked.alias("masked"), values.alias("values")).mapInArrow(
+        multiply, "fold int, masked boolean, i int, sums array<double>")
+    return parts.groupBy("fold", "masked", "i").agg(
+        vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
+
+
 def least_squares_cv(rows: DataFrame, k: int = 5, seed: int = 0, mask: str | None = "in_subset",
                      mask_side: str = "test", id_col: str = "row_id") -> DataFrame:
     """k-fold cross-validation of least-squares linear regression with intercept,
     in two passes over the data whatever ``k`` is.
 
-    Pass one aggregates, per (fold, mask value), the sufficient statistics
-    ``X'X`` and ``X'y`` (a few dozen numbers); each fold's training system is the
-    total minus its own part, solved in minimum-norm form (pseudo-inverse), so
-    rank-deficient features are handled.  Pass two scores every fold at once
-    with the coefficients joined by fold (``k`` rows).
+    Pass one adds up, per (fold, mask value), the products of all pairs of
+    features and the label; each fold's training system is the total minus its
+    own part, solved in minimum-norm form (pseudo-inverse), so rank-deficient
+    features are handled.  Pass two scores every fold at once with the
+    coefficients joined by fold (``k`` rows).  The driver gets ``2 * k`` square
+    matrices as wide as the features, whatever the number of rows.
     """
-    import numpy as np
-
     spark = rows.sparkSession
     data = _fold_data(rows, k, seed, id_col)
     dim = data.agg(F.max(F.size("features"))).first()[0] or 0
-    x = [F.lit(1.0)] + [F.col("features")[i] for i in range(dim)]
     flag = F.coalesce(F.col(mask), F.lit(False)) if mask else F.lit(True)
-    sums = [F.count(F.lit(1)).alias("n")]
-    sums += [F.sum(x[i] * x[j]).alias(f"xx_{i}_{j}") for i in range(dim + 1) for j in range(i, dim + 1)]
-    sums += [F.sum(x[i] * F.col("label")).alias(f"xy_{i}") for i in range(dim + 1)]
-    parts = data.groupBy("fold", flag.alias("_m")).agg(*sums).collect()
-
-    def stats(selected):
-        xx, xy, n = np.zeros((dim + 1, dim + 1)), np.zeros(dim + 1), 0
-        for r in selected:
-            n += r["n"]
-            for i in range(dim + 1):
-                xy[i] += r[f"xy_{i}"] or 0.0
-                for j in range(i, dim + 1):
-                    xx[i, j] += r[f"xx_{i}_{j}"] or 0.0
-                    xx[j, i] = xx[i, j]
-        return xx, xy, n
+    parts = {(f, m): np.zeros((dim + 2, dim + 2)) for f in range(k) for m in (False, True)}
+    for fold, masked, row, values in zip(*product_sums(data, dim, flag).toArrow().to_pydict().values()):
+        parts[fold, masked][row] = values
 
     coefs = []
     for f in range(k):
-        train = [r for r in parts if r["fold"] != f and (mask_side != "train" or r["_m"])]
-        xx, xy, n = stats(train)
-        beta = np.linalg.pinv(xx) @ xy if n else np.full(dim + 1, np.nan)
-        coefs.append((f, n, [float(b) for b in beta]))
+        train = sum(part for (fold, masked), part in parts.items() if fold != f and (masked or mask_side != "train"))
+        n = round(float(np.sum(train[:1, :1])))
+        beta = np.linalg.pinv(train[:-1, :-1], hermitian=True) @ train[:-1, -1] if n else np.full(dim + 1, np.nan)
+        coefs.append((f, n, beta.tolist()))
     coef_df = spark.createDataFrame(coefs, "fold int, n_train long, beta array<double>")
 
     # k rows of coefficients: a bounded broadcast.

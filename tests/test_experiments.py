@@ -144,4 +144,38 @@ def test_poisson_bootstrap_laws(spark):
     means = {r.exp_group: r.m for r in reps.groupBy("exp_group").agg(F.avg("ctr").alias("m")).collect()}
     for arm in (1, 2):
         assert abs(means[arm] / g[arm] - 1) < 0.02
-    assert abs(resampling.poisson1_cdf()[-1] - 1) < 1e-12
+
+
+def test_bootstrap_draws_once_for_equal_users(spark):
+    # 40,000 users with six different pairs of values: the spread of the replicates is that of single draws.
+    rows = [(12, 1, i, i % 2, 1 + i % 3) for i in range(40_000)]
+    got = [r.ctr for r in resampling.poisson_bootstrap(_units(spark, rows), reps=2_000, seed=5).collect()]
+    likes, views = (np.array([r[c] for r in rows], float) for c in (3, 4))
+    ctr = likes.sum() / views.sum()
+    spread = np.sqrt(((likes - ctr * views) ** 2).sum()) / views.sum()
+    assert len(got) == 2_000 and abs(np.mean(got) - ctr) < 5 * spread / 2_000**0.5
+    assert 0.93 < np.std(got) / spread < 1.07
+
+
+def test_resampled_tests_have_the_spread_of_single_draws(spark):
+    # A third of all users share one value.
+    rng = np.random.default_rng(4)
+    values = np.where(rng.random(6_000) < 1 / 3, 0.0, rng.random(6_000)).tolist()
+    rows = [(i, "control" if i % 2 else "treatment", v) for i, v in enumerate(values)] + [(-1, "control", None)]
+    got = resampling.aa_resample_ttests(spark, spark.createDataFrame(rows, "user_id long, arm string, value double"),
+                                        reps=3_000, size=200, seed=8).toPandas()
+    a, b = (np.array([v for _, arm, v in rows if arm == name and v is not None]) for name in ("control", "treatment"))
+    shift = (a.mean() - b.mean()) / np.sqrt((a.var() + b.var()) / 200)
+    assert len(got) == 3_000 and abs(got.t.mean() - shift) < 0.1 and 0.95 < got.t.std() < 1.05
+
+
+def test_experiment_without_control_units_keeps_its_rows(spark):
+    units = _units(spark, [(1, 2, 1, 1, 2), (1, 2, 2, 3, 18)])
+    assert sorted(r.user_id for r in experiments.linearized_likes(units, _experiment(spark)).collect()) == [1, 2]
+    full = experiments.experiment_report(units, _experiment(spark)).collect()
+    none = experiments.experiment_report(units.where("false"), _experiment(spark)).collect()
+    keys = [("linearized", "welch"), ("raw", "mann_whitney"), ("raw", "welch"), ("smoothed", "mann_whitney"), ("smoothed", "welch")]
+    for report, treated in ((full, [0, 2, 2, 2, 2]), (none, [0] * 5)):
+        assert sorted((r.variant, r.test) for r in report) == keys
+        assert [r.n_treatment for r in sorted(report, key=lambda r: (r.variant, r.test))] == treated
+        assert all(r.n_control == 0 and r.p_value is None for r in report)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from eventpulse.plans import validation
@@ -93,3 +94,22 @@ def test_without_mask_both_sides_are_plain_kfold(spark):
     b = sorted(validation.cross_validate(rows, 5, 0, None, "train").collect())
     assert [(r.fold, r.n_train, r.n_test) for r in a] == [(r.fold, r.n_train, r.n_test) for r in b]
     assert all(abs(x.r2 - y.r2) < 1e-9 for x, y in zip(a, b))
+
+
+def test_wide_tables_match_numpy(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(2_000, 500))
+    y = x @ rng.normal(size=500) + 3 + rng.normal(size=2_000) * 5
+    rows = spark.createDataFrame(
+        pa.table({"row_id": np.arange(2_000), "features": list(x), "label": y, "in_subset": rng.random(2_000) < 0.3}))
+    rows = rows.repartition(8)
+    folds = {r.row_id: r.fold for r in validation.kfold_assign(rows).collect()}
+    fold = np.array([folds[i] for i in range(2_000)])
+    masked = np.array([r.in_subset for r in rows.orderBy("row_id").collect()])
+    for row in validation.cross_validate(rows).collect():
+        train, test = fold != row.fold, (fold == row.fold) & masked
+        wide = np.column_stack([np.ones(2_000), x])
+        beta, *_ = np.linalg.lstsq(wide[train], y[train])
+        left = y[test] - wide[test] @ beta
+        assert (row.n_train, row.n_test) == (train.sum(), test.sum())
+        assert abs(row.r2 - (1 - left @ left / ((y[test] - y[test].mean()) ** 2).sum())) < 1e-8
