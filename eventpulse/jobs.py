@@ -24,6 +24,7 @@ from eventpulse.operators.filters import closed_slot_window
 from eventpulse.operators.histogram import shared_edge_histogram
 from eventpulse.operators.joins import join_time_offset
 from eventpulse.plans import (
+    audience,
     experiments,
     hypothesis_tests,
     ingest,
@@ -94,6 +95,12 @@ def shared_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.shared_users_daily(_feed(spark, data_dir), _msgs(spark, data_dir), SPAN_START, SPAN_END)
 
 
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact active users over one, seven and 28 days for every day, product and both, with stickiness."""
+    daily = audience.daily_audience(_feed(spark, data_dir), _msgs(spark, data_dir), SPAN_START, SPAN_END)
+    return audience.rolling_active_users(cut_lineage(daily, "daily-audience"), SPAN_START, SPAN_END)
+
+
 def feed_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest feed KPIs against one and six days earlier."""
     daily = reports.daily_feed_report(_feed(spark, data_dir), REPORT_AS_OF)
@@ -702,7 +709,7 @@ def stream_alerts(spark: SparkSession, data_dir: str, output: str | None = None,
     feed, msgs, catalog, checks = _seasonal_inputs(spark, data_dir)
     folder = output or run_folder(spark, "stream_alerts")
     log_path, _ = _working_log(spark, data_dir, f"{folder}/alerts_log")
-    alerter = stream_alerts_mod.SlotAlerter(spark, feed, msgs, catalog, checks, f"{folder}/user_slots",
+    alerter = stream_alerts_mod.SlotAlerter(spark, feed, msgs, catalog, checks, f"{folder}/slot_users",
                                             log_path, SEASONAL_START)
     marker = EndMarker(spark, f"{folder}/end_marker")
     start, end = _span()

@@ -113,3 +113,30 @@ ORDER BY n LIMIT 10
 """
 
 SPAN_PRODUCT_REPORT = _PRODUCT_DAYS.replace("TIMESTAMP '2024-04-22'", "TIMESTAMP '2024-04-01'")
+
+# A user counts for each date from which it looks back on a day with a row of theirs.
+ROLLING_ACTIVE_USERS = """
+WITH days AS (
+  SELECT CAST(unnest(generate_series(DATE '2024-04-01', DATE '2024-04-28', INTERVAL 1 DAY)) AS DATE) AS date),
+active AS (
+  SELECT DISTINCT 'feed' AS product, CAST(time AS DATE) AS day, user_id FROM feed_actions
+  WHERE user_id IS NOT NULL AND time >= '2024-04-01' AND time < '2024-04-29'
+  UNION ALL
+  SELECT DISTINCT 'messenger', CAST(time AS DATE), user_id FROM message_actions
+  WHERE user_id IS NOT NULL AND time >= '2024-04-01' AND time < '2024-04-29'),
+users AS (
+  SELECT date, length, user_id, bool_or(product = 'feed') AS feed, bool_or(product = 'messenger') AS messenger
+  FROM days CROSS JOIN (VALUES (1), (7), (28)) lengths(length)
+  JOIN active ON day <= date AND day > date - length
+  GROUP BY date, length, user_id),
+counts AS (
+  SELECT date, length, unnest(['feed', 'messenger', 'any', 'both']) AS product,
+    unnest([count(*) FILTER (feed), count(*) FILTER (messenger), count(*), count(*) FILTER (feed AND messenger)]) AS n
+  FROM users GROUP BY date, length),
+products AS (SELECT unnest(['feed', 'messenger', 'any', 'both']) AS product),
+wide AS (
+  SELECT date, product, coalesce(max(n) FILTER (length = 1), 0) AS dau,
+    coalesce(max(n) FILTER (length = 7), 0) AS wau, coalesce(max(n) FILTER (length = 28), 0) AS mau
+  FROM days CROSS JOIN products LEFT JOIN counts USING (date, product) GROUP BY date, product)
+SELECT *, dau / nullif(mau, 0) AS stickiness FROM wide
+"""

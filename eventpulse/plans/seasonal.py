@@ -56,7 +56,6 @@ def user_slot_rows(feed: DataFrame, msgs: DataFrame, ranges=None, minutes: int =
 
     Rows before ``not_before`` in the day are ignored; ``ranges`` (a list of
     half-open time ranges) limits what is read, and is pushed to the scan.
-    This is also what the streaming monitor stores as slots close.
     """
     parts = []
     for source, events in ((FEED, feed), (MESSAGES, msgs)):
@@ -91,23 +90,15 @@ def day_ranges(days: list[dt.date]) -> list[tuple[dt.datetime, dt.datetime]]:
     return out
 
 
-def seasonal_values(user_slots: DataFrame, start, end, minutes: int = 15, lags=(1, 7),
-                    window_slots: int = 3) -> DataFrame:
-    """Per target slot ``t`` in ``[start, end]``, level, metric and role, the metric value.
-
-    ``day_0`` is the slot ``[t, t + minutes)``.  ``day_<lag>`` is the window of
-    ``window_slots`` slots starting one slot before ``t``, moved back ``lag``
-    days, with distinct users counted over the whole window.
+def slot_window_totals(user_slots: DataFrame, minutes: int = 15, window_slots: int = 3) -> DataFrame:
+    """Totals of every slot (kind ``slot``) and of every window of slots (kind ``window``), by its first slot.
 
     A user's row at slot ``j`` adds a new user to the window that starts ``k``
     slots earlier only if the user's previous present slot lies before that
     start (one ``lag`` over each user's slots).  So each slot and level gets one
     count per ``k``, and a window's distinct users are the count for 0 of its
-    first slot, plus the count for 1 of its second, and so on.  The windows are
-    shared by all lags.  Windows without rows are absent here; callers fill
-    counts with 0.
+    first slot, plus the count for 1 of its second, and so on.
     """
-    start, end = slot_floor(as_datetime(start), minutes), slot_floor(as_datetime(end), minutes)
     level = ["source_table", "slice", "group_level"]
     by_user = Window.partitionBy(*level, "user_id").orderBy("slot")
     prev = F.col("_prev")
@@ -115,22 +106,33 @@ def seasonal_values(user_slots: DataFrame, start, end, minutes: int = 15, lags=(
                  .alias(f"_new_{k}") for k in range(window_slots)]
     slots = user_slots.withColumn("_prev", F.lag("slot").over(by_user)).groupBy(*level, "slot").agg(
         *new_after, F.sum("rows").alias("rows"), F.sum("likes").alias("likes"), F.sum("views").alias("views"))
-    # Each slot total counts for the slot itself (day_0) and for every window holding the slot.
+    # Each slot total counts for the slot itself and for every window holding the slot.
     parts = F.array(*[F.struct(F.lit(kind).alias("kind"), F.lit(k * minutes).alias("shift"),
                                F.col(f"_new_{k}").alias("users"))
                       for kind, k in [("slot", 0), *(("window", k) for k in range(window_slots))]])
-    totals = (slots.withColumn("_p", F.explode(parts))
-              .withColumn("_a", F.col("slot") - F.make_dt_interval(F.lit(0), F.lit(0), F.col("_p.shift")))
-              .groupBy(*level, F.col("_p.kind").alias("kind"), "_a").agg(
-                  F.sum("_p.users").alias("users"), F.sum("rows").alias("rows"),
-                  F.sum("likes").alias("likes"), F.sum("views").alias("views")))
+    return (slots.withColumn("_p", F.explode(parts))
+            .withColumn("start", F.col("slot") - F.make_dt_interval(F.lit(0), F.lit(0), F.col("_p.shift")))
+            .groupBy(*level, F.col("_p.kind").alias("kind"), "start").agg(
+                F.sum("_p.users").alias("users"), F.sum("rows").alias("rows"),
+                F.sum("likes").alias("likes"), F.sum("views").alias("views")))
+
+
+def seasonal_values(totals: DataFrame, start, end, minutes: int = 15, lags=(1, 7)) -> DataFrame:
+    """Per target slot ``t`` in ``[start, end]``, level, metric and role, the metric value.
+
+    ``day_0`` is the slot ``[t, t + minutes)``.  ``day_<lag>`` is the window
+    starting one slot before ``t``, moved back ``lag`` days, with distinct
+    users counted over the whole window; all lags share the windows of
+    ``totals``.  Windows without rows are absent here; callers fill counts with 0.
+    """
+    start, end = slot_floor(as_datetime(start), minutes), slot_floor(as_datetime(end), minutes)
     # A slot total is the day_0 value of that slot; a window starting at ``a``
     # is the day_<lag> baseline of the slot ``a + minutes + lag days``.
     roles = F.when(F.col("kind") == "slot", F.array(F.struct(F.lit("day_0").alias("role"), F.lit(0).alias("mins")))) \
         .otherwise(F.array(*[F.struct(F.lit(f"day_{lag}").alias("role"), F.lit(lag * 24 * 60 + minutes).alias("mins"))
                              for lag in lags]))
     targeted = (totals.withColumn("_r", F.explode(roles))
-                .withColumn("time", F.col("_a") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("_r.mins")))
+                .withColumn("time", F.col("start") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("_r.mins")))
                 .where((F.col("time") >= ts(start)) & (F.col("time") <= ts(end)))
                 .withColumn("role", F.col("_r.role")))
     return metrics_long(targeted, list(METRICS.values())).select(
@@ -139,20 +141,22 @@ def seasonal_values(user_slots: DataFrame, start, end, minutes: int = 15, lags=(
 
 def seasonal_baselines(feed: DataFrame, msgs: DataFrame, catalog: DataFrame, checks: DataFrame,
                        start, end, minutes: int = 15, lags=(1, 7), not_before: str = "01:00",
-                       user_slots: DataFrame | None = None) -> DataFrame:
+                       totals: DataFrame | None = None) -> DataFrame:
     """For every check and slot ``t`` from ``start`` to ``end``: ``day_0_value`` and the
     scaled ``day_<lag>_value`` baselines.
 
     Every (check, slot) pair is present: the slot spine is generated from the
     check catalog with ``sequence`` (no join), and empty windows give 0 for
-    counts and null for ratios.
+    counts and null for ratios.  ``totals`` are those of ``slot_window_totals``,
+    by default computed from the events.
     """
     start, end = slot_floor(as_datetime(start), minutes), slot_floor(as_datetime(end), minutes)
     cat = catalog.select("metric", "source_table", "scaled_baseline")
     chk = checks.select(*CHECK_KEY)
-    if user_slots is None:
-        user_slots = user_slot_rows(feed, msgs, seasonal_ranges(start, end, minutes, lags), minutes, not_before)
-    values = seasonal_values(user_slots, start, end, minutes, lags)
+    if totals is None:
+        ranges = seasonal_ranges(start, end, minutes, lags)
+        totals = slot_window_totals(user_slot_rows(feed, msgs, ranges, minutes, not_before), minutes)
+    values = seasonal_values(totals, start, end, minutes, lags)
     values = values.join(cat, ["metric", "source_table"], "inner")
     window_slots = 3.0
     scaled = F.when((F.col("role") != "day_0") & F.col("scaled_baseline"),
@@ -287,12 +291,12 @@ MONITOR_COLUMNS = ["time", "day_0_value", "day_1_value", "day_7_value", "day_1_d
 
 def seasonal_monitor_backtest(feed: DataFrame, msgs: DataFrame, catalog: DataFrame, checks: DataFrame,
                               log: DataFrame, start, end, minutes: int = 15,
-                              legacy_cooldown: bool = False, user_slots: DataFrame | None = None) -> DataFrame:
+                              legacy_cooldown: bool = False, totals: DataFrame | None = None) -> DataFrame:
     """Check every slot after each key's latest logged slot up to ``end``, with cooldown,
     exactly as a live run at every slot in order (each seeing the rows logged before it)
     would.  ``start`` bounds keys that were never logged.  Null numbers are written as 0.
     """
-    base = seasonal_baselines(feed, msgs, catalog, checks, start, end, minutes, user_slots=user_slots)
+    base = seasonal_baselines(feed, msgs, catalog, checks, start, end, minutes, totals=totals)
     scored = seasonal_anomaly(base, checks)
     hist = last_logged(log).select(*CHECK_KEY, "last_checked")
     pending = (scored.join(hist, CHECK_KEY, "left")

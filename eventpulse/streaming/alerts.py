@@ -1,38 +1,41 @@
 """The seasonal monitor driven by the event streams.
 
 The streams are reduced, per closed 15-minute slot, to (source, slot, level,
-user) rows — the only history the monitor needs — in append mode under a
-watermark, so each slot arrives once, after its allowed lateness.  Each
-micro-batch stores its rows in a history table (one partition per batch, to
-which a replay adds nothing) and then checks every slot up to the newest closed one
-against that history.  Cooldown state lives in the alert log itself and
+user) rows in append mode under a watermark, so each slot arrives once, after
+its allowed lateness.  Each micro-batch turns its rows into user bitmaps and
+stores them by day (one partition per batch, to which a replay adds nothing).
+It then checks every slot up to the newest closed one: the baselines are unions
+of the few bitmaps in their windows, so no user row is ever read again.  Cooldown state lives in the alert log itself and
 appends skip logged keys, so a replayed or restarted batch adds nothing twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventpulse.functions.columns import action_flag
-from eventpulse.operators.filters import not_before_time_of_day
+from eventpulse.operators.filters import not_before_time_of_day, ts
+from eventpulse.plans.audience import user_bitmaps, window_totals
 from eventpulse.plans.metrics import FEED, MESSAGES, OS_LEVELS, with_levels
-from eventpulse.plans.seasonal import seasonal_monitor_backtest
+from eventpulse.plans.seasonal import seasonal_monitor_backtest, seasonal_ranges
 from eventpulse.sources.sinks import append_alert_log, append_batch, table_exists
 from eventpulse.sources.tables import ALERTS_LOG_SCHEMA
 from eventpulse.streaming.slots import in_span
 from eventpulse.streaming.sources import event_instant, wall_clock, with_watermark
 
-USER_SLOT_COLUMNS = ["source_table", "slot", "slice", "group_level", "user_id", "rows", "likes", "views"]
+SLOT_KEY = ["source_table", "slot", "slice", "group_level"]
 HISTORY_SCHEMA = T.StructType([
     T.StructField("source_table", T.StringType()), T.StructField("slot", T.TimestampNTZType()),
     T.StructField("slice", T.StringType()), T.StructField("group_level", T.StringType()),
-    T.StructField("user_id", T.LongType()), T.StructField("rows", T.LongType()),
-    T.StructField("likes", T.LongType()), T.StructField("views", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
+    T.StructField("bucket", T.LongType()), T.StructField("users", T.BinaryType()),
+    T.StructField("rows", T.LongType()), T.StructField("likes", T.LongType()), T.StructField("views", T.LongType()),
+    T.StructField("day", T.DateType()), T.StructField("batch_id", T.LongType()),
 ])
 
 
@@ -71,14 +74,15 @@ class SlotAlerter:
         self.first_slot, self.minutes = first_slot, minutes
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*USER_SLOT_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        append_batch(rows, self.history_path, ["batch_id"])
+        rows = user_bitmaps(batch, SLOT_KEY).withColumns(
+            {"day": F.to_date("slot"), "batch_id": F.lit(batch_id).cast("long")})
+        append_batch(rows, self.history_path, ["day", "batch_id"])
         horizon = self.history().where(F.col("batch_id") == batch_id).agg(F.max("slot")).first()[0]
         if horizon is not None:
             self.check_until(horizon)
 
     def history(self) -> DataFrame:
-        """The stored closed-slot rows (declared schema: a batch may have written none)."""
+        """The stored bitmaps of closed slots (declared schema: a batch may have written none)."""
         return self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
 
     def check_until(self, horizon: dt.datetime) -> None:
@@ -96,14 +100,11 @@ class SlotAlerter:
             max(self.first_slot, resume + dt.timedelta(minutes=self.minutes))
         if start > horizon:
             return
-        # Only the slots the pending checks can reference: their own slots and the
-        # baseline windows up to seven days and one slot earlier.
-        lo = start - dt.timedelta(days=7, minutes=self.minutes)
-        hi = horizon + dt.timedelta(minutes=self.minutes)
-        history = (self.history()
-                   .where((F.col("slot") >= F.lit(lo.isoformat(sep=" ")).cast(
-                       "timestamp_ntz")) & (F.col("slot") < F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz")))
-                   .drop("batch_id"))
+        # Only the slots of the pending checks and of their baseline windows.
+        wanted = reduce(or_, [(F.col("slot") >= ts(lo)) & (F.col("slot") < ts(hi))
+                              & F.col("day").between(lo.date(), hi.date())
+                              for lo, hi in seasonal_ranges(start, horizon, self.minutes)])
+        totals = window_totals(self.history().where(wanted), self.minutes)
         rows = seasonal_monitor_backtest(self.feed, self.msgs, self.catalog, self.checks, log, start, horizon,
-                                         self.minutes, user_slots=history)
+                                         self.minutes, totals=totals)
         append_alert_log(rows, self.log_path)
