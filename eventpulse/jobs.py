@@ -14,6 +14,7 @@ or a stopped stream instead.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,14 @@ from eventpulse.streaming import alerts as stream_alerts_mod
 from eventpulse.streaming import ingest as stream_ingest
 from eventpulse.streaming import slots as stream_slots
 from eventpulse.streaming.sources import EndMarker, read_table_stream, run_available, run_batches
-from eventpulse.sources.sinks import append_alert_log, export_csv, read_csv_as_text, table_exists, write_table
+from eventpulse.sources.sinks import (
+    append_alert_log,
+    export_csv,
+    latest_export,
+    publish_export,
+    table_exists,
+    write_table,
+)
 from eventpulse.sources.tables import read_table, scan_events
 from eventpulse.sources.tables import sql_query as sources_sql_query
 
@@ -119,12 +127,15 @@ def report_message_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_message_text(reports.period_comparison(daily, reports.FEED_COMPARISON_METRICS))
 
 
-def product_report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the joint report as CSV and read the export back as text."""
+def product_report_csv_export(spark: SparkSession, data_dir: str, exports: str | None = None) -> DataFrame:
+    """Export the joint report as CSV and read the newest export of its date back as text.
+
+    ``exports`` names the folder that holds all exports (a new one by default).
+    """
     report = reports.daily_product_report(_feed(spark, data_dir), _msgs(spark, data_dir), REPORT_AS_OF)
-    path = f"{run_folder(spark, 'product_report_csv')}/report_date={reports.report_date_of(REPORT_AS_OF)}"
-    export_csv(report, path, reports.PRODUCT_REPORT_COLUMNS)
-    return read_csv_as_text(spark, path, reports.PRODUCT_REPORT_COLUMNS)
+    root, name = exports or run_folder(spark, "product_report_csv"), f"report_date={reports.report_date_of(REPORT_AS_OF)}"
+    publish_export(report, root, name, reports.PRODUCT_REPORT_COLUMNS)
+    return latest_export(spark, root, name, reports.PRODUCT_REPORT_COLUMNS)
 
 
 # --- sources ---------------------------------------------------------------
@@ -324,9 +335,9 @@ def seasonal_monitor_run(spark: SparkSession, data_dir: str, log_path: str | Non
     # Without any recent feed event there is no slot to check, and the run logs nothing.
     checked = seasonal.seasonal_monitor_run(feed, msgs, catalog, checks, log, slot or LIVE_AS_OF)
     rows = write_table(checked.where(F.lit(slot is not None)), f"{folder}/checks")
-    append_alert_log(rows, log_path)
-    # Notification rows for the checks that fired, for the delivery service.
-    write_table(seasonal.route_alerts(rows, catalog, checks), f"{folder}/notifications")
+    added = append_alert_log(rows, log_path)
+    # Notification rows of the alerts that this run has logged, for the delivery service.
+    write_table(seasonal.route_alerts(added, catalog, checks), f"{folder}/notifications")
     return rows
 
 
@@ -346,6 +357,29 @@ def seasonal_monitor_backtest(spark: SparkSession, data_dir: str, log_path: str
     return rows
 
 
+def overlapping_monitor_runs(spark: SparkSession, data_dir: str, log_path: str | None = None,
+                             notifications: str | None = None) -> DataFrame:
+    """Run the monitor twice at the same time on one log, as a late and a retried run do.
+
+    Returns the rows that both have added to the log.  ``notifications`` names the
+    table that gets the notification of each fired alert, from one run only; each
+    run writes a partition of its own, as Spark can't append twice at once.
+    """
+    log_path, log = _working_log(spark, data_dir, log_path)
+    log = cut_lineage(log, "log-before")
+    passed_on = notifications or f"{run_folder(spark, 'overlapping_runs')}/notifications"
+
+    def run(number: int) -> None:
+        rows = write_table(_backtest(spark, data_dir, log), f"{run_folder(spark, 'seasonal_backtest')}/checks")
+        added = append_alert_log(rows, log_path)
+        write_table(seasonal.route_alerts(added, *_seasonal_inputs(spark, data_dir)[2:]), f"{passed_on}/run={number}")
+
+    with ThreadPoolExecutor(2) as runs:
+        list(runs.map(run, range(2)))
+    after = spark.read.schema(log.schema).parquet(log_path)
+    return after.join(log, ["time", *seasonal.CHECK_KEY], "left_anti").select(*seasonal.MONITOR_COLUMNS)
+
+
 def alert_log_append(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
     """The whole alert log after appending the backtest's checks, no key twice."""
     log_path, log = _working_log(spark, data_dir, log_path)
@@ -480,15 +514,15 @@ def experiment_progress(spark: SparkSession, data_dir: str, totals_path: str | N
     """Follow running A/B experiments: add new days to the stored user totals, then test the
     arms on all data so far, date by date.
 
-    ``totals_path`` names the stored totals to go on from (a new folder by default). Days that
-    are stored already are not added again, so run a day once its events are complete.
+    ``totals_path`` names the stored totals to go on from (a new folder by default). Only days
+    that aren't stored yet are read from the feed, so run a day once its events are complete.
     """
     path = totals_path or run_folder(spark, "experiment-user-days")
     catalog = _experiments(spark, data_dir)
-    new = experiments.user_day_totals(_feed(spark, data_dir), catalog)
+    done = None
     if table_exists(spark, path):
         done = cut_lineage(spark.read.parquet(path).select("experiment_id", "date").distinct(), "stored-days")
-        new = new.join(done, ["experiment_id", "date"], "left_anti")
+    new = experiments.user_day_totals(_feed(spark, data_dir), catalog, done)
     new.write.mode("append").parquet(path)
     return experiments.experiment_progress(spark.read.schema(new.schema).parquet(path), catalog)
 

@@ -8,12 +8,13 @@ Parquet scan and row groups outside the range are skipped.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
 def as_date(value: dt.date | str) -> dt.date:
     return value if isinstance(value, dt.date) and not isinstance(value, dt.datetime) \
         else dt.date.fromisoformat(str(value)[:10])
@@ -52,6 +53,22 @@ def filter_date_range(df: DataFrame, start, end, time_col: str = "time") -> Data
     return filter_time_range(df, as_date(start), as_date(end) + dt.timedelta(days=1), time_col)
 
 
+def day_ranges(days: list[dt.date]) -> list[tuple[dt.datetime, dt.datetime]]:
+    """Half-open time ranges covering sorted whole ``days``; neighbouring days share one."""
+    out: list[tuple[dt.datetime, dt.datetime]] = []
+    for day in days:
+        start = dt.datetime.combine(day, dt.time())
+        begin = out.pop()[0] if out and out[-1][1] == start else start
+        out.append((begin, start + dt.timedelta(days=1)))
+    return out
+
+
+def filter_days(df: DataFrame, days: list[dt.date], time_col: str = "time") -> DataFrame:
+    """Rows of the given calendar days."""
+    inside = [(F.col(time_col) >= ts(lo)) & (F.col(time_col) < ts(hi)) for lo, hi in day_ranges(sorted(days))]
+    return df.where(reduce(or_, inside, F.lit(False)))
+
+
 def filter_trailing_days(df: DataFrame, as_of, days: int = 7, time_col: str = "time") -> DataFrame:
     """The ``days`` whole days before ``as_of``'s date (D-days .. D-1); today is excluded."""
     day = as_date(as_of)

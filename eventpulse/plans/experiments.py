@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventpulse.functions.columns import hash_bucket, ratio
 from eventpulse.functions.stats import erfc
-from eventpulse.operators.filters import filter_date_range, valid_events
+from eventpulse.operators.filters import filter_days, valid_events
 from eventpulse.operators.histogram import shared_edge_histogram
 from eventpulse.operators.ranking import running_total
 from eventpulse.plans.hypothesis_tests import CONTROL, TREATMENT, mann_whitney, welch_from_moments, welch_ttest
@@ -55,11 +55,13 @@ def arm_daily_ctr(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     ).withColumn("ctr", ratio("likes", "views"))
 
 
-def _unit_events(feed: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Attributable feed rows of every experiment's arms and dates."""
+def _unit_events(feed: DataFrame, experiments: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Attributable feed rows of every experiment's arms and dates, except the ``stored`` ones."""
     days = (experiment_arms(experiments)
             .withColumn("date", F.explode(F.sequence("start_date", "end_date")))
             .select("experiment_id", "exp_group", "date"))
+    if stored is not None:
+        days = days.join(stored, ["experiment_id", "date"], "left_anti")
     rows = _events_on(feed, days).where(F.col("exp_group").isNotNull())
     return rows.join(days, ["exp_group", "date"], "inner")
 
@@ -220,9 +222,12 @@ def experiment_split_check(units: DataFrame, feed: DataFrame, experiments: DataF
     ).withColumn("p_value", erfc(F.sqrt(F.col("chi2") / 2)))
 
 
-def user_day_totals(feed: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Likes and views per (experiment, arm, user, date), from which running experiments are followed."""
-    return _unit_events(feed, experiments).groupBy(*UNIT_KEY, "date").agg(
+def user_day_totals(feed: DataFrame, experiments: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Likes and views per (experiment, arm, user, date), from which running experiments are followed.
+
+    Days in ``stored`` (``experiment_id, date``) are left out and their events aren't read.
+    """
+    return _unit_events(feed, experiments, stored).groupBy(*UNIT_KEY, "date").agg(
         F.count_if(F.col("action") == "like").alias("likes"),
         F.count_if(F.col("action") == "view").alias("views"))
 
@@ -308,10 +313,9 @@ def prior_adjusted_ttest(units: DataFrame, feed: DataFrame, experiments: DataFra
 
 
 def _events_on(feed: DataFrame, days: DataFrame) -> DataFrame:
-    """Valid feed rows with their ``date``, from the first to the last of the few ``days``."""
-    span = days.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    rows = feed.where(F.lit(False)) if span["lo"] is None else filter_date_range(feed, span["lo"], span["hi"])
-    return valid_events(rows).select("user_id", "exp_group", "action", F.to_date("time").alias("date"))
+    """Valid feed rows of the few ``days``, with their ``date``; no other day is read."""
+    dates = [r["date"] for r in days.select("date").distinct().collect()]
+    return valid_events(filter_days(feed, dates)).select("user_id", "exp_group", "action", F.to_date("time").alias("date"))
 
 
 def arm_spine(experiments: DataFrame, kind: str | None = None) -> DataFrame:

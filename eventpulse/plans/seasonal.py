@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from eventpulse.functions.columns import epoch_seconds, slot_floor_expr, symmetric_deviation, time_slot
 from eventpulse.operators.filters import (
     as_datetime,
+    day_ranges,
     not_before_time_of_day,
     slot_floor,
     ts,
@@ -80,16 +81,6 @@ def seasonal_ranges(start, end, minutes: int = 15, lags=(1, 7)):
         (start - dt.timedelta(days=lag) - step, end + 2 * step - dt.timedelta(days=lag)) for lag in lags]
 
 
-def day_ranges(days: list[dt.date]) -> list[tuple[dt.datetime, dt.datetime]]:
-    """Half-open time ranges covering sorted whole ``days``; neighbouring days share one."""
-    out: list[tuple[dt.datetime, dt.datetime]] = []
-    for day in days:
-        start = dt.datetime.combine(day, dt.time())
-        begin = out.pop()[0] if out and out[-1][1] == start else start
-        out.append((begin, start + dt.timedelta(days=1)))
-    return out
-
-
 def slot_window_totals(user_slots: DataFrame, minutes: int = 15, window_slots: int = 3) -> DataFrame:
     """Totals of every slot (kind ``slot``) and of every window of slots (kind ``window``), by its first slot.
 

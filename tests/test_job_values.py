@@ -251,3 +251,9 @@ def test_progress_day_by_day_equals_one_run(spark, tmp_path):
         rates = [sum(r.likes for r in own) / sum(r.views for r in own) for own in arms]
         t, df = welch(*([r.likes - rates[0] * r.views for r in own] for own in arms))
         assert tuple(row)[2:] == pytest.approx((*map(len, arms), *rates, t, df, t_tail(t, df)), abs=1e-6)
+    # Events of stored days aren't read again.
+    stored = spark.createDataFrame([(1, dt.date(2024, 4, day)) for day in range(8, 12)], "experiment_id int, date date")
+    feed = spark.read.parquet(str(tmp_path / "until-12" / "feed_actions.parquet"))
+    plan = experiments.user_day_totals(feed, catalog, stored)._jdf.queryExecution().executedPlan().toString()
+    pushed = next(line for line in plan.splitlines() if "PushedFilters" in line)
+    assert "2024-04-12" in pushed and "2024-04-08" not in pushed

@@ -10,6 +10,7 @@ from tests.conftest import assert_matches_sql
 
 CASES = [
     (jobs.preview_day, reports_sql.PREVIEW_DAY),
+    (jobs.rolling_active_users, reports_sql.ROLLING_ACTIVE_USERS),
     (jobs.slot_activity, monitors_sql.SLOT_ACTIVITY),
     (jobs.slot_activity_legacy, monitors_sql.SLOT_ACTIVITY_LEGACY),
     (jobs.slot_metrics_long, monitors_sql.SLOT_METRICS_LONG),

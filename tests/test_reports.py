@@ -111,3 +111,14 @@ def test_csv_export_never_replaces_an_earlier_one(spark, tmp_path):
         export_csv(df.withColumn("a", F.lit(7).cast("long")), path)
     rows = read_csv_as_text(spark, path, ["a", "b"]).collect()
     assert [(r.a, r.b) for r in rows] == [("1", "2.5")]
+
+
+def test_readers_get_the_newest_export(spark, tmp_path):
+    from eventpulse.sources.sinks import latest_export, publish_export
+    root = str(tmp_path)
+    for name, value in (("monday", 1), ("tuesday", 2), ("monday", 3)):
+        publish_export(spark.createDataFrame([(value,)], "a long"), root, name)
+    assert [latest_export(spark, root, name, ["a"]).first().a for name in ("monday", "tuesday")] == ["3", "2"]
+    assert len(list(tmp_path.glob("monday-*"))) == 2
+    with pytest.raises(FileNotFoundError):
+        latest_export(spark, root, "sunday", ["a"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -56,6 +57,47 @@ def test_alert_log_append_is_idempotent(spark, sf001, tmp_path):
     assert after.where(F.col("time") == F.lit(t)).groupBy(*ALERT_LOG_KEY).count().where("count > 1").count() == 0
 
 
+def test_overlapping_runs_log_and_pass_on_each_check_once(spark, sf001, tmp_path):
+    from eventpulse import jobs
+    path, sent = str(tmp_path / "log"), str(tmp_path / "sent")
+    added = jobs.overlapping_monitor_runs(spark, sf001, path, sent).collect()
+    want = jobs._backtest(spark, sf001).collect()
+    assert sorted(added) == sorted(want)
+    fired = sorted(tuple(r[c] for c in ALERT_LOG_KEY) for r in want if r.is_alert)
+    assert sorted(tuple(r) for r in spark.read.parquet(sent).select(*ALERT_LOG_KEY).collect()) == fired
+    # A third run adds nothing, so it has nothing to send.
+    assert append_alert_log(spark.createDataFrame(want, ALERTS_LOG_SCHEMA), path).isEmpty()
+
+
+def test_many_appends_at_once_add_each_key_once(spark, tmp_path):
+    start = dt.datetime(2024, 4, 10)
+    path = str(tmp_path / "log")
+
+    def append(first):
+        # Each run has four slots, and neighbouring runs share two of them.
+        rows = [(start + dt.timedelta(minutes=15 * s), 1.0, 1.0, 1.0, 0.0, 0.0, "total", "total", "likes", "Likes", 0)
+                for s in range(first, first + 4)]
+        return append_alert_log(spark.createDataFrame(rows, ALERTS_LOG_SCHEMA), path).count()
+
+    with ThreadPoolExecutor(6) as runs:
+        added = sum(runs.map(append, range(0, 12, 2)))
+    stored = spark.read.schema(ALERTS_LOG_SCHEMA).parquet(path)
+    assert stored.count() == added == stored.select("time").distinct().count() == 14
+
+
+def test_log_is_completed_after_a_run_that_stopped(spark, sf001, tmp_path):
+    from eventpulse import jobs
+    want = jobs._backtest(spark, sf001).collect()
+    path = str(tmp_path / "log")
+    _inputs(spark, sf001)[4].write.parquet(path)
+    slots = sorted({r.time for r in want})
+    part = [r for r in want if r.time <= slots[len(slots) // 3]]
+    append_alert_log(spark.createDataFrame(part, ALERTS_LOG_SCHEMA), path)
+    jobs.seasonal_monitor_backtest(spark, sf001, path)
+    stored = spark.read.schema(ALERTS_LOG_SCHEMA).parquet(path).where(F.col("time") >= F.lit(slots[0]))
+    assert sorted(stored.select(*want[0].__fields__).collect()) == sorted(want)
+
+
 def test_alert_context_series_values(spark, sf001):
     from eventpulse import jobs
     from tests.conftest import duck
