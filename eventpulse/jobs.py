@@ -760,6 +760,26 @@ def stream_alerts(spark: SparkSession, data_dir: str, output: str | None = None,
     return after.join(before, ["time", *seasonal.CHECK_KEY], "left_anti").select(*seasonal.MONITOR_COLUMNS)
 
 
+def stream_iqr_alerts(spark: SparkSession, data_dir: str, output: str | None = None,
+                      finished: bool = True) -> DataFrame:
+    """The interquartile monitor driven by both event streams; returns all alerts it has stored."""
+    folder = output or run_folder(spark, "stream_iqr_alerts")
+    alerter = stream_alerts_mod.BandAlerter(spark, f"{folder}/slots", f"{folder}/alerts")
+    marker = EndMarker(spark, f"{folder}/end_marker")
+    start, end = _span()
+    closed = stream_slots.stream_slot_metrics(
+        read_table_stream(spark, data_dir, "feed_actions"), read_table_stream(spark, data_dir, "message_actions"),
+        marker.stream(), start, end, LATENESS)
+    run_batches(closed, alerter, f"{folder}/checkpoint")
+    if finished:
+        marker.close(end, LATENESS)
+        run_batches(closed, alerter, f"{folder}/checkpoint")
+    stored = "metric string, slot timestamp_ntz, value double, lower double, upper double, change double, message string"
+    if not table_exists(spark, f"{folder}/alerts"):
+        return spark.createDataFrame([], stored)
+    return spark.read.schema(stored).parquet(f"{folder}/alerts").select(*stream_alerts_mod.BAND_ALERT_COLUMNS)
+
+
 def feed_stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the raw feed into a clean date-partitioned table; returns the clean table."""
     folder = output or run_folder(spark, "feed_stream_ingest")

@@ -7,7 +7,7 @@ slot aggregates, bounded by the span and grain rather than the event volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventpulse.functions.columns import symmetric_deviation
@@ -53,16 +53,20 @@ def iqr_anomaly(series: DataFrame, a: float = 3.5, n: int = 4, legacy: bool = Fa
     return scored.select(*cols) if legacy else scored.select(*cols, "change")
 
 
-def iqr_alert_messages(scored: DataFrame) -> DataFrame:
-    """One text row per metric whose newest slot alerts, quoting its value and change."""
-    newest = Window.partitionBy("metric").orderBy(F.col("slot").desc())
-    last = scored.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1 AND is_alert = 1")
-    text = F.format_string(
+def iqr_alert_message() -> Column:
+    """Text of an interquartile alert, with its value and change."""
+    return F.format_string(
         "Metric %s at %s: value %s, change from the previous slot %s",
         F.col("metric"), F.date_format("slot", "yyyy-MM-dd HH:mm"),
         F.format_number("value", 2),
         F.coalesce(F.concat(F.format_number(F.col("change") * 100, 2), F.lit("%")), F.lit("n/a")))
-    return last.select("metric", "slot", "value", "change", text.alias("message"))
+
+
+def iqr_alert_messages(scored: DataFrame) -> DataFrame:
+    """One text row per metric whose newest slot alerts, quoting its value and change."""
+    newest = Window.partitionBy("metric").orderBy(F.col("slot").desc())
+    last = scored.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1 AND is_alert = 1")
+    return last.select("metric", "slot", "value", "change", iqr_alert_message().alias("message"))
 
 
 def day_over_day_anomaly(series: DataFrame, threshold: float = 0.1, lag: str = "1 day") -> DataFrame:

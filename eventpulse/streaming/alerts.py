@@ -1,12 +1,15 @@
-"""The seasonal monitor driven by the event streams.
+"""The seasonal and the interquartile monitor driven by the event streams.
 
-The streams are reduced, per closed 15-minute slot, to (source, slot, level,
+For the seasonal monitor, the streams are reduced, per closed 15-minute slot, to (source, slot, level,
 user) rows in append mode under a watermark, so each slot arrives once, after
 its allowed lateness.  Each micro-batch turns its rows into user bitmaps and
 stores them by day (one partition per batch, to which a replay adds nothing).
 It then checks every slot up to the newest closed one: the baselines are unions
 of the few bitmaps in their windows, so no user row is ever read again.  Cooldown state lives in the alert log itself and
 appends skip logged keys, so a replayed or restarted batch adds nothing twice.
+
+The interquartile monitor gets closed slots with their metrics.  It keeps them
+in a table of a row per slot and scores each new one against the few before it.
 """
 
 from __future__ import annotations
@@ -22,13 +25,15 @@ from pyspark.sql import types as T
 from eventpulse.functions.columns import action_flag
 from eventpulse.operators.filters import not_before_time_of_day, ts
 from eventpulse.plans.audience import user_bitmaps, window_totals
-from eventpulse.plans.metrics import FEED, MESSAGES, OS_LEVELS, with_levels
+from eventpulse.plans.metrics import FEED, MESSAGES, OS_LEVELS, SLOT_ACTIVITY_METRICS, with_levels
+from eventpulse.plans.monitors import iqr_alert_message, iqr_anomaly, slot_metrics_long
 from eventpulse.plans.seasonal import seasonal_monitor_backtest, seasonal_ranges
 from eventpulse.sources.sinks import append_alert_log, append_batch, table_exists
 from eventpulse.sources.tables import ALERTS_LOG_SCHEMA
 from eventpulse.streaming.slots import in_span
 from eventpulse.streaming.sources import event_instant, wall_clock, with_watermark
 
+BAND_ALERT_COLUMNS = ["metric", "slot", "value", "lower", "upper", "change", "message"]
 SLOT_KEY = ["source_table", "slot", "slice", "group_level"]
 HISTORY_SCHEMA = T.StructType([
     T.StructField("source_table", T.StringType()), T.StructField("slot", T.TimestampNTZType()),
@@ -108,3 +113,28 @@ class SlotAlerter:
         rows = seasonal_monitor_backtest(self.feed, self.msgs, self.catalog, self.checks, log, start, horizon,
                                          self.minutes, totals=totals)
         append_alert_log(rows, self.log_path)
+
+
+class BandAlerter:
+    """``foreachBatch`` handler of closed slots: score them with the interquartile monitor and store the alerts."""
+
+    # The edges of a slot's band are means over three slots, each with the quartiles of the four before it.
+    SLOTS_BEFORE = 6
+
+    def __init__(self, spark: SparkSession, slots_path: str, alerts_path: str):
+        self.spark, self.slots_path, self.alerts_path = spark, slots_path, alerts_path
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        mark = F.lit(batch_id).cast("long").alias("batch_id")
+        append_batch(batch.select("slot", *SLOT_ACTIVITY_METRICS, mark), self.slots_path, ["batch_id"])
+        stored = self.spark.read.schema(batch.select("slot", *SLOT_ACTIVITY_METRICS, mark).schema).parquet(self.slots_path)
+        new = stored.where(F.col("batch_id") == batch_id)
+        first = new.agg(F.min("slot")).first()[0]
+        if first is None:
+            return
+        before = stored.where(F.col("slot") < F.lit(str(first)).cast("timestamp_ntz"))
+        before = before.orderBy(F.col("slot").desc()).limit(self.SLOTS_BEFORE)
+        scored = iqr_anomaly(slot_metrics_long(before.unionByName(new)))
+        alerts = scored.where((F.col("slot") >= F.lit(str(first)).cast("timestamp_ntz")) & (F.col("is_alert") == 1))
+        append_batch(alerts.select(*BAND_ALERT_COLUMNS[:-1], iqr_alert_message().alias("message"), mark),
+                     self.alerts_path, ["batch_id"])

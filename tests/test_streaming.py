@@ -184,3 +184,19 @@ def test_replayed_batches_add_nothing(spark, sf001, tmp_path):
     assert counts[0] == counts[1] and counts[2] == counts[3]
     # A second batch with the same rows holds repeats only.
     assert counts[2] == (counts[0][0], counts[0][1] + feed.count())
+
+
+def test_band_alerts_of_a_restarted_stream_equal_the_backtest(spark, sf001, split_tables, tmp_path):
+    tables, output = tmp_path / "tables", str(tmp_path / "output")
+    for name in ("feed_actions", "message_actions"):
+        (tables / f"{name}.parquet").mkdir(parents=True)
+    for first, last in ((0, 5), (5, None)):
+        for name in ("feed_actions", "message_actions"):
+            for file in sorted(Path(split_tables, f"{name}.parquet").iterdir())[first:last]:
+                (tables / f"{name}.parquet" / file.name).symlink_to(file)
+        jobs.stream_iqr_alerts(spark, str(tables), output, finished=False)
+    got = jobs.stream_iqr_alerts(spark, str(tables), output).collect()
+    want = jobs.iqr_slot_backtest(spark, sf001).where("is_alert = 1").select("metric", "slot", "value", "lower", "upper", "change")
+    key = lambda r: (r.metric, r.slot)
+    assert [tuple(r)[:-1] for r in sorted(got, key=key)] == [tuple(r) for r in sorted(want.collect(), key=key)]
+    assert all(r.metric in r.message and f"{r.value:,.2f}" in r.message for r in got)
