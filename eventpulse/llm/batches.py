@@ -1,4 +1,4 @@
-"""Arrow batches cut to a bounded number of text bytes."""
+"""Arrow batches cut to a bounded number of text bytes, and names for added columns."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 4_000_000
 
@@ -27,3 +28,9 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str,
             held += n
         if start < batch.num_rows:
             yield batch.slice(start)
+
+
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """The names, each made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    return [next(n for n in (name + "_" * k for k in range(len(taken) + 1)) if n not in taken) for name in names]

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventpulse.llm import byte_bpe, conversations, fingerprints, packing, quality, secrets
+from eventpulse.llm import byte_bpe, conversations, fingerprints, packing, quality, repeated_sentences, secrets
 from eventpulse.llm.near_duplicates import near_duplicate_groups
 from eventpulse.llm.neighbours import nearest_neighbours
 from eventpulse.llm.repeated_lines import remove_repeated_lines
@@ -251,6 +251,32 @@ def test_repeated_passages_go_and_first_copies_stay(spark):
     assert remove_repeated_passages(docs(spark, [])).count() == 0
 
 
+def test_repeated_passages_equal_brute_force(spark):
+    rng = random.Random(12)
+    known = [" ".join(rng.choices(["ab", "cd", "efg", "h", "ijklm"], k=rng.randrange(3, 25))) + rng.choice([". ", "! ", ".\n", " "])
+             for _ in range(40)]
+    rows = [(i, "".join(rng.choices(known, k=rng.randrange(1, 20))), "x", "y") for i in range(120)] + [(500, "", "x", "y")]
+    rows += [rows[3], (501, rows[7][1], "x", "y"), (502, None, "x", "y"), (None, rows[7][1], "x", "y")]
+    seen, want = set(), {}
+    for i, text in sorted({(i, t) for i, t, *_ in rows if i is not None and t is not None}):
+        parts, cut = repeated_sentences.sentences(text), set()
+        for at in range(len(parts)):
+            fits = [end for end in range(at + 3, len(parts) + 1)
+                    if sum(len(p.strip()) for p in parts[at:end]) >= repeated_sentences.LEAST_CHARS]
+            if fits:
+                span = tuple(p.strip() for p in parts[at:fits[0]])
+                cut |= set(range(at, fits[0])) if span in seen else set()
+                seen.add(span)
+        want[i] = ("".join(p for k, p in enumerate(parts) if k not in cut), len(cut))
+    # Columns with names that the operator might use itself.
+    table = spark.createDataFrame(rows, "doc_id long, text string, _version string, cut string")
+    got = remove_repeated_passages(table).collect()
+    assert len(got) == len(rows) and any(n for _, n in want.values())
+    for r in got:
+        assert (r._version, r.cut) == ("x", "y")
+        assert (r.text, r.removed_sentences) == want.get(r.doc_id, (rows[7][1] if r.doc_id is None else None, 0))
+
+
 def test_passages_that_begin_in_mid_sentence_go(spark):
     rows = []
     for i in range(20):
