@@ -52,10 +52,16 @@ def sentences(text: str) -> list[str]:
 
 def _pieces(sentence: str) -> Iterator[str]:
     words = WORD.findall(sentence)
-    hashes = [xxhash.xxh3_64_intdigest(w.rstrip()) for w in words]
-    start = size = 0
+    hashes = list(map(xxhash.xxh3_64_intdigest, sentence.split()))
+    if len(hashes) < len(words):
+        # White space at the very start is a word of its own.
+        hashes.insert(0, xxhash.xxh3_64_intdigest(""))
+    start, size, last = 0, 0, len(words) - 1
     for i, word in enumerate(words):
         size += len(word)
+        # Most words are ruled out by a direct neighbour.
+        if size < SENTENCE_CHARS and (i and hashes[i - 1] <= hashes[i] or i < last and hashes[i + 1] < hashes[i]):
+            continue
         first = max(i - NEARBY_WORDS, 0)
         nearby = hashes[first:i + NEARBY_WORDS + 1]
         # Of equal hashes the first one counts.
