@@ -118,16 +118,6 @@ def hash_bucket(key: ColumnOrName, buckets: int = 50, seed_text: str = "bucket")
     return F.pmod(F.xxhash64(F.lit(seed_text), col(key)), F.lit(buckets)).cast("int")
 
 
-def uniform01(*keys: ColumnOrName) -> Column:
-    """A repeatable uniform number in [0, 1) derived from a hash of ``keys``.
-
-    The top 53 bits of a 64-bit hash become the mantissa of a double, so the
-    value does not depend on partitioning, task order or retries.
-    """
-    bits = F.shiftrightunsigned(F.xxhash64(*[col(k) for k in keys]), 11)
-    return bits.cast("double") / float(1 << 53)
-
-
 def decimal_text(x: ColumnOrName) -> Column:
     """Shortest round-trip decimal text of a double (``'77.03'``, ``'-25.0'``)."""
     return col(x).cast("double").cast("string")
