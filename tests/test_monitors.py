@@ -192,7 +192,7 @@ def test_window_distinct_users_match_brute_force(spark):
         data, "source_table string, slot timestamp_ntz, slice string, group_level string, user_id long, "
               "rows long, likes long, views long")
     start, end = slot(100), slot(230)
-    values = seasonal.seasonal_values(user_slots, start, end, 15, (1,))
+    values = seasonal.seasonal_values(seasonal.slot_window_totals(user_slots), start, end, 15, (1,))
     got = {(r.time, r.role): r.value for r in values.where("metric = 'users_feed'").collect()}
     shift = 24 * 4  # slots per day
     for t in range(100, 231):
