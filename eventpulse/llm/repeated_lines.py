@@ -1,18 +1,19 @@
 """Removal of line runs that repeat earlier text of the corpus.
 
-The corpus is one long sequence of line ids.  Prefix doubling names the runs of
-1, 2, 4, ... lines that begin at each line: a run of twice the length is named
-by the names of its halves, so equal names mean equal runs, and the lines that
-share a name are an interval of the suffix array whose common prefix has at
-least that length.  Lines whose name is unique drop out at once, so only
-repeated text goes on to the next length.
-
-A repeated run of enough words is deleted; its first copy always stays.  Runs of
-a length in between are named by two overlapping runs of the length below, which
-is needed only where those have too few words by themselves.
+The corpus is one long sequence of line ids, and its suffixes are sorted by
+distributed prefix doubling: once the runs of ``h`` lines have ranks, a run of
+``2 * h`` lines is ranked by the ranks of its halves.  Suffixes of equal rank are
+an interval of the suffix array with a common prefix of at least that length.
+Suffixes that share their prefix with no other drop out at once, so only
+repeated text is sorted any further.
+
+Every copy but the first of an interval repeats earlier text; where it has enough
+words, its lines are deleted.  Common prefixes of a length in between are
+intervals of two overlapping ranks.  Once runs have more lines than a deletion needs
+words, longer ones only cover the same lines again, so the order ends there.
 
 Shorter runs are ordinary text where they are rare, but boilerplate (licence
-lines, closings, menu entries) where many different texts hold them.  Each line
+lines, closings, menu entries) where a good share of all texts holds them.  Each line
 of such a run is then held by as many texts, so counting texts by line finds
 all of them.
 """
@@ -22,23 +23,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventpulse.llm.batches import free_names
 from eventpulse.session import cut_lineage
 
-# Shorter repeated runs are ordinary text, unless many texts hold them.
+# Shorter repeated runs are ordinary text, unless a good share of texts holds them.
 LEAST_WORDS = 10
-MANY_TEXTS = 20
+# A hundredth finds what a site or licence adds to its pages.  Corpora of less than
+# some thousand texts need more, as two texts may already be a hundredth of them.
+COMMON_SHARE = 0.01
+# Closing braces, ``return x;`` and other lines without three words in a row are never boilerplate.
+PHRASE = r"\p{L}+\s+\p{L}+\s+\p{L}+"
 
 # Blank lines belong to the line before them.
 LINE_BREAK = r"\n(?=[^\S\n]*+\S)"
 BLANKS = " \t\n\r\f\x0b"
+# An interval with more than this share of all suffixes is dealt to several tasks.
+HOT_SHARE = 0.001
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          least_words: int = LEAST_WORDS, many_texts: int = MANY_TEXTS) -> DataFrame:
+                          least_words: int = LEAST_WORDS, common_share: float = COMMON_SHARE) -> DataFrame:
     """Delete every line that is part of a run of ``least_words`` words or more that occurs earlier.
 
-    A line that ``many_texts`` different texts or more hold is deleted after its
-    first copy however short it is.  Earlier means in a document with a smaller id, or further up in the same
+    A line with a phrase of three words that at least ``common_share`` of all
+    different texts hold (two at least) is deleted after its first copy however short it is.  Earlier means
+    in a document with a smaller id, or further up in the same
     one.  Blank lines and white space at line ends make no difference; blank
     lines go with the line before them.  Adds ``removed_lines``.  Null texts, empty texts and rows without an
     id are returned as they are.  Equal rows with one id count as one document,
@@ -46,61 +55,77 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     text ends up empty.  Other columns, whatever their names, are kept.
     """
     text, owner = F.col(text_col), F.xxhash64(F.col(text_col))
-    lines = docs.filter(F.col(id_col).isNotNull() & text.isNotNull()).select(
+    known = docs.filter(F.col(id_col).isNotNull() & text.isNotNull())
+    lines = known.select(
         F.col(id_col).alias("doc"), owner.alias("version"), F.posexplode(F.split(text, LINE_BREAK)).alias("line", "content"))
     content = F.rtrim("content", F.lit(BLANKS))
     lines = lines.select("doc", "version", "line", F.xxhash64(content).alias("name"),
-                         F.regexp_count(content, F.lit(r"\S+")).alias("words"))
+                         F.regexp_count(content, F.lit(r"\S+")).alias("words"), content.rlike(PHRASE).alias("phrase"))
 
     own = Window.partitionBy("doc", "version").orderBy("line")
     # Words are counted up to each line, so a run's words are a difference.
-    runs = _repeated(lines, "words").distinct().withColumn("end", F.sum("words").over(own)).select(
-        "doc", "version", "line", "name", "repeats", (F.col("end") - F.col("words")).alias("begin"), "end")
-    runs, length, removed = cut_lineage(runs, "line-runs"), 1, None
-    while not runs.isEmpty():
+    runs = _ranked(lines, ["name"], "words", "phrase").distinct().withColumn("end", F.sum("words").over(own)).select(
+        "doc", "version", "line", "rank", "repeats", "phrase", (F.col("end") - F.col("words")).alias("begin"), "end")
+    runs, length = cut_lineage(runs, "line-runs"), 1
+    texts = known.select(owner.alias("version")).distinct().count()
+    removed = _joined_runs(_common_lines(runs, max(2, common_share * texts)), length)
+    while True:
         long_enough = F.col("end") - F.col("begin") >= least_words
-        found = _joined_runs(runs.filter(F.col("repeats") & long_enough), length)
-        if length == 1:
-            found = found.unionByName(_joined_runs(_common_lines(runs, many_texts), length))
-        elif length < least_words:
-            found = found.unionByName(_runs_in_between(runs, length, least_words))
-        removed = found if removed is None else removed.unionByName(found)
+        removed = removed.unionByName(_joined_runs(runs.filter(F.col("repeats") & long_enough), length))
+        # The first line of a text may be blank, so a run can have a word less than lines.
+        if length > least_words or runs.isEmpty():
+            break
+        if length > 1:
+            removed = removed.unionByName(_runs_in_between(runs, length, least_words))
         # A run of twice the length takes in the run that starts where this one ends.
         ahead = own.rangeBetween(length, length)
         doubled = runs.select(
-            "doc", "version", "line", F.xxhash64("name", F.first("name").over(ahead)).alias("name"),
-            "begin", F.first("end").over(ahead).alias("end")).filter("end is not null")
-        runs = cut_lineage(_repeated(doubled, "begin", "end"), "line-runs")
+            "doc", "version", "line", F.col("rank").alias("head"), F.first("rank").over(ahead).alias("tail"),
+            "begin", F.first("end").over(ahead).alias("end")).filter("tail is not null")
+        runs = cut_lineage(_ranked(doubled, ["head", "tail"], "begin", "end"), "line-runs")
         length *= 2
 
-    if removed is None:
-        return docs.withColumn("removed_lines", F.lit(0))
-    cuts = removed.groupBy("doc", "version").agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("_cut"))
-    cuts = cuts.select(F.col("doc").alias("_doc"), F.col("version").alias("_version"), "_cut")
-    joined = docs.join(cuts, (F.col(id_col) == F.col("_doc")) & (owner == F.col("_version")), "left")
-    cut = F.col("_cut").isNotNull()
+    of_doc, of_version, cut_col, lines_col, kept_col = free_names(docs, "doc", "version", "cut", "lines", "kept")
+    cuts = removed.groupBy(F.col("doc").alias(of_doc), F.col("version").alias(of_version)).agg(
+        F.array_distinct(F.flatten(F.collect_list("cut"))).alias(cut_col))
+    joined = docs.join(cuts, (F.col(id_col) == F.col(of_doc)) & (owner == F.col(of_version)), "left")
+    cut = F.col(cut_col).isNotNull()
     # The lines are stored as a column first, since they are looked up by place.
-    return (joined.withColumn("_lines", F.when(cut, F.split(text, LINE_BREAK)))
-            .withColumn("_kept", F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_cut")))
+    return (joined.withColumn(lines_col, F.when(cut, F.split(text, LINE_BREAK)))
+            .withColumn(kept_col, F.array_except(F.sequence(F.lit(0), F.size(lines_col) - 1), F.col(cut_col)))
             .withColumn(text_col, F.when(cut, F.array_join(
-                F.transform("_kept", lambda i: F.get("_lines", i)), "\n")).otherwise(text))
-            .withColumn("removed_lines", F.coalesce(F.size("_cut"), F.lit(0)))
-            .drop("_doc", "_version", "_cut", "_lines", "_kept"))
-
+                F.transform(kept_col, lambda i: F.get(lines_col, i)), "\n")).otherwise(text))
+            .withColumn("removed_lines", F.coalesce(F.size(cut_col), F.lit(0)))
+            .drop(of_doc, of_version, cut_col, lines_col, kept_col))
 
-def _repeated(runs: DataFrame, *carried: str) -> DataFrame:
-    """Runs whose name occurs more than once; ``repeats`` marks all but the first copy."""
-    place = F.struct("doc", "version", "line")
-    copies = runs.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last")
-    return runs.join(copies.drop("last"), "name").select(
-        "doc", "version", "line", "name", *carried, (place > F.col("first")).alias("repeats"))
 
+def _ranked(runs: DataFrame, key: list[str], *carried: str) -> DataFrame:
+    """Runs whose ``key`` occurs more than once, with its ``rank``; ``repeats`` marks all but the first copy.
 
-def _common_lines(lines: DataFrame, many_texts: int) -> DataFrame:
-    """Later copies of the lines that at least ``many_texts`` different texts hold; blank ones don't count."""
-    common = lines.filter(F.col("end") > F.col("begin")).groupBy("name").agg(
+    Ranks follow the order of the keys.  An interval with many suffixes, such as
+    those that begin with a very common line, is joined in several parts.
+    """
+    place = F.struct("doc", "version", "line")
+    intervals = runs.groupBy(*key).agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("n")).filter("first < last")
+    intervals = cut_lineage(intervals.drop("last").orderBy(*key).withColumn("rank", F.monotonically_increasing_id()),
+                            "line-intervals")
+    suffixes = intervals.agg(F.sum("n")).first()[0] or 0
+    parts = F.ceil(F.col("n") / F.lit(max(1.0, HOT_SHARE * suffixes)))
+    # At most 1 / HOT_SHARE intervals can be that large, so this side is small at any size.
+    hot = intervals.select(*key, parts.alias("parts")).filter("parts > 1")
+    dealt = runs.join(F.broadcast(hot), key, "left").withColumn(
+        "part", F.coalesce(F.pmod(F.xxhash64("doc", "line"), "parts"), F.lit(0).cast("long")))
+    spread = intervals.select(*key, "first", "rank", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
+    return dealt.join(spread, [*key, "part"]).select(
+        "doc", "version", "line", "rank", *carried, (place > F.col("first")).alias("repeats"))
+
+
+def _common_lines(lines: DataFrame, many_texts: float) -> DataFrame:
+    """Later copies of the phrases that at least ``many_texts`` different texts hold."""
+    common = lines.filter("phrase").groupBy("rank").agg(
         F.count_distinct("version").alias("texts")).filter(F.col("texts") >= many_texts)
-    return lines.filter("repeats").join(common, "name", "left_semi")
+    return lines.filter("repeats").join(common, "rank", "left_semi")
 
 
 def _joined_runs(starts: DataFrame, length: int) -> DataFrame:
@@ -119,7 +144,7 @@ def _runs_in_between(runs: DataFrame, length: int, least_words: int) -> DataFram
     copies of a run are extended alike.
     """
     own = Window.partitionBy("doc", "version").orderBy("line")
-    run = F.struct("line", "name", "begin", "end")
+    run = F.struct("line", "rank", "begin", "end")
     after = F.filter(F.collect_list(run).over(own.rangeBetween(1, length - 1)),
                      lambda r: r["end"] - F.col("begin") >= least_words)
     before = F.filter(F.collect_list(run).over(own.rangeBetween(1 - length, -1)),
@@ -131,5 +156,7 @@ def _runs_in_between(runs: DataFrame, length: int, least_words: int) -> DataFram
     )).alias("pair")).select("doc", "version", "pair.*").filter("head is not null and tail is not null")
     extended = pairs.select(
         "doc", "version", F.col("head.line").alias("line"), (F.col("tail.line") + (length - 1)).alias("to"),
-        F.xxhash64("head.name", "tail.name", F.col("tail.line") - F.col("head.line")).alias("name")).distinct()
-    return _repeated(extended, "to").filter("repeats").select("doc", "version", F.sequence("line", "to").alias("cut"))
+        F.col("head.rank").alias("head"), F.col("tail.rank").alias("tail"),
+        (F.col("tail.line") - F.col("head.line")).alias("apart")).distinct()
+    return _ranked(extended, ["head", "tail", "apart"], "to").filter("repeats").select(
+        "doc", "version", F.sequence("line", "to").alias("cut"))

@@ -211,25 +211,37 @@ def test_repeated_line_runs_go_and_first_copies_stay(spark):
 
 
 def test_short_lines_of_many_texts_go(spark):
-    rows = [(i, f"{words(i, 12)}\nAll rights reserved.\n{words(100 + i, 12)}" + "\nSee below." * (i < 19)) for i in range(25)]
+    rows = [(i, f"{words(i, 12)}\nAll rights reserved.\n{words(100 + i, 12)}" + "\nSee below for more." * (i < 19)) for i in range(25)]
     rows += [(50 + i, "\n" + words(200 + i, 12)) for i in range(25)] + [(80 + i, " \n") for i in range(25)]
-    got = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(docs(spark, rows)).collect()}
+    got = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(docs(spark, rows), common_share=0.4).collect()}
     assert got == {i: (t.replace("\nAll rights reserved.", ""), 1) if 0 < i < 25 else (t, 0) for i, t in rows}
 
 
-@pytest.mark.parametrize("many_texts", [10**6, 45, 20])
-def test_repeated_lines_equal_brute_force(spark, many_texts):
+def test_equal_endings_of_code_files_stay(spark):
+    # Made-up code files, in a table with columns that the operator might name so itself.
+    rows = [(i, f"int f{i}(int x) {{\n  x += {i};\n  return x;\n}}\n", "a", "b", "c") for i in range(25)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, _version string, _cut string, _lines string")
+    got = remove_repeated_lines(table)
+    assert got.columns == [*table.columns, "removed_lines"]
+    assert sorted(map(tuple, got.collect())) == [(*r, 0) for r in rows]
+
+
+@pytest.mark.parametrize("common_share", [2, 0.75, 0.33])
+def test_repeated_lines_equal_brute_force(spark, common_share):
     # Made-up lines of one to four words, with blank lines and trailing blanks here and there.
     rng, rows, want = random.Random(8), [], {}
     for i in range(60):
         rows.append((i, "\n".join(" ".join([c] * (1 + ord(c) % 4)) + rng.choice(["", "", " ", "\n", "\n \t"])
                                   for c in rng.choices("abcdefgh", weights=[9, 7, 5, 3, 2, 1, 1, 1], k=rng.randrange(1, 25)))))
-    holders = Counter(c for _, text in set(rows) for c in {line.rstrip() for line in text.split("\n")})
+    # Long common runs, so that the order is needed beyond the shortest lengths.
+    rows += [(60 + i, "\n".join([*"dhdhhdddhhhhd" * 3, f"x{i}", *"ddhd"])) for i in range(4)]
+    holders = Counter(c for text in {t for _, t in rows} for c in {line.rstrip() for line in text.split("\n")})
+    many_texts = common_share * len({t for _, t in rows})
     seen = set()
     for i, text in rows:
         own = [line.rstrip() for line in text.split("\n") if line.strip()]
-        repeated = {k for k, line in enumerate(own)
-                    if holders[line] >= many_texts and ((line,) in seen or line in own[:k])}
+        repeated = {k for k, line in enumerate(own) if holders[line] >= many_texts and len(line.split()) >= 3
+                    and ((line,) in seen or line in own[:k])}
         for start in range(len(own)):
             runs = [tuple(own[start:end]) for end in range(start + 1, len(own) + 1)]
             for run in runs:
@@ -238,9 +250,9 @@ def test_repeated_lines_equal_brute_force(spark, many_texts):
             seen.update(runs)
         want[i] = [line for k, line in enumerate(own) if k not in repeated]
     got = {r.doc_id: [line.rstrip() for line in r.text.split("\n") if line.strip()]
-           for r in remove_repeated_lines(docs(spark, rows), many_texts=many_texts).collect()}
+           for r in remove_repeated_lines(docs(spark, rows), common_share=common_share).collect()}
     assert got == want
-    assert many_texts < 10**6 or 100 < sum(map(len, want.values())) < 700
+    assert common_share < 2 or 100 < sum(map(len, want.values())) < 700
 
 
 def test_repeated_passages_go_and_first_copies_stay(spark):
