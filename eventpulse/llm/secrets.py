@@ -17,10 +17,12 @@ import base64
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,6 +97,8 @@ def _units(pattern: str, run: str, at: int) -> tuple[str, list[int], list[int]]:
 def unescaped(layer: Layer) -> Iterator[Layer]:
     """The whole layer with its URL and Unicode escapes resolved, if it has any."""
     text, starts, ends, at = [], [], [], 0
+    if "%" not in layer.text and "\\u" not in layer.text:
+        return
     for m in ESCAPES.finditer(layer.text):
         plain = np.arange(at, m.start())
         decoded, first, last = _units("%" if m[1] else "u", m[0], m.start())
@@ -159,7 +163,8 @@ def _base64_bytes(run: str) -> bytes:
 def _unpacked_layers(data: bytes, start: int, end: int) -> Iterator[Layer]:
     for block in unpacked(data):
         text = block.decode("utf-8", "replace")
-        yield Layer(text, np.full(len(text), start), np.full(len(text), end))
+        # One number each, however long the text is.
+        yield Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)))
 
 
 def decoded_base64(layer: Layer) -> Iterator[Layer]:
@@ -209,7 +214,7 @@ def decoded_base64_lines(layer: Layer) -> Iterator[Layer]:
     compressed data is looked for at every line.  Bytes are read as Latin-1:
     secrets are ASCII, and what surrounds them need not be text.
     """
-    for m in BASE64_LINES.finditer(layer.text):
+    for m in BASE64_LINES.finditer(layer.text) if "\n" in layer.text else ():
         lines = m[0].split()
         if max(map(len, lines)) < BASE64_CHARS:
             continue
@@ -229,27 +234,42 @@ def decoded_base64_lines(layer: Layer) -> Iterator[Layer]:
                 yield from _unpacked_layers(_base64_bytes(run[at:end]), int(first[at]), int(last[end - 1]))
 
 
+def decoded(layer: Layer) -> Iterator[Layer]:
+    """Every layer that decodes directly from this one, made one at a time."""
+    return chain(unescaped(layer), decoded_base64(layer), decoded_base64_lines(layer))
+
+
 def find_spans(text: str) -> list[tuple[int, int, int, bool]]:
-    """Sorted ``(start, kind number, end, encoded)`` of all secrets of a text, each span once."""
+    """Sorted ``(start, kind number, end, encoded)`` of all secrets of a text, each span once.
+
+    The worklist holds one unfinished layer per depth of nesting, so a small
+    text that unpacks to a very large one takes no more memory than a few blocks.
+    """
     found, hidden = {(*x, False) for x in plain_finds(text)}, {}
     # Equal text may be encoded at several places, and each is a find.
-    work, seen = [Layer(text, None, None)], {(text, 0, len(text))}
+    work, seen = [decoded(Layer(text, None, None))], {(_digest(text), 0, len(text))}
     while work:
-        layer = work.pop()
-        for inner in (*unescaped(layer), *decoded_base64(layer), *decoded_base64_lines(layer)):
-            place = inner.text and (inner.text, *inner.original(0, len(inner.text)))
-            if not place or place in seen:
-                continue
-            seen.add(place)
-            work.append(inner)
-            for at, kind, stop in plain_finds(inner.text):
-                start, end = inner.original(at, stop)
-                # A line by itself may hold only the beginning of a secret.
-                hidden[start, kind] = max(end, hidden.get((start, kind), 0))
+        inner = next(work[-1], None)
+        if inner is None:
+            work.pop()
+            continue
+        place = inner.text and (_digest(inner.text), *inner.original(0, len(inner.text)))
+        if not place or place in seen:
+            continue
+        seen.add(place)
+        work.append(decoded(inner))
+        for at, kind, stop in plain_finds(inner.text):
+            start, end = inner.original(at, stop)
+            # A line by itself may hold only the beginning of a secret.
+            hidden[start, kind] = max(end, hidden.get((start, kind), 0))
     found |= {(start, kind, end, True) for (start, kind), end in hidden.items() if (start, kind, end, False) not in found}
     return sorted(found)
 
 
+def _digest(text: str) -> bytes:
+    return xxhash.xxh3_128_digest(text.encode("utf-8", "surrogatepass"))
+
+
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row ``(id_col, spans)`` per input row.
 

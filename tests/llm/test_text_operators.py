@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import os
 import random
+import tracemalloc
 import urllib.parse
 import zlib
 from collections import Counter
@@ -162,6 +163,19 @@ def test_secrets_are_found_across_base64_lines_and_in_packed_packed_data():
     assert start == 0 and stop > 900
 
 
+def test_small_texts_that_unpack_to_large_ones_take_little_memory():
+    # A made-up credential at the end of 200 MB of made-up text, packed into half a megabyte.
+    packer = zlib.compressobj(wbits=31)
+    line = b"nothing to see here, " * 50_000
+    packed = b"".join([*(packer.compress(line) for _ in range(200)), packer.compress(b" password=hunter2hunter2 "), packer.flush()])
+    hidden = base64.b64encode(packed).decode()
+    tracemalloc.start()
+    spans = secrets.find_spans(f"see {hidden} there")
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [(kind, encoded) for _, kind, _, encoded in spans] == [(0, True)] and peak < 150_000_000
+
+
 def test_secret_rows_and_masking(spark):
     table = docs(spark, [(1, None), (2, ""), (3, "key AKIA" + "Z" * 16), (3, "key AKIA" + "Z" * 16), (None, "x")])
     assert sorted(len(r.spans) for r in secrets.find_secrets(table).collect()) == [0, 0, 0, 1, 1]
