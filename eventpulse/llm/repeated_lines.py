@@ -102,30 +102,37 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def _ranked(runs: DataFrame, key: list[str], *carried: str) -> DataFrame:
     """Runs whose ``key`` occurs more than once, with its ``rank``; ``repeats`` marks all but the first copy.
 
-    Ranks follow the order of the keys.  An interval with many suffixes, such as
-    those that begin with a very common line, is joined in several parts.
+    Ranks follow the order of the keys.
     """
     place = F.struct("doc", "version", "line")
     intervals = runs.groupBy(*key).agg(
         F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("n")).filter("first < last")
     intervals = cut_lineage(intervals.drop("last").orderBy(*key).withColumn("rank", F.monotonically_increasing_id()),
                             "line-intervals")
+    return _of_intervals(runs, intervals, key).select(
+        "doc", "version", "line", "rank", *carried, (place > F.col("first")).alias("repeats"))
+
+
+def _of_intervals(runs: DataFrame, intervals: DataFrame, key: list[str]) -> DataFrame:
+    """Runs joined with their interval in the stored table ``intervals``, where ``n`` counts its runs.
+
+    An interval of many runs, such as those that begin with a very common line, is joined in several parts.
+    """
     suffixes = intervals.agg(F.sum("n")).first()[0] or 0
     parts = F.ceil(F.col("n") / F.lit(max(1.0, HOT_SHARE * suffixes)))
     # At most 1 / HOT_SHARE intervals can be that large, so this side is small at any size.
     hot = intervals.select(*key, parts.alias("parts")).filter("parts > 1")
     dealt = runs.join(F.broadcast(hot), key, "left").withColumn(
         "part", F.coalesce(F.pmod(F.xxhash64("doc", "line"), "parts"), F.lit(0).cast("long")))
-    spread = intervals.select(*key, "first", "rank", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
-    return dealt.join(spread, [*key, "part"]).select(
-        "doc", "version", "line", "rank", *carried, (place > F.col("first")).alias("repeats"))
+    spread = intervals.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    return dealt.join(spread, [*key, "part"])
 
 
 def _common_lines(lines: DataFrame, many_texts: float) -> DataFrame:
     """Later copies of the phrases that at least ``many_texts`` different texts hold."""
     common = lines.filter("phrase").groupBy("rank").agg(
-        F.count_distinct("version").alias("texts")).filter(F.col("texts") >= many_texts)
-    return lines.filter("repeats").join(common, "rank", "left_semi")
+        F.count_distinct("version").alias("texts"), F.count(F.lit(1)).alias("n")).filter(F.col("texts") >= many_texts)
+    return _of_intervals(lines.filter("repeats"), cut_lineage(common, "common-lines"), ["rank"])
 
 
 def _joined_runs(starts: DataFrame, length: int) -> DataFrame:
