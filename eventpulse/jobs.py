@@ -27,6 +27,7 @@ from eventpulse.operators.joins import join_time_offset
 from eventpulse.plans import (
     audience,
     experiments,
+    forecast,
     hypothesis_tests,
     ingest,
     metrics,
@@ -109,6 +110,16 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.rolling_active_users(cut_lineage(daily, "daily-audience"), SPAN_START, SPAN_END)
 
 
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each day's new users who were active on every later day, per product."""
+    return audience.retention_cohorts(_feed(spark, data_dir), _msgs(spark, data_dir), SPAN_START, SPAN_END)
+
+
+def weekly_likes_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected likes in the coming week for every user of the last one."""
+    return forecast.weekly_likes_forecast(_feed(spark, data_dir), SPAN_START, SPAN_END)
+
+
 def feed_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest feed KPIs against one and six days earlier."""
     daily = reports.daily_feed_report(_feed(spark, data_dir), REPORT_AS_OF)

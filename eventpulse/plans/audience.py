@@ -49,14 +49,38 @@ def window_totals(slots: DataFrame, minutes: int = 15, window_slots: int = 3) ->
     return merged_counts(copies, ["source_table", "slice", "group_level", "kind", "start"])
 
 
-def daily_audience(feed: DataFrame, msgs: DataFrame, start, end) -> DataFrame:
-    """User bitmaps ``(product, date, bucket, users)`` of both products from ``start`` to ``end``, both included."""
+def product_events(feed: DataFrame, msgs: DataFrame, start, end) -> DataFrame:
+    """``(product, date, user_id)`` of both products' valid events from ``start`` to ``end``, both included."""
     rows = None
     for events, source in ((feed, FEED), (msgs, MESSAGES)):
         own = valid_events(filter_date_range(events, start, end)).select(
             F.lit(PRODUCTS[source]).alias("product"), F.to_date("time").alias("date"), "user_id")
         rows = own if rows is None else rows.unionByName(own)
-    return user_bitmaps(rows, ["product", "date"], [])
+    return rows
+
+
+def daily_audience(feed: DataFrame, msgs: DataFrame, start, end) -> DataFrame:
+    """User bitmaps ``(product, date, bucket, users)`` of both products from ``start`` to ``end``, both included."""
+    return user_bitmaps(product_events(feed, msgs, start, end), ["product", "date"], [])
+
+
+def retention_cohorts(feed: DataFrame, msgs: DataFrame, start, end) -> DataFrame:
+    """Users by the first day they were seen, and how many of them were active each day after, up to ``end``.
+
+    The first cohort also holds users from before ``start``.  A user's dates are
+    collected as a set, one entry per day at most, so a hot account stays small.
+    """
+    users = product_events(feed, msgs, start, end).groupBy("product", "user_id").agg(F.collect_set("date").alias("dates"))
+    active = users.select("product", F.array_min("dates").alias("cohort_date"), F.explode("dates").alias("date")).groupBy(
+        "product", "cohort_date", F.date_diff("date", "cohort_date").alias("day_offset")).agg(F.count(F.lit(1)).alias("n"))
+    # Days on which nobody came back are shown too.
+    cohorts = active.groupBy("product", "cohort_date").agg(
+        F.map_from_entries(F.collect_list(F.struct("day_offset", "n"))).alias("counts"))
+    days = F.sequence(F.lit(0), F.date_diff(F.lit(end), F.col("cohort_date")))
+    return cohorts.select("*", F.explode(days).alias("day_offset")).select(
+        "product", "cohort_date", "day_offset", F.try_element_at("counts", F.lit(0)).alias("cohort_users"),
+        F.coalesce(F.try_element_at("counts", F.col("day_offset")), F.lit(0)).alias("active_users"),
+    ).withColumn("retention", F.col("active_users") / F.col("cohort_users"))
 
 
 def rolling_active_users(daily: DataFrame, start, end, days: dict[str, int] | None = None) -> DataFrame:

@@ -140,3 +140,22 @@ wide AS (
   FROM days CROSS JOIN products LEFT JOIN counts USING (date, product) GROUP BY date, product)
 SELECT *, dau / nullif(mau, 0) AS stickiness FROM wide
 """
+
+RETENTION_COHORTS = """
+WITH active AS (
+  SELECT DISTINCT 'feed' AS product, CAST(time AS DATE) AS date, user_id FROM feed_actions
+  WHERE user_id IS NOT NULL AND time >= '2024-04-01' AND time < '2024-04-29'
+  UNION ALL
+  SELECT DISTINCT 'messenger', CAST(time AS DATE), user_id FROM message_actions
+  WHERE user_id IS NOT NULL AND time >= '2024-04-01' AND time < '2024-04-29'),
+firsts AS (SELECT product, user_id, min(date) AS cohort_date FROM active GROUP BY product, user_id),
+sizes AS (SELECT product, cohort_date, count(*) AS cohort_users FROM firsts GROUP BY product, cohort_date),
+grid AS (
+  SELECT *, CAST(unnest(range(date_diff('day', cohort_date, DATE '2024-04-28') + 1)) AS INTEGER) AS day_offset FROM sizes),
+returned AS (
+  SELECT product, cohort_date, date_diff('day', cohort_date, date) AS day_offset, count(*) AS n
+  FROM active JOIN firsts USING (product, user_id) GROUP BY ALL)
+SELECT product, cohort_date, day_offset, cohort_users, coalesce(n, 0) AS active_users,
+  coalesce(n, 0) / cohort_users AS retention
+FROM grid LEFT JOIN returned USING (product, cohort_date, day_offset)
+"""

@@ -11,6 +11,7 @@ from tests.conftest import assert_matches_sql
 CASES = [
     (jobs.preview_day, reports_sql.PREVIEW_DAY),
     (jobs.rolling_active_users, reports_sql.ROLLING_ACTIVE_USERS),
+    (jobs.retention_cohorts, reports_sql.RETENTION_COHORTS),
     (jobs.slot_activity, monitors_sql.SLOT_ACTIVITY),
     (jobs.slot_activity_legacy, monitors_sql.SLOT_ACTIVITY_LEGACY),
     (jobs.slot_metrics_long, monitors_sql.SLOT_METRICS_LONG),
@@ -52,6 +53,7 @@ def test_job_matches_reference_sql(spark, sf01, job, sql):
 
 @pytest.mark.parametrize("job,sql", [
     (jobs.daily_product_report, reports_sql.DAILY_PRODUCT_REPORT),
+    (jobs.retention_cohorts, reports_sql.RETENTION_COHORTS),
     (jobs.slot_activity, monitors_sql.SLOT_ACTIVITY),
     (jobs.experiment_units, experiments_sql.EXPERIMENT_UNITS),
     (jobs.feed_actions_ingest_check, ingest_sql.FEED_INGEST_CHECK),
