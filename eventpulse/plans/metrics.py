@@ -2,10 +2,11 @@
 
 Distinct-user metrics cannot be added across slots, levels or tables, so every
 metric here is computed from user-level rows: events are first reduced to one
-row per (time bucket, level, user) with that user's counts, then per
-(time bucket, level).  The first aggregation is partial on the map side, so
-even an account holding a large share of all events contributes one row per
-task and bucket to the shuffle.
+row per (time bucket, user) with that user's counts at every level side by
+side, then per (time bucket, level).  Users rarely repeat within a slot, so
+reducing rows before the shuffle would only fill memory: events are dealt over
+all shuffle partitions first, and a task's memory follows its share of them.
+An account holding a large share of all events is spread by time bucket.
 """
 
 from __future__ import annotations
@@ -19,10 +20,12 @@ from pyspark.sql import functions as F
 
 from eventpulse.functions.columns import action_flag, ratio, rounded_ratio, slot_label, time_slot
 from eventpulse.operators.filters import filter_time_range, valid_events
+from eventpulse.session import shuffle_partitions
 
 FEED = "feed_actions"
 MESSAGES = "message_actions"
 OS_LEVELS = ("iOS", "Android")
+COUNTERS = ["rows", "likes", "views"]
 
 
 @dataclass(frozen=True)
@@ -85,16 +88,52 @@ def with_levels(events: DataFrame, sliced: bool, levels=OS_LEVELS) -> DataFrame:
     return out.withColumn("slice", F.when(F.col("group_level") == "total", F.lit("total")).otherwise(F.lit("os")))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows by key over as many partitions as the session's shuffles have.
+
+    A grouping by these keys then needs no other shuffle and holds only its own
+    share of the groups in memory, however large the files are that were read.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def user_counts(rows: DataFrame, keys: list, sliced: bool, levels=OS_LEVELS) -> DataFrame:
+    """One row per (keys, user_id) with the sums of ``COUNTERS`` at every level as columns of their own.
+
+    Every row is in the total; rows whose ``os`` is exactly one of ``levels`` are
+    also in that level (other spellings only in the total).
+    """
+    sums = [F.sum(c).alias(f"{c}_0") for c in COUNTERS]
+    for i, level in enumerate(levels if sliced else (), 1):
+        sums += [F.sum(F.when(F.col("os") == level, F.col(c)).otherwise(0)).alias(f"{c}_{i}") for c in COUNTERS]
+    return rows.groupBy(*keys, "user_id").agg(*sums)
+
+
+def level_rows(counts: DataFrame, keys: list[str], counters: list[str], sliced: bool, levels=OS_LEVELS) -> DataFrame:
+    """Counters that stand side by side as one row per level that has any: ``keys, slice, group_level, counters``."""
+    named = [("total", "total"), *(("os", level) for level in (levels if sliced else ()))]
+    parts = F.array(*[F.struct(F.lit(kind).alias("slice"), F.lit(level).alias("group_level"),
+                               *[F.col(f"{c}_{i}").alias(c) for c in counters])
+                      for i, (kind, level) in enumerate(named)])
+    return counts.select(*keys, F.inline(parts)).where("rows > 0")
+
+
+def level_totals(users: DataFrame, keys: list[str], sliced: bool, levels=OS_LEVELS) -> DataFrame:
+    """Distinct users and summed counters per (keys, level) of the rows of ``user_counts``."""
+    sums = []
+    for i in range(1 + (len(levels) if sliced else 0)):
+        sums += [F.count_if(F.col(f"rows_{i}") > 0).alias(f"users_{i}"),
+                 *[F.sum(f"{c}_{i}").alias(f"{c}_{i}") for c in COUNTERS]]
+    return level_rows(users.groupBy(*keys).agg(*sums), keys, ["users", *COUNTERS], sliced, levels)
+
+
 def bucket_totals(events: DataFrame, source: str, bucket: Column, sliced: bool,
                   levels=OS_LEVELS) -> DataFrame:
     """Per (bucket, slice, group_level): distinct users, rows, likes and views."""
-    rows = with_levels(event_counts(valid_events(events), source).withColumn("bucket", bucket),
-                       sliced, levels)
-    per_user = rows.groupBy("bucket", "slice", "group_level", "user_id").agg(
-        F.sum("rows").alias("rows"), F.sum("likes").alias("likes"), F.sum("views").alias("views"))
-    return per_user.groupBy("bucket", "slice", "group_level").agg(
-        F.count(F.lit(1)).alias("users"), F.sum("rows").alias("rows"),
-        F.sum("likes").alias("likes"), F.sum("views").alias("views"))
+    rows = event_counts(valid_events(events), source).select(
+        bucket.alias("bucket"), "user_id", *COUNTERS, *(["os"] if sliced else []))
+    return level_totals(user_counts(spread(rows, "bucket", "user_id"), ["bucket"], sliced, levels), ["bucket"],
+                        sliced, levels)
 
 
 def metrics_long(totals: DataFrame, metrics: list[Metric]) -> DataFrame:
@@ -173,7 +212,7 @@ def slot_activity(feed: DataFrame, msgs: DataFrame, start, end, minutes: int = 1
             (action_flag("view") if is_feed else F.lit(0)).alias("views"),
             F.lit(0 if is_feed else 1).alias("messages"))
 
-    users = (tagged(feed, True).unionByName(tagged(msgs, False))
+    users = (spread(tagged(feed, True).unionByName(tagged(msgs, False)), "slot", "user_id")
              .groupBy("slot", "user_id")
              .agg(F.sum("feed_rows").alias("feed_rows"), F.sum("likes").alias("likes"),
                   F.sum("views").alias("views"), F.sum("messages").alias("messages")))
