@@ -2,8 +2,8 @@
 days earlier, with a corridor rule, a per-check cooldown and an append-only log.
 
 Scale notes.  Baselines need distinct users over 45-minute windows, so they
-are computed from (slot, level, user) rows (the first aggregation is partial
-per task, so a hot account costs one row per task and slot).  A user row adds
+are computed from (slot, level, user) rows, which follow from one row per (slot,
+user); the events are dealt over all tasks by both.  A user row adds
 to a window's distinct count only if the user's previous present slot is
 before the window start, so user rows are aggregated once per slot and only
 slot totals are copied to the windows.  The cooldown is a sequential rule; it is evaluated per check over
@@ -29,7 +29,19 @@ from eventpulse.operators.filters import (
     slot_floor,
     ts,
 )
-from eventpulse.plans.metrics import FEED, MESSAGES, METRICS, OS_LEVELS, event_counts, metrics_long, with_levels
+from eventpulse.plans.metrics import (
+    COUNTERS,
+    FEED,
+    MESSAGES,
+    METRICS,
+    OS_LEVELS,
+    event_counts,
+    level_rows,
+    level_totals,
+    metrics_long,
+    spread,
+    user_counts,
+)
 from eventpulse.session import cut_lineage
 from eventpulse.sources.sinks import as_alert_log_rows
 
@@ -51,14 +63,14 @@ def last_complete_slot(feed: DataFrame, as_of, minutes: int = 15) -> DataFrame:
         (slot_floor_expr("m", minutes) - F.expr(f"INTERVAL {minutes} MINUTES")).alias("slot"))
 
 
-def user_slot_rows(feed: DataFrame, msgs: DataFrame, ranges=None, minutes: int = 15,
-                   not_before: str = "01:00", levels=OS_LEVELS) -> DataFrame:
-    """One row per (source table, slot, level, user) with the user's rows, likes, views.
+def user_slots(feed: DataFrame, msgs: DataFrame, ranges=None, minutes: int = 15,
+               not_before: str = "01:00", levels=OS_LEVELS) -> dict[str, DataFrame]:
+    """Per source table: one row per (slot, user) with the user's counters at every level side by side.
 
     Rows before ``not_before`` in the day are ignored; ``ranges`` (a list of
     half-open time ranges) limits what is read, and is pushed to the scan.
     """
-    parts = []
+    parts = {}
     for source, events in ((FEED, feed), (MESSAGES, msgs)):
         rows = events
         if ranges is not None:
@@ -66,11 +78,16 @@ def user_slot_rows(feed: DataFrame, msgs: DataFrame, ranges=None, minutes: int =
                                      F.lit(False)))
         rows = rows.where(F.col("user_id").isNotNull() & F.col("time").isNotNull()
                           & not_before_time_of_day("time", not_before))
-        rows = with_levels(event_counts(rows, source).withColumn("slot", time_slot("time", minutes)),
-                           True, levels)
-        parts.append(rows.groupBy("slot", "slice", "group_level", "user_id").agg(
-            F.sum("rows").alias("rows"), F.sum("likes").alias("likes"), F.sum("views").alias("views"))
-            .withColumn("source_table", F.lit(source)))
+        rows = event_counts(rows, source).select(time_slot("time", minutes).alias("slot"), "user_id", "os", *COUNTERS)
+        parts[source] = user_counts(spread(rows, "slot", "user_id"), ["slot"], True, levels)
+    return parts
+
+
+def user_slot_rows(feed: DataFrame, msgs: DataFrame, ranges=None, minutes: int = 15,
+                   not_before: str = "01:00", levels=OS_LEVELS) -> DataFrame:
+    """One row per (source table, slot, level, user) with the user's rows, likes, views; see ``user_slots``."""
+    parts = [level_rows(users, ["slot", "user_id"], COUNTERS, True, levels).withColumn("source_table", F.lit(source))
+             for source, users in user_slots(feed, msgs, ranges, minutes, not_before, levels).items()]
     return parts[0].unionByName(parts[1])
 
 
@@ -84,22 +101,60 @@ def seasonal_ranges(start, end, minutes: int = 15, lags=(1, 7)):
 def slot_window_totals(user_slots: DataFrame, minutes: int = 15, window_slots: int = 3) -> DataFrame:
     """Totals of every slot (kind ``slot``) and of every window of slots (kind ``window``), by its first slot.
 
+    ``user_slots`` has a row per (source table, slot, level, user); see ``new_users``
+    for how users are counted.
+    """
+    level = ["source_table", "slice", "group_level"]
+    named = user_slots.withColumnsRenamed({c: f"{c}_0" for c in COUNTERS})
+    slots = new_users(named, level, 1, minutes, window_slots)
+    return window_copies(slots.withColumnsRenamed({f"{c}_0": c for c in [*_new(window_slots), *COUNTERS]}),
+                         minutes, window_slots)
+
+
+def level_window_totals(users: dict[str, DataFrame], minutes: int = 15, window_slots: int = 3,
+                        levels=OS_LEVELS) -> DataFrame:
+    """``slot_window_totals`` from the rows of ``user_slots``, where a user's levels share one row."""
+    parts = []
+    for source, rows in users.items():
+        slots = new_users(rows, [], 1 + len(levels), minutes, window_slots)
+        parts.append(level_rows(slots, ["slot"], [*_new(window_slots), *COUNTERS], True, levels)
+                     .withColumn("source_table", F.lit(source)))
+    return window_copies(reduce(DataFrame.unionByName, parts), minutes, window_slots)
+
+
+def _new(window_slots: int) -> list[str]:
+    return [f"new_{k}" for k in range(window_slots)]
+
+
+def new_users(rows: DataFrame, keys: list[str], levels: int, minutes: int, window_slots: int) -> DataFrame:
+    """Per (keys, slot) and numbered level: summed counters, and the users new to windows that hold the slot.
+
     A user's row at slot ``j`` adds a new user to the window that starts ``k``
     slots earlier only if the user's previous present slot lies before that
-    start (one ``lag`` over each user's slots).  So each slot and level gets one
+    start (one look back over each user's slots).  So each slot and level gets one
     count per ``k``, and a window's distinct users are the count for 0 of its
     first slot, plus the count for 1 of its second, and so on.
     """
+    own = Window.partitionBy("user_id", *keys).orderBy("_minute")
+    minute = F.unix_date(F.to_date("slot")) * 1440 + F.hour("slot") * 60 + F.minute("slot")
+    # The total is present in every row of a user, other levels only in some.
+    before = {f"_gap_{i}": F.col("_minute") - (F.lag("_minute").over(own) if i == 0 else F.last(
+        F.when(F.col(f"rows_{i}") > 0, F.col("_minute")), ignorenulls=True).over(
+            own.rowsBetween(Window.unboundedPreceding, -1))) for i in range(levels)}
+    sums = []
+    for i in range(levels):
+        gap = F.col(f"_gap_{i}")
+        sums += [F.count_if((F.col(f"rows_{i}") > 0) & (gap.isNull() | (gap > k * minutes))).alias(f"{name}_{i}")
+                 for k, name in enumerate(_new(window_slots))]
+        sums += [F.sum(f"{c}_{i}").alias(f"{c}_{i}") for c in COUNTERS]
+    return rows.withColumn("_minute", minute).withColumns(before).groupBy(*keys, "slot").agg(*sums)
+
+
+def window_copies(slots: DataFrame, minutes: int, window_slots: int) -> DataFrame:
+    """Each slot's totals, counted for the slot itself and for every window that holds it."""
     level = ["source_table", "slice", "group_level"]
-    by_user = Window.partitionBy(*level, "user_id").orderBy("slot")
-    prev = F.col("_prev")
-    new_after = [F.count_if(prev.isNull() | (prev < F.col("slot") - F.expr(f"INTERVAL {k * minutes} MINUTES")))
-                 .alias(f"_new_{k}") for k in range(window_slots)]
-    slots = user_slots.withColumn("_prev", F.lag("slot").over(by_user)).groupBy(*level, "slot").agg(
-        *new_after, F.sum("rows").alias("rows"), F.sum("likes").alias("likes"), F.sum("views").alias("views"))
-    # Each slot total counts for the slot itself and for every window holding the slot.
     parts = F.array(*[F.struct(F.lit(kind).alias("kind"), F.lit(k * minutes).alias("shift"),
-                               F.col(f"_new_{k}").alias("users"))
+                               F.col(f"new_{k}").alias("users"))
                       for kind, k in [("slot", 0), *(("window", k) for k in range(window_slots))]])
     return (slots.withColumn("_p", F.explode(parts))
             .withColumn("start", F.col("slot") - F.make_dt_interval(F.lit(0), F.lit(0), F.col("_p.shift")))
@@ -146,7 +201,7 @@ def seasonal_baselines(feed: DataFrame, msgs: DataFrame, catalog: DataFrame, che
     chk = checks.select(*CHECK_KEY)
     if totals is None:
         ranges = seasonal_ranges(start, end, minutes, lags)
-        totals = slot_window_totals(user_slot_rows(feed, msgs, ranges, minutes, not_before), minutes)
+        totals = level_window_totals(user_slots(feed, msgs, ranges, minutes, not_before), minutes)
     values = seasonal_values(totals, start, end, minutes, lags)
     values = values.join(cat, ["metric", "source_table"], "inner")
     window_slots = 3.0
@@ -342,10 +397,9 @@ def alert_context_series(alerts: DataFrame, feed: DataFrame, msgs: DataFrame, ca
               .withColumn("date", F.date_sub(F.to_date("alert_time"), F.col("day_offset"))))
     # At most one row per calendar day.
     days = sorted(r["date"] for r in wanted.select("date").distinct().collect())
-    users = user_slot_rows(feed, msgs, day_ranges(days), minutes, not_before, levels)
-    totals = users.groupBy("source_table", "slot", "slice", "group_level").agg(
-        F.count(F.lit(1)).alias("users"), F.sum("rows").alias("rows"),
-        F.sum("likes").alias("likes"), F.sum("views").alias("views"))
+    parts = [level_totals(users, ["slot"], True, levels).withColumn("source_table", F.lit(source))
+             for source, users in user_slots(feed, msgs, day_ranges(days), minutes, not_before, levels).items()]
+    totals = parts[0].unionByName(parts[1])
     series = (metrics_long(totals, list(METRICS.values()))
               .join(catalog.select("metric", "source_table"), ["metric", "source_table"], "inner")
               .withColumn("date", F.to_date("slot")))

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from eventpulse.plans import metrics
+from eventpulse.plans import metrics, seasonal
 from eventpulse.sources.tables import SCHEMAS
 
 START, END = dt.datetime(2024, 4, 1), dt.datetime(2024, 4, 29)
@@ -15,7 +15,8 @@ START, END = dt.datetime(2024, 4, 1), dt.datetime(2024, 4, 29)
 @pytest.mark.parametrize("grouped", [
     lambda feed, msgs: metrics.sliced_slot_metrics(feed, START, END),
     lambda feed, msgs: metrics.slot_activity(feed, msgs, START, END),
-], ids=["slot metrics", "slot activity"])
+    lambda feed, msgs: seasonal.user_slot_rows(feed, msgs),
+], ids=["slot metrics", "slot activity", "seasonal windows"])
 def test_events_are_dealt_out_before_they_are_grouped(spark, tmp_path, grouped):
     tables = []
     for name in ("feed_actions", "message_actions"):
