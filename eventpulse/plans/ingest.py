@@ -1,8 +1,8 @@
 """Validation of raw event loads: clean rows to a date-partitioned table, the rest
 to a quarantine table with the first reason that applies, and counts per reason.
 
-Identical rows are grouped once (a shuffle on all columns, partial per task),
-so the first copy of a clean row is kept and later copies become ``repeat``,
+Identical rows are grouped once (a shuffle on all columns, partial per task, after
+the rows were dealt evenly over all tasks), so the first copy of a clean row is kept and later copies become ``repeat``,
 however far apart they arrived.  The quarantine table stores each distinct
 row once per reason with its number of ``copies``: nothing is lost, and a
 group of copies holding a large share of the input never turns into one task
@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpulse.operators.filters import ts
-from eventpulse.session import cut_lineage
+from eventpulse.plans.metrics import spread
+from eventpulse.session import cut_lineage, shuffle_partitions
 
 FEED_ACTIONS = ("view", "like")
 
@@ -33,7 +34,9 @@ def reason(start, end, actions: tuple[str, ...] | None) -> Column:
 def classify_rows(events: DataFrame, start, end, actions: tuple[str, ...] | None) -> DataFrame:
     """Distinct rows with ``copies`` and ``reason`` (nulls compare equal when grouping)."""
     columns = events.columns
-    grouped = events.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    # By running number, as the copies of one row would all go to one task otherwise.
+    dealt = spread(events.withColumn("_number", F.monotonically_increasing_id()), "_number")
+    grouped = dealt.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     return grouped.withColumn("reason", reason(start, end, actions))
 
 
@@ -50,7 +53,8 @@ def ingest(events: DataFrame, start, end, clean_path: str, quarantine_path: str,
     columns = events.columns
     rows = cut_lineage(classify_rows(events, start, end, actions), "classified-rows")
     clean = rows.where(F.col("reason") == "ok").select(*columns, F.to_date("time").alias("date"))
-    clean.write.partitionBy("date").parquet(clean_path)
+    # In ranges, a task writes its share of one or two dates and sorts no more than that.
+    clean.repartitionByRange(shuffle_partitions(spark), "date", "user_id", "time").write.partitionBy("date").parquet(clean_path)
     bad = rows.where(F.col("reason") != "ok").select(*columns, "reason", "copies")
     repeats = rows.where((F.col("reason") == "ok") & (F.col("copies") > 1)).select(
         *columns, F.lit("repeat").alias("reason"), (F.col("copies") - 1).alias("copies"))

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from eventpulse.plans import metrics, seasonal
+from eventpulse.plans import ingest, metrics, seasonal
 from eventpulse.sources.tables import SCHEMAS
 
 START, END = dt.datetime(2024, 4, 1), dt.datetime(2024, 4, 29)
@@ -16,7 +16,8 @@ START, END = dt.datetime(2024, 4, 1), dt.datetime(2024, 4, 29)
     lambda feed, msgs: metrics.sliced_slot_metrics(feed, START, END),
     lambda feed, msgs: metrics.slot_activity(feed, msgs, START, END),
     lambda feed, msgs: seasonal.user_slot_rows(feed, msgs),
-], ids=["slot metrics", "slot activity", "seasonal windows"])
+    lambda feed, msgs: ingest.classify_rows(feed, START, END, ingest.FEED_ACTIONS),
+], ids=["slot metrics", "slot activity", "seasonal windows", "load check"])
 def test_events_are_dealt_out_before_they_are_grouped(spark, tmp_path, grouped):
     tables = []
     for name in ("feed_actions", "message_actions"):
