@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from eventpulse.functions.columns import epoch_micros, from_epoch_micros
+from eventpulse.session import DEFAULT_CONF
 from eventpulse.sources.tables import SCHEMAS, table_path
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 MARKER_SCHEMA = T.StructType([
     T.StructField("event_time", T.TimestampType()),
     T.StructField("user_id", T.LongType()),
@@ -42,10 +45,14 @@ def stream_path(path: str) -> str:
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
-                      max_files_per_trigger: int = 1) -> DataFrame:
-    """A table read as a stream in file order, with its declared schema."""
+                      batch_bytes: int = 256 << 20) -> DataFrame:
+    """A table read as a stream in file order, with its declared schema.
+
+    A batch takes files up to ``batch_bytes`` (one at least): every batch has
+    fixed costs, so their number must follow the data and not the file count.
+    """
     return (spark.readStream.schema(SCHEMAS[name])
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("maxBytesPerTrigger", batch_bytes)
             .parquet(stream_path(table_path(data_dir, name))))
 
 
@@ -88,15 +95,29 @@ def with_watermark(events: DataFrame, marker: DataFrame, lateness: str) -> DataF
 def run_available(df: DataFrame, sink_path: str, checkpoint: str, output_mode: str = "append",
                   partition_by: list[str] | None = None) -> None:
     """Process everything available now into a Parquet sink, exactly once per checkpoint."""
-    writer = (df.writeStream.format("parquet").option("path", sink_path)
-              .option("checkpointLocation", checkpoint).outputMode(output_mode)
-              .trigger(availableNow=True))
+    writer = df.writeStream.format("parquet").option("path", sink_path).outputMode(output_mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.start().awaitTermination()
+    _run(df.sparkSession, writer, checkpoint)
 
 
 def run_batches(df: DataFrame, handler, checkpoint: str) -> None:
     """Process everything available now through ``handler(batch_df, batch_id)``."""
-    (df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
+    _run(df.sparkSession, df.writeStream.foreachBatch(handler), checkpoint)
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    """Run a stream over all available input, with its state on local disk.
+
+    Days of per-user windows don't fit the heap, where Spark keeps state by
+    default.  A query takes the settings over when it starts (one that goes on
+    keeps those of its checkpoint), so the session's are put back at once.
+    """
+    before = spark.conf.get(STATE_STORE)
+    if before.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    query.awaitTermination()

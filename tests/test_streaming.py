@@ -200,3 +200,24 @@ def test_band_alerts_of_a_restarted_stream_equal_the_backtest(spark, sf001, spli
     key = lambda r: (r.metric, r.slot)
     assert [tuple(r)[:-1] for r in sorted(got, key=key)] == [tuple(r) for r in sorted(want.collect(), key=key)]
     assert all(r.metric in r.message and f"{r.value:,.2f}" in r.message for r in got)
+
+
+def test_many_small_files_make_one_batch(spark, split_tables, tmp_path):
+    from eventpulse.streaming.sources import run_batches
+
+    batches = []
+    run_batches(read_table_stream(spark, split_tables, "feed_actions"),
+                lambda batch, batch_id: batches.append(batch.count()), str(tmp_path / "ck"))
+    assert len(batches) == 1 and batches[0] == read_table(spark, split_tables, "feed_actions").count()
+
+
+def test_stream_state_is_kept_on_disk_whatever_the_session_says(spark, sf001, tmp_path):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before, on_heap = spark.conf.get(setting), "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(setting, on_heap)
+    try:
+        jobs.stream_daily_kpis(spark, sf001, str(tmp_path / "daily"))
+        assert spark.conf.get(setting) == on_heap
+    finally:
+        spark.conf.set(setting, before)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "daily/checkpoint/offsets/0").read_text()
