@@ -1,7 +1,7 @@
 """Tumbling-window activity metrics over the event tables read as streams.
 
 Distinct-user counts are exact: a first windowed aggregation reduces the
-stream to one row per (window, level, user) and a second one counts those
+stream to one row per (window, user) and a second one counts those
 rows per window.  Both run in append mode under one watermark, so each window
 is emitted once, after it closes (allowed lateness is a parameter), and the
 state of a window is dropped when it is emitted.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventpulse.functions.columns import action_flag, ratio, rounded_ratio, slot_label
 from eventpulse.operators.filters import ts
-from eventpulse.plans.metrics import OS_LEVELS, level_column
+from eventpulse.plans.metrics import OS_LEVELS, level_totals, user_counts
 from eventpulse.plans.reports import PRODUCT_REPORT_COLUMNS
 from eventpulse.streaming.sources import event_instant, wall_clock, with_watermark
 
@@ -39,8 +39,8 @@ def tagged_activity(feed: DataFrame, msgs: DataFrame, marker: DataFrame, start,
     return with_watermark(f, marker, lateness).unionByName(with_watermark(m, marker, lateness))
 
 
-def _per_user_window(events: DataFrame, width: str, extra_keys=()) -> DataFrame:
-    return (events.groupBy(F.window("event_time", width), *extra_keys, "user_id")
+def _per_user_window(events: DataFrame, width: str) -> DataFrame:
+    return (events.groupBy(F.window("event_time", width), "user_id")
             .agg(*[F.sum(c).alias(c) for c in COUNTERS])
             .where("feed_rows > 0 or messages > 0"))
 
@@ -79,14 +79,10 @@ def stream_daily_kpis(feed: DataFrame, msgs: DataFrame, marker: DataFrame, start
 def stream_sliced_slot_metrics(feed: DataFrame, marker: DataFrame, start, end, lateness: str = "3 days",
                                minutes: int = 15, levels=OS_LEVELS) -> DataFrame:
     """Per closed slot and level (total and each exact OS level): users, likes, views, CTR."""
-    rows = in_span(feed, start, end)
-    rows = rows.withColumn("group_level", level_column(levels)).where(F.col("group_level").isNotNull())
-    f = rows.select(event_instant("time").alias("event_time"), "user_id", "group_level",
-                    F.lit(1).alias("feed_rows"), action_flag("like").alias("likes"),
-                    action_flag("view").alias("views"), F.lit(0).alias("messages"))
-    users = _per_user_window(with_watermark(f, marker, lateness), f"{minutes} minutes", ["group_level"])
-    slots = users.groupBy("window", "group_level").agg(
-        F.count(F.lit(1)).alias("users_feed"), F.sum("likes").cast("long").alias("likes"),
-        F.sum("views").cast("long").alias("views"))
-    return slots.select(wall_clock(F.col("window.start")).alias("slot"), "group_level", "users_feed", "likes",
-                        "views", ratio("likes", "views").alias("ctr"))
+    f = in_span(feed, start, end).select(
+        event_instant("time").alias("event_time"), "user_id", "os", F.lit(1).alias("rows"),
+        action_flag("like").alias("likes"), action_flag("view").alias("views"))
+    users = user_counts(with_watermark(f, marker, lateness), [F.window("event_time", f"{minutes} minutes")], True, levels)
+    slots = level_totals(users, ["window"], True, levels)
+    return slots.select(wall_clock(F.col("window.start")).alias("slot"), "group_level",
+                        F.col("users").alias("users_feed"), "likes", "views", ratio("likes", "views").alias("ctr"))
