@@ -73,21 +73,6 @@ def event_counts(events: DataFrame, source: str) -> DataFrame:
     return events.withColumns({"rows": F.lit(1), "likes": likes, "views": views})
 
 
-def level_column(levels=OS_LEVELS) -> Column:
-    """Generator of the levels a row belongs to: ``total``, and its ``os`` when that is
-    exactly one of ``levels``; apply with ``explode`` and drop the null second entry."""
-    return F.explode(F.array(F.lit("total"), F.when(F.col("os").isin(list(levels)), F.col("os"))))
-
-
-def with_levels(events: DataFrame, sliced: bool, levels=OS_LEVELS) -> DataFrame:
-    """Add ``slice``/``group_level``: every row is in ``total``; rows whose ``os`` is
-    exactly one of ``levels`` are also in that OS level (other spellings only in total)."""
-    if not sliced:
-        return events.withColumns({"slice": F.lit("total"), "group_level": F.lit("total")})
-    out = events.withColumn("group_level", level_column(levels)).where(F.col("group_level").isNotNull())
-    return out.withColumn("slice", F.when(F.col("group_level") == "total", F.lit("total")).otherwise(F.lit("os")))
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows by key over as many partitions as the session's shuffles have.
 

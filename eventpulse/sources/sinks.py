@@ -29,20 +29,21 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def append_batch(rows: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Append one stream batch, marked by its ``batch_id`` column, to a table.
+def append_batch(rows: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Append the rows of one stream batch to a table, marked by a ``batch_id`` column.
 
     A batch that is replayed after a stop has the same rows again: those that the
     earlier attempt stored are skipped, so nothing is stored twice or replaced.
+    Otherwise the rows are computed once only.
     """
     spark = rows.sparkSession
+    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
     if table_exists(spark, path):
-        ids = [r["batch_id"] for r in rows.select("batch_id").distinct().collect()]
-        held = spark.read.schema(rows.schema).parquet(path).where(F.col("batch_id").isin(ids))
+        held = spark.read.schema(rows.schema).parquet(path).where(F.col("batch_id") == batch_id)
         if not held.isEmpty():
             same = reduce(and_, [rows[c].eqNullSafe(held[c]) for c in rows.columns])
             rows = rows.join(held, same, "left_anti")
-    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    rows.write.mode("append").partitionBy(*partition_by, "batch_id").parquet(path)
 
 
 def export_csv(report: DataFrame, path: str, columns: list[str] | None = None) -> None:

@@ -1,12 +1,13 @@
 """The seasonal and the interquartile monitor driven by the event streams.
 
-For the seasonal monitor, the streams are reduced, per closed 15-minute slot, to (source, slot, level,
-user) rows in append mode under a watermark, so each slot arrives once, after
-its allowed lateness.  Each micro-batch turns its rows into user bitmaps and
-stores them by day (one partition per batch, to which a replay adds nothing).
-It then checks every slot up to the newest closed one: the baselines are unions
-of the few bitmaps in their windows, so no user row is ever read again.  Cooldown state lives in the alert log itself and
-appends skip logged keys, so a replayed or restarted batch adds nothing twice.
+For the seasonal monitor, the streams are reduced, per closed 15-minute slot, to
+one row per (source, slot, user) in append mode under a watermark, so each slot
+arrives once, after its allowed lateness.  Each micro-batch reduces its slots to
+the totals of slots and baseline windows, which are all that later checks read.
+Only the users of the last two slots are kept, for the windows that reach into
+the next batch.  Then every slot up to the newest closed one is checked.
+Cooldown state lives in the alert log itself and appends skip logged keys, so a
+replayed or restarted batch adds nothing twice.
 
 The interquartile monitor gets closed slots with their metrics.  It keeps them
 in a table of a row per slot and scores each new one against the few before it.
@@ -22,50 +23,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventpulse.functions.columns import action_flag
 from eventpulse.operators.filters import not_before_time_of_day, ts
-from eventpulse.plans.audience import user_bitmaps, window_totals
-from eventpulse.plans.metrics import FEED, MESSAGES, OS_LEVELS, SLOT_ACTIVITY_METRICS, with_levels
+from eventpulse.plans.metrics import (
+    COUNTERS,
+    FEED,
+    MESSAGES,
+    OS_LEVELS,
+    SLOT_ACTIVITY_METRICS,
+    event_counts,
+    user_counts,
+)
 from eventpulse.plans.monitors import iqr_alert_message, iqr_anomaly, slot_metrics_long
-from eventpulse.plans.seasonal import seasonal_monitor_backtest, seasonal_ranges
+from eventpulse.plans.seasonal import level_window_totals, seasonal_monitor_backtest, seasonal_ranges
+from eventpulse.session import cut_lineage
 from eventpulse.sources.sinks import append_alert_log, append_batch, table_exists
 from eventpulse.sources.tables import ALERTS_LOG_SCHEMA
 from eventpulse.streaming.slots import in_span
 from eventpulse.streaming.sources import event_instant, wall_clock, with_watermark
 
 BAND_ALERT_COLUMNS = ["metric", "slot", "value", "lower", "upper", "change", "message"]
-SLOT_KEY = ["source_table", "slot", "slice", "group_level"]
-HISTORY_SCHEMA = T.StructType([
-    T.StructField("source_table", T.StringType()), T.StructField("slot", T.TimestampNTZType()),
-    T.StructField("slice", T.StringType()), T.StructField("group_level", T.StringType()),
-    T.StructField("bucket", T.LongType()), T.StructField("users", T.BinaryType()),
-    T.StructField("rows", T.LongType()), T.StructField("likes", T.LongType()), T.StructField("views", T.LongType()),
-    T.StructField("day", T.DateType()), T.StructField("batch_id", T.LongType()),
+TOTALS_SCHEMA = T.StructType([
+    T.StructField("source_table", T.StringType()), T.StructField("slice", T.StringType()),
+    T.StructField("group_level", T.StringType()), T.StructField("kind", T.StringType()),
+    T.StructField("slot", T.TimestampNTZType()), T.StructField("users", T.LongType()),
+    *[T.StructField(c, T.LongType()) for c in COUNTERS], T.StructField("batch_id", T.LongType()),
 ])
 
 
 def stream_user_slots(feed: DataFrame, msgs: DataFrame, marker: DataFrame, start, end,
                       lateness: str = "3 days", minutes: int = 15, not_before: str = "01:00",
                       levels=OS_LEVELS) -> DataFrame:
-    """Closed-slot (source, slot, level, user) rows from both event streams."""
-    def leveled(stream, source):
+    """Closed-slot rows of both event streams: one per (source, slot, user), with the counters of
+    every level side by side."""
+    def counted(stream, source):
         rows = in_span(stream, start, end).where(not_before_time_of_day("time", not_before))
-        likes = action_flag("like") if source == FEED else F.lit(0)
-        views = action_flag("view") if source == FEED else F.lit(0)
-        leveled_rows = with_levels(rows, True, levels)
-        return leveled_rows.select(event_instant("time").alias("event_time"), F.lit(source).alias("source_table"),
-                                   "slice", "group_level", "user_id", F.lit(1).alias("rows"),
-                                   likes.alias("likes"), views.alias("views"))
-
-    events = with_watermark(leveled(feed, FEED), marker, lateness).unionByName(
-        with_watermark(leveled(msgs, MESSAGES), marker, lateness))
-    grouped = (events
-               .groupBy(F.window("event_time", f"{minutes} minutes"), "source_table", "slice", "group_level",
-                        "user_id")
-               .agg(F.sum("rows").alias("rows"), F.sum("likes").alias("likes"), F.sum("views").alias("views"))
-               .where("rows > 0"))
-    return grouped.select(wall_clock(F.col("window.start")).alias("slot"), "source_table", "slice",
-                          "group_level", "user_id", "rows", "likes", "views")
+        return event_counts(rows, source).select(event_instant("time").alias("event_time"), "user_id", "os",
+                                                 F.lit(source).alias("source_table"), *COUNTERS)
+
+    events = with_watermark(counted(feed, FEED), marker, lateness).unionByName(
+        with_watermark(counted(msgs, MESSAGES), marker, lateness))
+    users = user_counts(events, [F.window("event_time", f"{minutes} minutes"), "source_table"], True, levels)
+    return users.where("rows_0 > 0").withColumn("slot", wall_clock(F.col("window.start"))).drop("window")
 
 
 class SlotAlerter:
@@ -75,24 +73,43 @@ class SlotAlerter:
                  checks: DataFrame, history_path: str, log_path: str, first_slot, minutes: int = 15):
         self.spark, self.feed, self.msgs = spark, feed, msgs
         self.catalog, self.checks = catalog, checks
-        self.history_path, self.log_path = history_path, log_path
+        self.totals_path, self.users_path = f"{history_path}/totals", f"{history_path}/last_users"
+        self.log_path = log_path
         self.first_slot, self.minutes = first_slot, minutes
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = user_bitmaps(batch, SLOT_KEY).withColumns(
-            {"day": F.to_date("slot"), "batch_id": F.lit(batch_id).cast("long")})
-        append_batch(rows, self.history_path, ["day", "batch_id"])
-        horizon = self.history().where(F.col("batch_id") == batch_id).agg(F.max("slot")).first()[0]
-        if horizon is not None:
-            self.check_until(horizon)
+        closed = cut_lineage(batch, "closed-slots")
+        horizon = closed.agg(F.max("slot")).first()[0]
+        if horizon is None:
+            return
+        step = dt.timedelta(minutes=self.minutes)
+        first_window = None
+        users = closed
+        if table_exists(self.spark, self.totals_path):
+            before = self.history().where((F.col("batch_id") < batch_id) & (F.col("kind") == "slot")).agg(F.max("slot")).first()[0]
+            if before is not None:
+                # Windows that begin in the last two slots before this batch reach into it.
+                first_window = before - step
+                held = self.spark.read.schema(T.StructType([*closed.schema, TOTALS_SCHEMA["batch_id"]])).parquet(self.users_path)
+                users = closed.unionByName(held.where((F.col("batch_id") < batch_id) & (F.col("slot") >= ts(first_window)))
+                                           .drop("batch_id"))
+        totals = level_window_totals({source: users.where(F.col("source_table") == source).drop("source_table")
+                                      for source in (FEED, MESSAGES)}, self.minutes).withColumnRenamed("start", "slot")
+        is_slot = F.col("kind") == "slot"
+        complete = ~is_slot & (F.col("slot") <= ts(horizon - 2 * step))
+        if first_window is not None:
+            is_slot, complete = is_slot & (F.col("slot") > ts(before)), complete & (F.col("slot") >= ts(first_window))
+        append_batch(closed.where(F.col("slot") >= ts(horizon - step)), self.users_path, batch_id)
+        append_batch(totals.where(is_slot | complete), self.totals_path, batch_id)
+        self.check_until(horizon)
 
     def history(self) -> DataFrame:
-        """The stored bitmaps of closed slots (declared schema: a batch may have written none)."""
-        return self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
+        """The stored totals of closed slots and of windows that hold closed slots only."""
+        return self.spark.read.schema(TOTALS_SCHEMA).parquet(self.totals_path)
 
     def check_until(self, horizon: dt.datetime) -> None:
         """Check every slot after each key's last logged slot up to ``horizon``."""
-        if not table_exists(self.spark, self.history_path):
+        if not table_exists(self.spark, self.totals_path):
             return
         log = self.spark.read.schema(ALERTS_LOG_SCHEMA).parquet(self.log_path)
         # A check that was never logged starts at the first slot.
@@ -107,9 +124,8 @@ class SlotAlerter:
             return
         # Only the slots of the pending checks and of their baseline windows.
         wanted = reduce(or_, [(F.col("slot") >= ts(lo)) & (F.col("slot") < ts(hi))
-                              & F.col("day").between(lo.date(), hi.date())
                               for lo, hi in seasonal_ranges(start, horizon, self.minutes)])
-        totals = window_totals(self.history().where(wanted), self.minutes)
+        totals = self.history().where(wanted).drop("batch_id").withColumnRenamed("slot", "start")
         rows = seasonal_monitor_backtest(self.feed, self.msgs, self.catalog, self.checks, log, start, horizon,
                                          self.minutes, totals=totals)
         append_alert_log(rows, self.log_path)
@@ -125,9 +141,9 @@ class BandAlerter:
         self.spark, self.slots_path, self.alerts_path = spark, slots_path, alerts_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        mark = F.lit(batch_id).cast("long").alias("batch_id")
-        append_batch(batch.select("slot", *SLOT_ACTIVITY_METRICS, mark), self.slots_path, ["batch_id"])
-        stored = self.spark.read.schema(batch.select("slot", *SLOT_ACTIVITY_METRICS, mark).schema).parquet(self.slots_path)
+        slots = batch.select("slot", *SLOT_ACTIVITY_METRICS)
+        append_batch(slots, self.slots_path, batch_id)
+        stored = self.spark.read.schema(T.StructType([*slots.schema, TOTALS_SCHEMA["batch_id"]])).parquet(self.slots_path)
         new = stored.where(F.col("batch_id") == batch_id)
         first = new.agg(F.min("slot")).first()[0]
         if first is None:
@@ -136,5 +152,5 @@ class BandAlerter:
         before = before.orderBy(F.col("slot").desc()).limit(self.SLOTS_BEFORE)
         scored = iqr_anomaly(slot_metrics_long(before.unionByName(new)))
         alerts = scored.where((F.col("slot") >= F.lit(str(first)).cast("timestamp_ntz")) & (F.col("is_alert") == 1))
-        append_batch(alerts.select(*BAND_ALERT_COLUMNS[:-1], iqr_alert_message().alias("message"), mark),
-                     self.alerts_path, ["batch_id"])
+        append_batch(alerts.select(*BAND_ALERT_COLUMNS[:-1], iqr_alert_message().alias("message")),
+                     self.alerts_path, batch_id)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventpulse.plans.ingest import classify_rows
+from eventpulse.session import cut_lineage, shuffle_partitions
 from eventpulse.sources.sinks import append_batch, table_exists
 
 
@@ -31,7 +32,8 @@ class FeedIngester:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         columns = batch.columns
-        rows = classify_rows(batch, self.start, self.end, self.actions)
+        # Stored once: both tables are written from it.
+        rows = cut_lineage(classify_rows(batch, self.start, self.end, self.actions), "classified-rows")
         ok = rows.where(F.col("reason") == "ok").withColumn("date", F.to_date("time"))
         if table_exists(self.spark, self.clean_path):
             dates = [r[0] for r in ok.select("date").distinct().collect()]
@@ -39,19 +41,18 @@ class FeedIngester:
                                    T.StructField("batch_id", T.LongType())])
             earlier = (self.spark.read.schema(schema).parquet(self.clean_path)
                        .where(F.col("date").isin(dates) & (F.col("batch_id") < batch_id))
-                       .select(*columns, "date").distinct())
+                       .select(*columns, "date", F.lit(True).alias("seen")))
             same = reduce(lambda a, b: a & b, [ok[c].eqNullSafe(earlier[c]) for c in [*columns, "date"]])
-            seen = ok.join(earlier, same, "left_semi")
-            new = ok.join(earlier, same, "left_anti")
+            ok = cut_lineage(ok.join(earlier, same, "left").select(
+                *[ok[c] for c in ok.columns], F.coalesce("seen", F.lit(False)).alias("seen")), "compared-rows")
         else:
-            seen, new = ok.where(F.lit(False)), ok
-        clean = new.select(*columns, "date").withColumn("batch_id", F.lit(batch_id).cast("long"))
-        append_batch(clean, self.clean_path, ["date", "batch_id"])
+            ok = ok.withColumn("seen", F.lit(False))
+        # In ranges, a task writes its share of one or two dates and sorts no more than that.
+        clean = ok.where(~F.col("seen")).select(*columns, "date").repartitionByRange(
+            shuffle_partitions(self.spark), "date", "user_id", "time")
+        append_batch(clean, self.clean_path, batch_id, ("date",))
         # Each distinct row once per reason, with its number of copies.
         bad = rows.where(F.col("reason") != "ok").select(*columns, "reason", "copies")
-        repeats_here = new.where(F.col("copies") > 1).select(
-            *columns, F.lit("repeat").alias("reason"), (F.col("copies") - 1).alias("copies"))
-        repeats_seen = seen.select(*columns, F.lit("repeat").alias("reason"), "copies")
-        quarantine = bad.unionByName(repeats_here).unionByName(repeats_seen) \
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        append_batch(quarantine, self.quarantine_path, ["batch_id"])
+        repeats = ok.select(*columns, F.lit("repeat").alias("reason"),
+                            (F.col("copies") - F.when(F.col("seen"), 0).otherwise(1)).alias("copies"))
+        append_batch(bad.unionByName(repeats.where("copies > 0")), self.quarantine_path, batch_id)

@@ -221,3 +221,47 @@ def test_stream_state_is_kept_on_disk_whatever_the_session_says(spark, sf001, tm
     finally:
         spark.conf.set(setting, before)
     assert "RocksDBStateStoreProvider" in (tmp_path / "daily/checkpoint/offsets/0").read_text()
+
+
+def test_a_batch_is_computed_once_when_appended(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from eventpulse.sources.sinks import append_batch
+
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(x):
+        seen.add(1)
+        return x
+
+    rows = spark.range(3).select(F.udf(count, "long")("id").alias("id"))
+    for batch_id in (0, 1):
+        append_batch(rows, str(tmp_path / "table"), batch_id)
+    assert seen.value == 6
+
+
+def test_windows_across_batches_count_sparse_users_once(spark, tmp_path):
+    from eventpulse.plans import seasonal
+    from eventpulse.plans.metrics import FEED
+    from eventpulse.sources.tables import ALERTS_LOG_SCHEMA, MONITOR_CHECKS_SCHEMA
+    from eventpulse.streaming import alerts
+    from pyspark.sql import functions as F
+
+    at = lambda minute: dt.datetime(2024, 4, 2, 10) + dt.timedelta(minutes=minute)
+    # Ids far apart, users who come back within 45 minutes, and one who changes systems within a slot.
+    visits = [(0, 1, "iOS"), (0, 10**9, "iOS"), (15, 1, "Android"), (15, 1, "iOS"), (30, 3 * 10**9, None),
+              (45, 1, "iOS"), (60, 10**9, "Android"), (60, 3 * 10**9, "iOS"), (90, 1, "iOS"), (105, 1, "iOS")]
+    feed = spark.createDataFrame([(at(m), user, "like", os_name, 0) for m, user, os_name in visits], SCHEMAS["feed_actions"])
+    msgs = spark.createDataFrame([], SCHEMAS["message_actions"])
+    spark.createDataFrame([], ALERTS_LOG_SCHEMA).write.parquet(str(tmp_path / "log"))
+    alerter = alerts.SlotAlerter(spark, feed, msgs, None, spark.createDataFrame([], MONITOR_CHECKS_SCHEMA),
+                                 str(tmp_path / "history"), str(tmp_path / "log"), dt.datetime(2024, 5, 1))
+    users = seasonal.user_slots(feed, msgs)[FEED].withColumn("source_table", F.lit(FEED))
+    for batch_id, (first, last) in enumerate([(0, 15), (30, 30), (30, 30), (45, 105)]):
+        # The batch with the slot at 30 minutes comes twice, as after a stop.
+        alerter(users.where(F.col("slot").between(at(first), at(last))), batch_id - (batch_id > 1))
+    columns = ["kind", "slice", "group_level", "slot", "users", "rows", "likes", "views"]
+    got = sorted(map(tuple, alerter.history().select(*columns).collect()))
+    want = seasonal.slot_window_totals(seasonal.user_slot_rows(feed, msgs)).withColumnRenamed("start", "slot")
+    want = want.where((F.col("kind") == "slot") | (F.col("slot") <= at(75)))
+    assert got == sorted(map(tuple, want.select(*columns).collect()))
