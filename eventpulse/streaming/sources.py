@@ -14,10 +14,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventpulse.functions.columns import epoch_micros, from_epoch_micros
-from eventpulse.session import DEFAULT_CONF
+from eventpulse.session import DEFAULT_CONF, shuffle_partitions
 from eventpulse.sources.tables import SCHEMAS, table_path
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# A stream may start before all executors are there.
+LEAST_STATE_PARTITIONS = 24
 MARKER_SCHEMA = T.StructType([
     T.StructField("event_time", T.TimestampType()),
     T.StructField("user_id", T.LongType()),
@@ -107,17 +109,33 @@ def run_batches(df: DataFrame, handler, checkpoint: str) -> None:
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    """Run a stream over all available input, with its state on local disk.
+    """Run a stream over all available input, with the settings of ``state_settings``.
 
-    Days of per-user windows don't fit the heap, where Spark keeps state by
-    default.  A query takes the settings over when it starts (one that goes on
-    keeps those of its checkpoint), so the session's are put back at once.
+    A query takes the settings over when it starts (one that goes on keeps the
+    store and the partitions of its checkpoint), so the session's are put back at once.
     """
-    before = spark.conf.get(STATE_STORE)
-    if before.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
+    settings = state_settings(spark)
+    before = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     query.awaitTermination()
+
+
+def state_settings(spark: SparkSession) -> dict[str, str]:
+    """How a stream that starts keeps its state.
+
+    Days of per-user windows don't fit the heap, where Spark keeps state by
+    default, so they lie on local disk.  Every batch opens and saves every
+    partition of the state, empty ones too, so their number follows the cores
+    and is no larger than that of the session's shuffles.
+    """
+    partitions = max(LEAST_STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
+    settings = {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), partitions))}
+    if spark.conf.get(STATE_STORE).endswith("HDFSBackedStateStoreProvider"):
+        settings[STATE_STORE] = DEFAULT_CONF[STATE_STORE]
+    return settings

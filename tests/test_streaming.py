@@ -223,6 +223,19 @@ def test_stream_state_is_kept_on_disk_whatever_the_session_says(spark, sf001, tm
     assert "RocksDBStateStoreProvider" in (tmp_path / "daily/checkpoint/offsets/0").read_text()
 
 
+def test_the_parts_of_a_streams_state_follow_the_cores(spark, sf001, tmp_path):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "200")
+    try:
+        jobs.stream_daily_kpis(spark, sf001, str(tmp_path / "daily"), finished=False)
+        assert spark.conf.get(setting) == "200"
+    finally:
+        spark.conf.set(setting, before)
+    parts = [d for d in (tmp_path / "daily/checkpoint/state/0").iterdir() if d.name.isdigit()]
+    assert len(parts) == min(200, max(24, 2 * spark.sparkContext.defaultParallelism))
+
+
 def test_a_batch_is_computed_once_when_appended(spark, tmp_path):
     from pyspark.sql import functions as F
 
