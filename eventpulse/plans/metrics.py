@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from eventpulse.functions.columns import action_flag, ratio, rounded_ratio, slot_label, time_slot
 from eventpulse.operators.filters import filter_time_range, valid_events
-from eventpulse.session import shuffle_partitions
+from eventpulse.session import partitions_for
 
 FEED = "feed_actions"
 MESSAGES = "message_actions"
@@ -74,12 +74,12 @@ def event_counts(events: DataFrame, source: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows by key over as many partitions as the session's shuffles have.
+    """Deal rows by key over partitions whose number follows the size of the tables read.
 
     A grouping by these keys then needs no other shuffle and holds only its own
-    share of the groups in memory, however large the files are that were read.
+    share of the groups in memory, however large the files are and however many.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(partitions_for(rows), *keys)
 
 
 def user_counts(rows: DataFrame, keys: list, sliced: bool, levels=OS_LEVELS) -> DataFrame:

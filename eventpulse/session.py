@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -20,6 +20,9 @@ DEFAULT_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+# Stored bytes of events that one task groups: about half a million events.
+PARTITION_BYTES = 4 << 20
+
 
 def build_session(master: str | None = None, app_name: str = "eventpulse",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -41,6 +44,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """How many partitions to deal the rows of stored event tables over.
+
+    As many as the session's shuffles have, and more where the files are large, so
+    that a partition's share stays the same however much is stored.
+    """
+    spark = rows.sparkSession
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file)) for file in rows.inputFiles()]
+    stored = sum(path.getFileSystem(conf).getFileStatus(path).getLen() for path in paths)
+    return max(shuffle_partitions(spark), -(-stored // PARTITION_BYTES))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

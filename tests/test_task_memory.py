@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
+from eventpulse import session
 from eventpulse.plans import ingest, metrics, seasonal
 from eventpulse.sources.tables import SCHEMAS
 
@@ -29,3 +31,19 @@ def test_events_are_dealt_out_before_they_are_grouped(spark, tmp_path, grouped):
     for scan in scans:
         above = next(line for line in reversed(plan[:scan]) if "Aggregate" in line or "Exchange" in line)
         assert "Exchange" in above
+
+
+@pytest.mark.parametrize("grouped, steps", [
+    (lambda feed, msgs, catalog: metrics.catalog_slot_metrics(feed, msgs, catalog, START, END), 2),
+], ids=["slot metrics"])
+def test_a_tasks_share_stays_the_same_in_large_tables(spark, tmp_path, monkeypatch, grouped, steps):
+    tables = []
+    for name in ("feed_actions", "message_actions", "metric_catalog"):
+        spark.createDataFrame([], SCHEMAS[name]).coalesce(1).write.parquet(str(tmp_path / name))
+        tables.append(spark.read.schema(SCHEMAS[name]).parquet(str(tmp_path / name)))
+    # Files of some hundred bytes are then large.
+    monkeypatch.setattr(session, "PARTITION_BYTES", 1)
+    sizes = [sum(f.stat().st_size for f in (tmp_path / name).glob("*.parquet")) for name in ("feed_actions", "message_actions")]
+    plan = grouped(*tables)._jdf.queryExecution().sparkPlan().toString()
+    dealt = [int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan)]
+    assert sorted(dealt) == sorted(sizes * (steps // 2))
