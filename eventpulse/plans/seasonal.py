@@ -147,7 +147,7 @@ def new_users(rows: DataFrame, keys: list[str], levels: int, minutes: int, windo
         sums += [F.count_if((F.col(f"rows_{i}") > 0) & (gap.isNull() | (gap > k * minutes))).alias(f"{name}_{i}")
                  for k, name in enumerate(_new(window_slots))]
         sums += [F.sum(f"{c}_{i}").alias(f"{c}_{i}") for c in COUNTERS]
-    return rows.withColumn("_minute", minute).withColumns(before).groupBy(*keys, "slot").agg(*sums)
+    return spread(rows, "user_id", *keys).withColumn("_minute", minute).withColumns(before).groupBy(*keys, "slot").agg(*sums)
 
 
 def window_copies(slots: DataFrame, minutes: int, window_slots: int) -> DataFrame:

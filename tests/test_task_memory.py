@@ -35,7 +35,8 @@ def test_events_are_dealt_out_before_they_are_grouped(spark, tmp_path, grouped):
 
 @pytest.mark.parametrize("grouped, steps", [
     (lambda feed, msgs, catalog: metrics.catalog_slot_metrics(feed, msgs, catalog, START, END), 2),
-], ids=["slot metrics"])
+    (lambda feed, msgs, catalog: seasonal.level_window_totals(seasonal.user_slots(feed, msgs)), 4),
+], ids=["slot metrics", "baseline windows"])
 def test_a_tasks_share_stays_the_same_in_large_tables(spark, tmp_path, monkeypatch, grouped, steps):
     tables = []
     for name in ("feed_actions", "message_actions", "metric_catalog"):
