@@ -796,7 +796,7 @@ def feed_stream_ingest(spark: SparkSession, data_dir: str, output: str | None =
     folder = output or run_folder(spark, "feed_stream_ingest")
     handler = stream_ingest.FeedIngester(spark, f"{folder}/clean", f"{folder}/quarantine", LOAD_START, LOAD_END,
                                          ingest.FEED_ACTIONS)
-    run_batches(read_table_stream(spark, data_dir, "feed_actions"), handler, f"{folder}/checkpoint")
+    run_batches(read_table_stream(spark, data_dir, "feed_actions"), handler, f"{folder}/checkpoint", keeps_state=False)
     columns = [*_feed(spark, data_dir).schema.fields, T.StructField("date", T.DateType())]
     return spark.read.schema(T.StructType(columns)).parquet(f"{folder}/clean").select(
         "time", "user_id", "action", "os", "exp_group", "date")

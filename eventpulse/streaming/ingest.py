@@ -12,6 +12,7 @@ twice.
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,26 +34,39 @@ class FeedIngester:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         columns = batch.columns
         # Stored once: both tables are written from it.
-        rows = cut_lineage(classify_rows(batch, self.start, self.end, self.actions), "classified-rows")
-        ok = rows.where(F.col("reason") == "ok").withColumn("date", F.to_date("time"))
-        if table_exists(self.spark, self.clean_path):
-            dates = [r[0] for r in ok.select("date").distinct().collect()]
-            schema = T.StructType([*batch.schema.fields, T.StructField("date", T.DateType()),
-                                   T.StructField("batch_id", T.LongType())])
-            earlier = (self.spark.read.schema(schema).parquet(self.clean_path)
-                       .where(F.col("date").isin(dates) & (F.col("batch_id") < batch_id))
-                       .select(*columns, "date", F.lit(True).alias("seen")))
-            same = reduce(lambda a, b: a & b, [ok[c].eqNullSafe(earlier[c]) for c in [*columns, "date"]])
-            ok = cut_lineage(ok.join(earlier, same, "left").select(
-                *[ok[c] for c in ok.columns], F.coalesce("seen", F.lit(False)).alias("seen")), "compared-rows")
-        else:
-            ok = ok.withColumn("seen", F.lit(False))
+        rows = cut_lineage(classify_rows(batch, self.start, self.end, self.actions)
+                           .withColumn("date", F.to_date("time")), "classified-rows")
+        rows = self.compare(rows, columns, batch_id)
+        is_new = (F.col("reason") == "ok") & ~F.col("seen")
         # In ranges, a task writes its share of one or two dates and sorts no more than that.
-        clean = ok.where(~F.col("seen")).select(*columns, "date").repartitionByRange(
+        clean = rows.where(is_new).select(*columns, "date").repartitionByRange(
             shuffle_partitions(self.spark), "date", "user_id", "time")
         append_batch(clean, self.clean_path, batch_id, ("date",))
         # Each distinct row once per reason, with its number of copies.
-        bad = rows.where(F.col("reason") != "ok").select(*columns, "reason", "copies")
-        repeats = ok.select(*columns, F.lit("repeat").alias("reason"),
-                            (F.col("copies") - F.when(F.col("seen"), 0).otherwise(1)).alias("copies"))
-        append_batch(bad.unionByName(repeats.where("copies > 0")), self.quarantine_path, batch_id)
+        bad = rows.select(*columns, F.when(F.col("reason") == "ok", "repeat").otherwise(F.col("reason")).alias("reason"),
+                          (F.col("copies") - F.when(is_new, 1).otherwise(0)).alias("copies"))
+        append_batch(bad.where("copies > 0"), self.quarantine_path, batch_id)
+
+    def compare(self, rows: DataFrame, columns: list[str], batch_id: int) -> DataFrame:
+        """The batch's rows with ``seen``: whether the clean table has the same row from an earlier batch.
+
+        Only rows of dates that an earlier batch has written can be there.  Events
+        arrive nearly in order, so most rows are of new dates and are not compared.
+        """
+        unseen = rows.withColumn("seen", F.lit(False))
+        if not table_exists(self.spark, self.clean_path):
+            return unseen
+        schema = T.StructType([*rows.select(*columns, "date").schema.fields, T.StructField("batch_id", T.LongType())])
+        earlier = self.spark.read.schema(schema).parquet(self.clean_path).where(F.col("batch_id") < batch_id)
+        is_ok = F.col("reason") == "ok"
+        dates = [r[0] for r in rows.where(is_ok).select("date").distinct().join(
+            earlier.select("date").distinct(), "date").collect()]
+        if not dates:
+            return unseen
+        shared = is_ok & F.col("date").isin(dates)
+        earlier = earlier.where(F.col("date").isin(dates)).select(*columns, "date", F.lit(True).alias("seen"))
+        late = rows.where(shared)
+        same = reduce(and_, [late[c].eqNullSafe(earlier[c]) for c in [*columns, "date"]])
+        compared = late.join(earlier, same, "left").select(
+            *[late[c] for c in late.columns], F.coalesce("seen", F.lit(False)).alias("seen"))
+        return unseen.where(~shared).unionByName(cut_lineage(compared, "compared-rows"))

@@ -103,18 +103,22 @@ def run_available(df: DataFrame, sink_path: str, checkpoint: str, output_mode: s
     _run(df.sparkSession, writer, checkpoint)
 
 
-def run_batches(df: DataFrame, handler, checkpoint: str) -> None:
-    """Process everything available now through ``handler(batch_df, batch_id)``."""
-    _run(df.sparkSession, df.writeStream.foreachBatch(handler), checkpoint)
+def run_batches(df: DataFrame, handler, checkpoint: str, keeps_state: bool = True) -> None:
+    """Process everything available now through ``handler(batch_df, batch_id)``.
+
+    Without state (no windows, no grouping before the handler) the batches have the
+    session's own shuffle partitions.
+    """
+    _run(df.sparkSession, df.writeStream.foreachBatch(handler), checkpoint, keeps_state)
 
 
-def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    """Run a stream over all available input, with the settings of ``state_settings``.
+def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, keeps_state: bool = True) -> None:
+    """Run a stream over all available input; one that keeps state has the settings of ``state_settings``.
 
     A query takes the settings over when it starts (one that goes on keeps the
     store and the partitions of its checkpoint), so the session's are put back at once.
     """
-    settings = state_settings(spark)
+    settings = state_settings(spark) if keeps_state else {}
     before = {key: spark.conf.get(key) for key in settings}
     try:
         for key, value in settings.items():

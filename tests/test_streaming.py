@@ -186,6 +186,28 @@ def test_replayed_batches_add_nothing(spark, sf001, tmp_path):
     assert counts[2] == (counts[0][0], counts[0][1] + feed.count())
 
 
+def test_a_batch_is_compared_only_on_dates_that_earlier_batches_hold(spark, tmp_path, monkeypatch):
+    from eventpulse import session
+    from eventpulse.sources.tables import FEED_SCHEMA
+    from eventpulse.streaming.ingest import FeedIngester
+
+    def on(day, user):
+        return dt.datetime(2024, 4, day, 9), user, "view", "iOS", None
+
+    stored = []
+    monkeypatch.setattr(session, "run_folder", lambda _, name: stored.append(str(tmp_path / f"{name}-{len(stored)}")) or stored[-1])
+    handler = FeedIngester(spark, str(tmp_path / "clean"), str(tmp_path / "bad"), jobs.LOAD_START, jobs.LOAD_END, None)
+    handler(spark.createDataFrame([on(2, 1), on(3, 1)], FEED_SCHEMA), 0)
+    # One late copy, one late new row, and rows of a new day.
+    handler(spark.createDataFrame([on(3, 1), on(3, 2), on(4, 1), on(4, 1), on(4, 2)], FEED_SCHEMA), 1)
+    clean = spark.read.parquet(str(tmp_path / "clean")).select("time", "user_id").collect()
+    assert sorted(map(tuple, clean)) == [on(d, u)[:2] for d, u in ((2, 1), (3, 1), (3, 2), (4, 1), (4, 2))]
+    bad = spark.read.parquet(str(tmp_path / "bad")).select("time", "user_id", "reason", "copies").collect()
+    assert sorted(map(tuple, bad)) == [(*on(3, 1)[:2], "repeat", 1), (*on(4, 1)[:2], "repeat", 1)]
+    compared = spark.read.parquet(*[path for path in stored if "compared-rows" in path])
+    assert sorted(r.time.day for r in compared.collect()) == [3, 3]
+
+
 def test_band_alerts_of_a_restarted_stream_equal_the_backtest(spark, sf001, split_tables, tmp_path):
     tables, output = tmp_path / "tables", str(tmp_path / "output")
     for name in ("feed_actions", "message_actions"):
