@@ -2,7 +2,9 @@
 
 Distinct-user counts are exact: a first windowed aggregation reduces the
 stream to one row per (window, user) and a second one counts those
-rows per window.  Both run in append mode under one watermark, so each window
+rows per window.  Slots hold many users with few events each, so the activity
+metrics keep a slot's users as sets, one for each of some groups of users: that
+takes far fewer rows of state.  Both aggregations run in append mode under one watermark, so each window
 is emitted once, after it closes (allowed lateness is a parameter), and the
 state of a window is dropped when it is emitted.
 """
@@ -12,13 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpulse.functions.columns import action_flag, ratio, rounded_ratio, slot_label
+from eventpulse.functions.columns import action_flag, hash_bucket, ratio, rounded_ratio, slot_label
 from eventpulse.operators.filters import ts
 from eventpulse.plans.metrics import OS_LEVELS, level_totals, user_counts
 from eventpulse.plans.reports import PRODUCT_REPORT_COLUMNS
 from eventpulse.streaming.sources import event_instant, wall_clock, with_watermark
 
 COUNTERS = ["feed_rows", "likes", "views", "messages"]
+# Sets of users that are kept for each slot and product.
+USER_GROUPS = 64
 
 
 def in_span(stream: DataFrame, start, end) -> DataFrame:
@@ -48,11 +52,14 @@ def _per_user_window(events: DataFrame, width: str) -> DataFrame:
 def stream_slot_metrics(feed: DataFrame, msgs: DataFrame, marker: DataFrame, start, end,
                         lateness: str = "3 days", minutes: int = 15) -> DataFrame:
     """Per closed slot: feed users, likes, views, messenger users, messages, CTR %."""
-    users = _per_user_window(tagged_activity(feed, msgs, marker, start, end, lateness), f"{minutes} minutes")
-    slots = users.groupBy("window").agg(
-        F.count_if(F.col("feed_rows") > 0).alias("feed_users"), F.sum("likes").cast("long").alias("likes"),
-        F.sum("views").cast("long").alias("views"), F.count_if(F.col("messages") > 0).alias("msg_users"),
-        F.sum("messages").cast("long").alias("messages"))
+    events = tagged_activity(feed, msgs, marker, start, end, lateness)
+    slot_users = [F.window("event_time", f"{minutes} minutes"), hash_bucket("user_id", USER_GROUPS).alias("user_group")]
+    groups = events.groupBy(*slot_users).agg(
+        *[F.sum(c).alias(c) for c in COUNTERS],
+        F.size(F.collect_set(F.when(F.col("feed_rows") > 0, F.col("user_id")))).alias("feed_users"),
+        F.size(F.collect_set(F.when(F.col("messages") > 0, F.col("user_id")))).alias("msg_users"))
+    slots = groups.where("feed_rows > 0 or messages > 0").groupBy("window").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("feed_users", "likes", "views", "msg_users", "messages")])
     slot = wall_clock(F.col("window.start"))
     return slots.select(slot.alias("slot"), slot_label(slot).alias("hh_mm"), "feed_users", "likes", "views",
                         "msg_users", "messages", rounded_ratio("likes", "views", 100.0).alias("ctr_pct"))

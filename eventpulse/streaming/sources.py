@@ -70,7 +70,8 @@ class EndMarker:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        spark.createDataFrame([], MARKER_SCHEMA).write.mode("append").parquet(folder)
+        empty = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in MARKER_SCHEMA]).limit(0)
+        empty.write.mode("append").parquet(folder)
 
     def stream(self) -> DataFrame:
         return self.spark.readStream.schema(MARKER_SCHEMA).parquet(self.folder)

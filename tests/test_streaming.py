@@ -208,6 +208,27 @@ def test_a_batch_is_compared_only_on_dates_that_earlier_batches_hold(spark, tmp_
     assert sorted(r.time.day for r in compared.collect()) == [3, 3]
 
 
+def test_a_slots_users_share_rows_of_state(spark, tmp_path):
+    from eventpulse.sources.tables import FEED_SCHEMA, MESSAGE_SCHEMA
+
+    rows = [(dt.datetime(2024, 4, 2, 9), user, "view", "iOS", None) for user in range(1000)] * 2
+    spark.createDataFrame(rows, FEED_SCHEMA).write.parquet(str(tmp_path / "feed_actions.parquet"))
+    spark.createDataFrame([(*rows[0][:2], 1, "iOS")], MESSAGE_SCHEMA).write.parquet(str(tmp_path / "message_actions.parquet"))
+    marker = EndMarker(spark, str(tmp_path / "marker"))
+    metrics_of = slots.stream_slot_metrics(
+        read_table_stream(spark, str(tmp_path), "feed_actions"), read_table_stream(spark, str(tmp_path), "message_actions"),
+        marker.stream(), dt.datetime(2024, 4, 1), dt.datetime(2024, 4, 29))
+    run_available(metrics_of, str(tmp_path / "out"), str(tmp_path / "ck"))
+    marker.close(dt.datetime(2024, 4, 29), "3 days")
+    query = metrics_of.writeStream.format("parquet").option("path", str(tmp_path / "out")).option(
+        "checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
+    query.awaitTermination()
+    held = [state["numRowsTotal"] for progress in query.recentProgress for state in progress["stateOperators"]]
+    assert held and max(held) <= 2 * slots.USER_GROUPS
+    got = spark.read.parquet(str(tmp_path / "out")).select("feed_users", "views", "msg_users", "messages").collect()
+    assert [tuple(r) for r in got] == [(1000, 2000, 1, 1)]
+
+
 def test_band_alerts_of_a_restarted_stream_equal_the_backtest(spark, sf001, split_tables, tmp_path):
     tables, output = tmp_path / "tables", str(tmp_path / "output")
     for name in ("feed_actions", "message_actions"):
